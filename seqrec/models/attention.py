@@ -1,0 +1,143 @@
+"""The sequence network's arithmetic for one mini-batch inside a task.
+
+An entry's input is its item vector plus a position and a time vector. Each layer attends to the entries
+so far with pointwise weights, biased by their distance in position and in time, and gates the result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+
+from seqrec.functions.batches import segment_sums, sigmoid, softmax
+from seqrec.functions.times import GAP_BUCKET_STEP, MAX_GAP_BUCKET
+from seqrec.functions.vectors import EPSILON
+
+Tensors = dict[str, np.ndarray]
+Backward = Callable[[np.ndarray], np.ndarray]
+_WEIGHT_SCALE = 0.02
+
+
+class Minibatch(NamedTuple):
+    """Right-padded sequences: each entry's row in the item matrix, its time, and whether it is real."""
+
+    items: np.ndarray
+    times: np.ndarray
+    real: np.ndarray
+
+
+def initial_tensors(width: int, layers: int, length: int, random: np.random.Generator) -> Tensors:
+    """Every tensor but the item matrix. Their sizes depend on the settings only."""
+    shapes = {"position": (length, width), "time": (MAX_GAP_BUCKET + 1, width)}
+    for layer in range(layers):
+        shapes[f"project_{layer}"], shapes[f"output_{layer}"] = (width, 4 * width), (width, width)
+        shapes[f"distance_bias_{layer}"], shapes[f"gap_bias_{layer}"] = (length,), (MAX_GAP_BUCKET + 1,)
+    return {name: _WEIGHT_SCALE * random.standard_normal(shape, np.float32) for name, shape in shapes.items()}
+
+
+def _silu(values: np.ndarray) -> tuple[np.ndarray, Backward]:
+    gate = sigmoid(values)
+    result = values * gate
+    return result, lambda gradient: gradient * (gate + result * (1 - gate))
+
+
+def _normalized(values: np.ndarray, standardize: bool) -> tuple[np.ndarray, Backward]:
+    """Scale the last axis to unit length, or else to mean 0 and variance 1."""
+    total = np.mean if standardize else np.sum
+
+    def centred(array: np.ndarray) -> np.ndarray:
+        return array - array.mean(-1, keepdims=True) if standardize else array
+
+    values = centred(values)
+    scale = 1 / np.sqrt(total(values * values, -1, keepdims=True) + EPSILON)
+    result = values * scale
+    return result, lambda gradient: centred(gradient - result * total(gradient * result, -1, keepdims=True)) * scale
+
+
+def _gap_buckets(gaps: np.ndarray) -> np.ndarray:
+    return np.minimum(np.log(np.maximum(np.abs(gaps), 1)) / GAP_BUCKET_STEP, MAX_GAP_BUCKET).astype(np.intp)
+
+
+def _row_sums(rows: np.ndarray, gradient: np.ndarray, size: int) -> np.ndarray:
+    order = np.argsort(rows, axis=None, kind="stable")
+    return segment_sums(gradient.reshape(rows.size, -1)[order], np.bincount(rows.ravel(), minlength=size))
+
+
+def _layer(tensors: Tensors, layer: int, state: np.ndarray, gaps: np.ndarray, gradients: Tensors) -> tuple[np.ndarray, Backward]:
+    project, output, distance_bias, gap_bias = names = [f"{name}_{layer}" for name in ("project", "output", "distance_bias", "gap_bias")]
+    places = np.arange(state.shape[1])
+    distances = np.maximum(places[:, None] - places, 0)
+    visible = np.tri(len(places), dtype=state.dtype) / len(tensors[distance_bias])
+
+    normed, norm_back = _normalized(state, standardize=True)
+    projected, project_back = _silu(normed @ tensors[project])
+    gate, value, query, key = np.split(projected, 4, axis=-1)
+    attention, attention_back = _silu(query @ key.mT + tensors[distance_bias][distances] + tensors[gap_bias][gaps])
+    weights = attention * visible
+    pooled, pooled_back = _normalized(weights @ value, standardize=True)
+
+    def backward(gradient: np.ndarray) -> np.ndarray:
+        gated = gradient @ tensors[output].T
+        mixed = pooled_back(gated * gate)
+        logits = attention_back(mixed @ value.mT * visible)
+        parts = project_back(np.concatenate([gated * pooled, weights.mT @ mixed, logits @ key, logits.mT @ query], axis=-1))
+        found = (
+            np.tensordot(normed, parts, ([0, 1], [0, 1])),
+            np.tensordot(gate * pooled, gradient, ([0, 1], [0, 1])),
+            np.bincount(distances.ravel(), logits.sum(0).ravel(), len(tensors[distance_bias])),
+            np.bincount(gaps.ravel(), logits.ravel(), len(tensors[gap_bias])),
+        )
+        gradients.update(zip(names, found))
+        return gradient + norm_back(parts @ tensors[project].T)
+
+    return state + (gate * pooled) @ tensors[output], backward
+
+
+def encode(tensors: Tensors, batch: Minibatch) -> tuple[np.ndarray, Callable[[np.ndarray], Tensors]]:
+    """A unit query vector at every position, and the function that turns their gradient into the tensors'."""
+    length, scale = batch.items.shape[1], tensors["items"].shape[1] ** 0.5
+    times = batch.times.astype(np.float64)
+    pauses = _gap_buckets(np.diff(times, prepend=times[:, :1]))
+    gaps = _gap_buckets((times[:, :, None] - times[:, None, :]).astype(np.float32))
+    state = scale * tensors["items"][batch.items] + tensors["position"][:length] + tensors["time"][pauses]
+    gradients: Tensors = {}
+    steps = []
+    for layer in range(sum(name.startswith("project") for name in tensors)):
+        state, step = _layer(tensors, layer, state, gaps, gradients)
+        steps.append(step)
+    queries, unit_back = _normalized(state, standardize=False)
+
+    def backward(gradient: np.ndarray) -> Tensors:
+        for step_back in reversed([*steps, unit_back]):
+            gradient = step_back(gradient)
+        gradients["items"] = scale * _row_sums(batch.items, gradient, len(tensors["items"]))
+        gradients["position"] = _row_sums(np.arange(length), gradient.sum(0), len(tensors["position"]))
+        gradients["time"] = _row_sums(pauses, gradient, len(tensors["time"]))
+        return gradients
+
+    return queries, backward
+
+
+def next_item_loss(tensors: Tensors, batch: Minibatch, negatives: np.ndarray, temperature: float) -> tuple[np.ndarray, Tensors]:
+    """The sampled softmax loss of predicting each entry from those before it, and the gradients of its mean."""
+    outputs, backward = encode(tensors, Minibatch(*(part[:, :-1] for part in batch)))
+    supervised = batch.real[:, 1:]
+    queries, positives = outputs[supervised], batch.items[:, 1:][supervised]
+    rows = np.concatenate([positives, negatives])
+    units, unit_back = _normalized(tensors["items"][rows], standardize=False)
+    own, others = np.split(units, [len(positives)])
+
+    against = np.where(positives[:, None] == negatives, -np.inf, queries @ others.T)
+    errors = softmax(np.column_stack([(queries * own).sum(1), against]) / temperature)
+    losses = -np.log(errors[:, 0])
+    errors[:, 0] -= 1
+    errors /= temperature * len(positives)
+
+    output_gradient = np.zeros_like(outputs)
+    output_gradient[supervised] = errors[:, :1] * own + errors[:, 1:] @ others
+    gradients = backward(output_gradient)
+    unit_gradient = np.concatenate([errors[:, :1] * queries, errors[:, 1:].T @ queries])
+    gradients["items"] += _row_sums(rows, unit_back(unit_gradient), len(tensors["items"]))
+    return losses, gradients
