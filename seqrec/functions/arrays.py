@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seqrec.functions.columns import ColumnLike, as_column
+from seqrec.functions.columns import ColumnLike, as_column, let
 
 PADDING_ID = 0
 
@@ -69,12 +69,12 @@ def gather_last(values: ColumnLike, length: ColumnLike | None = None) -> Column:
 
 def gather_positions(values: ColumnLike, places: ColumnLike) -> Column:
     """The values at the row's own list of positions; null where a position lies outside."""
-    return F.transform(places, lambda place: F.get(values, place))
+    return let(values, lambda source: F.transform(places, lambda place: F.get(source, place)))
 
 
 def true_positions(flags: ColumnLike) -> Column:
     """The positions at which a list of booleans is true, ascending."""
-    return F.filter(positions(F.size(flags)), lambda place: F.get(flags, place))
+    return F.array_compact(F.transform(flags, lambda flag, place: F.when(flag, place)))
 
 
 def scatter_position(values: ColumnLike, place: ColumnLike, value: ColumnLike) -> Column:
@@ -144,9 +144,8 @@ def truncate_pad(values: ColumnLike, width: int, newest_first: bool = False) ->
 
 def jagged_transpose(lists: ColumnLike, outer: int, inner: int) -> Column:
     """Reorder ``outer * inner`` lists from outer-major to inner-major; each list stays intact."""
-    return F.transform(
-        positions(outer * inner), lambda place: F.get(lists, (place % outer * inner + place / outer).cast("int"))
-    )
+    sources = F.transform(positions(outer * inner), lambda place: (place % outer * inner + place / outer).cast("int"))
+    return gather_positions(lists, sources)
 
 
 def split_recent_window(values: ColumnLike, window: int, context: int, targets: ColumnLike) -> tuple[Column, Column]:

@@ -83,10 +83,15 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
-
-
-def softmax(values: np.ndarray) -> np.ndarray:
-    """Softmax over the last axis."""
-    weights = np.exp(values - values.max(axis=-1, keepdims=True))
-    return weights / weights.sum(axis=-1, keepdims=True)
+    result = -values
+    with np.errstate(over="ignore"):
+        np.exp(result, out=result)
+    result += 1
+    return np.reciprocal(result, out=result)
+
+
+def softmax(values: np.ndarray, axis: int = -1) -> np.ndarray:
+    weights = values - values.max(axis, keepdims=True)
+    np.exp(weights, out=weights)
+    weights *= 1 / weights.sum(axis, keepdims=True)
+    return weights

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -30,6 +30,14 @@ def named(columns: dict[str, ColumnLike]) -> list[Column]:
     return [as_column(value).alias(name) for name, value in columns.items()]
 
 
+def let(value: ColumnLike, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for a ``body`` that uses it inside a lambda.
+
+    Catalyst may inline a column's whole expression there, and would then repeat it for every element.
+    """
+    return F.transform(F.array(as_column(value)), lambda bound: body(bound))[0]
+
+
 def quotient(dividend: ColumnLike, divisor: ColumnLike) -> Column:
     """Whole-number division toward zero, exact over the whole bigint range."""
     return F.call_function("div", as_column(dividend), as_column(divisor))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,9 +51,9 @@ def time_bucket(
     return F.least(F.greatest(scale(minutes), F.lit(0.0)), F.lit(largest)).cast("int")
 
 
-def log_gap_bucket(gap: Column, largest: int = MAX_GAP_BUCKET) -> Column:
-    """Bucket a time gap of either sign on a log scale."""
-    return F.least(F.ln(F.greatest(F.abs(gap), F.lit(1.0))) / GAP_BUCKET_STEP, F.lit(largest)).cast("int")
+def log_gap_bucket(gaps: np.ndarray, largest: int = MAX_GAP_BUCKET) -> np.ndarray:
+    """Bucket a matrix of time gaps of either sign on a log scale."""
+    return np.minimum(np.log(np.maximum(np.abs(gaps), 1)) / GAP_BUCKET_STEP, largest).astype(np.int32)
 
 
 def position_index(

@@ -20,14 +20,6 @@ def dot(left: ColumnLike, right: ColumnLike) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def fixed_width_dot(left: str, right: str, width: int) -> Column:
-    """:func:`dot` of two named columns, spelled out term by term so that Spark compiles it."""
-    terms = [f"double(`{left}`[{i}]) * `{right}`[{i}]" for i in range(width)] or ["0D"]
-    while len(terms) > 1:
-        terms = [f"({' + '.join(terms[i : i + 8])})" for i in range(0, len(terms), 8)]
-    return F.expr(terms[0])
-
-
 def add(left: ColumnLike, right: ColumnLike, left_factor: float = 1.0) -> Column:
     """``left_factor * left + right``, element by element."""
     return F.zip_with(left, right, lambda a, b: a.cast("double") * left_factor + b)

@@ -1,4 +1,4 @@
-"""Prepare a public data set by name, from a folder that holds its unpacked files."""
+"""Data sets by name: public ones to prepare from their unpacked files, and synthetic ones to generate."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from seqrec.jobs.preparation import prepare_pairs, prepare_ratings, prepare_reviews, prepare_watches
+from seqrec.operators.periods import PeriodLayout
+from seqrec.operators.synthetic import GeneratorSettings
 from seqrec.sources.delimited import scan_delimited, scan_headerless, scan_ordered_logs, scan_watcher_profiles
 from seqrec.sources.pair_blocks import scan_pair_blocks
 from seqrec.sources.tables import RATER_SCHEMA, SCHEMAS, read_table
@@ -59,6 +61,13 @@ DATASETS: dict[str, Preparation] = {
     "kuairand-27k": partial(_behaviour_logs, size="27k", parts=("_part1", "_part2")),
 }
 
+_LONG_LAYOUT = PeriodLayout(periods=100, train_periods=90, items_per_category=1_000_000_000 // 128)
+# The synthetic period data sets: their number of users and how each user is generated.
+PERIOD_DATASETS = {
+    "small": (150_000, GeneratorSettings()),
+    "large": (5_000_000, GeneratorSettings(_LONG_LAYOUT, mean_history=100)),
+}
+
 
 def prepare_dataset(spark: SparkSession, name: str, folder: str, output: str, **options) -> JobResult:
     """Run the preparation that a data set needs. ``expected_items=None`` turns off its completeness check."""

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 from seqrec.functions.batches import segment_sums, sigmoid, softmax
-from seqrec.functions.times import GAP_BUCKET_STEP, MAX_GAP_BUCKET
+from seqrec.functions.times import MAX_GAP_BUCKET, log_gap_bucket
 from seqrec.functions.vectors import EPSILON
 
 Tensors = dict[str, np.ndarray]
@@ -56,10 +56,6 @@ def _normalized(values: np.ndarray, standardize: bool) -> tuple[np.ndarray, Back
     return result, lambda gradient: centred(gradient - result * total(gradient * result, -1, keepdims=True)) * scale
 
 
-def _gap_buckets(gaps: np.ndarray) -> np.ndarray:
-    return np.minimum(np.log(np.maximum(np.abs(gaps), 1)) / GAP_BUCKET_STEP, MAX_GAP_BUCKET).astype(np.intp)
-
-
 def _row_sums(rows: np.ndarray, gradient: np.ndarray, size: int) -> np.ndarray:
     order = np.argsort(rows, axis=None, kind="stable")
     return segment_sums(gradient.reshape(rows.size, -1)[order], np.bincount(rows.ravel(), minlength=size))
@@ -99,8 +95,8 @@ def encode(tensors: Tensors, batch: Minibatch) -> tuple[np.ndarray, Callable[[np
     """A unit query vector at every position, and the function that turns their gradient into the tensors'."""
     length, scale = batch.items.shape[1], tensors["items"].shape[1] ** 0.5
     times = batch.times.astype(np.float64)
-    pauses = _gap_buckets(np.diff(times, prepend=times[:, :1]))
-    gaps = _gap_buckets((times[:, :, None] - times[:, None, :]).astype(np.float32))
+    pauses = log_gap_bucket(np.diff(times, prepend=times[:, :1]))
+    gaps = log_gap_bucket((times[:, :, None] - times[:, None, :]).astype(np.float32)).astype(np.intp)
     state = scale * tensors["items"][batch.items] + tensors["position"][:length] + tensors["time"][pauses]
     gradients: Tensors = {}
     steps = []

@@ -46,7 +46,7 @@ class NetworkSettings:
     epochs: int = 4
     evaluate_every: int = 2
     workers: int | None = None
-    users_per_worker: int = 1024
+    users_per_worker: int = 8192
     local_passes: int = 2
     batch_size: int = 16
     negatives: int = 128
@@ -129,14 +129,18 @@ def _local_training(users: pa.Table, block: VectorBlock, dense: Tensors, setting
     schedule = [i for _ in range(settings.local_passes) for i in random.permutation(len(batches))]
     all_losses = []
     for done, i in enumerate(schedule, start=1):
-        losses, gradients = next_item_loss(tensors, batches[i], random.choice(pool, settings.negatives), settings.temperature)
+        # Only the item rows that a mini-batch names take part in its step.
+        batch, negatives = batches[i], random.choice(pool, settings.negatives)
+        rows = np.union1d(batch.items, negatives)
+        local = {**tensors, "items": tensors["items"][rows]}, batch._replace(items=np.searchsorted(rows, batch.items))
+        losses, gradients = next_item_loss(*local, np.searchsorted(rows, negatives), settings.temperature)
         all_losses.append(losses)
         rate = settings.learning_rate * math.sqrt(1 - _ADAM_DECAYS[1] ** done) / (1 - _ADAM_DECAYS[0] ** done)
         for name, gradient in gradients.items():
-            mean, square = moments[name]
-            mean += (1 - _ADAM_DECAYS[0]) * (gradient - mean)
-            square += (1 - _ADAM_DECAYS[1]) * (gradient * gradient - square)
-            tensors[name] -= rate * mean / (np.sqrt(square) + 1e-8)
+            (mean, square), touched = moments[name], rows if name == "items" else slice(None)
+            mean[touched] += (1 - _ADAM_DECAYS[0]) * (gradient - mean[touched])
+            square[touched] += (1 - _ADAM_DECAYS[1]) * (gradient * gradient - square[touched])
+            tensors[name][touched] -= rate * mean[touched] / (np.sqrt(square[touched]) + 1e-8)
     return tensors, float(np.concatenate(all_losses).mean()) if all_losses else math.nan
 
 

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqrec.functions.columns import named
-from seqrec.operators.groups import Groups, lookup
+from seqrec.operators.groups import Groups, lookup, side_by_side
 from seqrec.operators.metrics import binary_metrics, class_weights
 from seqrec.runtime import materialize
 
-# Bins are this many to a unit of log-odds, within these limits, so a group has at most 5,121 of them.
-_BINS_PER_LOGIT = 128
+# Bins are this many to a unit of log-odds, within these limits, so a group has at most 40,961 of them.
+_BINS_PER_LOGIT = 1024
 _LOGIT_LIMIT = 20.0
 
 
@@ -54,8 +54,8 @@ def grouped_auc(rows: DataFrame, keys: Sequence[str], request: Sequence[str]) ->
 
 def quality_report(rows: DataFrame, keys: Sequence[str], request: Sequence[str]) -> DataFrame:
     """``n``, ``ne``, ``accuracy`` and ``gauc`` per group, or in a single row if there are no keys."""
-    parts = binary_metrics(rows, keys).unionByName(grouped_auc(rows, keys, request), allowMissingColumns=True)
-    return parts.groupBy(*keys).agg(*[F.max(name).alias(name) for name in ("n", "ne", "accuracy", "gauc")])
+    report = side_by_side([binary_metrics(rows, keys), grouped_auc(rows, keys, request)], keys)
+    return report.select(*keys, "n", "ne", "accuracy", "gauc")
 
 
 def binned_auc(rows: DataFrame, keys: Sequence[str], tolerance: float = 0.005) -> DataFrame:

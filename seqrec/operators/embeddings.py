@@ -60,8 +60,7 @@ def compose_position_time_vectors(
     parts = embedding_lookup(rows, items, "movie_id", "_item", width)
     parts = lookup(parts, positions.toDF("position_index", "_position"), "position_index")
     parts = lookup(parts, times.toDF("time_bucket", "_time"), "time_bucket")
-    sums = ", ".join(f"{math.sqrt(width)!r}D * _item[{i}] + _position[{i}] + _time[{i}]" for i in range(width))
-    return parts.select(*rows.columns, F.expr(f"array({sums})").alias("vector"))
+    return parts.select(*rows.columns, add(add("_item", "_position", math.sqrt(width)), "_time").alias("vector"))
 
 
 def linear_layers(tensor: DataFrame, outputs: int, group: str) -> DataFrame:
@@ -81,6 +80,12 @@ def segment_linear_score(rows: DataFrame, layers: DataFrame, group: str) -> Data
     return scored.withColumn("scores", add("products", "bias")).drop("matrix", "bias")
 
 
+def segment_add(rows: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
+    """Add each group's ``vector`` in ``offsets`` to the vector of every row of that group."""
+    shifted = lookup(rows, offsets.withColumnRenamed("vector", "_offset"), group)
+    return shifted.withColumn("vector", add("vector", "_offset")).select(*rows.columns)
+
+
 def mean_encoder(table: VectorTable, decay: float = 1.0) -> Encoder:
     """Encode a history as the mean of its items' vectors; null if the table knows none of them.
 

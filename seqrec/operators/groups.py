@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -137,6 +138,12 @@ def newest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **ag
     return rows.groupBy(*keys).agg(newest, *named(aggregates)).select(*keys, "_newest.*", *aggregates)
 
 
+def side_by_side(summaries: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Combine the columns of frames that have one row per key, or a single row each, without a join."""
+    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), summaries)
+    return stacked.groupBy(*keys).agg(*[F.first(name, True).alias(name) for name in stacked.columns if name not in keys])
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has one row per key: ``left``, ``inner``, ``semi`` or ``anti``.
 

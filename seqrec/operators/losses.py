@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from seqrec.functions.arrays import drop_head
 from seqrec.functions.randomness import DEFAULT_SEED
-from seqrec.functions.vectors import fixed_width_dot, l2_normalize, softplus
+from seqrec.functions.vectors import dot, l2_normalize, softplus
 from seqrec.operators.embeddings import item_logits
 from seqrec.operators.groups import lookup
 from seqrec.operators.negatives import sample_negatives_uniform
 from seqrec.operators.scorers import TEMPERATURE
 from seqrec.operators.vector_table import VectorTable
-from seqrec.runtime import evaluated_once, materialize
+from seqrec.runtime import evaluated_once, materialize, spread
 
 # The logit that takes a negative out of the softmax when it is the positive itself.
 MASKED_LOGIT = -5e4
@@ -61,12 +61,12 @@ def bce_sampled_loss(examples: DataFrame, items: DataFrame, temperature: float =
 
 
 def bce_rating_loss(
-    ratings: DataFrame, users: DataFrame, items: DataFrame, width: int, temperature: float = TEMPERATURE
+    ratings: DataFrame, users: DataFrame, items: DataFrame, temperature: float = TEMPERATURE
 ) -> DataFrame:
     """One row: the mean binary loss of cosine logits against graded ratings, and the rows used and skipped."""
     user_side = users.select("user_id", l2_normalize("vector").alias("user"))
     item_side = items.where(F.col("item_id") != 0).select(F.col("item_id").alias("movie_id"), l2_normalize("vector").alias("item"))
-    pairs = lookup(lookup(ratings.select("user_id", "movie_id", "rating"), user_side, "user_id"), item_side, "movie_id")
-    logits = pairs.select("rating", (fixed_width_dot("user", "item", width) / temperature).alias("logit"))
+    pairs = lookup(lookup(spread(ratings.select("user_id", "movie_id", "rating")), user_side, "user_id"), item_side, "movie_id")
+    logits = evaluated_once(pairs, logit=dot("user", "item") / temperature)
     losses = logits.select((softplus("logit") - F.col("rating") / TOP_RATING * F.col("logit")).alias("loss"))
     return losses.agg(F.count("loss").alias("n"), F.count_if(F.isnull("loss")).alias("skipped"), F.avg("loss").alias("mean_loss"))

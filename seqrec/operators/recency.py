@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqrec.functions.arrays import jagged_drop_ends
-from seqrec.functions.times import TIME_SCALES, BucketRule, elapsed, log_gap_bucket, position_index, time_bucket
+from seqrec.functions.batches import Ragged, from_ragged, in_slices
+from seqrec.functions.times import TIME_SCALES, log_gap_bucket, position_index, time_bucket
 from seqrec.operators.groups import Groups
 from seqrec.runtime import spread
 
+_USERS_PER_BATCH = 64
+
 
 def slot_buckets(ratings: DataFrame, targets: int) -> DataFrame:
     """A ranker's position index and time buckets for users with more entries than ``targets``.
@@ -35,12 +41,25 @@ def slot_buckets(ratings: DataFrame, targets: int) -> DataFrame:
     )
 
 
-def gap_buckets(sequences: DataFrame, rule: BucketRule = log_gap_bucket) -> DataFrame:
-    """For each history position, the bucketed gaps from the next entry's time to every history time.
+def _gaps(times: np.ndarray) -> np.ndarray:
+    if int(times.max()) - int(times.min()) > np.iinfo(np.int64).max:
+        times = times.astype(object)
+    return (times[1:, None] - times[:-1]).astype(np.float64)
+
+
+def gap_buckets(sequences: DataFrame, rule: Callable[[np.ndarray], np.ndarray] = log_gap_bucket) -> DataFrame:
+    """For each history position, the gaps from the next entry's time to every history time, bucketed by ``rule``.
 
     This is an attention bias, so it is as wide as the model's history: pass sequences cut to that length.
+    A user's gaps form one small matrix, which NumPy buckets many times faster than a Spark lambda would.
     """
-    next_times, history_times = jagged_drop_ends("timestamps")
-    rows = spread(sequences).select("user_id", history_times.alias("times"), F.posexplode(next_times).alias("position", "next"))
-    buckets = F.transform("times", lambda time: rule(elapsed(time, "next")))
-    return rows.select("user_id", "position", buckets.alias("buckets"))
+
+    def bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, _USERS_PER_BATCH):
+            matrices = [rule(_gaps(times)).ravel() for times in batch["timestamps"].to_numpy(zero_copy_only=False)]
+            lengths = batch["timestamps"].value_lengths().to_numpy() - 1
+            rows = Ragged(np.repeat(batch["user_id"].to_numpy(), lengths), lengths)
+            buckets = from_ragged(np.concatenate(matrices).astype(np.int32), lengths[rows.owners])
+            yield pa.record_batch({"user_id": rows.values, "position": rows.places.astype(np.int32), "buckets": buckets})
+
+    return spread(sequences.select("user_id", "timestamps")).mapInArrow(bucket, "user_id bigint, position int, buckets array<int>")

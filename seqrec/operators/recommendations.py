@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seqrec.functions.arrays import tail
 from seqrec.functions.columns import quotient
 from seqrec.operators.embeddings import Encoder, mean_encoder
-from seqrec.operators.groups import first_rows, lookup
+from seqrec.operators.groups import first_rows, lookup, side_by_side
 from seqrec.operators.retrieval import top_k
 from seqrec.operators.samples import HISTORY_LENGTH
 from seqrec.operators.sequences import SequenceLayout, collect_lists
@@ -69,13 +69,13 @@ def recommendation_summary(results: DataFrame, key: str, order: Sequence[str] =
     """Per group of result lines: their number, the mean list length to one decimal and the first lines."""
     items = F.coalesce(F.sum(F.array_size("item_ids")), F.lit(0))
     totals = results.groupBy(key).agg(F.count("*").alias("total_users"), items.alias("total_items"))
+    first_lines = first_rows(results.select(key, *order, "line"), [key], order, _SUMMARY_SAMPLES)
+    samples = collect_lists(first_lines, [key], SequenceLayout(["rank"], {"sample_results": "line"}))
     # Whole-number arithmetic sees exact halves, which go to the even tenth.
     users, tenths = F.col("total_users"), F.col("total_items") * 10
     lower, twice_rest = quotient(tenths, users), tenths % users * 2
-    mean = (lower + (twice_rest + lower % 2 > users).cast("bigint")) / 10
-    first_lines = first_rows(results.select(key, *order, "line"), [key], order, _SUMMARY_SAMPLES)
-    samples = collect_lists(first_lines, [key], SequenceLayout(["rank"], {"sample_results": "line"}))
-    return totals.withColumn("avg_recommendations", mean).join(samples, key)
+    mean = ((lower + (twice_rest + lower % 2 > users).cast("bigint")) / 10).alias("avg_recommendations")
+    return side_by_side([totals, samples], [key]).select(key, "total_users", "total_items", mean, "sample_results")
 
 
 def latest_finished_run(runs: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ Scorer = Callable[[np.ndarray], BlockScorer]
 
 TEMPERATURE = 0.05
 _LAYER_NORM_EPSILON = 1e-5
-_BOUND_SLACK = 1e-9
-_PAIRS_PER_STEP = 8192
+# A generous bound on the relative error that single precision gathers over one gate's sums.
+_SINGLE_PRECISION_ERROR = 64 * float(np.finfo(np.float32).eps)
 
 
 def dot_product(items: np.ndarray) -> BlockScorer:
@@ -30,7 +30,7 @@ def unit_item_product(items: np.ndarray) -> BlockScorer:
 
 
 def _standardized(values: np.ndarray) -> np.ndarray:
-    return (values - values.mean(-1, keepdims=True)) / np.sqrt(values.var(-1, keepdims=True) + _LAYER_NORM_EPSILON)
+    return (values - values.mean(axis=0)) / np.sqrt(values.var(axis=0) + _LAYER_NORM_EPSILON)
 
 
 def _additive_gate(query: np.ndarray, item: np.ndarray, pair: np.ndarray) -> np.ndarray:
@@ -47,6 +47,7 @@ def _normalized_silu_gate(query: np.ndarray, item: np.ndarray, pair: np.ndarray)
     return mixed * sigmoid(_standardized(mixed))
 
 
+# A gate combines the query's, the item's and the pair's terms, each with one row per component.
 GATES = {"additive": _additive_gate, "silu": _silu_gate, "layer_norm": _normalized_silu_gate}
 
 
@@ -72,43 +73,43 @@ class MixtureScorer:
     def _groups(self, vectors: np.ndarray) -> np.ndarray:
         return unit_rows(vectors.reshape(len(vectors), vectors.shape[1] // self.group_width, self.group_width))
 
-    def _logits(self, query_groups: np.ndarray, item_groups: np.ndarray) -> np.ndarray:
-        return (query_groups @ item_groups.transpose(0, 2, 1)).reshape(-1, self.components) / self.temperature
-
     def _gates(self, query_terms: np.ndarray, item_terms: np.ndarray, logits: np.ndarray) -> np.ndarray:
-        return softmax(GATES[self.gate](query_terms, item_terms, logits @ self.logit_weights.T))
+        pair_terms = self.logit_weights.astype(logits.dtype) @ logits
+        return softmax(GATES[self.gate](query_terms, item_terms, pair_terms), axis=0)
 
     def group_dot_products(self, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
         """The logits of aligned query and item rows, query group by query group."""
-        return self._logits(self._groups(queries), self._groups(items))
+        return (self._groups(queries) @ self._groups(items).mT).reshape(-1, self.components) / self.temperature
 
     def gates(self, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
         """The mixing weights of aligned query and item rows."""
-        logits = self.group_dot_products(queries, items)
-        return self._gates(queries @ self.query_weights.T, items @ self.item_weights.T, logits)
+        logits = self.group_dot_products(queries, items).T
+        return self._gates(self.query_weights @ queries.T, self.item_weights @ items.T, logits).T
+
+    def _one_query(self, groups: np.ndarray, terms: np.ndarray, item_groups: np.ndarray, item_terms: np.ndarray) -> np.ndarray:
+        """One query's scores, in the precision in which the items are given."""
+        groups, terms = (groups / self.temperature).astype(item_terms.dtype), terms.astype(item_terms.dtype)
+        logits = (groups @ item_groups.reshape(self.group_width, -1)).reshape(self.components, -1)
+        return np.einsum("ci,ci->i", self._gates(terms[:, None], item_terms, logits), logits)
 
     def __call__(self, items: np.ndarray) -> BlockScorer:
-        """A mixture never exceeds its largest logit, so most pairs are ruled out without their gates."""
-        item_groups, item_terms = self._groups(items), items @ self.item_weights.T
-        group_major = np.ascontiguousarray(item_groups.transpose(2, 1, 0)).reshape(self.group_width, -1)
+        """Items are screened in single precision. Those that could be among the best, given its error, are scored exactly."""
+        exact = np.ascontiguousarray(self._groups(items).T), self.item_weights @ items.T
+        rough = [side.astype(np.float32) for side in exact]
+        largest_item_terms = np.abs(exact[1]).max(axis=1)
+        largest_pair_term = np.abs(self.logit_weights).sum(axis=1).max() / self.temperature
 
         def score(queries: np.ndarray, best: int) -> np.ndarray:
-            query_groups, query_terms = self._groups(queries), queries @ self.query_weights.T
             scores = np.full((len(queries), len(items)), -np.inf)
-
-            def evaluate(chosen: np.ndarray) -> None:
-                all_rows, all_columns = np.nonzero(chosen)
-                for start in range(0, len(all_rows), _PAIRS_PER_STEP):
-                    rows, columns = (side[start : start + _PAIRS_PER_STEP] for side in (all_rows, all_columns))
-                    logits = self._logits(query_groups[rows], item_groups[columns])
-                    gates = self._gates(query_terms[rows], item_terms[columns], logits)
-                    scores[rows, columns] = np.einsum("pc,pc->p", gates, logits)
-
-            bounds = np.stack([(groups @ group_major).reshape(-1, len(items)).max(0) for groups in query_groups])
-            bounds = bounds / self.temperature + _BOUND_SLACK
-            promising = bounds >= kth_largest(bounds, min(4 * best, len(items)))
-            evaluate(promising)
-            evaluate(~promising & (bounds >= kth_largest(scores, min(best, len(items)))))
+            for row, groups, terms in zip(scores, self._groups(queries), queries @ self.query_weights.T):
+                largest_gate = ((np.abs(terms) + 1) * (largest_item_terms + 1)).max() + largest_pair_term
+                gate_error = _SINGLE_PRECISION_ERROR * largest_gate
+                contenders = slice(None)
+                # Normalizing nearly equal terms can magnify an error without bound, so that gate isn't screened.
+                if best < len(items) and gate_error < 1 and self.gate != "layer_norm":
+                    estimates = self._one_query(groups, terms, *rough)
+                    contenders = np.flatnonzero(estimates >= np.partition(estimates, -best)[-best] - 4 * gate_error / self.temperature)
+                row[contenders] = self._one_query(groups, terms, *(side[..., contenders] for side in exact))
             return scores
 
         return score

@@ -16,7 +16,7 @@ from seqrec.operators import dictionaries, embeddings
 from seqrec.operators.recency import gap_buckets, slot_buckets
 from seqrec.operators.samples import HISTORY_LENGTH, TRAIN_CANDIDATES, WATCHES, task_labels, watch_entries
 from seqrec.operators.sequences import RATINGS, SequenceLayout, collect_lists, recent_entries, recent_sequences
-from seqrec.runtime import scratch_path
+from seqrec.runtime import scratch_path, spread
 from seqrec.sources.tables import (
     VECTOR_WIDTH,
     read_complete,
@@ -125,7 +125,7 @@ def periodic_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's encoder output at unit length and layer-normalized."""
-    users = read_table(spark, data_dir, "user_vectors")
+    users = spread(read_table(spark, data_dir, "user_vectors"))
     return users.select("user_id", l2_normalize("embedding").alias("l2"), layer_normalize("embedding").alias("layer"))
 
 
@@ -139,6 +139,6 @@ def sequence_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def grouped_linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's vector times the weight matrix of their occupation, without and with its bias."""
     occupations = read_table(spark, data_dir, "user_profiles").select("user_id", "occupation")
-    users = read_user_vectors(spark, data_dir).join(occupations, "user_id", "left")
+    users = spread(read_user_vectors(spark, data_dir)).join(occupations, "user_id", "left")
     layers = embeddings.linear_layers(read_tensor(spark, data_dir, "group_linear"), GROUP_OUTPUTS, "occupation")
     return embeddings.segment_linear_score(users, layers, "occupation").select("user_id", "occupation", "products", "scores")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seqrec.operators import auc, losses, metrics
 from seqrec.operators.sequences import rating_targets
-from seqrec.sources.tables import VECTOR_WIDTH, read_complete, read_movie_vectors, read_table, read_user_vectors
+from seqrec.sources.tables import read_complete, read_movie_vectors, read_table, read_user_vectors
 
 TASK_KEYS = ("phase", "task")
 LOG_ORDER = ("logged_at", "request_id", "candidate_no")
@@ -83,4 +83,4 @@ def sampled_binary_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_binary_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the similarity of user and movie vectors predicts graded ratings, by binary cross-entropy."""
     vectors = read_user_vectors(spark, data_dir), read_movie_vectors(spark, data_dir)
-    return losses.bce_rating_loss(read_table(spark, data_dir, "ratings"), *vectors, VECTOR_WIDTH)
+    return losses.bce_rating_loss(read_table(spark, data_dir, "ratings"), *vectors)

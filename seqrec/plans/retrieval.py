@@ -34,8 +34,7 @@ def _movie_corpus(spark: SparkSession, data_dir: str) -> VectorTable:
     return VectorTable(read_movie_vectors(spark, data_dir))
 
 
-def read_mixture_scorer(spark: SparkSession, data_dir: str, gate: str = "silu") -> MixtureScorer:
-    """The mixture scorer whose gate weights are in the ``model_weights`` table."""
+def _mixture_scorer(spark: SparkSession, data_dir: str, gate: str = "silu") -> MixtureScorer:
     weights = [parameter_matrix(read_tensor(spark, data_dir, f"gate_{side}")) for side in ("query", "item", "logit")]
     return MixtureScorer(*weights, gate)
 
@@ -60,7 +59,7 @@ def approximate_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k_mixture(spark: SparkSession, data_dir: str, gate: str = "silu") -> DataFrame:
     """Each user's ten best movies under a mixture of group-wise dot products, gated ``silu``, ``additive`` or ``layer_norm``."""
-    scorer = read_mixture_scorer(spark, data_dir, gate)
+    scorer = _mixture_scorer(spark, data_dir, gate)
     matches = mixture.topk_mixture(read_user_vectors(spark, data_dir), _movie_corpus(spark, data_dir), TOP_K, scorer)
     return matches.withColumnRenamed("item_id", "movie_id")
 
@@ -68,7 +67,7 @@ def top_k_mixture(spark: SparkSession, data_dir: str, gate: str = "silu") -> Dat
 def mixture_gate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly the mixture scorer uses its components over all rated pairs."""
     pairs, users = read_rated_pairs(spark, data_dir).distinct(), read_user_vectors(spark, data_dir)
-    return mixture.expert_utilization(pairs, users, _movie_corpus(spark, data_dir), read_mixture_scorer(spark, data_dir))
+    return mixture.expert_utilization(pairs, users, _movie_corpus(spark, data_dir), _mixture_scorer(spark, data_dir))
 
 
 def evaluate_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +76,13 @@ def evaluate_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_vectors(read_complete(spark, data_dir, "ratings"), *vectors, scratch_path(spark, "evaluation")).rows
 
 
+def evaluate_mixture_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same evaluation under the mixture scorer, to see whether its gates earn their cost."""
+    vectors = read_user_vectors(spark, data_dir), read_movie_vectors(spark, data_dir)
+    ratings, output = read_complete(spark, data_dir, "ratings"), scratch_path(spark, "mixture_evaluation")
+    return evaluate_vectors(ratings, *vectors, output, _mixture_scorer(spark, data_dir)).rows
+
+
 def popularity_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same metrics for recommending the most popular unseen movies: the bar that a model must beat."""
     return ranking_metrics(popularity_ranks(read_complete(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")))

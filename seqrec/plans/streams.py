@@ -26,8 +26,9 @@ def stream_period_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in range(REPLAY_BATCHES):
         due = blocks.where(quotient(F.col("block") * REPLAY_BATCHES, DEFAULT_LAYOUT.blocks) == delivery)
         due.write.mode("append").parquet(f"{root}/inbox")
-        histories.period_sample_stream(file_stream(spark, f"{root}/inbox", histories.BLOCK_SCHEMA), root).awaitTermination()
-    return spark.read.schema(histories.SAMPLE_SCHEMA).parquet(f"{root}/samples")
+        samples = histories.period_sample_stream(file_stream(spark, f"{root}/inbox", histories.BLOCK_SCHEMA), root)
+        samples.query.awaitTermination()
+    return samples.table.read()
 
 
 def stream_user_histories(spark: SparkSession, data_dir: str) -> DataFrame:

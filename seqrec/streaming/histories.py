@@ -2,31 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from seqrec.functions.arrays import head, tail
 from seqrec.jobs.features import rejected_records
 from seqrec.operators.groups import newest_rows
-from seqrec.operators.periods import BLOCK_FIELDS, DEFAULT_LAYOUT, PeriodLayout
+from seqrec.operators.periods import BLOCK_FIELDS, BLOCK_LISTS, DEFAULT_LAYOUT, PeriodLayout, history_as_of
 from seqrec.operators.samples import HISTORY_LENGTH
 from seqrec.operators.sequences import RATINGS, complete_rows, recent_sequences
-from seqrec.runtime import concurrently
+from seqrec.runtime import concurrently, evaluated_once
 from seqrec.sources.keyed_table import KeyedTable
 from seqrec.sources.records import RECORD_ORDER, RECORD_SCHEMA, check_records
 from seqrec.streaming.upserts import CATCH_UP, MaintainedTable, Trigger, upsert_stream
 
 BLOCK_SCHEMA = f"user_id bigint, {BLOCK_FIELDS}"
-SAMPLE_SCHEMA = (
-    "user_id bigint, block int, history_ids array<bigint>, history_ratings array<double>, "
-    "candidate_ids array<bigint>, candidate_ratings array<double>"
-)
 
 
 def recent_ratings_stream(ratings: DataFrame, root: str, length: int = HISTORY_LENGTH, trigger: Trigger = CATCH_UP) -> MaintainedTable:
@@ -70,41 +60,20 @@ def feature_upsert_stream(records: DataFrame, root: str, trigger: Trigger = CATC
 
 
 def stream_history_state(blocks: DataFrame, layout: PeriodLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Emit each block's candidates with its user's history so far, then add the block to that history.
+    """Emit each arriving block's candidates with its user's history so far. Write it in update mode.
 
-    A user's blocks must arrive in order, in any batches. State and rows per user are bounded by the
-    layout. The samples equal those of :func:`seqrec.operators.periods.history_as_of`.
+    The state holds a user's blocks, whose number and length the layout bounds, each stamped with its
+    batch. The batch operator then makes the samples of the newest ones, so both always agree. A user's
+    blocks must arrive in order; how they fall into batches doesn't matter.
     """
-    room, held_out = layout.max_history, layout.eval_block
-
-    def advance(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last_block, packed_ids, packed_ratings = state.getOption or (-1, b"", b"")
-        ids, ratings = np.frombuffer(packed_ids, np.int64), np.frombuffer(packed_ratings, np.float64)
-        samples = []
-        arrivals = sorted((row for frame in frames for row in frame.to_numpy()), key=lambda row: row[1])
-        for user_id, block, new_ids, new_ratings, candidate_ids, candidate_ratings in arrivals:
-            if block <= last_block:
-                raise ValueError(f"Block {block} of user {user_id} arrived after block {last_block}")
-            last_block = block
-            if block > 0:
-                samples.append((user_id, block, ids, ratings, candidate_ids, candidate_ratings))
-            if block != held_out:
-                ids, ratings = np.concatenate([ids, new_ids])[:room], np.concatenate([ratings, new_ratings])[:room]
-        state.update((last_block, ids.tobytes(), ratings.tobytes()))
-        if samples:
-            yield pd.DataFrame(samples, columns=columns)
-
-    narrow = blocks.select(
-        "user_id",
-        "block",
-        *[head(name, room).alias(name) for name in ("history_ids", "history_ratings")],
-        *[head(name, layout.max_candidates("block")).alias(name) for name in ("candidate_ids", "candidate_ratings")],
-    )
-    columns, state_schema = narrow.columns, "last_block int, ids binary, ratings binary"
-    return narrow.groupBy("user_id").applyInPandasWithState(advance, SAMPLE_SCHEMA, state_schema, "append", GroupStateTimeout.NoTimeout)
-
-
-def period_sample_stream(blocks: DataFrame, root: str, layout: PeriodLayout = DEFAULT_LAYOUT, trigger: Trigger = CATCH_UP) -> StreamingQuery:
-    """Append the samples of arriving blocks to the Parquet table ``samples`` under ``root``, exactly once."""
-    writer = stream_history_state(blocks, layout).writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint")
-    return writer.trigger(**trigger).start(f"{root}/samples")
+    room = {"history": layout.max_history, "candidate": layout.max_candidates("block")}
+    lists = [head(name, room[name.partition("_")[0]]).alias(name) for name in BLOCK_LISTS]
+    stamped = blocks.select("user_id", F.struct("block", *lists, F.current_timestamp().alias("batch")).alias("block"))
+    users = stamped.groupBy("user_id").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+    first_new = F.element_at("blocks.block", F.array_position("blocks.batch", F.array_max("blocks.batch")).cast("int"))
+    return history_as_of(evaluated_once(users, first=F.greatest(first_new, F.lit(1))), "first", layout.blocks - 1, layout)
+
+
+def period_sample_stream(blocks: DataFrame, root: str, layout: PeriodLayout = DEFAULT_LAYOUT, trigger: Trigger = CATCH_UP) -> MaintainedTable:
+    """Append the samples of arriving blocks to a table. No sample comes twice, so its parts need no merging."""
+    return upsert_stream(stream_history_state(blocks, layout), root, ["user_id", "block"], merge=lambda parts: parts, trigger=trigger)

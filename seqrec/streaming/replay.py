@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqrec.runtime import scratch_path
+from seqrec.runtime import cores, scratch_path, source_bytes
 
 REPLAY_BATCHES = 3
+_MIN_FILE_BYTES = 128 << 10
 
 
 def file_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -16,10 +17,14 @@ def file_stream(spark: SparkSession, folder: str, schema: str, files_per_batch:
 
 
 def replay_table(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of several batches. Only a table with fewer files than that is copied first."""
+    """A stored table as a stream of several batches.
+
+    A batch is made of whole files. Only a table with too few of them is first copied into more.
+    """
     table = spark.read.schema(schema).parquet(path)
-    files = len(table.inputFiles())
-    if files < batches:
-        path, files = scratch_path(spark, "replay"), batches
-        table.repartition(batches).write.parquet(path)
-    return file_stream(spark, path, schema, files // batches)
+    files_per_batch = len(table.inputFiles()) // batches
+    if not files_per_batch:
+        files_per_batch = min(source_bytes(table) // (batches * _MIN_FILE_BYTES) + 1, cores(spark))
+        path = scratch_path(spark, "replay")
+        table.repartition(batches * files_per_batch).write.parquet(path)
+    return file_stream(spark, path, schema, files_per_batch)

@@ -52,3 +52,16 @@ def assert_same_frames(actual: DataFrame, expected: DataFrame) -> None:
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_table(frame.toArrow(), run_sql(sql, data_dir))
+
+
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def values_of(frame: DataFrame, *expressions) -> list[tuple]:
+    """Expressions evaluated on a frame of local rows, in the order of those rows."""
+    return [tuple(row) for row in frame.select(*expressions).collect()]
+
+
+def assert_near_expectation(count: float, trials: float, chance: float, deviations: float = 5) -> None:
+    assert abs(count - trials * chance) <= deviations * (trials * chance * (1 - chance)) ** 0.5 + 1
