@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from seqrec.functions.vectors import EPSILON
 
@@ -57,6 +59,17 @@ def from_matrix(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.Arr
     return from_ragged(matrix[~missing].ravel(), ~missing * matrix.shape[1], missing)
 
 
+def comma_joined(lists: pa.Array) -> pa.Array:
+    """Each list of numbers as text. Decimals such as ratings take few values, so each is spelled only once."""
+    values = lists.flatten()
+    if pa.types.is_floating(values.type):
+        coded = values.dictionary_encode()
+        tokens = coded.dictionary.cast(pa.string()).take(coded.indices)
+    else:
+        tokens = values.cast(pa.string())
+    return pc.binary_join(from_ragged(tokens, lists.value_lengths()), ",")
+
+
 def with_columns(batch: pa.RecordBatch, columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
     return pa.record_batch([*batch.columns, *columns.values()], names=[*batch.schema.names, *columns])
 
@@ -69,6 +82,15 @@ def in_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
             yield batch.slice(start, rows)
 
 
+def in_slices_of_values(batches: Iterable[pa.RecordBatch], lists: str, values: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices whose list column holds about so many values."""
+    for batch in batches:
+        lengths = batch[lists].value_lengths().fill_null(0).to_numpy()
+        starts = np.unique((np.cumsum(lengths) - lengths) // values, return_index=True)[1]
+        for start, end in pairwise([*starts, batch.num_rows]):
+            yield batch.slice(start, end - start)
+
+
 def segment_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sum of each run of consecutive rows; an empty run sums to zero."""
     sums = np.zeros((len(lengths), *values.shape[1:]), values.dtype)

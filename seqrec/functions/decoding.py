@@ -27,10 +27,10 @@ def strict_list(text: ColumnLike, element_type: str) -> Column:
     return F.when(text.rlike(rf"\A{number}(?:,{number})*+\z"), F.split(text, ",").try_cast(f"array<{element_type}>"))
 
 
-def lenient_list(text: ColumnLike, element_type: str, allow_nulls: bool = False) -> Column:
+def lenient_list(text: ColumnLike, element_type: str) -> Column:
     """Decode ``1,2``, ``[1, 2]``, ``1`` or empty text, ignoring empty tokens. Check with :func:`is_whole`."""
     text = as_column(text)
-    token = rf" *+(?:{_NUMBER[element_type]}{'|null' if allow_nulls else ''})?+ *+"
+    token = rf" *+(?:{_NUMBER[element_type]})?+ *+"
     tokens = rf"{token}(?:,{token})*+"
     numbers = F.array_remove(F.split(F.replace(F.btrim(text, F.lit("[]")), F.lit(" ")), ","), "")
     return F.when(text.rlike(rf"\A(?:\[{tokens}\]|{tokens})\z"), numbers.try_cast(f"array<{element_type}>"))

@@ -9,6 +9,8 @@ from seqrec.functions.columns import ColumnLike, as_column, is_finite
 
 # Keeps the normalization of a zero vector finite.
 EPSILON = 1e-6
+# Beyond this many terms the generated method grows too large for the JVM to compile.
+_LONGEST_COMPILED_SUM = 32
 
 
 def _doubles(vector: ColumnLike) -> Column:
@@ -20,6 +22,13 @@ def dot(left: ColumnLike, right: ColumnLike) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def fixed_width_dot(left: str, right: str, width: int) -> Column:
+    """:func:`dot` of two named columns of doubles. Spark compiles spelled-out terms, but interprets a lambda."""
+    if not 0 < width <= _LONGEST_COMPILED_SUM:
+        return dot(left, right)
+    return F.expr(" + ".join(f"get(`{left}`, {i}) * get(`{right}`, {i})" for i in range(width)))
+
+
 def add(left: ColumnLike, right: ColumnLike, left_factor: float = 1.0) -> Column:
     """``left_factor * left + right``, element by element."""
     return F.zip_with(left, right, lambda a, b: a.cast("double") * left_factor + b)

@@ -31,7 +31,9 @@ def _colon_files(spark: SparkSession, folder: str, output: str, expected_items:
 
 
 def _comma_files(spark: SparkSession, folder: str, output: str, expected_items: int | None) -> JobResult:
-    ratings, movies = (scan_delimited(spark, f"{folder}/{name}.csv", SCHEMAS[name], header=True) for name in ("ratings", "movies"))
+    ratings, movies = (
+        scan_delimited(spark, f"{folder}/{name}.csv", SCHEMAS[name], header=True) for name in ("ratings", "movies")
+    )
     return prepare_ratings(ratings, None, movies, output, expected_items)
 
 

@@ -51,7 +51,9 @@ def ingest_user_records(records: DataFrame, root: str) -> FeatureGroup:
 def ingest_movies(movies: DataFrame, root: str, event_time: float | None = None) -> FeatureGroup:
     """Load the catalog with each title's parts, stamped with the given time or else the present."""
     group = FeatureGroup(movies.sparkSession, root, MOVIE_FEATURES)
-    group.ingest(with_title_parts(movies).withColumn("event_time", F.lit(time.time() if event_time is None else event_time)))
+    group.ingest(
+        with_title_parts(movies).withColumn("event_time", F.lit(time.time() if event_time is None else event_time))
+    )
     return group
 
 
@@ -71,7 +73,9 @@ def newest_finished_run_id(runs: DataFrame, experiment: str | None = None) -> st
     return newest["run_id"]
 
 
-def encode_users(records: DataFrame, runs: DataFrame, models: str, output: str, experiment: str | None = None) -> JobResult:
+def encode_users(
+    records: DataFrame, runs: DataFrame, models: str, output: str, experiment: str | None = None
+) -> JobResult:
     """Store every user's query vector under the network that the newest finished run saved in ``models/<run_id>``.
 
     The ``embedding`` is null for a user whose current record has no item that the network knows.
@@ -80,7 +84,9 @@ def encode_users(records: DataFrame, runs: DataFrame, models: str, output: str,
     run_id = newest_finished_run_id(runs, experiment)
     network = SequenceNetwork.load(spark, VersionedFolder(spark, f"{models}/{run_id}").current().path)
     histories = current_histories(records, network.length)
-    vectors = network.encode(histories, ["user_id"]).select("user_id", F.lit(run_id).alias("run_id"), F.col("vector").alias("embedding"))
+    vectors = network.encode(histories, ["user_id"]).select(
+        "user_id", F.lit(run_id).alias("run_id"), F.col("vector").alias("embedding")
+    )
     with VersionedFolder(spark, output).new_version() as run:
         vectors = store(vectors, run.path)
         run.report["run_id"] = run_id

@@ -24,6 +24,7 @@ from seqrec.operators.sequences import (
     SequenceLayout,
     complete_rows,
     join_segments,
+    join_user_features,
     sequence_entries,
     sequence_segments,
 )
@@ -90,16 +91,24 @@ def prepare_ratings(
         )
         _check_item_count(stats["items"], expected_items)
         segments = segments.withColumn("split", split_users_by_id(stats["users"])).drop("length")
-        _write_split_files(segments if users is None else lookup(segments, users, "user_id"), f"{run.path}/sequences", seed)
+        _write_split_files(
+            segments if users is None else join_user_features(segments, users), f"{run.path}/sequences", seed
+        )
         run.report.update(stats.asDict(), dropped_rows=raw_rows - stats["interactions"])
     columns = ", ".join(["split string", *(f"{feature} int" for feature in features)])
     written = scan_sequence_csv(spark, f"{run.path}/sequences/all", columns).accepted
     entries = sequence_entries(written, RATINGS)
-    return JobResult(entries.select("user_id", "position", "movie_id", "rating", "unix_timestamp", "split", *features), run)
+    return JobResult(
+        entries.select("user_id", "position", "movie_id", "rating", "unix_timestamp", "split", *features), run
+    )
 
 
 def prepare_reviews(
-    reviews: DataFrame, output: str, expected_items: int | None = None, least: int = MIN_REVIEWS, seed: int = DEFAULT_SEED
+    reviews: DataFrame,
+    output: str,
+    expected_items: int | None = None,
+    least: int = MIN_REVIEWS,
+    seed: int = DEFAULT_SEED,
 ) -> JobResult:
     """Drop rare users and items, code the text ids densely, and write the sequences that are long enough."""
     spark, complete = reviews.sparkSession, complete_rows(reviews)
@@ -113,13 +122,19 @@ def prepare_reviews(
     )
     _check_item_count(items.size, expected_items)
     segments = sequence_segments(lookup(kept, items.rows, "item_id", "inner"), _REVIEWS).where(F.col("length") >= least)
-    segments = lookup(segments, users.rows, "user_id", "inner").select(
-        F.col("user_code").alias("user_id"), F.col("user_id").alias("source_user_id"), "length", "first_position", *_REVIEWS.lists
+    segments = join_user_features(segments, users.rows, "inner").select(
+        F.col("user_code").alias("user_id"),
+        F.col("user_id").alias("source_user_id"),
+        "length",
+        "first_position",
+        *_REVIEWS.lists,
     )
     with VersionedFolder(spark, output).new_version() as run:
         segments = store(segments, f"{run.path}/segments")
         lengths, _ = concurrently(
-            spark, lambda: _length_report(segments), lambda: sink_sequence_csv(segments.drop("length"), f"{run.path}/sequences", seed)
+            spark,
+            lambda: _length_report(segments),
+            lambda: sink_sequence_csv(segments.drop("length"), f"{run.path}/sequences", seed),
         )
         run.report.update(lengths, before=before.asDict(), after=after.asDict())
     return JobResult(join_segments(segments, list(_REVIEWS.lists)), run)
@@ -151,7 +166,7 @@ def prepare_watches(events: DataFrame, profiles: DataFrame, output: str, require
         users = users.join(users_in_every_log(events), "user_id", "semi")
     with VersionedFolder(spark, output).new_version() as run:
         users = store(users, f"{run.path}/users")
-        segments = store(lookup(segments, users, "user_id", "inner"), f"{run.path}/segments")
+        segments = store(join_user_features(segments, users, "inner"), f"{run.path}/segments")
         lengths, _ = concurrently(
             spark,
             lambda: _length_report(segments),

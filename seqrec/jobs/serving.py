@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqrec.functions.arrays import tail
 from seqrec.functions.columns import none_null
 from seqrec.operators.auc import quality_report
 from seqrec.operators.embeddings import Encoder
@@ -17,8 +18,9 @@ from seqrec.operators.recommendations import (
     recommendation_summary,
     resolve_request_history,
 )
+from seqrec.operators.samples import HISTORY_LENGTH
 from seqrec.operators.vector_table import VectorTable
-from seqrec.runtime import concurrently, materialize, store
+from seqrec.runtime import concurrently, materialize_measured, store
 from seqrec.sources.files import read_lines, write_json
 from seqrec.sources.keyed_table import KeyedTable
 from seqrec.sources.records import current_records, fetch_records
@@ -42,7 +44,12 @@ def rejected_results(spark: SparkSession, target: str) -> KeyedTable:
 
 
 def export_requests(
-    spark: SparkSession, source: str, output: str, top_k: int = BATCH_TOP_K, splits: int = REQUEST_SPLITS, user_limit: int | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    top_k: int = BATCH_TOP_K,
+    splits: int = REQUEST_SPLITS,
+    user_limit: int | None = None,
 ) -> JobResult:
     """Write a request for each user's current sequence at the ``source`` URI, and read the files back."""
     sequences = current_records(fetch_records(spark, source), "item_ids")
@@ -55,9 +62,12 @@ def answer_requests(
     lines: DataFrame, records: DataFrame, item_vectors: DataFrame, output: str, encoder: Encoder | None = None
 ) -> JobResult:
     """Answer request lines and write the ``results`` as JSON Lines. A bad request only gets a status of its own."""
-    requests = resolve_request_history(parse_requests(lines).drop("line"), current_records(records, "item_ids"))
+    stored = current_records(records, "item_ids").withColumn("item_ids", tail("item_ids", HISTORY_LENGTH))
+    requests = resolve_request_history(parse_requests(lines).drop("line"), stored)
     with VersionedFolder(lines.sparkSession, output).new_version() as run:
-        answers = store(recommend_batch(requests, LINE_ORDER, VectorTable(item_vectors), encoder), f"{run.path}/answers")
+        answers = store(
+            recommend_batch(requests, LINE_ORDER, VectorTable(item_vectors), encoder), f"{run.path}/answers"
+        )
         sink_result_jsonl(answers.where(F.col("status") == "ok"), f"{run.path}/results")
     return JobResult(answers, run)
 
@@ -66,7 +76,9 @@ def _apply_results(results: DataFrame, target: str) -> DataFrame:
     spark, is_usable = results.sparkSession, none_null(["user_id", "item_ids"])
     table = recommendation_table(spark, target)
     winners = newest_rows(results.where(is_usable).select(*table.schema.names), ["user_id"], LINE_ORDER)
-    concurrently(spark, lambda: table.upsert(winners), lambda: rejected_results(spark, target).upsert(results.where(~is_usable)))
+    concurrently(
+        spark, lambda: table.upsert(winners), lambda: rejected_results(spark, target).upsert(results.where(~is_usable))
+    )
     return table.read()
 
 
@@ -109,7 +121,9 @@ def refresh_recommendations(
         table, summary = concurrently(spark, lambda: _apply_results(results, target), summary.first)
         run.report["summary"] = summary.asDict() if summary else {"execution": run.name, "total_users": 0}
         write_json(spark, f"{run.path}/summary.json", run.report["summary"])
-    return JobResult(table.select("user_id", "item_ids", F.col("path").contains(f"/{run.name}/").alias("refreshed")), run)
+    return JobResult(
+        table.select("user_id", "item_ids", F.col("path").contains(f"/{run.name}/").alias("refreshed")), run
+    )
 
 
 def summarize_runs(lines: DataFrame, output: str) -> JobResult:
@@ -124,16 +138,16 @@ def summarize_runs(lines: DataFrame, output: str) -> JobResult:
 def score_accuracy_lines(lines: DataFrame, output: str) -> JobResult:
     """One row with an accuracy log's size and quality. Lines that can't be decoded are stored as ``rejected``."""
     entries = scan_prediction_log(lines)
-    entries = materialize(entries.withColumn("line", F.when(~F.col("well_formed"), F.col("line"))), "accuracy_entries")
+    entries = entries.withColumn("line", F.when(~F.col("well_formed"), F.col("line")))
+    entries, (requests, rejected) = materialize_measured(entries, "entries", F.count_if("well_formed"), F.count("line"))
     with VersionedFolder(lines.sparkSession, output).new_version() as run:
         entries.where("NOT well_formed").select(*LINE_ORDER, "line").write.parquet(f"{run.path}/rejected")
-        counts = entries.agg(F.count_if("well_formed").alias("requests"), F.count("line").alias("rejected")).first()
-        run.report.update(counts.asDict())
+        run.report.update(requests=requests, rejected=rejected)
     candidates = scored_rows(entries.where("well_formed").select(*LINE_ORDER, F.inline("candidates")))
     scores = quality_report(candidates, [], LINE_ORDER).select(
-        F.lit(counts["requests"]).cast("bigint").alias("requests"),
+        F.lit(requests).cast("bigint").alias("requests"),
         F.col("n").alias("candidates"),
-        F.lit(counts["rejected"]).cast("bigint").alias("rejected"),
+        F.lit(rejected).cast("bigint").alias("rejected"),
         "ne",
         "accuracy",
         "gauc",

@@ -1,7 +1,7 @@
 """The sequence network's arithmetic for one mini-batch inside a task.
 
 An entry's input is its item vector plus a position and a time vector. Each layer attends to the entries
-so far with pointwise weights, biased by their distance in position and in time, and gates the result.
+so far, biased by their distance in position and in time, and gates the result.
 """
 
 from __future__ import annotations
@@ -20,6 +20,13 @@ Backward = Callable[[np.ndarray], np.ndarray]
 _WEIGHT_SCALE = 0.02
 
 
+class Attention(NamedTuple):
+    """A layer weighs entries one by one (``pointwise``) or against each other (``softmax``), in so many heads."""
+
+    kind: str = "pointwise"
+    heads: int = 1
+
+
 class Minibatch(NamedTuple):
     """Right-padded sequences: each entry's row in the item matrix, its time, and whether it is real."""
 
@@ -61,53 +68,76 @@ def _row_sums(rows: np.ndarray, gradient: np.ndarray, size: int) -> np.ndarray:
     return segment_sums(gradient.reshape(rows.size, -1)[order], np.bincount(rows.ravel(), minlength=size))
 
 
-def _layer(tensors: Tensors, layer: int, state: np.ndarray, gaps: np.ndarray, gradients: Tensors) -> tuple[np.ndarray, Backward]:
-    project, output, distance_bias, gap_bias = names = [f"{name}_{layer}" for name in ("project", "output", "distance_bias", "gap_bias")]
+def _pointwise_weights(logits: np.ndarray, longest: int) -> tuple[np.ndarray, Backward]:
+    visible = np.tri(logits.shape[-1], dtype=logits.dtype) / longest
+    weights, backward = _silu(logits)
+    return weights * visible, lambda gradient: backward(gradient * visible)
+
+
+def _softmax_weights(logits: np.ndarray, longest: int) -> tuple[np.ndarray, Backward]:
+    weights = softmax(np.where(np.tri(logits.shape[-1], dtype=bool), logits, -np.inf))
+    return weights, lambda gradient: weights * (gradient - (gradient * weights).sum(-1, keepdims=True))
+
+
+WEIGHINGS = {"pointwise": _pointwise_weights, "softmax": _softmax_weights}
+
+
+def _layer(
+    weights: list[np.ndarray], attention: Attention, state: np.ndarray, gaps: np.ndarray
+) -> tuple[np.ndarray, Callable[[np.ndarray], tuple[np.ndarray, ...]]]:
+    """The new state, and a function from its gradient to those of the old state and of the layer's weights."""
+    project, output, distance_bias, gap_bias = weights
     places = np.arange(state.shape[1])
     distances = np.maximum(places[:, None] - places, 0)
-    visible = np.tri(len(places), dtype=state.dtype) / len(tensors[distance_bias])
+
+    def by_head(values: np.ndarray) -> np.ndarray:
+        return np.stack(np.split(values, attention.heads, axis=-1))
 
     normed, norm_back = _normalized(state, standardize=True)
-    projected, project_back = _silu(normed @ tensors[project])
-    gate, value, query, key = np.split(projected, 4, axis=-1)
-    attention, attention_back = _silu(query @ key.mT + tensors[distance_bias][distances] + tensors[gap_bias][gaps])
-    weights = attention * visible
-    pooled, pooled_back = _normalized(weights @ value, standardize=True)
-
-    def backward(gradient: np.ndarray) -> np.ndarray:
-        gated = gradient @ tensors[output].T
-        mixed = pooled_back(gated * gate)
-        logits = attention_back(mixed @ value.mT * visible)
-        parts = project_back(np.concatenate([gated * pooled, weights.mT @ mixed, logits @ key, logits.mT @ query], axis=-1))
-        found = (
+    projected, project_back = _silu(normed @ project)
+    gate, *others = np.split(projected, 4, axis=-1)
+    value, query, key = map(by_head, others)
+    logits = query @ key.mT + (distance_bias[distances] + gap_bias[gaps])
+    shares, shares_back = WEIGHINGS[attention.kind](logits, len(distance_bias))
+    pooled, pooled_back = _normalized(np.concatenate(shares @ value, axis=-1), standardize=True)
+
+    def backward(gradient: np.ndarray) -> tuple[np.ndarray, ...]:
+        gated = gradient @ output.T
+        mixed = by_head(pooled_back(gated * gate))
+        pairs = shares_back(mixed @ value.mT)
+        parts = project_back(np.concatenate([gated * pooled, *shares.mT @ mixed, *pairs @ key, *pairs.mT @ query], -1))
+        return (
+            gradient + norm_back(parts @ project.T),
             np.tensordot(normed, parts, ([0, 1], [0, 1])),
             np.tensordot(gate * pooled, gradient, ([0, 1], [0, 1])),
-            np.bincount(distances.ravel(), logits.sum(0).ravel(), len(tensors[distance_bias])),
-            np.bincount(gaps.ravel(), logits.ravel(), len(tensors[gap_bias])),
+            np.bincount(distances.ravel(), pairs.sum((0, 1)).ravel(), len(distance_bias)),
+            np.bincount(gaps.ravel(), pairs.sum(0).ravel(), len(gap_bias)),
         )
-        gradients.update(zip(names, found))
-        return gradient + norm_back(parts @ tensors[project].T)
 
-    return state + (gate * pooled) @ tensors[output], backward
+    return state + (gate * pooled) @ output, backward
 
 
-def encode(tensors: Tensors, batch: Minibatch) -> tuple[np.ndarray, Callable[[np.ndarray], Tensors]]:
+def encode(
+    tensors: Tensors, attention: Attention, batch: Minibatch
+) -> tuple[np.ndarray, Callable[[np.ndarray], Tensors]]:
     """A unit query vector at every position, and the function that turns their gradient into the tensors'."""
     length, scale = batch.items.shape[1], tensors["items"].shape[1] ** 0.5
     times = batch.times.astype(np.float64)
     pauses = log_gap_bucket(np.diff(times, prepend=times[:, :1]))
     gaps = log_gap_bucket((times[:, :, None] - times[:, None, :]).astype(np.float32)).astype(np.intp)
     state = scale * tensors["items"][batch.items] + tensors["position"][:length] + tensors["time"][pauses]
-    gradients: Tensors = {}
     steps = []
     for layer in range(sum(name.startswith("project") for name in tensors)):
-        state, step = _layer(tensors, layer, state, gaps, gradients)
-        steps.append(step)
+        names = [f"{name}_{layer}" for name in ("project", "output", "distance_bias", "gap_bias")]
+        state, step_back = _layer([tensors[name] for name in names], attention, state, gaps)
+        steps.append((names, step_back))
     queries, unit_back = _normalized(state, standardize=False)
 
     def backward(gradient: np.ndarray) -> Tensors:
-        for step_back in reversed([*steps, unit_back]):
-            gradient = step_back(gradient)
+        gradient, gradients = unit_back(gradient), {}
+        for layer_names, layer_back in reversed(steps):
+            gradient, *of_weights = layer_back(gradient)
+            gradients.update(zip(layer_names, of_weights))
         gradients["items"] = scale * _row_sums(batch.items, gradient, len(tensors["items"]))
         gradients["position"] = _row_sums(np.arange(length), gradient.sum(0), len(tensors["position"]))
         gradients["time"] = _row_sums(pauses, gradient, len(tensors["time"]))
@@ -116,9 +146,11 @@ def encode(tensors: Tensors, batch: Minibatch) -> tuple[np.ndarray, Callable[[np
     return queries, backward
 
 
-def next_item_loss(tensors: Tensors, batch: Minibatch, negatives: np.ndarray, temperature: float) -> tuple[np.ndarray, Tensors]:
+def next_item_loss(
+    tensors: Tensors, attention: Attention, batch: Minibatch, negatives: np.ndarray, temperature: float
+) -> tuple[np.ndarray, Tensors]:
     """The sampled softmax loss of predicting each entry from those before it, and the gradients of its mean."""
-    outputs, backward = encode(tensors, Minibatch(*(part[:, :-1] for part in batch)))
+    outputs, backward = encode(tensors, attention, Minibatch(*(part[:, :-1] for part in batch)))
     supervised = batch.real[:, 1:]
     queries, positives = outputs[supervised], batch.items[:, 1:][supervised]
     rows = np.concatenate([positives, negatives])

@@ -47,7 +47,9 @@ class LogisticModel:
 
     def loosened(self, memory: float, ridge: float) -> LogisticModel:
         """The same weights, held less firmly, so that newer data counts for more."""
-        return LogisticModel(self.weights, memory * self.precision + (1 - memory) * ridge * np.eye(self.weights.shape[1]))
+        return LogisticModel(
+            self.weights, memory * self.precision + (1 - memory) * ridge * np.eye(self.weights.shape[1])
+        )
 
     def fit(self, examples: DataFrame, max_passes: int = 8) -> LogisticModel:
         """Learn from rows of ``features`` and ``labels``, with this model as the prior."""

@@ -34,7 +34,9 @@ _FEATURES = 3 + 2 * len(ACTION_FLAGS) + sum(WATCHER_TABLE_SIZES)
 
 def _history_counts(events: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
     """Events and actions per key without the candidates, whose counts are subtracted rather than joined away."""
-    signed = events.select(key, *ACTION_FLAGS, F.lit(1).alias("sign")).union(candidates.select(key, *ACTION_FLAGS, F.lit(-1)))
+    signed = events.select(key, *ACTION_FLAGS, F.lit(1).alias("sign")).union(
+        candidates.select(key, *ACTION_FLAGS, F.lit(-1))
+    )
     actions = F.array(*[F.sum(F.when(F.col(flag) != 0, F.col("sign")).otherwise(0)) for flag in ACTION_FLAGS])
     return signed.groupBy(key).agg(F.sum("sign").alias(f"{key}_events"), actions.alias(f"{key}_actions"))
 
@@ -45,7 +47,9 @@ def _features(base_rates: Sequence[float]) -> Column:
             negatives = F.col(f"{key}_events") - positives
             return F.log1p(positives / _PRIOR_POSITIVES) - F.log1p(negatives * base / (1 - base) / _PRIOR_POSITIVES)
 
-        return F.coalesce(F.zip_with(f"{key}_actions", F.lit(list(base_rates)), lift), F.array_repeat(F.lit(0.0), len(base_rates)))
+        return F.coalesce(
+            F.zip_with(f"{key}_actions", F.lit(list(base_rates)), lift), F.array_repeat(F.lit(0.0), len(base_rates))
+        )
 
     def one_hot(feature: str, size: int) -> Column:
         return F.array_insert(F.array_repeat(F.lit(0.0), size - 1), F.pmod(F.hash(feature), F.lit(size)) + 1, 1.0)
@@ -65,7 +69,11 @@ def score_candidates(candidates: DataFrame, model_path: str) -> DataFrame:
 
 
 def train_multitask_ranker(
-    events: DataFrame, profiles: DataFrame, output: str, candidates_per_user: int = TRAIN_CANDIDATES, train_share: float = TRAIN_SHARE
+    events: DataFrame,
+    profiles: DataFrame,
+    output: str,
+    candidates_per_user: int = TRAIN_CANDIDATES,
+    train_share: float = TRAIN_SHARE,
 ) -> JobResult:
     """Train on the users with the lowest ids, save the model, and score the other users from the saved copy.
 
@@ -74,7 +82,9 @@ def train_multitask_ranker(
     spark = events.sparkSession
     layout = SequenceLayout(WATCH_ORDER, {name: name for name in ("video_id", "duration_ms", *ACTION_FLAGS)})
     recent = materialize(recent_entries(events, layout, candidates_per_user + 1), "recent_events")
-    users, user_count = number_rows(recent.where(F.col("recency") > candidates_per_user).select("user_id"), ["user_id"], "user_no")
+    users, user_count = number_rows(
+        recent.where(F.col("recency") > candidates_per_user).select("user_id"), ["user_id"], "user_no"
+    )
     candidates = recent.where(F.col("recency") <= candidates_per_user).join(users, "user_id")
     is_training = F.col("user_no") < round(train_share * user_count)
     labelled = (
@@ -94,10 +104,14 @@ def train_multitask_ranker(
         total, *positives = (count or 0 for count in videos.agg(F.sum("video_id_events"), *sums).first())
         base_rates = [(count + 1) / (total + 2) for count in positives]
 
-        training = lookup(labelled.where(is_training), videos, "video_id").select(_features(base_rates).alias("features"), "labels")
+        training = lookup(labelled.where(is_training), videos, "video_id").select(
+            _features(base_rates).alias("features"), "labels"
+        )
         prior = LogisticModel.untrained([math.log(rate / (1 - rate)) for rate in base_rates], _FEATURES, _RIDGE)
         model = prior.fit(materialize(training, "training"))
-        write_json(spark, f"{model_path}/weights.json", {"tasks": ACTION_FLAGS, "base_rates": base_rates, **model.to_json()})
+        write_json(
+            spark, f"{model_path}/weights.json", {"tasks": ACTION_FLAGS, "base_rates": base_rates, **model.to_json()}
+        )
 
         per_task = F.arrays_zip(F.lit(list(ACTION_FLAGS)), "labels", "predictions")
         scored = score_candidates(labelled.where(~is_training), model_path)

@@ -12,6 +12,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqrec.functions.arrays import jagged_to_dense
+from seqrec.functions.randomness import DEFAULT_SEED
 from seqrec.operators.embeddings import mean_encoder
 from seqrec.operators.groups import lookup
 from seqrec.operators.linear_algebra import leading_spectrum, sparse_product
@@ -20,7 +22,6 @@ from seqrec.operators.ranking_metrics import ndcg, target_rank
 from seqrec.operators.retrieval import top_k
 from seqrec.operators.samples import evaluation_histories
 from seqrec.operators.vector_table import VectorTable
-from seqrec.functions.randomness import DEFAULT_SEED
 from seqrec.runtime import concurrently, materialize, store
 from seqrec.sources.files import read_json, write_json
 from seqrec.sources.versions import JobResult, VersionedFolder
@@ -43,7 +44,9 @@ class NextItemSettings:
 def transition_counts(histories: DataFrame, reach: int) -> DataFrame:
     """The ``weight`` with which ``later`` follows ``earlier``: ``reach`` for the very next step, down to 1."""
     steps = histories.select("item_ids", F.posexplode("item_ids").alias("place", "earlier"))
-    pairs = steps.select("earlier", F.posexplode(F.slice("item_ids", F.col("place") + 2, reach)).alias("skipped", "later"))
+    pairs = steps.select(
+        "earlier", F.posexplode(F.slice("item_ids", F.col("place") + 2, reach)).alias("skipped", "later")
+    )
     return pairs.groupBy("earlier", "later").agg(F.sum(reach - F.col("skipped")).alias("weight"))
 
 
@@ -61,7 +64,9 @@ def fit_next_item_model(histories: DataFrame, movies: DataFrame, path: str, sett
         raise ValueError("The catalog is empty")
     cells = lookup(transitions, catalog.toDF("earlier", "row_scale", "row_no"), "earlier", "inner")
     cells = lookup(cells, catalog.toDF("later", "column_scale", "col_no"), "later", "inner")
-    cells = cells.select("row_no", "col_no", (F.col("weight") / F.col("row_scale") / F.col("column_scale")).alias("value"))
+    cells = cells.select(
+        "row_no", "col_no", (F.col("weight") / F.col("row_scale") / F.col("column_scale")).alias("value")
+    )
     width = min(settings.width, size)
     right = leading_spectrum(cells, size, width, passes=settings.passes, seed=settings.seed).right
 
@@ -70,7 +75,11 @@ def fit_next_item_model(histories: DataFrame, movies: DataFrame, path: str, sett
         rows = catalog.join(vectors.withColumnRenamed("item_id", "code"), "code")
         rows.select(F.col("movie_id").alias("item_id"), rescaled).write.parquet(f"{path}/{name}")
 
-    concurrently(spark, lambda: save(sparse_product(cells, right, width), -1, "step_vectors"), lambda: save(right, 1, "next_vectors"))
+    concurrently(
+        spark,
+        lambda: save(sparse_product(cells, right, width), -1, "step_vectors"),
+        lambda: save(right, 1, "next_vectors"),
+    )
     write_json(spark, f"{path}/settings.json", asdict(settings))
 
 
@@ -78,11 +87,14 @@ def recommend_next_items(histories: DataFrame, path: str, k: int) -> DataFrame:
     """Replace each user's ``item_ids`` by the k movies outside them that a saved model ranks highest."""
     spark = histories.sparkSession
     settings = NextItemSettings(**read_json(spark, f"{path}/settings.json"))
-    steps, corpus = (VectorTable(spark.read.schema(_VECTORS).parquet(f"{path}/{name}_vectors")) for name in ("step", "next"))
+    steps, corpus = (
+        VectorTable(spark.read.schema(_VECTORS).parquet(f"{path}/{name}_vectors")) for name in ("step", "next")
+    )
     encoded = mean_encoder(steps, settings.decay)(histories.withColumnRenamed("item_ids", "history"), ["user_id"])
-    # A history without any known movie asks as the average movie would, which favours popular ones.
-    average = steps.rows.agg(F.expr(f"array({', '.join(f'coalesce(avg(vector[{i}]), 0D)' for i in range(corpus.width))})"))
-    queries = encoded.withColumn("vector", F.coalesce("vector", average.scalar())).withColumnRenamed("history", "exclude")
+    # A history without any known movie asks along the first axis, on which movies line up by popularity.
+    popular = F.signum(corpus.rows.agg(F.sum(F.col("vector")[0])).scalar())
+    vector = F.coalesce("vector", jagged_to_dense(F.array(popular), corpus.width))
+    queries = encoded.withColumn("vector", vector).withColumnRenamed("history", "exclude")
     return top_k(queries, corpus, k).drop("scores")
 
 
@@ -95,7 +107,9 @@ def train_next_item_model(
     with VersionedFolder(ratings.sparkSession, output).new_version() as run:
         fit_next_item_model(histories.drop("target_id"), movies, f"{run.path}/model", settings)
         lists = recommend_next_items(histories, f"{run.path}/model", k)
-        lists = store(lists.withColumn("hit", F.array_contains("item_ids", F.col("target_id"))), f"{run.path}/recommendations")
+        lists = store(
+            lists.withColumn("hit", F.array_contains("item_ids", F.col("target_id"))), f"{run.path}/recommendations"
+        )
         users, hits, gain = lists.agg(
             F.count("*"), F.avg(F.col("hit").cast("double")), F.avg(ndcg(target_rank("item_ids", "target_id"), k))
         ).first()

@@ -47,19 +47,27 @@ def point_in_time_examples(blocks: DataFrame, layout: PeriodLayout = DEFAULT_LAY
     examples = (
         blocks.where(F.col("block") > 0)
         .select("user_id", "block", F.posexplode(candidates).alias("position", "candidate"))
-        .withColumns({"item_id": F.col("candidate.candidate_ids"), "label": binarize_rating("candidate.candidate_ratings")})
+        .withColumns(
+            {"item_id": F.col("candidate.candidate_ids"), "label": binarize_rating("candidate.candidate_ratings")}
+        )
         .withColumn("category", category)
     )
-    rated = blocks.select("user_id", "block", F.inline(F.arrays_zip("history_ids", "history_ratings")).alias("item_id", "rating"))
+    rated = blocks.select(
+        "user_id", "block", F.inline(F.arrays_zip("history_ids", "history_ratings")).alias("item_id", "rating")
+    )
     margin = F.least(F.greatest(F.col("rating") - POSITIVE_RATING, F.lit(-_RATING_RANGE)), F.lit(_RATING_RANGE))
     # Candidates take part without a rating, so that each finds a row for its own block.
-    entries = rated.select("user_id", "block", "item_id", category.alias("category"), margin.alias("margin")).unionByName(
+    entries = rated.select(
+        "user_id", "block", "item_id", category.alias("category"), margin.alias("margin")
+    ).unionByName(
         examples.select("user_id", "block", "item_id", "category"), allowMissingColumns=True
     )
     for name, keys in _LEANINGS.items():
         examples = lookup(examples, _earlier_leaning(entries, keys, name), [*keys, "block"])
     features = F.concat(F.array(F.lit(1.0)), *_LEANINGS).alias("features")
-    return examples.select("user_id", "position", "item_id", F.col("label").cast("int"), features, layout.period("block").alias("period"))
+    return examples.select(
+        "user_id", "position", "item_id", F.col("label").cast("int"), features, layout.period("block").alias("period")
+    )
 
 
 def train_progressively(
@@ -73,7 +81,9 @@ def train_progressively(
     prepared, steps = VersionedFolder(spark, f"{output}/examples"), VersionedFolder(spark, f"{output}/steps")
     if prepared.latest() is None:
         with prepared.new_version() as version:
-            point_in_time_examples(blocks, layout).hint("rebalance", "period").write.partitionBy("period").parquet(version.path)
+            point_in_time_examples(blocks, layout).hint(
+                "rebalance", "period"
+            ).write.partitionBy("period").parquet(version.path)
     examples = spark.read.schema(_EXAMPLES).parquet(prepared.current().path)
 
     last = steps.latest()
@@ -82,7 +92,9 @@ def train_progressively(
     for period in range(len(periods) + 1, (last_period or layout.train_periods) + 1):
         learned = examples.where(F.col("period") == period - 1).withColumn("labels", F.array("label"))
         model = model.loosened(_MEMORY, _RIDGE).fit(learned)
-        tested = examples.where(F.col("period") == period).withColumn("prediction", model.predictions()[0]).drop("features")
+        tested = (
+            examples.where(F.col("period") == period).withColumn("prediction", model.predictions()[0]).drop("features")
+        )
         with steps.new_version() as last:
             quality, _ = concurrently(
                 spark,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from seqrec.functions.batches import Ragged, from_matrix, to_matrix, to_ragged, with_columns
 from seqrec.functions.columns import quotient
 from seqrec.functions.randomness import DEFAULT_SEED, draw, generator, uniform
-from seqrec.models.attention import Minibatch, Tensors, encode, initial_tensors, next_item_loss
+from seqrec.models.attention import WEIGHINGS, Attention, Minibatch, Tensors, encode, initial_tensors, next_item_loss
 from seqrec.operators.negatives import sample_negatives_uniform
 from seqrec.operators.ranking_metrics import LIKED_METRICS, ranking_metrics, retrieval_ranks
 from seqrec.operators.samples import HISTORY_LENGTH, evaluation_histories
@@ -42,6 +42,7 @@ class NetworkSettings:
 
     width: int = 32
     layers: int = 1
+    attention: Attention = Attention()
     length: int = HISTORY_LENGTH
     epochs: int = 4
     evaluate_every: int = 2
@@ -50,12 +51,19 @@ class NetworkSettings:
     local_passes: int = 2
     batch_size: int = 16
     negatives: int = 128
+    in_batch_negatives: bool = False
     temperature: float = TEMPERATURE
     learning_rate: float = 0.01
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        if self.attention.kind not in WEIGHINGS or self.width % self.attention.heads:
+            raise ValueError(f"Attention must be one of {sorted(WEIGHINGS)}, in heads that divide the width")
 
-def _minibatches(rows: pa.RecordBatch | pa.Table, block: VectorBlock, size: int, least: int) -> Iterator[tuple[np.ndarray, Minibatch]]:
+
+def _minibatches(
+    rows: pa.RecordBatch | pa.Table, block: VectorBlock, size: int, least: int
+) -> Iterator[tuple[np.ndarray, Minibatch]]:
     """Group the rows that have at ``least`` so many known items, by similar length to spare padding."""
     history = to_ragged(rows["history"])
     times = to_ragged(rows["timestamps"]).values if "timestamps" in rows.schema.names else history.places
@@ -73,6 +81,7 @@ def _minibatches(rows: pa.RecordBatch | pa.Table, block: VectorBlock, size: int,
 @dataclass(frozen=True)
 class SequenceNetwork:
     tensors: Tensors
+    attention: Attention
     items: VectorTable
 
     @classmethod
@@ -80,7 +89,9 @@ class SequenceNetwork:
         """Random weights for a catalog of ``item_id``."""
         values = F.transform(
             F.sequence(F.lit(1), F.lit(settings.width)),
-            lambda i: ((uniform(draw(settings.seed, "item_vector", "item_id", i)) - 0.5) / math.sqrt(settings.width)).cast("float"),
+            lambda i: (
+                (uniform(draw(settings.seed, "item_vector", "item_id", i)) - 0.5) / math.sqrt(settings.width)
+            ).cast("float"),
         )
         return cls.starting_from(catalog.select("item_id", values.alias("vector")), settings)
 
@@ -89,12 +100,14 @@ class SequenceNetwork:
         """Given item vectors, and the leading rows of any ``known`` tensors; the rest is random."""
         tensors = initial_tensors(settings.width, settings.layers, settings.length, generator(settings.seed))
         tensors |= {name: rows[: len(tensors[name])].astype(np.float32) for name, rows in known.items()}
-        return cls(tensors, VectorTable(item_vectors))
+        return cls(tensors, settings.attention, VectorTable(item_vectors))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SequenceNetwork:
-        tensors = {name: np.array(values, np.float32) for name, values in read_json(spark, f"{path}/tensors.json").items()}
-        return cls(tensors, VectorTable(spark.read.schema(_ITEMS).parquet(f"{path}/items")))
+        saved = read_json(spark, f"{path}/network.json")
+        tensors = {name: np.array(values, np.float32) for name, values in saved["tensors"].items()}
+        items = VectorTable(spark.read.schema(_ITEMS).parquet(f"{path}/items"))
+        return cls(tensors, Attention(*saved["attention"]), items)
 
     @property
     def length(self) -> int:
@@ -105,13 +118,17 @@ class SequenceNetwork:
 
         Histories must fit the network's length. Without a list of ``timestamps``, entries are a second apart.
         """
-        dense = self.tensors
+        dense, attention = self.tensors, self.attention
 
         def kernel(batch: pa.RecordBatch, block: VectorBlock) -> pa.RecordBatch:
             tensors = {**dense, "items": block.vectors.astype(np.float32)}
-            vectors, missing = np.zeros((batch.num_rows, block.vectors.shape[1]), np.float32), np.ones(batch.num_rows, bool)
+            vectors, missing = (
+                np.zeros((batch.num_rows, block.vectors.shape[1]), np.float32), np.ones(batch.num_rows, bool)
+            )
             for members, minibatch in _minibatches(batch, block, _USERS_PER_ENCODING, least=1):
-                vectors[members] = encode(tensors, minibatch)[0][np.arange(len(members)), minibatch.real.sum(1) - 1]
+                vectors[members] = encode(tensors, attention, minibatch)[0][
+                    np.arange(len(members)), minibatch.real.sum(1) - 1
+                ]
                 missing[members] = False
             return with_columns(batch, {"vector": from_matrix(vectors, missing)})
 
@@ -119,7 +136,9 @@ class SequenceNetwork:
         return self.items.map_with_named(rows, keys, "history", kernel, schema)
 
 
-def _local_training(users: pa.Table, block: VectorBlock, dense: Tensors, settings: NetworkSettings, step: int) -> tuple[Tensors, float]:
+def _local_training(
+    users: pa.Table, block: VectorBlock, dense: Tensors, settings: NetworkSettings, step: int
+) -> tuple[Tensors, float]:
     """Run Adam over one worker's users. Returns the new tensors and the mean loss."""
     random = generator(settings.seed, step, users["_tile"][0].as_py())
     tensors = {name: values.astype(np.float32) for name, values in {**dense, "items": block.vectors}.items()}
@@ -130,10 +149,12 @@ def _local_training(users: pa.Table, block: VectorBlock, dense: Tensors, setting
     all_losses = []
     for done, i in enumerate(schedule, start=1):
         # Only the item rows that a mini-batch names take part in its step.
-        batch, negatives = batches[i], random.choice(pool, settings.negatives)
+        batch = batches[i]
+        negatives = random.choice(np.unique(batch.items) if settings.in_batch_negatives else pool, settings.negatives)
         rows = np.union1d(batch.items, negatives)
-        local = {**tensors, "items": tensors["items"][rows]}, batch._replace(items=np.searchsorted(rows, batch.items))
-        losses, gradients = next_item_loss(*local, np.searchsorted(rows, negatives), settings.temperature)
+        named = {**tensors, "items": tensors["items"][rows]}
+        batch, negatives = batch._replace(items=np.searchsorted(rows, batch.items)), np.searchsorted(rows, negatives)
+        losses, gradients = next_item_loss(named, settings.attention, batch, negatives, settings.temperature)
         all_losses.append(losses)
         rate = settings.learning_rate * math.sqrt(1 - _ADAM_DECAYS[1] ** done) / (1 - _ADAM_DECAYS[0] ** done)
         for name, gradient in gradients.items():
@@ -144,7 +165,9 @@ def _local_training(users: pa.Table, block: VectorBlock, dense: Tensors, setting
     return tensors, float(np.concatenate(all_losses).mean()) if all_losses else math.nan
 
 
-def _averaged_step(network: SequenceNetwork, users: DataFrame, settings: NetworkSettings, step: int, path: str) -> tuple[SequenceNetwork, float | None]:
+def _averaged_step(
+    network: SequenceNetwork, users: DataFrame, settings: NetworkSettings, step: int, path: str
+) -> tuple[SequenceNetwork, float | None]:
     """Let each ``_tile`` of users train a copy of the network, and save the average of the copies."""
     dense, width = network.tensors, network.items.width
 
@@ -164,7 +187,9 @@ def _averaged_step(network: SequenceNetwork, users: DataFrame, settings: Network
         )
 
     draws = math.ceil(settings.negatives * settings.local_passes / settings.batch_size)
-    users = sample_negatives_uniform(users.withColumn("_step", F.lit(step)), ["user_id", "_step"], None, network.items.rows, draws, settings.seed)
+    users = sample_negatives_uniform(
+        users.withColumn("_step", F.lit(step)), ["user_id", "_step"], None, network.items.rows, draws, settings.seed
+    )
     needed = network.items.named_by(users, F.concat("history", "negative_ids"))
     copies = cogroup_tiles(users, needed).applyInArrow(work, f"is_item boolean, {_ITEMS}")
     mean = F.expr(f"array({', '.join(f'float(avg(vector[{i}]))' for i in range(width))})")
@@ -177,8 +202,9 @@ def _averaged_step(network: SequenceNetwork, users: DataFrame, settings: Network
     if len(flat):
         parts = np.split(flat[1:].astype(np.float32), np.cumsum([values.size for values in dense.values()]))
         dense = {name: part.reshape(values.shape) for (name, values), part in zip(dense.items(), parts)}
-    write_json(users.sparkSession, f"{path}/tensors.json", {name: values.tolist() for name, values in dense.items()})
-    return SequenceNetwork(dense, VectorTable(items)), loss
+    saved = {"attention": network.attention, "tensors": {name: values.tolist() for name, values in dense.items()}}
+    write_json(users.sparkSession, f"{path}/network.json", saved)
+    return SequenceNetwork(dense, network.attention, VectorTable(items)), loss
 
 
 def _held_out_quality(network: SequenceNetwork, users: DataFrame) -> list[float | None]:
@@ -218,8 +244,12 @@ def fit_network(histories: DataFrame, network: SequenceNetwork, output: str, set
     return JobResult(log.groupBy("epoch").agg(*[F.avg(name).alias(name) for name in log.columns[1:]]), last)
 
 
-def train_sequence_network(ratings: DataFrame, movies: DataFrame, output: str, settings: NetworkSettings = NetworkSettings()) -> JobResult:
+def train_sequence_network(
+    ratings: DataFrame, movies: DataFrame, output: str, settings: NetworkSettings = NetworkSettings()
+) -> JobResult:
     """Train a new network on rating sequences, holding out each user's last entry for evaluation."""
     histories = evaluation_histories(ratings, settings.length).where(F.size("item_ids") > 0)
     network = SequenceNetwork.untrained(movies.select(F.col("movie_id").alias("item_id")), settings)
-    return fit_network(histories.withColumnRenamed("item_ids", "history").drop("target_rating"), network, output, settings)
+    return fit_network(
+        histories.withColumnRenamed("item_ids", "history").drop("target_rating"), network, output, settings
+    )

@@ -73,12 +73,18 @@ def chunk_shards(split: DataFrame, workers: int, epoch: int = 0, seed: int = DEF
 
 def keyed_batch(samples: DataFrame, features: Mapping[str, ColumnLike], batch_size: int) -> DataFrame:
     """Transpose users' lists into one row per batch and feature: ``lengths``, ``offsets`` and ``flat_values``."""
-    entries = [F.struct(F.lit(name).alias("feature"), as_column(values).alias("values")) for name, values in features.items()]
+    entries = [
+        F.struct(F.lit(name).alias("feature"), as_column(values).alias("values")) for name, values in features.items()
+    ]
     per_user = in_batches(samples, ["user_id"], batch_size).select("batch_no", "user_id", F.inline(F.array(*entries)))
     batches = collect_lists(per_user, ["batch_no", "feature"], SequenceLayout(["user_id"], {"lists": "values"}))
     lengths = F.transform("lists", lambda values: F.size(values))
     return batches.select(
-        "batch_no", "feature", lengths.alias("lengths"), offsets(lengths).alias("offsets"), F.flatten("lists").alias("flat_values")
+        "batch_no",
+        "feature",
+        lengths.alias("lengths"),
+        offsets(lengths).alias("offsets"),
+        F.flatten("lists").alias("flat_values"),
     )
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from seqrec.functions.batches import from_ragged, to_matrix
 from seqrec.functions.randomness import DEFAULT_SEED, draw, generator, uniform
-from seqrec.operators.groups import lookup
 from seqrec.operators.retrieval import TileGrid, best_in_tiles, query_keys, top_k, with_search_columns
 from seqrec.operators.scorers import dot_product
 from seqrec.operators.vector_table import VectorTable
@@ -26,6 +25,7 @@ MAX_CLUSTERS = 2048
 _TRAINING_ITEMS_PER_CLUSTER = 24
 _CALIBRATION_QUERIES = 512
 _CLUSTERING_STEPS = 8
+_VECTORS_PER_STEP = 2048
 
 
 def _sampled_vectors(rows: DataFrame, keys: list[str], wanted: int, total: int, width: int, seed: int) -> np.ndarray:
@@ -35,7 +35,8 @@ def _sampled_vectors(rows: DataFrame, keys: list[str], wanted: int, total: int,
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (vectors @ centres.T - 0.5 * (centres**2).sum(axis=1)).argmax(axis=1)
+    steps = np.array_split(vectors, len(vectors) // _VECTORS_PER_STEP + 1)
+    return np.concatenate([(step @ centres.T - 0.5 * (centres**2).sum(axis=1)).argmax(axis=1) for step in steps])
 
 
 def _cluster_centres(sample: np.ndarray, clusters: int, seed: int) -> np.ndarray:
@@ -119,11 +120,14 @@ def clustered_top_k(
     routed = routed.withColumn("_cluster", F.explode("_cluster"))
 
     shards, groups = (
-        np.maximum(-(-counts // TILE_ROWS.of(spark)), 1).tolist() for counts in (sizes, _cluster_sizes(routed, len(centres)))
+        np.maximum(-(-counts // TILE_ROWS.of(spark)), 1).tolist()
+        for counts in (sizes, _cluster_sizes(routed, len(centres)))
     )
     first_tiles = accumulate((a * b for a, b in zip(shards, groups)), initial=0)
     grids = local_frame(
-        spark, zip(range(len(centres)), shards, groups, first_tiles), "_cluster int, _shards int, _groups int, _first int"
+        spark,
+        zip(range(len(centres)), shards, groups, first_tiles),
+        "_cluster int, _shards int, _groups int, _first int",
     )
     grid, grids = TileGrid("_shards", "_groups", "_first"), F.broadcast(grids)
     return best_in_tiles(

@@ -88,7 +88,8 @@ def movie_categories(movies: DataFrame) -> DataFrame:
     """Each movie's first genre as a ``category_id`` from 1. Movies without genres have no row."""
     first_genres = movies.select("movie_id", F.substring_index("genres", "|", 1).alias("category"))
     codes = dense_codes(first_genres, "category", "code").rows
-    return lookup(first_genres, codes, "category", "inner").select("movie_id", (F.col("code") + 1).alias("category_id"))
+    coded = lookup(first_genres, codes, "category", "inner")
+    return materialize(coded.select("movie_id", (F.col("code") + 1).alias("category_id")), "categories")
 
 
 def category_lookup(entries: DataFrame, categories: DataFrame) -> DataFrame:

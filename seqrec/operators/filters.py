@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import cycle, permutations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqrec.operators.groups import lookup
-from seqrec.runtime import materialize
+from seqrec.runtime import BROADCAST_BYTES, concurrently, materialize, materialize_measured
 
 MIN_REVIEWS = 5
 MIN_DISTINCT_TIMES = 3
 TRAIN_USER_SHARE = 0.9
+# What an entry of a broadcast hash table takes beside its key.
+_ENTRY_BYTES = 64
 
 
 def filter_min_length(sequences: DataFrame, values: str, least: int) -> DataFrame:
@@ -45,23 +50,36 @@ def kcore_filter(reviews: DataFrame, least: int = MIN_REVIEWS) -> DataFrame:
 def kcore_fixpoint(reviews: DataFrame, least: int = MIN_REVIEWS) -> DataFrame:
     """The largest set of reviews in which every user and every item has at ``least`` so many.
 
-    Returns one row per pair with its ``reviews`` and with both sides' totals in the core.
+    Returns one row per pair with its ``reviews`` and with both sides' totals in the core. Users and
+    items take turns to drop their weak members and charge the loss to the other side. Only the totals
+    are rewritten; the pairs are stored once, and scanned against a weak set that soon becomes tiny.
     """
-    pairs = materialize(reviews.groupBy("user_id", "item_id").agg(F.count("*").alias("reviews")), "pairs")
-    size = pairs.count()
-    while True:
-        for key in ("user_id", "item_id"):
-            weak = pairs.groupBy(key).agg(F.sum("reviews").alias("total")).where(F.col("total") < least)
-            pairs = lookup(pairs, weak.select(key), key, "anti")
-        pairs = materialize(pairs, "pairs")
-        size, before = pairs.count(), size
-        if size == before:
+    spark, names = reviews.sparkSession, {"user_id": "user_reviews", "item_id": "item_reviews"}
+    pairs = materialize(reviews.groupBy(*names).agg(F.count("*").alias("reviews")), "pairs")
+    is_weak = F.col("reviews") < least
+
+    def summed(key: str, amounts: DataFrame) -> tuple[DataFrame, list[int | None]]:
+        """Store each living id's total, and measure the weak ones."""
+        alive = amounts.groupBy(key).agg(F.sum("reviews").alias("reviews"), F.bool_or("alive").alias("alive"))
+        weak_bytes = F.sum(F.when(is_weak, F.octet_length(F.col(key).cast("string")) + _ENTRY_BYTES))
+        return materialize_measured(alive.where("alive"), "totals", weak_bytes)
+
+    first = [partial(summed, key, pairs.withColumn("alive", F.lit(True))) for key in names]
+    sides = dict(zip(names, concurrently(spark, *first)))
+    for turn, (key, other) in enumerate(cycle(permutations(names))):
+        totals, (weak_bytes,) = sides[key]
+        if weak_bytes:
+            weak = totals.where(is_weak).select(key)
+            fits = weak_bytes <= BROADCAST_BYTES.of(spark)
+            dropped = pairs.join(F.broadcast(weak), key, "semi") if fits else lookup(pairs, weak, key, "semi")
+            losses = dropped.select(other, -F.col("reviews"), F.lit(False))
+            sides = {key: (totals.where(~is_weak), [None]), other: summed(other, sides[other][0].union(losses))}
+        elif turn:
             break
     core = pairs
-    for side in ("user", "item"):
-        totals = pairs.groupBy(f"{side}_id").agg(F.sum("reviews").alias(f"{side}_reviews"))
-        core = lookup(core, totals, f"{side}_id", "inner")
-    return core.select("user_id", "item_id", "reviews", "user_reviews", "item_reviews")
+    for key, name in names.items():
+        core = lookup(core, sides[key][0].select(key, F.col("reviews").alias(name)), key, "inner")
+    return core.select(*names, "reviews", *names.values())
 
 
 def split_users_by_id(users: int, train_share: float = TRAIN_USER_SHARE) -> Column:

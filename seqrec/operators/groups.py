@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from seqrec.functions.columns import ColumnLike, as_column, named
 from seqrec.operators.ordering import Order, attach_bounded, number_rows, running_totals
@@ -42,8 +43,12 @@ def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def _salt(rows: DataFrame, salts: int) -> Column:
-    """Spread rows by their content and, since they may be copies, by the partition they are in."""
-    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    """Spread rows by their ids and, since they may be copies, by the partition they are in.
+
+    Computed decimals stay out of it: they may differ in a retried task, and the salt must not.
+    """
+    ids = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType | StringType)]
+    return F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(salts))
 
 
 @dataclass(frozen=True)
@@ -84,16 +89,20 @@ class Groups:
             lambda rows: self._with_heavy_totals(rows, aggregates),
         )
 
-    def numbered(self, order: Order, name: str) -> Groups:
-        """Add a column that counts each group's rows from 0 in the given order."""
+    def numbered(self, order: Order, name: str, **totals: Column) -> Groups:
+        """Add a column that counts each group's rows from 0 in the given order, and any of its ``totals``."""
+        whole = Window.partitionBy(*self.keys)
+        place = F.row_number().over(whole.orderBy(*order)).cast("bigint") - 1
+
+        def by_window(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(name, place).withColumns({key: total.over(whole) for key, total in totals.items()})
 
         def by_range(rows: DataFrame) -> DataFrame:
             numbered = number_rows(rows, [*self.keys, *order], name).rows
-            numbered = self._with_heavy_totals(numbered, {"_first": F.min(name)})
+            numbered = self._with_heavy_totals(numbered, {"_first": F.min(name), **totals})
             return numbered.withColumn(name, F.col(name) - F.col("_first")).drop("_first")
 
-        place = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*order)).cast("bigint") - 1
-        return self.transform(lambda rows: rows.withColumn(name, place), by_range)
+        return self.transform(by_window, by_range)
 
     def running(self, order: Order, **amounts: ColumnLike) -> Groups:
         """Add, for each amount, its sum over the group's rows up to and including this one."""
@@ -141,7 +150,9 @@ def newest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **ag
 def side_by_side(summaries: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Combine the columns of frames that have one row per key, or a single row each, without a join."""
     stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), summaries)
-    return stacked.groupBy(*keys).agg(*[F.first(name, True).alias(name) for name in stacked.columns if name not in keys])
+    return stacked.groupBy(*keys).agg(
+        *[F.first(name, True).alias(name) for name in stacked.columns if name not in keys]
+    )
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

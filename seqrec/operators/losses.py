@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqrec.functions.arrays import drop_head
 from seqrec.functions.randomness import DEFAULT_SEED
-from seqrec.functions.vectors import dot, l2_normalize, softplus
+from seqrec.functions.vectors import fixed_width_dot, l2_normalize, softplus
 from seqrec.operators.embeddings import item_logits
 from seqrec.operators.groups import lookup
 from seqrec.operators.negatives import sample_negatives_uniform
 from seqrec.operators.scorers import TEMPERATURE
 from seqrec.operators.vector_table import VectorTable
-from seqrec.runtime import evaluated_once, materialize, spread
+from seqrec.runtime import evaluated_once, materialize_measured
 
 # The logit that takes a negative out of the softmax when it is the positive itself.
 MASKED_LOGIT = -5e4
@@ -28,22 +28,34 @@ def _with_sampled_logits(examples: DataFrame, items: DataFrame, negatives: int,
     return scored.withColumns({"positive_logit": F.col("_logits")[0], "negative_logits": drop_head("_logits", 1)})
 
 
+def _with_mean(losses: DataFrame, mean: Column) -> DataFrame:
+    stored, (mean_loss,) = materialize_measured(losses, "losses", mean)
+    return stored.withColumn("mean_loss", F.lit(mean_loss).cast("double"))
+
+
 def sampled_softmax_loss(
-    examples: DataFrame, items: DataFrame, negatives: int = 128, temperature: float = TEMPERATURE, seed: int = DEFAULT_SEED
+    examples: DataFrame,
+    items: DataFrame,
+    negatives: int = 128,
+    temperature: float = TEMPERATURE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Each user's softmax loss of ``target_id`` against sampled negatives, by cosine, with the overall mean."""
     queries = examples.withColumn("vector", F.transform(l2_normalize("vector"), lambda x: x / temperature))
     scored = _with_sampled_logits(queries, items.withColumn("vector", l2_normalize("vector")), negatives, seed)
-    masked = F.zip_with("negative_logits", "collisions", lambda logit, same: F.when(same, MASKED_LOGIT).otherwise(logit))
+    masked = F.zip_with(
+        "negative_logits", "collisions", lambda logit, same: F.when(same, MASKED_LOGIT).otherwise(logit)
+    )
     scored = evaluated_once(scored, logits=F.array_prepend(masked, F.col("positive_logit")))
     scored = evaluated_once(scored, top=F.array_max("logits"))
     mass = F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - F.col("top")))
     loss = (F.ln(mass) + F.col("top") - F.col("positive_logit")).alias("loss")
-    losses = materialize(scored.select("user_id", "target_id", "positive_logit", "negative_ids", loss), "losses")
-    return losses.withColumn("mean_loss", losses.agg(F.avg("loss")).scalar())
+    return _with_mean(scored.select("user_id", "target_id", "positive_logit", "negative_ids", loss), F.avg("loss"))
 
 
-def bce_sampled_loss(examples: DataFrame, items: DataFrame, temperature: float = 1.0, seed: int = DEFAULT_SEED) -> DataFrame:
+def bce_sampled_loss(
+    examples: DataFrame, items: DataFrame, temperature: float = 1.0, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Each user's binary loss of ``target_id`` against one negative, by dot product. A collision has no weight."""
     positive, negative = F.col("positive_logit") / temperature, F.col("negative_logits")[0] / temperature
     losses = _with_sampled_logits(examples, items, 1, seed).select(
@@ -55,18 +67,20 @@ def bce_sampled_loss(examples: DataFrame, items: DataFrame, temperature: float =
         ((softplus(-positive) + softplus(negative)) / 2).alias("loss"),
         (~F.col("collisions")[0]).cast("double").alias("weight"),
     )
-    losses = materialize(losses, "losses")
-    mean = F.try_divide(F.sum(F.col("loss") * F.col("weight")), F.sum("weight"))
-    return losses.withColumn("mean_loss", losses.agg(mean).scalar())
+    return _with_mean(losses, F.try_divide(F.sum(F.col("loss") * F.col("weight")), F.sum("weight")))
 
 
 def bce_rating_loss(
-    ratings: DataFrame, users: DataFrame, items: DataFrame, temperature: float = TEMPERATURE
+    ratings: DataFrame, users: DataFrame, items: DataFrame, width: int, temperature: float = TEMPERATURE
 ) -> DataFrame:
     """One row: the mean binary loss of cosine logits against graded ratings, and the rows used and skipped."""
     user_side = users.select("user_id", l2_normalize("vector").alias("user"))
-    item_side = items.where(F.col("item_id") != 0).select(F.col("item_id").alias("movie_id"), l2_normalize("vector").alias("item"))
-    pairs = lookup(lookup(spread(ratings.select("user_id", "movie_id", "rating")), user_side, "user_id"), item_side, "movie_id")
-    logits = evaluated_once(pairs, logit=dot("user", "item") / temperature)
+    item_side = items.where(F.col("item_id") != 0).select(
+        F.col("item_id").alias("movie_id"), l2_normalize("vector").alias("item")
+    )
+    pairs = lookup(lookup(ratings, user_side, "user_id"), item_side, "movie_id")
+    logits = evaluated_once(pairs, logit=fixed_width_dot("user", "item", width) / temperature)
     losses = logits.select((softplus("logit") - F.col("rating") / TOP_RATING * F.col("logit")).alias("loss"))
-    return losses.agg(F.count("loss").alias("n"), F.count_if(F.isnull("loss")).alias("skipped"), F.avg("loss").alias("mean_loss"))
+    return losses.agg(
+        F.count("loss").alias("n"), F.count_if(F.isnull("loss")).alias("skipped"), F.avg("loss").alias("mean_loss")
+    )

@@ -72,7 +72,9 @@ def weight_sum() -> Column:
 
 def normalized_entropy() -> Column:
     """The log loss relative to that of always predicting the positive rate; null for a single class."""
-    baseline = sum(-F.col(name) * F.ln(F.try_divide(name, weight_sum())) for name in ("positive_weight", "negative_weight"))
+    baseline = sum(
+        -F.col(name) * F.ln(F.try_divide(name, weight_sum())) for name in ("positive_weight", "negative_weight")
+    )
     return F.try_divide("loss_sum", baseline)
 
 
@@ -128,7 +130,7 @@ def windowed_metrics(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         return part.groupBy(*keys, "size", run_end.alias("row_no")).agg(*named(sums))
 
     narrow = rows.select(*keys, *order, "prediction", "label", "weight")
-    runs = Groups.of(narrow, *keys).numbered(order, "place").with_totals(size=F.count("*")).transform(summed_runs).rows()
+    runs = Groups.of(narrow, *keys).numbered(order, "place", size=F.count("*")).transform(summed_runs).rows()
     own_stretch = quotient(row_no, stretch)
     copies = runs.withColumn("stretch", F.explode(F.sequence(own_stretch, quotient(row_no + window - 1, stretch))))
     recent = Window.partitionBy(*keys, "stretch").orderBy("row_no").rangeBetween(1 - window, 0)

@@ -67,7 +67,9 @@ def expert_utilization(pairs: DataFrame, users: DataFrame, corpus: VectorTable,
     components = (
         partial.where(F.col("pairs") > 0)
         .groupBy("component")
-        .agg(F.sum("pairs").alias("pairs"), *[(F.sum(name) / F.sum("pairs")).alias(name) for name in ("gate", "entropy")])
+        .agg(
+            F.sum("pairs").alias("pairs"), *[(F.sum(name) / F.sum("pairs")).alias(name) for name in ("gate", "entropy")]
+        )
     )
     overall = components.agg(
         F.collect_list(F.struct("component", F.col("gate").alias("mean_gate"), "pairs")).alias("components"),

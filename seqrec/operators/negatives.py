@@ -68,7 +68,7 @@ def sample_negatives_uniform(
 
     added = "negative_ids array<bigint>" + (", collisions array<boolean>" if positive else "")
     schema = extended_schema(rows, rows.columns, added)
-    return spread(rows).withColumn("_bits", bits).mapInArrow(add_negatives, schema)
+    return spread(rows, *keys).withColumn("_bits", bits).mapInArrow(add_negatives, schema)
 
 
 def dedup_ids(id_lists: ColumnLike) -> Column:
@@ -85,12 +85,18 @@ def sample_negatives_in_batch(windows: DataFrame, batch_size: int = 128, seed: i
     def draws(member: Column) -> Column:
         def drawn(positive: Column, position: Column) -> Column:
             place = F.pmod(draw(seed, "in_batch", member["user_id"], position), F.size("pool")).cast("int")
-            fields = [position.alias("position"), positive.alias("positive_id"), F.get("pool", place).alias("negative_id")]
+            fields = [
+                position.alias("position"),
+                positive.alias("positive_id"),
+                F.get("pool", place).alias("negative_id"),
+            ]
             return F.struct(member["user_id"].alias("user_id"), *fields)
 
         return F.transform(drop_head(member["item_ids"], 1), drawn)
 
-    positives = batches.select("batch_no", F.size("pool").alias("pool_size"), F.flatten(F.transform("members", draws)).alias("draws"))
+    positives = batches.select(
+        "batch_no", F.size("pool").alias("pool_size"), F.flatten(F.transform("members", draws)).alias("draws")
+    )
     return (
         positives.select("batch_no", "pool_size", F.inline_outer("draws"))
         .where(F.col("positive_id") != PADDING_ID)

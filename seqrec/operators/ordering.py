@@ -47,7 +47,9 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> Numbered:
     return Numbered(pieces.withColumn(name, F.col(name) + F.get(shifts, piece)), starts[-1])
 
 
-def running_totals(rows: DataFrame, order: Order, amounts: dict[str, ColumnLike], keys: Sequence[str] = ()) -> DataFrame:
+def running_totals(
+    rows: DataFrame, order: Order, amounts: dict[str, ColumnLike], keys: Sequence[str] = ()
+) -> DataFrame:
     """Add, for each amount, its sum over all rows up to and including this one.
 
     The totals start anew with each value of ``keys``, of which there must be a bounded number.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seqrec.functions.columns import ColumnLike, as_column, named
 from seqrec.operators.groups import Groups
 from seqrec.operators.ordering import repeat_rows
+from seqrec.runtime import materialize
 
 # A distinct-count sketch keeps 2 ** 14 hashes: exact up to that many, then off by 0.8% on average.
 _SKETCH_BITS = 14
@@ -68,14 +69,25 @@ def marginal_distribution(ratings: DataFrame, factors: dict[str, tuple[list[floa
     ``factors`` gives each named matrix the numbers by which it multiplies every user's and every
     item's total. Only distinct totals are sorted; each then takes a run of consecutive ranks.
     """
-    ids = ratings.select(F.explode(F.create_map(F.lit("user"), "user_id", F.lit("item"), "movie_id")).alias("axis", "id"))
-    totals = ids.groupBy("axis", "id").agg(F.count("*").alias("total")).groupBy("axis", "total").agg(F.count("*").alias("ids"))
+    ids = ratings.select(
+        F.explode(F.create_map(F.lit("user"), "user_id", F.lit("item"), "movie_id")).alias("axis", "id")
+    )
+    totals = (
+        ids.groupBy("axis", "id")
+        .agg(F.count("*").alias("total"))
+        .groupBy("axis", "total")
+        .agg(F.count("*").alias("ids"))
+    )
     by_matrix = [
-        F.struct(F.lit(name).alias("matrix"), F.when(F.col("axis") == "user", F.lit(users)).otherwise(F.lit(items)).alias("factors"))
+        F.struct(
+            F.lit(name).alias("matrix"),
+            F.when(F.col("axis") == "user", F.lit(users)).otherwise(F.lit(items)).alias("factors"),
+        )
         for name, (users, items) in factors.items()
     ]
     scaled = (
-        totals.select("*", F.inline(F.array(*by_matrix)))
+        materialize(totals, "totals")
+        .select("*", F.inline(F.array(*by_matrix)))
         .withColumn("factor", F.explode("factors"))
         .select("matrix", "axis", "ids", (F.col("total") * F.col("factor")).alias("total"))
     )
@@ -87,18 +99,27 @@ def marginal_distribution(ratings: DataFrame, factors: dict[str, tuple[list[floa
 def _rules(rows: DataFrame, **rules: tuple[Column, Column]) -> DataFrame:
     """One row per rule from its aggregates for the rows checked and the violations."""
     results = [
-        F.struct(F.lit(rule).alias("rule"), *[F.coalesce(n, F.lit(0)).alias(name) for name, n in zip(("checked", "violations"), counts)])
+        F.struct(
+            F.lit(rule).alias("rule"),
+            *[F.coalesce(n, F.lit(0)).alias(name) for name, n in zip(("checked", "violations"), counts)],
+        )
         for rule, counts in rules.items()
     ]
     return rows.agg(F.array(*results).alias("rules")).select(F.inline("rules"))
 
 
-def validate_dataset(ratings: DataFrame, movies: DataFrame, decoded: DataFrame, expected_items: int | None = None) -> DataFrame:
+def validate_dataset(
+    ratings: DataFrame, movies: DataFrame, decoded: DataFrame, expected_items: int | None = None
+) -> DataFrame:
     """Check what training assumes about ids, the item count and decoded sequence lists, and report every rule.
 
     Without ``expected_items``, every catalog movie is expected to be rated.
     """
-    rated = ratings.groupBy("movie_id").count().join(movies.select("movie_id", F.lit(True).alias("known")), "movie_id", "left")
+    rated = (
+        ratings.groupBy("movie_id")
+        .count()
+        .join(movies.select("movie_id", F.lit(True).alias("known")), "movie_id", "left")
+    )
     expected = movies.agg(F.count("*")).scalar() if expected_items is None else F.lit(expected_items)
     rows, is_readable = F.sum("count"), ~F.col("reason").eqNullSafe("unreadable_list")
     rating_rules = _rules(

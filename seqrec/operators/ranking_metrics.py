@@ -47,7 +47,9 @@ def ranking_metrics(ranks: DataFrame, *keys: str) -> DataFrame:
         **{f"ndcg@{k}": ndcg(rank, k) for k in NDCG_CUTOFFS},
         "mrr": 1 / rank,
     }
-    means = ranks.groupBy(*keys).agg(F.count("*").alias("users"), *[F.avg(v).alias(name) for name, v in metrics.items()])
+    means = ranks.groupBy(*keys).agg(
+        F.count("*").alias("users"), *[F.avg(v).alias(name) for name, v in metrics.items()]
+    )
     return means.where(F.col("users") > 0).unpivot([*keys, "users"], list(metrics), "metric", "value").select(
         *keys, "metric", "users", "value"
     )
@@ -95,11 +97,17 @@ def popularity_ranks(ratings: DataFrame, movies: DataFrame, history_length: int
     A user hides at most ``history_length`` movies, so no movie further down than that beyond
     ``MAX_RANK`` can count for anyone.
     """
-    votes = ratings.select("movie_id", F.lit(1).alias("vote")).union(rating_targets(ratings).select("target_id", F.lit(-1)))
+    votes = ratings.select("movie_id", F.lit(1).alias("vote")).union(
+        rating_targets(ratings).select("target_id", F.lit(-1))
+    )
     popularity = votes.groupBy("movie_id").agg((-F.sum("vote")).alias("unpopularity"))
     catalog = movies.select("movie_id").join(popularity, "movie_id", "left").fillna({"unpopularity": 0})
     order = ["unpopularity", "movie_id"]
-    chart = catalog.orderBy(*order).limit(MAX_RANK + history_length).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("all"))
+    chart = (
+        catalog.orderBy(*order)
+        .limit(MAX_RANK + history_length)
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("all"))
+    )
     places = chart.select(F.posexplode("all.movie_id").alias("place", "movie_id"))
 
     is_target = F.col("recency") == 1
@@ -107,7 +115,10 @@ def popularity_ranks(ratings: DataFrame, movies: DataFrame, history_length: int
         recent_entries(ratings, RATINGS, history_length + 1)
         .join(F.broadcast(places), "movie_id", "left")
         .groupBy("user_id")
-        .agg(F.max(F.when(is_target, F.col("place"))).alias("own"), F.collect_set(F.when(~is_target, F.col("place"))).alias("seen"))
+        .agg(
+            F.max(F.when(is_target, F.col("place"))).alias("own"),
+            F.collect_set(F.when(~is_target, F.col("place"))).alias("seen"),
+        )
     )
     rank = F.col("own") + 1 - F.size(F.filter("seen", lambda place: place < F.col("own")))
     return users.select("user_id", capped_rank(F.when(~F.array_contains("seen", F.col("own")), rank)).alias("rank"))

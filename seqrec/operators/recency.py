@@ -25,13 +25,14 @@ def slot_buckets(ratings: DataFrame, targets: int) -> DataFrame:
     """
     entries = (
         Groups.of(ratings.select("user_id", "unix_timestamp"), "user_id")
-        .numbered(["unix_timestamp"], "position")
-        .with_totals(length=F.count("*"), query_time=F.max("unix_timestamp"))
+        .numbered(["unix_timestamp"], "position", length=F.count("*"), query_time=F.max("unix_timestamp"))
         .rows()
         .where(F.col("length") > targets)
     )
     own_slot = F.col("position") + 1
-    slots = entries.withColumn("slot", F.explode(F.when(own_slot == 1, F.array(F.lit(0), own_slot)).otherwise(F.array(own_slot))))
+    slots = entries.withColumn(
+        "slot", F.explode(F.when(own_slot == 1, F.array(F.lit(0), own_slot)).otherwise(F.array(own_slot)))
+    )
     time = F.when(F.col("slot") == 0, 0).otherwise(F.col("unix_timestamp"))
     return slots.select(
         "user_id",
@@ -60,6 +61,10 @@ def gap_buckets(sequences: DataFrame, rule: Callable[[np.ndarray], np.ndarray] =
             lengths = batch["timestamps"].value_lengths().to_numpy() - 1
             rows = Ragged(np.repeat(batch["user_id"].to_numpy(), lengths), lengths)
             buckets = from_ragged(np.concatenate(matrices).astype(np.int32), lengths[rows.owners])
-            yield pa.record_batch({"user_id": rows.values, "position": rows.places.astype(np.int32), "buckets": buckets})
+            yield pa.record_batch(
+                {"user_id": rows.values, "position": rows.places.astype(np.int32), "buckets": buckets}
+            )
 
-    return spread(sequences.select("user_id", "timestamps")).mapInArrow(bucket, "user_id bigint, position int, buckets array<int>")
+    return spread(sequences.select("user_id", "timestamps"), "user_id").mapInArrow(
+        bucket, "user_id bigint, position int, buckets array<int>"
+    )

@@ -82,4 +82,6 @@ def latest_finished_run(runs: DataFrame) -> DataFrame:
     """Each experiment's newest finished run, or the ``error`` ``no_finished_run``. Ties go to the lowest id."""
     newest_first = F.struct(F.bitwise_not("start_time").alias("age"), "run_id", "start_time")
     chosen = runs.groupBy("experiment").agg(F.min(F.when(F.col("status") == "FINISHED", newest_first)).alias("run"))
-    return chosen.select("experiment", "run.run_id", "run.start_time", F.when(F.isnull("run"), "no_finished_run").alias("error"))
+    return chosen.select(
+        "experiment", "run.run_id", "run.start_time", F.when(F.isnull("run"), "no_finished_run").alias("error")
+    )

@@ -23,7 +23,7 @@ from seqrec.operators.groups import lookup
 from seqrec.operators.scorers import Scorer, kth_largest, resolve_scorer
 from seqrec.operators.sequences import SequenceLayout, collect_lists
 from seqrec.operators.vector_table import Kernel, VectorBlock, VectorTable, extended_schema, map_tiles
-from seqrec.runtime import TILE_ROWS, cores, materialize
+from seqrec.runtime import TILE_ROWS, cores, materialize_measured
 
 _SCORES_PER_STEP = 1 << 19
 _MIN_QUERIES_PER_STEP = 32
@@ -115,10 +115,11 @@ class TileGrid(NamedTuple):
         return dealt.select(self._tile(F.col("_group"), self.shard_of_item()).alias("_tile"), "item_id", "vector")
 
 
-def _grid_for(query_count: int, corpus: VectorTable) -> TileGrid:
+def _stored_with_grid(queries: DataFrame, corpus: VectorTable) -> tuple[DataFrame, TileGrid]:
+    queries, (query_count,) = materialize_measured(queries, "queries", F.count("*"))
     tile_rows, tasks = TILE_ROWS.of(corpus.spark), cores(corpus.spark)
     shards = max(math.ceil(corpus.size / tile_rows), math.isqrt(tasks))
-    return TileGrid(shards, max(math.ceil(query_count / tile_rows), math.ceil(tasks / shards)))
+    return queries, TileGrid(shards, max(math.ceil(query_count / tile_rows), math.ceil(tasks / shards)))
 
 
 def _also_excluding(queries: DataFrame, seen: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -130,7 +131,9 @@ def _also_excluding(queries: DataFrame, seen: DataFrame, on: Sequence[str]) -> D
 def best_in_tiles(queries: DataFrame, items: DataFrame, width: int, scorer: Scorer) -> DataFrame:
     """Search queries and items that a :class:`TileGrid` has dealt, and merge each query's partial lists."""
     carried = [*query_keys(queries), "_k"]
-    partial = map_tiles(queries, items, width, _best_items(carried, scorer), extended_schema(queries, carried, _MATCHES))
+    partial = map_tiles(
+        queries, items, width, _best_items(carried, scorer), extended_schema(queries, carried, _MATCHES)
+    )
     matches = F.zip_with("scores", "item_ids", lambda score, item: F.struct((-score).alias("loss"), item.alias("id")))
     merged = partial.groupBy(*carried).agg(F.sort_array(F.flatten(F.collect_list(matches))).alias("matches"))
     best = head("matches", F.least("_k", F.size("matches")))
@@ -153,10 +156,9 @@ def top_k(
         seen = lookup(seen, corpus.rows.select("item_id"), "item_id", "semi")
     if corpus.is_broadcast:
         queries = queries if seen is None else _also_excluding(queries, seen, keys)
-        return corpus.map_with_all(queries, _best_items(keys, scorer), extended_schema(queries, keys, _MATCHES))
+        return corpus.map_with_all(queries, keys, _best_items(keys, scorer), extended_schema(queries, keys, _MATCHES))
 
-    queries = materialize(queries, "queries")
-    grid = _grid_for(queries.count(), corpus)
+    queries, grid = _stored_with_grid(queries, corpus)
     queries = grid.deal_queries(queries)
     if seen is not None:
         queries = _also_excluding(queries, seen.withColumn("_shard", grid.shard_of_item()), [*keys, "_shard"])
@@ -168,7 +170,10 @@ def ranked_matches(lists: DataFrame, item: str = "item_id") -> DataFrame:
     keys = [name for name in lists.columns if name not in ("item_ids", "scores")]
     matches = lists.select(*keys, F.posexplode(F.arrays_zip("item_ids", "scores")).alias("place", "match"))
     return matches.select(
-        *keys, (F.col("place") + 1).alias("rank"), F.col("match.item_ids").alias(item), F.col("match.scores").alias("score")
+        *keys,
+        (F.col("place") + 1).alias("rank"),
+        F.col("match.item_ids").alias(item),
+        F.col("match.scores").alias("score"),
     )
 
 
@@ -201,17 +206,16 @@ def count_target_ranks(queries: DataFrame, corpus: VectorTable, scorer: str | Sc
     queries = queries.withColumn("_target", F.when(can_rank, F.col("_target")))
     kernel, schema = _items_ahead(keys, resolve_scorer(scorer)), extended_schema(queries, keys, "_ahead bigint")
     if corpus.is_broadcast:
-        counts = corpus.map_with_all(queries, kernel, schema)
+        counts = corpus.map_with_all(queries, keys, kernel, schema)
     else:
-        queries = materialize(queries, "queries")
-        grid = _grid_for(queries.count(), corpus)
+        queries, grid = _stored_with_grid(queries, corpus)
         partial = map_tiles(grid.deal_queries(queries), grid.deal_items(corpus.rows), corpus.width, kernel, schema)
         counts = partial.groupBy(*keys).agg(F.sum("_ahead").alias("_ahead"))
     return counts.select(*keys, (F.col("_ahead") + 1).alias("rank"))
 
 
 def exclude_seen(lists: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """Take padding and the user's ``seen`` items out of ranked ``item_ids``; keep the first k and count the ``removed``.
+    """Keep the first k ``item_ids`` that are neither padding nor ``seen`` by the user, and count the ``removed``.
 
     Entries meet the seen pairs on user and item together, so a user's history is never gathered.
     """

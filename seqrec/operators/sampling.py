@@ -22,20 +22,22 @@ def sample_positions(
 
     Adds the old ``position``, the ``new_position`` and ``is_target`` for the last entry that is left.
     """
-    is_kept = (F.col("position") < F.col("length") - held_out) & (uniform(draw(seed, "thin", "user_id", "position")) < rate)
+    is_kept = (F.col("position") < F.col("length") - held_out) & (
+        uniform(draw(seed, "thin", "user_id", "position")) < rate
+    )
     thinned = (
         Groups.of(log, "user_id")
-        .numbered(order, "position")
-        .with_totals(length=F.count("*"))
+        .numbered(order, "position", length=F.count("*"))
         .transform(lambda rows: rows.where(is_kept).drop("length"))
-        .numbered(["position"], "new_position")
-        .with_totals(kept=F.count("*"))
+        .numbered(["position"], "new_position", kept=F.count("*"))
         .rows()
     )
     return thinned.withColumn("is_target", F.col("new_position") == F.col("kept") - 1).drop("kept")
 
 
-def stochastic_length(length: ColumnLike, key: ColumnLike, max_length: int, alpha: float, seed: int = DEFAULT_SEED) -> Column:
+def stochastic_length(
+    length: ColumnLike, key: ColumnLike, max_length: int, alpha: float, seed: int = DEFAULT_SEED
+) -> Column:
     """The length to train on: long histories are cut so often that attention costs about ``max_length ** alpha``."""
     length, short = as_column(length), int(max_length ** (alpha / 2))
     stays_whole = uniform(draw(seed, "length", key)) * length * length < max_length**alpha
@@ -67,7 +69,9 @@ REQUEST_KINDS = (
 )
 
 
-def random_samples(users: DataFrame, kinds: Sequence[RequestKind] = REQUEST_KINDS, seed: int = DEFAULT_SEED) -> DataFrame:
+def random_samples(
+    users: DataFrame, kinds: Sequence[RequestKind] = REQUEST_KINDS, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """For each user and kind, uniformly random ``history_ids`` and ``candidate_ids``."""
 
     def random_ids(kind: RequestKind, name: str, lengths: tuple[int, int]) -> Column:

@@ -86,14 +86,16 @@ class MixtureScorer:
         logits = self.group_dot_products(queries, items).T
         return self._gates(self.query_weights @ queries.T, self.item_weights @ items.T, logits).T
 
-    def _one_query(self, groups: np.ndarray, terms: np.ndarray, item_groups: np.ndarray, item_terms: np.ndarray) -> np.ndarray:
+    def _one_query(
+        self, groups: np.ndarray, terms: np.ndarray, item_groups: np.ndarray, item_terms: np.ndarray
+    ) -> np.ndarray:
         """One query's scores, in the precision in which the items are given."""
         groups, terms = (groups / self.temperature).astype(item_terms.dtype), terms.astype(item_terms.dtype)
         logits = (groups @ item_groups.reshape(self.group_width, -1)).reshape(self.components, -1)
         return np.einsum("ci,ci->i", self._gates(terms[:, None], item_terms, logits), logits)
 
     def __call__(self, items: np.ndarray) -> BlockScorer:
-        """Items are screened in single precision. Those that could be among the best, given its error, are scored exactly."""
+        """Screen items in single precision, and score exactly those that its error leaves in contention."""
         exact = np.ascontiguousarray(self._groups(items).T), self.item_weights @ items.T
         rough = [side.astype(np.float32) for side in exact]
         largest_item_terms = np.abs(exact[1]).max(axis=1)
@@ -108,7 +110,9 @@ class MixtureScorer:
                 # Normalizing nearly equal terms can magnify an error without bound, so that gate isn't screened.
                 if best < len(items) and gate_error < 1 and self.gate != "layer_norm":
                     estimates = self._one_query(groups, terms, *rough)
-                    contenders = np.flatnonzero(estimates >= np.partition(estimates, -best)[-best] - 4 * gate_error / self.temperature)
+                    contenders = np.flatnonzero(
+                        estimates >= np.partition(estimates, -best)[-best] - 4 * gate_error / self.temperature
+                    )
                 row[contenders] = self._one_query(groups, terms, *(side[..., contenders] for side in exact))
             return scores
 

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqrec.functions.columns import named, none_null
-from seqrec.operators.groups import Groups, first_rows
+from seqrec.operators.groups import Groups, first_rows, lookup
+from seqrec.operators.ordering import number_rows
+from seqrec.runtime import joins_by_broadcast, materialize
 
 SEGMENT_LENGTH = 20_000
 
@@ -71,8 +73,7 @@ def sequence_ends(log: DataFrame, layout: SequenceLayout, oldest: int, newest: i
     at_an_end = (F.col("position") < oldest) | (F.col("position") >= F.col("length") - newest)
     return (
         Groups.of(log.select("user_id", *layout.columns), "user_id")
-        .numbered(layout.order, "position")
-        .with_totals(length=F.count("*"))
+        .numbered(layout.order, "position", length=F.count("*"))
         .transform(lambda rows: collect_lists(rows.where(at_an_end), ["user_id"], layout.by_position()))
         .rows()
     )
@@ -83,14 +84,26 @@ def sequence_segments(log: DataFrame, layout: SequenceLayout, segment_length: in
 
     ``first_position`` places a segment within its sequence and ``length`` is that of the whole sequence.
     """
-    first_position = F.col("position") - F.col("position") % segment_length
+    users = Groups.of(log.select("user_id", *layout.columns), "user_id")
+    numbered = users.numbered(layout.order, "position", length=F.count("*"))
+    return numbered.transform(lambda rows: _cut(rows, ["user_id", "length"], layout, segment_length)).rows()
 
-    def cut(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("first_position", first_position)
-        return collect_lists(rows, ["user_id", "length", "first_position"], layout.by_position())
 
-    users = Groups.of(log.select("user_id", *layout.columns), "user_id")
-    return users.numbered(layout.order, "position").with_totals(length=F.count("*")).transform(cut).rows()
+def _cut(entries: DataFrame, keys: Sequence[str], layout: SequenceLayout, segment_length: int) -> DataFrame:
+    placed = entries.withColumn("first_position", F.col("position") - F.col("position") % segment_length)
+    return collect_lists(placed, [*keys, "first_position"], layout.by_position())
+
+
+def join_user_features(segments: DataFrame, users: DataFrame, how: str = "left") -> DataFrame:
+    """Add a user table's columns to segments, by a ``left`` or ``inner`` join.
+
+    Segments are few but large. A large table is therefore first matched to their keys alone, and then
+    joined segment by segment, so that those of one user never meet in a task.
+    """
+    if joins_by_broadcast(users):
+        return segments.join(users, "user_id", how)
+    segments, keys = materialize(segments, "segments"), ["user_id", "first_position"]
+    return segments.join(lookup(segments.select(*keys), users, "user_id", "inner"), keys, how)
 
 
 def join_segments(segments: DataFrame, lists: Sequence[str]) -> DataFrame:
@@ -114,7 +127,8 @@ def group_sequences(log: DataFrame, layout: SequenceLayout) -> DataFrame:
     """
 
     def packed_by_range(heavy: DataFrame) -> DataFrame:
-        return _concatenated(sequence_segments(heavy, layout).drop("length"), list(layout.lists))
+        numbered = number_rows(heavy, ["user_id", *layout.order], "position").rows
+        return _concatenated(_cut(numbered, ["user_id"], layout, SEGMENT_LENGTH), list(layout.lists))
 
     users = Groups.of(log.select("user_id", *layout.columns), "user_id")
     return users.transform(lambda light: collect_lists(light, ["user_id"], layout), packed_by_range).rows()

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from seqrec.functions.batches import in_slices, to_matrix
 from seqrec.operators.groups import lookup
-from seqrec.runtime import BROADCAST_BYTES, TILE_ROWS, cores, materialize, shuffle_partitions, spread
+from seqrec.runtime import BROADCAST_BYTES, TILE_ROWS, cores, materialize_measured, shuffle_partitions, spread
 
 _ROWS_PER_CALL = 2048
 
@@ -73,7 +73,7 @@ class VectorTable:
     def _shared_block(self):
         return self.spark.sparkContext.broadcast(tuple(VectorBlock.from_arrow(self.rows.toArrow(), self.width)))
 
-    def map_with_all(self, rows: DataFrame, kernel: Kernel, schema: StructType | str) -> DataFrame:
+    def map_with_all(self, rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema: StructType | str) -> DataFrame:
         """Run a kernel over rows with the whole table at hand. Only for a table that is broadcast."""
         if not self.is_broadcast:
             raise ValueError(f"A table of {self.size} vectors exceeds {BROADCAST_BYTES.key}")
@@ -83,17 +83,16 @@ class VectorTable:
             block = VectorBlock(*shared.value)
             return (kernel(batch, block) for batch in in_slices(batches, _ROWS_PER_CALL))
 
-        return spread(rows).mapInArrow(run, schema)
+        return spread(rows, *keys).mapInArrow(run, schema)
 
     def map_with_named(
         self, rows: DataFrame, keys: Sequence[str], ids: Column | str, kernel: Kernel, schema: StructType | str
     ) -> DataFrame:
         """Run a kernel over rows with the vectors at hand that their list ``ids`` names. ``keys`` identify a row."""
         if self.is_broadcast:
-            return self.map_with_all(rows, kernel, schema)
-        rows = materialize(rows, "vector_users")
-        named_ids = rows.agg(F.sum(F.greatest(F.array_size(ids), F.lit(1)))).first()[0] or 0
-        units = max(cores(self.spark), math.ceil(named_ids / TILE_ROWS.of(self.spark)))
+            return self.map_with_all(rows, keys, kernel, schema)
+        rows, (named_ids,) = materialize_measured(rows, "vector_users", F.sum(F.greatest(F.array_size(ids), F.lit(1))))
+        units = max(cores(self.spark), math.ceil((named_ids or 0) / TILE_ROWS.of(self.spark)))
         rows = rows.withColumn("_tile", F.pmod(F.xxhash64(*keys), F.lit(units)).cast("int"))
         return map_tiles(rows, self.named_by(rows, ids), self.width, kernel, schema)
 
@@ -119,5 +118,7 @@ def map_tiles(rows: DataFrame, vectors: DataFrame, width: int, kernel: Kernel, s
 def cogroup_tiles(rows: DataFrame, vectors: DataFrame):
     """Pair two frames by ``_tile``. Tiles are small in bytes but costly, so Spark mustn't merge their tasks."""
     tasks = max(cores(rows.sparkSession), shuffle_partitions(rows.sparkSession))
-    left, right = (side.toDF(*side.columns).repartitionById(tasks, "_tile").groupBy("_tile") for side in (rows, vectors))
+    left, right = (
+        side.toDF(*side.columns).repartitionById(tasks, "_tile").groupBy("_tile") for side in (rows, vectors)
+    )
     return left.cogroup(right)

@@ -75,7 +75,9 @@ def _numbers(tokens: str, kind: str) -> str:
 
 def _record_list(column: str, kind: str) -> str:
     bare = f"CASE WHEN {column} LIKE '[%]' THEN {column}[2:-2] ELSE {column} END"
-    return _numbers(f"list_filter(list_transform(string_split({bare}, ','), lambda t: trim(t, ' ')), lambda t: t <> '')", kind)
+    return _numbers(
+        f"list_filter(list_transform(string_split({bare}, ','), lambda t: trim(t, ' ')), lambda t: t <> '')", kind
+    )
 
 
 SEQUENCE_RECORDS = f"""
@@ -132,7 +134,8 @@ objects AS (
 
 
 def json_integer(path: str) -> str:
-    return f"CASE WHEN json_type(doc, {path}) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(doc, {path}) AS BIGINT) END"
+    value = f"TRY_CAST(json_extract_string(doc, {path}) AS BIGINT)"
+    return f"CASE WHEN json_type(doc, {path}) IN ('BIGINT', 'UBIGINT') THEN {value} END"
 
 
 def json_text(path: str, document: str = "doc") -> str:

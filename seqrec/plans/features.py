@@ -37,7 +37,9 @@ GROUP_OUTPUTS = 8
 
 def ingest_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load sequence records into a feature group and return each user's newest, with their number of versions."""
-    return ingest_user_records(read_table(spark, data_dir, "sequence_records"), scratch_path(spark, "user_features")).current()
+    return ingest_user_records(
+        read_table(spark, data_dir, "sequence_records"), scratch_path(spark, "user_features")
+    ).current()
 
 
 def ingest_movie_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,9 @@ def ingest_movie_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_code_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user feature value with its dense code in sorted order and in order of first appearance."""
     features = (*dictionaries.RATER_FEATURES, *dictionaries.WATCHER_FEATURES)
-    dictionary = dictionaries.code_dictionary(read_table(spark, data_dir, "user_profiles"), features, dictionaries.PROFILE_ORDER)
+    dictionary = dictionaries.code_dictionary(
+        read_table(spark, data_dir, "user_profiles"), features, dictionaries.PROFILE_ORDER
+    )
     return dictionary.select("feature", "sorted_code", "value", "first_seen_code", F.col("rows").alias("users"))
 
 
@@ -61,7 +65,11 @@ def movie_token_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
         "year": F.array_compact(F.array(title_year("title"))),
     }
     features = [
-        F.struct(*named({"feature": F.lit(name), "size": size, "tokens": head(F.coalesce(tokens[name], F.array()), TOKEN_SLOTS)}))
+        F.struct(
+            *named(
+                {"feature": F.lit(name), "size": size, "tokens": head(F.coalesce(tokens[name], F.array()), TOKEN_SLOTS)}
+            )
+        )
         for name, size in TOKEN_BUCKETS.items()
     ]
     rows = read_table(spark, data_dir, "movies").select("movie_id", F.inline(F.array(*features)))
@@ -93,7 +101,9 @@ def watch_task_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     events = watch_entries(read_table(spark, data_dir, "watch_log"))
     recent = recent_entries(events, WATCHES.only("actions", "watch_times"), TRAIN_CANDIDATES + 1)
     has_history = F.count("*").over(Window.partitionBy("user_id")) > TRAIN_CANDIDATES
-    candidates = recent.withColumn("has_history", has_history).where(F.col("has_history") & (F.col("recency") <= TRAIN_CANDIDATES))
+    candidates = recent.withColumn("has_history", has_history).where(
+        F.col("has_history") & (F.col("recency") <= TRAIN_CANDIDATES)
+    )
     return task_labels(candidates).select("line_no", "task", "user_id", "task_no", "task_type", "label", "weight")
 
 
@@ -133,7 +143,9 @@ def sequence_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoder's input for every recent entry: its movie's embedding plus position and time embeddings."""
     entries = recent_entries(read_complete(spark, data_dir, "ratings"), RATINGS, HISTORY_LENGTH)
     tensors = [read_tensor(spark, data_dir, name) for name in ("position", "time")]
-    return embeddings.compose_position_time_vectors(entries, read_movie_vectors(spark, data_dir), *tensors, VECTOR_WIDTH)
+    return embeddings.compose_position_time_vectors(
+        entries, read_movie_vectors(spark, data_dir), *tensors, VECTOR_WIDTH
+    )
 
 
 def grouped_linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,4 +153,6 @@ def grouped_linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     occupations = read_table(spark, data_dir, "user_profiles").select("user_id", "occupation")
     users = spread(read_user_vectors(spark, data_dir)).join(occupations, "user_id", "left")
     layers = embeddings.linear_layers(read_tensor(spark, data_dir, "group_linear"), GROUP_OUTPUTS, "occupation")
-    return embeddings.segment_linear_score(users, layers, "occupation").select("user_id", "occupation", "products", "scores")
+    return embeddings.segment_linear_score(users, layers, "occupation").select(
+        "user_id", "occupation", "products", "scores"
+    )

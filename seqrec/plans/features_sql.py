@@ -68,9 +68,12 @@ FROM slots
 
 PAIRWISE_GAP_BUCKETS = f"""
 WITH {RATING_SEQUENCES},
-recent AS (SELECT user_id, times[greatest(n - 200, 1):] AS t, unnest(range(least(n - 1, 200))) AS position FROM sequences)
+recent AS (
+    SELECT user_id, times[greatest(n - 200, 1):] AS t, unnest(range(least(n - 1, 200))) AS position FROM sequences
+)
 SELECT user_id, position,
-       list_transform(t[:-2], lambda other: least(128, floor(ln(greatest(abs(next - other), 1)) / 0.301))::INT) AS buckets
+       list_transform(t[:-2], lambda other: least(128, floor(ln(greatest(abs(next - other), 1)) / 0.301))::INT)
+           AS buckets
 FROM (SELECT *, t[position + 2]::HUGEINT AS next FROM recent)
 """
 
@@ -93,9 +96,8 @@ SEQUENCE_INPUT_VECTORS = f"""
 WITH {RATING_ENTRIES},
 recent AS (
     SELECT user_id, pos - greatest(n - 200, 0) AS position, movie_id, n - pos AS position_index,
-           least(2048, floor(sqrt((max(unix_timestamp) OVER (PARTITION BY user_id) - unix_timestamp::HUGEINT) / 60)))::INT
-               AS time_bucket
-    FROM entries WHERE pos >= n - 200
+           least(2048, floor(sqrt((newest - unix_timestamp::HUGEINT) / 60)))::INT AS time_bucket
+    FROM (SELECT *, max(unix_timestamp) OVER (PARTITION BY user_id) AS newest FROM entries) WHERE pos >= n - 200
 )
 SELECT recent.*,
        list_transform(list_zip(m.embedding, p.weights, t.weights), lambda z: sqrt(32) * coalesce(z[1], 0) + z[2] + z[3])

@@ -103,7 +103,9 @@ def jagged_splices(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(condition, F.col("video_id"))
 
     in_first_log = F.col("log_index") == 0
-    events = read_table(spark, data_dir, "watch_log").withColumns({"a": videos_where(in_first_log), "b": videos_where(~in_first_log)})
+    events = read_table(spark, data_dir, "watch_log").withColumns(
+        {"a": videos_where(in_first_log), "b": videos_where(~in_first_log)}
+    )
     sequences = group_sequences(events, SequenceLayout(WATCH_ORDER, {"a": "a", "b": "b"}))
     pairs = sequences.withColumns({name: F.array_compact(name) for name in ("a", "b")})
     split_left, split_right = arrays.jagged_split("joined", F.size("a"))

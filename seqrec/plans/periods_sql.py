@@ -11,7 +11,8 @@ earlier AS (
 ),
 samples AS (
     SELECT user_id, block, coalesce(ids[:16351], []) AS past_ids, coalesce(stars[:16351], []) AS past_stars,
-           candidate_ids[:if(block > 9, 2048, 32)] AS next_ids, candidate_ratings[:if(block > 9, 2048, 32)] AS next_stars
+           candidate_ids[:if(block > 9, 2048, 32)] AS next_ids,
+           candidate_ratings[:if(block > 9, 2048, 32)] AS next_stars
     FROM blocks LEFT JOIN earlier USING (user_id, block) WHERE block > 0
 )"""
 
@@ -34,7 +35,8 @@ PERIOD_INFERENCE_SAMPLES = f"{_RANKING_SAMPLES} WHERE block > 9"
 LOAD_PERIOD_BLOCKS = f"""
 WITH {PERIOD_BLOCKS}
 SELECT user_id, block, shard, block - if(block > 9, 2, 1) AS period,
-       CASE WHEN block = 0 THEN 'base' WHEN block < 9 THEN 'train' WHEN block = 9 THEN 'eval' ELSE 'inference' END AS role,
+       CASE WHEN block = 0 THEN 'base' WHEN block < 9 THEN 'train' WHEN block = 9 THEN 'eval'
+            ELSE 'inference' END AS role,
        candidate_ids, candidate_ratings, history_ids, history_ratings
 FROM blocks
 """

@@ -11,12 +11,17 @@ from seqrec.plans.common_sql import (
 
 
 def _sorted_code(column: str) -> str:
-    return f"CASE WHEN {column} IS NULL THEN -1 ELSE dense_rank() OVER (ORDER BY {column} NULLS LAST) - 1 END AS {column}"
+    return (
+        f"CASE WHEN {column} IS NULL THEN -1 ELSE dense_rank() OVER (ORDER BY {column} NULLS LAST) - 1 END AS {column}"
+    )
 
 
 PREPARE_RATING_SEQUENCES = f"""
 WITH {RATING_ENTRIES},
-codes AS (SELECT user_id, {", ".join(map(_sorted_code, ["sex", "age_group", "occupation", "zip_code"]))} FROM user_profiles)
+codes AS (
+    SELECT user_id, {", ".join(map(_sorted_code, ["sex", "age_group", "occupation", "zip_code"]))}
+    FROM user_profiles
+)
 SELECT user_id, pos AS position, movie_id, rating, unix_timestamp,
        CASE WHEN user_id <= floor(0.9 * count(DISTINCT user_id) OVER ()) THEN 'train' ELSE 'test' END AS split,
        sex, age_group, occupation, zip_code

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seqrec.operators import auc, losses, metrics
 from seqrec.operators.sequences import rating_targets
-from seqrec.sources.tables import read_complete, read_movie_vectors, read_table, read_user_vectors
+from seqrec.sources.tables import VECTOR_WIDTH, read_complete, read_movie_vectors, read_table, read_user_vectors
 
 TASK_KEYS = ("phase", "task")
 LOG_ORDER = ("logged_at", "request_id", "candidate_no")
@@ -48,14 +48,18 @@ def global_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approximate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task's daily weighted AUC from a histogram, within 0.005."""
-    return auc.binned_auc(_scored(spark, data_dir, "binary").withColumn("day", F.to_date("logged_at")), [*TASK_KEYS, "day"])
+    return auc.binned_auc(
+        _scored(spark, data_dir, "binary").withColumn("day", F.to_date("logged_at")), [*TASK_KEYS, "day"]
+    )
 
 
 def windowed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized entropy and accuracy over a sliding window of each task's most recent predictions."""
     rows, is_training = _scored(spark, data_dir, "binary"), F.col("phase") == "train"
     training = metrics.windowed_metrics(rows.where(is_training), TASK_KEYS, LOG_ORDER, TRAIN_WINDOW, REPORT_EVERY)
-    return training.union(metrics.windowed_metrics(rows.where(~is_training), TASK_KEYS, LOG_ORDER, EVAL_WINDOW, REPORT_EVERY))
+    return training.union(
+        metrics.windowed_metrics(rows.where(~is_training), TASK_KEYS, LOG_ORDER, EVAL_WINDOW, REPORT_EVERY)
+    )
 
 
 def merge_worker_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,4 +87,4 @@ def sampled_binary_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_binary_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the similarity of user and movie vectors predicts graded ratings, by binary cross-entropy."""
     vectors = read_user_vectors(spark, data_dir), read_movie_vectors(spark, data_dir)
-    return losses.bce_rating_loss(read_table(spark, data_dir, "ratings"), *vectors)
+    return losses.bce_rating_loss(read_table(spark, data_dir, "ratings"), *vectors, VECTOR_WIDTH)

@@ -54,11 +54,16 @@ def top_k_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approximate_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly each user's ten best movies by inner product, found in the most promising clusters."""
-    return ranked_matches(clustered_top_k(read_user_vectors(spark, data_dir), _movie_corpus(spark, data_dir), TOP_K), "movie_id")
+    return ranked_matches(
+        clustered_top_k(read_user_vectors(spark, data_dir), _movie_corpus(spark, data_dir), TOP_K), "movie_id"
+    )
 
 
 def top_k_mixture(spark: SparkSession, data_dir: str, gate: str = "silu") -> DataFrame:
-    """Each user's ten best movies under a mixture of group-wise dot products, gated ``silu``, ``additive`` or ``layer_norm``."""
+    """Each user's ten best movies under a gated mixture of group-wise dot products.
+
+    The gate is ``silu``, ``additive`` or ``layer_norm``.
+    """
     scorer = _mixture_scorer(spark, data_dir, gate)
     matches = mixture.topk_mixture(read_user_vectors(spark, data_dir), _movie_corpus(spark, data_dir), TOP_K, scorer)
     return matches.withColumnRenamed("item_id", "movie_id")
@@ -85,7 +90,9 @@ def evaluate_mixture_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popularity_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same metrics for recommending the most popular unseen movies: the bar that a model must beat."""
-    return ranking_metrics(popularity_ranks(read_complete(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")))
+    return ranking_metrics(
+        popularity_ranks(read_complete(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
+    )
 
 
 def missing_targets(spark: SparkSession, data_dir: str) -> DataFrame:

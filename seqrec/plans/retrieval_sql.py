@@ -66,7 +66,8 @@ POPULARITY_BASELINE_METRICS = f"""
 WITH {_HELD_OUT},
 evaluated AS (SELECT * FROM held_out),
 popularity AS (
-    SELECT movie_id, count(*) FILTER (pos < n - 1) AS votes FROM movies LEFT JOIN entries USING (movie_id) GROUP BY movie_id
+    SELECT movie_id, count(*) FILTER (pos < n - 1) AS votes
+    FROM movies LEFT JOIN entries USING (movie_id) GROUP BY movie_id
 ),
 target_places AS (
     SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY votes DESC, movie_id) AS place

@@ -47,7 +47,9 @@ def stochastic_length_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch histories shortened at random, the longer the likelier, to cut the cost of attention."""
     histories = recent_sequences(read_table(spark, data_dir, "watch_log"), WATCHES.only("ids"), HISTORY_LENGTH)
     kept = sampling.stochastic_length(F.size("ids"), "user_id", HISTORY_LENGTH, LENGTH_ALPHA)
-    return histories.select("user_id", F.size("ids").alias("length"), kept.alias("kept_length"), tail("ids", kept).alias("video_ids"))
+    return histories.select(
+        "user_id", F.size("ids").alias("length"), kept.alias("kept_length"), tail("ids", kept).alias("video_ids")
+    )
 
 
 def uniform_negatives(spark: SparkSession, data_dir: str) -> DataFrame:

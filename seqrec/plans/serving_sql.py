@@ -31,7 +31,8 @@ best AS (
 EXPORT_REQUEST_FILES = f"""
 WITH {SEQUENCE_RECORDS},
 numbered AS (
-    SELECT *, row_number() OVER (ORDER BY user_id) - 1 AS place, (count(*) OVER () + 3) // 4 AS chunk FROM current_records
+    SELECT *, row_number() OVER (ORDER BY user_id) - 1 AS place, (count(*) OVER () + 3) // 4 AS chunk
+    FROM current_records
 )
 SELECT user_id, ids AS sequence, 20 AS top_k, place // chunk AS file_no, place % chunk + 1 AS line_no FROM numbered
 """
@@ -47,7 +48,8 @@ fields AS (
     FROM objects
 ),
 asked AS (
-    SELECT *, (path, line_no) AS asker, coalesce(given, ids) AS history, history[greatest(len(history) - 199, 1):] AS recent,
+    SELECT *, (path, line_no) AS asker, coalesce(given, ids) AS history,
+           history[greatest(len(history) - 199, 1):] AS recent,
            CASE WHEN NOT well_formed THEN 'malformed' WHEN history IS NOT NULL THEN 'ok'
                 WHEN named_user IS NULL THEN 'no_input' ELSE 'unknown_user' END AS status
     FROM fields LEFT JOIN current_records ON user_id = named_user
@@ -67,7 +69,8 @@ BATCH_RECOMMEND_USERS = f"""
 WITH {SEQUENCE_RECORDS}, {RESULT_LINES},
 asked AS (SELECT user_id AS asker, ids[greatest(len(ids) - 199, 1):] AS recent FROM current_records),
 {_BEST_UNSEEN}
-SELECT asker AS user_id, coalesce(ranked[:20], []) AS item_ids, true AS refreshed FROM asked LEFT JOIN best USING (asker)
+SELECT asker AS user_id, coalesce(ranked[:20], []) AS item_ids, true AS refreshed
+FROM asked LEFT JOIN best USING (asker)
 UNION ALL
 SELECT user_id, item_ids, false FROM last_delivered ANTI JOIN current_records USING (user_id)
 """
@@ -99,9 +102,11 @@ FILTER_SEEN_RECOMMENDATIONS = f"""
 WITH {RESULT_LINES},
 filtered AS (
     SELECT *, list_filter(item_ids, lambda id: id > 0 AND NOT list_contains(coalesce(seen, []), id)) AS remaining
-    FROM delivered LEFT JOIN (SELECT user_id, list(DISTINCT movie_id) AS seen FROM ratings GROUP BY user_id) USING (user_id)
+    FROM delivered
+    LEFT JOIN (SELECT user_id, list(DISTINCT movie_id) AS seen FROM ratings GROUP BY user_id) USING (user_id)
 )
-SELECT path, line_no, user_id, remaining[:10] AS item_ids, len(filtered.item_ids) - len(remaining) AS removed FROM filtered
+SELECT path, line_no, user_id, remaining[:10] AS item_ids, len(filtered.item_ids) - len(remaining) AS removed
+FROM filtered
 """
 
 DELIVERED_TARGET_RANKS = f"""

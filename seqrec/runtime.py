@@ -10,7 +10,7 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -66,6 +66,13 @@ def materialize(rows: DataFrame, name: str = "rows") -> DataFrame:
     return store(rows, scratch_path(rows.sparkSession, name))
 
 
+def materialize_measured(rows: DataFrame, name: str, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+    """:func:`materialize`, with aggregates over the rows that are computed as they are written."""
+    observed = Observation()
+    stored = materialize(rows.observe(observed, *[total.alias(f"_{i}") for i, total in enumerate(aggregates)]), name)
+    return stored, [observed.get[f"_{i}"] for i in range(len(aggregates))]
+
+
 def source_bytes(rows: DataFrame) -> int:
     """The total size of the sources that a frame reads. It runs no job."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -86,12 +93,16 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input to all cores ahead of costly work per row. Large input is left alone."""
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small input to all cores ahead of costly work per row. Large input is left alone.
+
+    Computed rows pass the ``keys`` that identify them: a retried task may round a value differently,
+    and must still send each row where the first attempt did.
+    """
     tasks = cores(rows.sparkSession)
     if rows.isStreaming or source_bytes(rows) >= tasks * _SPREAD_BYTES_PER_CORE:
         return rows
-    return rows.repartition(tasks)
+    return rows.repartition(tasks, *keys)
 
 
 def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -36,7 +36,10 @@ def scan_named_columns(spark: SparkSession, path: str, schema: str, optional: Se
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")
     return text.select(
-        *[(F.col(name) if name in text.columns else F.lit(None)).try_cast(kind).alias(name) for name, kind in types.items()]
+        *[
+            (F.col(name) if name in text.columns else F.lit(None)).try_cast(kind).alias(name)
+            for name, kind in types.items()
+        ]
     )
 
 

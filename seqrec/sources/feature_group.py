@@ -67,4 +67,8 @@ class FeatureGroup:
 
     def _read_loads(self, first: int, last: int) -> DataFrame:
         paths = [self._loads.version(number).path for number in range(first, last + 1)]
-        return self._spark.read.schema(self._schema).parquet(*paths) if paths else local_frame(self._spark, [], self._schema)
+        return (
+            self._spark.read.schema(self._schema).parquet(*paths)
+            if paths
+            else local_frame(self._spark, [], self._schema)
+        )

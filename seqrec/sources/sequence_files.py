@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -59,7 +59,8 @@ def sink_sequence_csv(sequences: DataFrame, path: str, seed: int = DEFAULT_SEED,
     """
     in_user = ["first_position"] if "first_position" in sequences.columns else []
     shuffled = sequences.sortWithinPartitions(draw(seed, "shuffle", "user_id"), *in_user)
-    _as_text(shuffled, brackets).write.csv(path, header=True, escape='"')
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    _as_text(shuffled, brackets).write.csv(path, header=True, escape='"', **untrimmed)
 
 
 def scan_sequence_csv(spark: SparkSession, path: str, other_columns: str = "") -> Checked:
@@ -70,27 +71,34 @@ def scan_sequence_csv(spark: SparkSession, path: str, other_columns: str = "") -
     decoded = decode_lists(records.fillna({"first_position": 0, **dict.fromkeys(texts, "")}))
     decoded = decoded.withColumn("reason", F.when(F.isnull("user_id"), "missing_value").otherwise(F.col("reason")))
     return Checked(
-        decoded.where(F.isnull("reason")).drop("reason", *texts), decoded.where(F.isnotnull("reason")).drop(*RATING_LISTS)
+        decoded.where(F.isnull("reason")).drop("reason", *texts),
+        decoded.where(F.isnotnull("reason")).drop(*RATING_LISTS),
     )
 
 
-def sink_sharded_sequences(sequences: DataFrame, folder: str, shards: int) -> list[int]:
-    """Write ``shard``, ``user_id``, ``item_ids`` and ``ratings`` as headerless CSV, with a counts file.
+def sink_shards(records: DataFrame, folder: str, shards: int) -> list[int]:
+    """Write ``shard``, ``user_id`` and the two list texts as headerless CSV, with a counts file.
 
-    Each shard is a folder of files that hold ascending users in name order, so many tasks write it.
-    Returns the number of records in each shard.
+    The records' partitions must hold ascending ranges of shard and user. Each shard is then a folder
+    whose files are in user order by name, so many tasks write it. Returns each shard's record count.
     """
-    records = materialize(sequences.select("shard", "user_id", *_SHARD_LISTS), "shard_records")
-    ordered = records.repartitionByRange("shard", "user_id").sortWithinPartitions("shard", "user_id")
-    _as_text(ordered, brackets=False).write.partitionBy("shard").csv(f"{folder}/shards")
-    found = dict(records.groupBy("shard").count().take(shards + 1))
-    if not found.keys() <= set(range(shards)):
+    written = Observation()
+    per_shard = [F.count_if(F.col("shard") == shard).alias(str(shard)) for shard in range(shards)]
+    counted = records.observe(written, F.count("*").alias("all"), *per_shard)
+    counted.sortWithinPartitions("shard", "user_id").write.partitionBy("shard").csv(f"{folder}/shards")
+    total, *counts = (written.get[name] for name in ["all", *map(str, range(shards))])
+    if total != sum(counts):
         raise ValueError(f"Shard numbers must lie from 0 to {shards - 1}")
-    counts = [found.get(shard, 0) for shard in range(shards)]
-    local_frame(sequences.sparkSession, enumerate(counts), _SHARD_COUNTS).coalesce(1).write.csv(f"{folder}/counts")
+    local_frame(records.sparkSession, enumerate(counts), _SHARD_COUNTS).coalesce(1).write.csv(f"{folder}/counts")
     return counts
 
 
+def sink_sharded_sequences(sequences: DataFrame, folder: str, shards: int) -> list[int]:
+    """:func:`sink_shards` for rows of ``shard``, ``user_id``, ``item_ids`` and ``ratings`` in any order."""
+    records = _as_text(sequences.select("shard", "user_id", *_SHARD_LISTS), brackets=False)
+    return sink_shards(records.repartitionByRange("shard", "user_id"), folder, shards)
+
+
 def scan_sharded_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Read a sharded data set, giving each record its ``local_row`` and its global ``row_index``.
 
@@ -102,14 +110,22 @@ def scan_sharded_sequences(spark: SparkSession, folder: str) -> DataFrame:
     records = decode_lists(with_line_numbers(text), _SHARD_LISTS).where(F.isnull("reason") & F.isnotnull("user_id"))
     files = materialize(records.groupBy("shard", "path").count(), "shard_files")
     found = dict(files.groupBy("shard").sum("count").take(len(expected) + 1))
-    wrong = {s: (expected.get(s, 0), found.get(s, 0)) for s in expected | found if expected.get(s, 0) != found.get(s, 0)}
+    wrong = {
+        s: (expected.get(s, 0), found.get(s, 0)) for s in expected | found if expected.get(s, 0) != found.get(s, 0)
+    }
     if wrong:
         raise ValueError(f"Shards differ from the counts file, as shard: (listed, readable): {wrong}")
 
-    starts = local_frame(spark, zip(expected, accumulate(expected.values(), initial=0)), "shard int, shard_start bigint")
+    starts = local_frame(
+        spark, zip(expected, accumulate(expected.values(), initial=0)), "shard int, shard_start bigint"
+    )
     file_start = F.sum("count").over(Window.partitionBy("shard").orderBy("path")) - F.col("count")
     files = files.join(starts, "shard").select("path", "shard_start", file_start.alias("file_start"))
     local_row = F.col("file_start") + F.col("line_no") - 1
     return lookup(records, files, "path", "inner").select(
-        "user_id", "shard", local_row.alias("local_row"), (local_row + F.col("shard_start")).alias("row_index"), *_SHARD_LISTS
+        "user_id",
+        "shard",
+        local_row.alias("local_row"),
+        (local_row + F.col("shard_start")).alias("row_index"),
+        *_SHARD_LISTS,
     )

@@ -7,6 +7,7 @@ stay until their owner removes them. One job writes to a folder at a time.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seqrec.sources.files import exists, read_json, write_json
 
+_LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -80,3 +83,4 @@ class VersionedFolder:
         version = Version(number, f"{self.root}/v{number:06d}-{uuid.uuid4().hex[:8]}")
         yield version
         write_json(self.spark, self._commit_path(number), {"folder": version.name, "report": version.report})
+        _LOG.info("Committed %s: %s", version.path, version.report)

@@ -19,7 +19,9 @@ from seqrec.streaming.upserts import CATCH_UP, MaintainedTable, Trigger, upsert_
 BLOCK_SCHEMA = f"user_id bigint, {BLOCK_FIELDS}"
 
 
-def recent_ratings_stream(ratings: DataFrame, root: str, length: int = HISTORY_LENGTH, trigger: Trigger = CATCH_UP) -> MaintainedTable:
+def recent_ratings_stream(
+    ratings: DataFrame, root: str, length: int = HISTORY_LENGTH, trigger: Trigger = CATCH_UP
+) -> MaintainedTable:
     """Keep each user's newest ratings and their ``total``. A late rating takes its place by its own time.
 
     A batch is trimmed to ``length`` entries per user before it is shuffled, which per-key state couldn't do.
@@ -45,7 +47,9 @@ def feature_upsert_stream(records: DataFrame, root: str, trigger: Trigger = CATC
     def newest(rows: DataFrame) -> DataFrame:
         return newest_rows(rows.select(*records.columns), ["user_id"], RECORD_ORDER)
 
-    table, rejected = KeyedTable(spark, f"{root}/table", RECORD_SCHEMA, ["user_id"], newest), rejected_records(spark, root)
+    table, rejected = (
+        KeyedTable(spark, f"{root}/table", RECORD_SCHEMA, ["user_id"], newest), rejected_records(spark, root)
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         checked = check_records(batch)
@@ -63,17 +67,29 @@ def stream_history_state(blocks: DataFrame, layout: PeriodLayout = DEFAULT_LAYOU
     """Emit each arriving block's candidates with its user's history so far. Write it in update mode.
 
     The state holds a user's blocks, whose number and length the layout bounds, each stamped with its
-    batch. The batch operator then makes the samples of the newest ones, so both always agree. A user's
-    blocks must arrive in order; how they fall into batches doesn't matter.
+    batch. The batch operator then makes the samples of the newest ones, so both always agree. How
+    blocks fall into batches doesn't matter. A block that comes late makes the samples after it come again.
     """
     room = {"history": layout.max_history, "candidate": layout.max_candidates("block")}
     lists = [head(name, room[name.partition("_")[0]]).alias(name) for name in BLOCK_LISTS]
     stamped = blocks.select("user_id", F.struct("block", *lists, F.current_timestamp().alias("batch")).alias("block"))
     users = stamped.groupBy("user_id").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
     first_new = F.element_at("blocks.block", F.array_position("blocks.batch", F.array_max("blocks.batch")).cast("int"))
-    return history_as_of(evaluated_once(users, first=F.greatest(first_new, F.lit(1))), "first", layout.blocks - 1, layout)
+    return history_as_of(
+        evaluated_once(users, first=F.greatest(first_new, F.lit(1))), "first", layout.blocks - 1, layout
+    )
 
 
-def period_sample_stream(blocks: DataFrame, root: str, layout: PeriodLayout = DEFAULT_LAYOUT, trigger: Trigger = CATCH_UP) -> MaintainedTable:
-    """Append the samples of arriving blocks to a table. No sample comes twice, so its parts need no merging."""
-    return upsert_stream(stream_history_state(blocks, layout), root, ["user_id", "block"], merge=lambda parts: parts, trigger=trigger)
+def period_sample_stream(
+    blocks: DataFrame,
+    root: str,
+    layout: PeriodLayout = DEFAULT_LAYOUT,
+    in_order: bool = True,
+    trigger: Trigger = CATCH_UP,
+) -> MaintainedTable:
+    """Append the samples of arriving blocks to a table.
+
+    If each user's blocks arrive ``in_order``, no sample comes twice and reading the table merges nothing.
+    """
+    merge = (lambda parts: parts) if in_order else None
+    return upsert_stream(stream_history_state(blocks, layout), root, ["user_id", "block"], merge=merge, trigger=trigger)

@@ -16,15 +16,21 @@ from seqrec.sources.serving_lines import parse_endpoint_calls
 from seqrec.streaming.upserts import CATCH_UP, MaintainedTable, Trigger, upsert_stream
 
 
-def period_activity_stream(events: DataFrame, root: str, period_ms: int = DAY_MS, trigger: Trigger = CATCH_UP) -> MaintainedTable:
+def period_activity_stream(
+    events: DataFrame, root: str, period_ms: int = DAY_MS, trigger: Trigger = CATCH_UP
+) -> MaintainedTable:
     """Keep each period's exact number of ``active_users`` and of ``events``.
 
     The state has a row per period and user, and one without a user that counts the period's events. A
     user is new to a period in the batch whose time is both the first and the last on their row.
     """
     period, batch_time = floor_quotient("time_ms", period_ms).alias("period"), F.current_timestamp()
-    visits = events.select(period, F.explode(F.array("user_id", F.lit(None))).alias("user_id"), batch_time.alias("batch"))
-    state = visits.groupBy("period", "user_id").agg(F.count("*").alias("events"), (F.min("batch") == F.max("batch")).alias("is_new"))
+    visits = events.select(
+        period, F.explode(F.array("user_id", F.lit(None))).alias("user_id"), batch_time.alias("batch")
+    )
+    state = visits.groupBy("period", "user_id").agg(
+        F.count("*").alias("events"), (F.min("batch") == F.max("batch")).alias("is_new")
+    )
 
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy("period").agg(F.sum("active_users").alias("active_users"), F.max("events").alias("events"))

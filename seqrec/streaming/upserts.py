@@ -53,5 +53,7 @@ def upsert_stream(
             # A stateful batch commits its state only when it is read to the end.
             batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint")
+    writer = (
+        stream.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint")
+    )
     return MaintainedTable(writer.trigger(**trigger).start(), table)

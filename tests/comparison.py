@@ -39,7 +39,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Rows are matched by their exact scalar columns, which must tell them apart."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    exact = [field.name for field in actual.schema if not (pa.types.is_nested(field.type) or pa.types.is_floating(field.type))]
+    exact = [
+        field.name
+        for field in actual.schema
+        if not (pa.types.is_nested(field.type) or pa.types.is_floating(field.type))
+    ]
     if exact:
         actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in actual.column_names:

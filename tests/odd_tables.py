@@ -115,8 +115,18 @@ def _period_lines(rng: random.Random) -> list[tuple]:
 
     sound = blocks(1, 2, 2)
     lines = [period_text(blocks(0.6, rng.randint(1, 4), rng.randint(1, 5))) for _ in range(25)]
-    lines += [period_text(blocks(1, 2050, 2100)), period_text(blocks(0, 1, 1)), ",".join(f'"{c}"' for c in blocks(0.5, 1, 2))]
-    lines += ["", period_text(sound[:47]), period_text([*sound, ""]), period_text(sound)[:-3], period_text(sound) + ',"x']
+    lines += [
+        period_text(blocks(1, 2050, 2100)),
+        period_text(blocks(0, 1, 1)),
+        ",".join(f'"{c}"' for c in blocks(0.5, 1, 2)),
+    ]
+    lines += [
+        "",
+        period_text(sound[:47]),
+        period_text([*sound, ""]),
+        period_text(sound)[:-3],
+        period_text(sound) + ',"x',
+    ]
     for junk in ["", "1", "1,n/a", "1,-2", "1,2.0", "1,", "1, 2", "1,99999999999999999999"]:
         lines.append(period_text([*sound[:44], junk, *sound[45:]]))
     lines += [period_text([*sound[:47], junk]) for junk in ["1,NaN", "1,Infinity", "1,2d", "1,2,3"]]
@@ -126,7 +136,9 @@ def _period_lines(rng: random.Random) -> list[tuple]:
 def _sequence_records(rng: random.Random) -> list[tuple]:
     def record(user: int, length: int) -> tuple:
         lists = [[rng.randint(-1, 330) for _ in range(length)], rng.choices(_STARS, k=length), range(length)]
-        texts = [rng.choice(["{}", "[{}]", "{},", " ,{} "]).format(rng.choice([",", ", "]).join(map(str, v))) for v in lists]
+        texts = [
+            rng.choice(["{}", "[{}]", "{},", " ,{} "]).format(rng.choice([",", ", "]).join(map(str, v))) for v in lists
+        ]
         return user, *texts, float(rng.randint(-1, 3))
 
     rows = [record(rng.randint(-3, 25), rng.randint(0, 12)) for _ in range(60)]
@@ -171,10 +183,17 @@ def _prediction_log(rng: random.Random) -> list[tuple]:
         weight = 0.0 if task == "weightless" else rng.choice([None, 0.0, 0.25, 2.0])
         if kind != "binary":
             prediction, label = prediction and prediction * 90 - 9, label and label * 40
-        return request, candidate, task, kind, phase, rng.randrange(3), request // 3 * 9 * 10**9, prediction, label, weight
+        return (
+            request, candidate, task, kind, phase, rng.randrange(3), request // 3 * 9 * 10**9, prediction, label, weight
+        )
 
     tasks = ["click", "never", "always", "weightless", "watch_time", "rank"]
-    rows = [logged(r, c, task, rng.choice(["train", "eval", "test"])) for r in range(-9, 20) for c in range(3) for task in tasks]
+    rows = [
+        logged(r, c, task, rng.choice(["train", "eval", "test"]))
+        for r in range(-9, 20)
+        for c in range(3)
+        for task in tasks
+    ]
     rows += [logged(request, candidate, "click", "train") for request in range(20, 80) for candidate in range(50)]
     rows += [logged(80, candidate, "click", "eval") for candidate in range(1300)]
     return rows + rng.choices(rows, k=50) + [(80, 5000, "click", "binary", "eval", 0, 0, 0.25, 1.0, 1.0)] * 400
@@ -200,41 +219,89 @@ def _serving_lines(rng: random.Random) -> list[tuple]:
     broken = ["", "  ", "\t", "plain text", "null", "5", "[1]", '[{"user_id": 1}]', '{"user_id": 1', "{'user_id': 1}"]
     broken += ['{"user_id": 1} trailing', '{"user_id": 1}{"user_id": 2}', '{"user_id": 1},{"user_id": 2}']
     broken += [json.dumps({"user_id": bad, "item_ids": [1]}) for bad in ("1", 1.0, True, 2**63, [1], "")]
-    broken += [json.dumps({"user_id": 1, "sequence": bad, "item_ids": bad}) for bad in ("1,2", [1, None], [1, "2"], [1.5], 3, {})]
+    broken += [
+        json.dumps({"user_id": 1, "sequence": bad, "item_ids": bad})
+        for bad in ("1,2", [1, None], [1, "2"], [1.5], 3, {})
+    ]
 
     requests = [{"user_id": user(), "sequence": ids(9), "top_k": rng.randint(0, 12)} for _ in range(12)]
     requests += [{"user_id": user()} for _ in range(30)] + [{"user_id": known} for known in (30, 31, 32, 33)]
-    requests += [{}, {"user_id": None, "sequence": None, "top_k": None}, {"sequence": list(range(1, 251)), "extra": {"a": []}}]
+    requests += [
+        {},
+        {"user_id": None, "sequence": None, "top_k": None},
+        {"sequence": list(range(1, 251)), "extra": {"a": []}},
+    ]
     requests += [{"user_id": HEAVY_USER, "sequence": []}, {"sequence": [3]}, {"sequence": [9999]}, {"USER_ID": 1}]
     requests += [{"sequence": [20], "top_k": k} for k in (-1, "3", 2.0, 400, 2**62)]
 
-    results = [{"user_id": user(), "item_ids": ids(25)} for _ in range(90)] + [{"user_id": HEAVY_USER, "item_ids": [5, 5]}] * 30
+    results = (
+        [{"user_id": user(), "item_ids": ids(25)} for _ in range(90)]
+        + [{"user_id": HEAVY_USER, "item_ids": [5, 5]}] * 30
+    )
     results += [{}, {"user_id": 3}, {"item_ids": [1]}, {"user_id": 4, "item_ids": []}]
     results += [{"user_id": 65, "item_ids": [9999] * before + [30]} for before in (0, 9, 10, 2499, 2500)]
 
     calls = [
-        metrics_line(rng.choice("aaA"), rng.randint(-3, 3) * 2_000_000, TotalLatencyMs=rng.choice([None, 7, rng.random()]), CacheHit=i % 2)
+        metrics_line(
+            rng.choice("aaA"),
+            rng.randint(-3, 3) * 2_000_000,
+            TotalLatencyMs=rng.choice([None, 7, rng.random()]),
+            CacheHit=i % 2,
+        )
         for i in range(150)
     ]
-    calls += [metrics_line("lone", **{"odd.name's": 1e30}), metrics_line("bare"), metrics_line("a", 0, [], TotalLatencyMs="free")]
-    calls += [metrics_line(TotalLatencyMs=bad) for bad in ("5", True, [1])] + [metrics_line(bad, CacheHit=1) for bad in (None, 5)]
+    calls += [
+        metrics_line("lone", **{"odd.name's": 1e30}),
+        metrics_line("bare"),
+        metrics_line("a", 0, [], TotalLatencyMs="free"),
+    ]
+    calls += [metrics_line(TotalLatencyMs=bad) for bad in ("5", True, [1])] + [
+        metrics_line(bad, CacheHit=1) for bad in (None, 5)
+    ]
     calls += [metrics_line("a", bad, CacheHit=1) for bad in (None, "5", 5.0)]
     for declared in ("x", [None], ["x"], [{"Name": "x"}], [{"Name": 1, "Unit": "u"}], [{"Name": "x", "Unit": "u"}] * 2):
         calls.append(metrics_line("a", 0, declared, x=1))
 
-    entries = ["[", accuracy_entry(0.9, 0.2, 0.2, 1, 0, 1, 1, 2, 0, 3) + ",", accuracy_entry(1, 0, 1, 1).upper().replace("DATA", "data")]
-    entries += [accuracy_entry(0), " " + accuracy_entry(0.5, 0.25, 0, 1, 1, 1, 2) + ", ", '{"data": "zz000000"}', '{"data": "000"}']
+    entries = [
+        "[",
+        accuracy_entry(0.9, 0.2, 0.2, 1, 0, 1, 1, 2, 0, 3) + ",",
+        accuracy_entry(1, 0, 1, 1).upper().replace("DATA", "data"),
+    ]
+    entries += [
+        accuracy_entry(0),
+        " " + accuracy_entry(0.5, 0.25, 0, 1, 1, 1, 2) + ", ",
+        '{"data": "zz000000"}',
+        '{"data": "000"}',
+    ]
     entries += ['{"data": 10000000}', '{"data": ""}', accuracy_entry(0) + ",,", " ] "]
-    for floats in [(0.5, 1, 1, 2), (0.5, 1, 1), (1.5, 1, 1, 1), (0.5, 2, 1, 1), (0.5, 1, -1, 1), (_NAN, 1, 1, 1), (0, 1, _INFINITY, 1)]:
+    for floats in [
+        (0.5, 1, 1, 2),
+        (0.5, 1, 1),
+        (1.5, 1, 1, 1),
+        (0.5, 2, 1, 1),
+        (0.5, 1, -1, 1),
+        (_NAN, 1, 1, 1),
+        (0, 1, _INFINITY, 1),
+    ]:
         entries.append(accuracy_entry(*floats))
 
     statuses = ["FINISHED", "finished", "FAILED", None]
     runs = [
-        {"run_id": rng.choice(_TEXTS), "experiment": rng.choice(_TEXTS), "status": rng.choice(statuses), "start_time": rng.randint(-2, 2)}
+        {
+            "run_id": rng.choice(_TEXTS),
+            "experiment": rng.choice(_TEXTS),
+            "status": rng.choice(statuses),
+            "start_time": rng.randint(-2, 2),
+        }
         for _ in range(80)
     ]
     newest = {"run_id": "newest", "experiment": "e", "status": "FINISHED", "start_time": 9}
-    runs += [newest, {**newest, "run_id": 1}, {**newest, "start_time": "99"}, {**newest, "experiment": "f", "status": "RUNNING"}]
+    runs += [
+        newest,
+        {**newest, "run_id": 1},
+        {**newest, "start_time": "99"},
+        {**newest, "experiment": "f", "status": "RUNNING"},
+    ]
 
     folders = {
         "requests": [f" {json.dumps(request)}" for request in requests],

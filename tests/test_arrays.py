@@ -82,7 +82,11 @@ def test_expression_equals_its_list_operation(spark, case):
 
 def test_times_stay_aligned_in_every_model_layout(spark):
     frame = local_frame(spark, [([1, 2, 3, 4, 5, 6], 2), ([10, 20, 30], 1)], "times array<int>, targets int")
-    layouts = [arrays.interleave("times", "times"), arrays.interleave_keep_targets("times", "times", "targets"), "times"]
+    layouts = [
+        arrays.interleave("times", "times"),
+        arrays.interleave_keep_targets("times", "times", "targets"),
+        "times",
+    ]
     training, inference, plain = zip(*values_of(frame, *[arrays.prepend_blank_context(times, 3) for times in layouts]))
     assert training == ([0, 0, 0, 1, 1, 2, 2, 3, 3, 4, 4, 5, 5, 6, 6], [0, 0, 0, 10, 10, 20, 20, 30, 30])
     assert inference == ([0, 0, 0, 1, 1, 2, 2, 3, 3, 4, 4, 5, 6], [0, 0, 0, 10, 10, 20, 20, 30])
@@ -90,9 +94,14 @@ def test_times_stay_aligned_in_every_model_layout(spark):
 
 
 def test_a_context_feature_is_padded_and_hidden_from_short_sequences(spark):
-    frame = local_frame(spark, [([1, 2, 3, 4], [8], [9]), ([1, 2, 3], [8], [9])], "ids array<int>, a array<int>, b array<int>")
+    frame = local_frame(
+        spark, [([1, 2, 3, 4], [8], [9]), ([1, 2, 3], [8], [9])], "ids array<int>, a array<int>, b array<int>"
+    )
     features = [arrays.ContextFeature("a"), arrays.ContextFeature("b", width=2, min_length=4)]
-    assert values_of(frame, arrays.prepend_context("ids", features)) == [([8, 9, 0, 1, 2, 3, 4],), ([8, 0, 0, 1, 2, 3],)]
+    assert values_of(frame, arrays.prepend_context("ids", features)) == [
+        ([8, 9, 0, 1, 2, 3, 4],),
+        ([8, 0, 0, 1, 2, 3],),
+    ]
 
 
 def test_target_slots_skip_the_action_tokens_when_interleaved(spark):
@@ -105,7 +114,9 @@ def test_transposing_twice_restores_the_lists(spark):
     lists = [[1], [], [2, 3], [4], [5, 6, 7], []]
     once = arrays.jagged_transpose("lists", 2, 3)
     frame = local_frame(spark, [(lists,)], "lists array<array<int>>")
-    assert values_of(frame, once, arrays.jagged_transpose(once, 3, 2)) == [([[1], [4], [], [5, 6, 7], [2, 3], []], lists)]
+    assert values_of(frame, once, arrays.jagged_transpose(once, 3, 2)) == [
+        ([[1], [4], [], [5, 6, 7], [2, 3], []], lists)
+    ]
 
 
 def test_an_unknown_end_to_keep_is_rejected():

@@ -32,7 +32,9 @@ def write_lines(path: Path, *lines: str, encoding: str = "utf-8") -> None:
 
 
 def csv_records(folder: str) -> list[dict]:
-    records = [record for file in Path(folder).glob("*.csv") for record in csv.DictReader(file.read_text().splitlines())]
+    records = [
+        record for file in Path(folder).glob("*.csv") for record in csv.DictReader(file.read_text().splitlines())
+    ]
     return sorted(records, key=lambda record: int(record["user_id"]))
 
 
@@ -75,16 +77,22 @@ def test_review_ids_stay_text(spark, tmp_path, output):
     write_lines(tmp_path / "ratings_Books.csv", *lines, "7,42,1.0,9")
     sequences, run = prepare_dataset(spark, "amzn-books", str(tmp_path), output, expected_items=1)
     assert rows_of(sequences, "user_id", "source_user_id", "item_ids") == [(0, "007", [0] * 5), (1, "7", [0] * 5)]
-    assert [(run.report[stage]["interactions"], run.report[stage]["items"]) for stage in ("before", "after")] == [(11, 2), (10, 1)]
+    assert [
+        (run.report[stage]["interactions"], run.report[stage]["items"]) for stage in ("before", "after")
+    ] == [(11, 2), (10, 1)]
     assert [record["sequence_timestamps"] for record in csv_records(f"{run.path}/sequences")] == ["0,1,2,3,4"] * 2
 
 
 def test_behaviour_logs_keep_file_and_line_order(spark, tmp_path, output):
     header = ",".join(["video_id", "unused", "user_id", "time_ms", *ACTION_FLAGS, "play_time_ms", "duration_ms"])
     first, second = (tmp_path / f"log_standard_{span}_1k.csv" for span in ("4_08_to_4_21", "4_22_to_5_08"))
-    write_lines(first, header, "9,x,1,30,1,0,0,0,0,0,0,2,5,6", "8,x,2,1,0,0,0,0,0,0,0,0,5,6", "7,x,1,20,0,1,0,0,0,0,0,0,,6")
+    write_lines(
+        first, header, "9,x,1,30,1,0,0,0,0,0,0,2,5,6", "8,x,2,1,0,0,0,0,0,0,0,0,5,6", "7,x,1,20,0,1,0,0,0,0,0,0,,6"
+    )
     write_lines(second, header, "3,x,1,10,0,0,0,0,0,0,0,0,5,6")
-    write_lines(tmp_path / "user_features_1k.csv", ",".join(["user_id", *WATCHER_FEATURES]), "2,z,z,z,z,z", '1,a,z,"(0,1]",,z')
+    write_lines(
+        tmp_path / "user_features_1k.csv", ",".join(["user_id", *WATCHER_FEATURES]), "2,z,z,z,z,z", '1,a,z,"(0,1]",,z'
+    )
     sequences, run = prepare_dataset(spark, "kuairand-1k", str(tmp_path), output)
     assert rows_of(sequences) == [(1, [9, 7, 3], [30, 20, 10], [129, 2, 0], [5, None, 5], [6, 6, 6], 2, 1, 2, 2, 1)]
     assert [json.loads(record["play_time_ms"]) for record in csv_records(f"{run.path}/sequences")] == [[5, None, 5]]
@@ -100,11 +108,15 @@ def test_a_user_may_span_pair_blocks(spark, tmp_path, output):
 
 def test_training_rows_from_a_prepared_file_follow_its_order(spark, tmp_path, output):
     header = "index,user_id,sequence_item_ids,sequence_ratings,sequence_timestamps"
-    write_lines(tmp_path / "s.csv", header, '0,1,"[9, 0, 4]","1,2.5,3","5,5,5"', '1,2,"1,2",1,"1,2"', "2,3,x,1,1", "3,4,8,1,1")
+    write_lines(
+        tmp_path / "s.csv", header, '0,1,"[9, 0, 4]","1,2.5,3","5,5,5"', '1,2,"1,2",1,"1,2"', "2,3,x,1,1", "3,4,8,1,1"
+    )
     checked = scan_sequence_csv(spark, str(tmp_path / "s.csv"))
     assert rows_of(checked.rejected, "user_id", "reason") == [(2, "uneven_lists"), (3, "unreadable_list")]
 
-    rows, run = write_training_rows(sequence_entries(checked.accepted, RATINGS), output, length=3, newest_first=True, id_shift=1)
+    rows, run = write_training_rows(
+        sequence_entries(checked.accepted, RATINGS), output, length=3, newest_first=True, id_shift=1
+    )
     assert rows_of(rows, "user_id", "split", "history_ids", "history_ratings", "target_id") == [
         (1, "eval", [1, 10, 0], [2, 1, 0], 5),
         (1, "train", [10, 0, 0], [1, 0, 0], 1),
@@ -124,7 +136,9 @@ def test_line_numbers_hold_across_splits_and_folders(spark, tmp_path):
 
 def test_shards_make_a_round_trip_with_a_global_index(large_spark, output):
     records = [(user % 2 * 2, user, [user, user + 1], [1.0, 2e7]) for user in range(40)]
-    sequences = local_frame(large_spark, records, "shard int, user_id bigint, item_ids array<bigint>, ratings array<double>")
+    sequences = local_frame(
+        large_spark, records, "shard int, user_id bigint, item_ids array<bigint>, ratings array<double>"
+    )
     assert sink_sharded_sequences(sequences, output, shards=3) == [20, 0, 20]
     found = rows_of(scan_sharded_sequences(large_spark, output), "row_index", "local_row", *sequences.columns)
     assert found == [(index, index % 20, *record) for index, record in enumerate(sorted(records))]
@@ -141,4 +155,6 @@ def test_request_chunks_go_on_in_further_files_and_respect_the_user_limit(spark,
     report = sink_request_jsonl(sequences, output, top_k=5, splits=2, user_limit=13, file_lines=3)
     files = list(Path(output).rglob("*.json"))
     assert report == {"records": 13, "files": 5, "bytes": sum(file.stat().st_size for file in files)}
-    assert rows_of(scan_request_jsonl(spark, output)) == [(user, [user], 5, user // 7, user % 7 + 1) for user in range(13)]
+    assert rows_of(scan_request_jsonl(spark, output)) == [
+        (user, [user], 5, user // 7, user % 7 + 1) for user in range(13)
+    ]

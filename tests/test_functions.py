@@ -60,8 +60,8 @@ def test_lists_survive_a_trip_through_text(spark):
     frame = local_frame(spark, [([],), ([0.5],), ([1e7, -2.25, 1e-9],)], "values array<double>")
     decoded = [lenient_list(list_text("values", brackets), "double") for brackets in (False, True)]
     assert all(row[0] == row[1] == row[2] for row in values_of(frame, "values", *decoded))
-    with_null = lenient_list(F.lit("[1,null]"), "bigint", allow_nulls=True)
-    assert values_of(spark.range(1), with_null, is_whole(with_null)) == [([1, None], False)]
+    overflowing = lenient_list(F.lit(f"[1, {2**63}]"), "bigint")
+    assert values_of(spark.range(1), overflowing, is_whole(overflowing)) == [([1, None], False)]
 
 
 def test_movie_tokens_follow_the_text_and_equal_tokens_share_a_bucket(spark, odd_dir):
@@ -82,7 +82,9 @@ def test_movie_tokens_follow_the_text_and_equal_tokens_share_a_bucket(spark, odd
 
 
 def test_stepping_back_makes_the_newest_history_entry_the_target(spark):
-    rows = local_frame(spark, [(1, [4, 5, 0], 2), (2, [0, 0, 0], 0)], "user_id int, history_ids array<int>, history_length int")
+    rows = local_frame(
+        spark, [(1, [4, 5, 0], 2), (2, [0, 0, 0], 0)], "user_id int, history_ids array<int>, history_length int"
+    )
     assert rows_of(last_as_target(rows)) == [(1, [4, 0, 0], 1, 5)]
 
 
@@ -103,6 +105,10 @@ def test_a_computed_permutation_is_one_whichever_places_are_asked(size, key):
 def test_a_computed_permutation_scatters_neighbours_evenly():
     size = 100_003
     moved = permute(np.arange(size), size, 5)
-    for first, second in [(np.arange(size), moved), (moved[:-1], moved[1:]), (moved, permute(np.arange(size), size, 6))]:
+    for first, second in [
+        (np.arange(size), moved),
+        (moved[:-1], moved[1:]),
+        (moved, permute(np.arange(size), size, 6)),
+    ]:
         for count in np.bincount(first * 10 // size * 10 + second * 10 // size):
             assert_near_expectation(count, size, 0.01)

@@ -21,7 +21,9 @@ ROWS = 3000
 def skewed(spark):
     """Half the rows have key 1, most of them exact copies; a sixth have a null key; other keys are small."""
     key = "CASE WHEN id % 2 = 0 THEN 1 WHEN id % 3 = 0 THEN NULL ELSE id % 401 + 2 END AS key"
-    return spark.range(ROWS, numPartitions=8).selectExpr(key, "IF(id % 2 = 0 AND id % 5 > 0, 50, id * 37 % 101) AS value")
+    return spark.range(ROWS, numPartitions=8).selectExpr(
+        key, "IF(id % 2 = 0 AND id % 5 > 0, 50, id * 37 % 101) AS value"
+    )
 
 
 def largest_share(frame) -> float:

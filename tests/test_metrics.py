@@ -45,10 +45,14 @@ def test_five_rows_with_a_tie_and_a_one_class_request(spark):
 def test_windows_are_whole_across_the_stretches_that_tasks_hold(large_spark):
     size, window, every = 1003, 6, 4
     correct = [row_no * row_no % 7 < 3 for row_no in range(size)]
-    rows = large_spark.range(size).selectExpr("1 AS task", "id", "0.9D AS prediction", "double(id * id % 7 < 3) AS label", "1D AS weight")
+    rows = large_spark.range(size).selectExpr(
+        "1 AS task", "id", "0.9D AS prediction", "double(id * id % 7 < 3) AS label", "1D AS weight"
+    )
     ends = [*range(every, size, every), size]
     expected = [(end, min(end, window), pytest.approx(np.mean(correct[max(end - window, 0) : end]))) for end in ends]
-    assert rows_of(windowed_metrics(rows, ["task"], ["id"], window, every), "row_no", "window_rows", "accuracy") == expected
+    assert rows_of(
+        windowed_metrics(rows, ["task"], ["id"], window, every), "row_no", "window_rows", "accuracy"
+    ) == expected
 
 
 def test_the_accuracy_log_keeps_what_it_cannot_decode(spark, odd_dir, output):
@@ -56,7 +60,9 @@ def test_the_accuracy_log_keeps_what_it_cannot_decode(spark, odd_dir, output):
     scores, run = score_accuracy_lines(lines, output)
     rejected = lines.count() - 3 - 2 - 4
     loss = -(math.log(0.9) + 2 * math.log(0.8) + math.log(1e-12) + math.log(0.5) + math.log(0.25)) / 6
-    assert tuple(scores.first()) == pytest.approx((4, 6, rejected, loss / entropy(2 / 6), 3 / 6, (0.75 + 0) / 2), rel=1e-5)
+    assert tuple(scores.first()) == pytest.approx(
+        (4, 6, rejected, loss / entropy(2 / 6), 3 / 6, (0.75 + 0) / 2), rel=1e-5
+    )
     kept = spark.read.parquet(f"{run.path}/rejected")
     assert kept.count() == rejected and kept.exceptAll(lines).isEmpty()
 
@@ -67,19 +73,27 @@ def test_an_empty_accuracy_log_has_no_ratios(spark, empty_dir, output):
 
 
 def test_daily_auc_is_within_its_tolerance(spark, odd_dir):
-    sql = f"WITH {SCORED_ROWS} SELECT phase, task, logged_at::DATE, list(p), list(y), list(w) FROM binary_rows GROUP BY ALL"
+    sql = (
+        f"WITH {SCORED_ROWS} SELECT phase, task, logged_at::DATE, list(p), list(y), list(w) "
+        "FROM binary_rows GROUP BY ALL"
+    )
     groups = sorted(zip(*run_sql(sql, odd_dir).to_pydict().values()))
     expected = [(*group[:3], len(group[3]), pytest.approx(all_pairs_auc(*group[3:]), abs=0.005)) for group in groups]
     assert rows_of(approximate_auc(spark, odd_dir)) == expected
 
 
 def test_predictions_too_close_for_the_bins_are_ranked_exactly(spark):
-    rows = spark.range(200).selectExpr("id % 2 AS task", "0.3D + id / 1e9 AS prediction", "double(id >= 100) AS label", "1D AS weight")
+    rows = spark.range(200).selectExpr(
+        "id % 2 AS task", "0.3D + id / 1e9 AS prediction", "double(id >= 100) AS label", "1D AS weight"
+    )
     assert rows_of(binned_auc(rows, ["task"])) == [(0, 100, 1.0), (1, 100, 1.0)]
 
 
 def test_sketched_percentiles_lie_close_to_their_places(spark, medium_dir):
-    sql = f"WITH {ENDPOINT_CALLS} SELECT metric, list(value ORDER BY value) FROM observations WHERE unit = 'Milliseconds' GROUP BY 1"
+    sql = (
+        f"WITH {ENDPOINT_CALLS} SELECT metric, list(value ORDER BY value) "
+        "FROM observations WHERE unit = 'Milliseconds' GROUP BY 1"
+    )
     values = dict(zip(*run_sql(sql, medium_dir).to_pydict().values()))
     rows = rows_of(approximate_latency_percentiles(spark, medium_dir))
     assert [row[:2] for row in rows] == sorted((metric, len(own)) for metric, own in values.items())
@@ -91,8 +105,12 @@ def test_sketched_percentiles_lie_close_to_their_places(spark, medium_dir):
 
 def test_sketched_counts_are_within_five_percent(spark, large_dir):
     for dataset, interactions, *estimates in rows_of(approximate_dataset_profile(spark, large_dir)):
-        distinct = ", ".join(f"count(DISTINCT {ids})" for ids in ("user_id", LOGS[dataset], f"(user_id, {LOGS[dataset]})"))
-        size, *exact = run_sql(f"SELECT count(*), {distinct} FROM {dataset} WHERE user_id NOT NULL", large_dir).to_pylist()[0].values()
+        distinct = ", ".join(
+            f"count(DISTINCT {ids})" for ids in ("user_id", LOGS[dataset], f"(user_id, {LOGS[dataset]})")
+        )
+        size, *exact = run_sql(
+            f"SELECT count(*), {distinct} FROM {dataset} WHERE user_id NOT NULL", large_dir
+        ).to_pylist()[0].values()
         assert interactions == size and estimates == pytest.approx(exact, rel=0.05)
 
 

@@ -23,10 +23,11 @@ from seqrec.plans.common_sql import PERIOD_BLOCKS, RATING_SEQUENCES
 from seqrec.plans.features_sql import WATCH_TASK_LABELS
 from seqrec.runtime import local_frame
 from seqrec.sources.period_lines import scan_period_blocks
-from seqrec.sources.tables import SCHEMAS, read_complete, read_table
+from seqrec.sources.tables import SCHEMAS, read_table
 from tests.comparison import assert_matches_sql, assert_same_frames, rows_of, run_sql
 
 CYCLE = 60
+ATTENTIONS = [attention.Attention(), attention.Attention("pointwise", 2), attention.Attention("softmax", 2)]
 
 
 def relative_log_loss(predictions) -> float:
@@ -39,7 +40,9 @@ def relative_log_loss(predictions) -> float:
 def cyclic_log(spark, users: int = 240, length: int = 8):
     """Every user walks along one cycle of movies, so the next movie follows from the last."""
     movie = f"(id div {length} * 7 + id % {length}) % {CYCLE} + 1 AS movie_id"
-    log = spark.range(users * length).selectExpr(f"id div {length} AS user_id", movie, "4D AS rating", f"id % {length} AS unix_timestamp")
+    log = spark.range(users * length).selectExpr(
+        f"id div {length} AS user_id", movie, "4D AS rating", f"id % {length} AS unix_timestamp"
+    )
     return log, spark.range(1, CYCLE + 1).toDF("movie_id")
 
 
@@ -53,9 +56,16 @@ def test_logistic_regression_recovers_known_weights_from_a_poor_start(spark):
 
 
 def test_the_next_item_model_hits_twice_as_often_as_popularity(spark, large_dir):
-    sequences = run_sql(f"WITH {RATING_SEQUENCES} SELECT user_id, ids FROM sequences WHERE n > 1 ORDER BY 1", large_dir).to_pylist()
+    sequences = run_sql(
+        f"WITH {RATING_SEQUENCES} SELECT user_id, ids FROM sequences WHERE n > 1 ORDER BY 1", large_dir
+    ).to_pylist()
     catalog = set(run_sql("SELECT movie_id FROM movies", large_dir)[0].to_pylist())
-    chart = [movie for movie, _ in Counter(movie for row in sequences for movie in row["ids"][:-1] if movie in catalog).most_common(210)]
+    chart = [
+        movie
+        for movie, _ in Counter(
+            movie for row in sequences for movie in row["ids"][:-1] if movie in catalog
+        ).most_common(210)
+    ]
     rows, popular_hits = rows_of(training.train_next_item_model(spark, large_dir)), 0
     for (user, target, items, hit), expected in zip(rows, sequences, strict=True):
         seen = set(expected["ids"][-201:-1])
@@ -90,9 +100,16 @@ def test_the_ranker_never_sees_the_outcomes_of_test_candidates(spark, odd_dir, t
     events, profiles = read_table(spark, odd_dir, "watch_log"), read_table(spark, odd_dir, "user_profiles")
     predictions, run = train_multitask_ranker(events, profiles, str(tmp_path / "true"))
     is_tested = F.col("line_no").isin([line for (line,) in predictions.select("line_no").distinct().collect()])
-    altered = events.withColumns({name: F.when(is_tested, 1).otherwise(F.col(name)) for name in ("is_click", "is_hate", "play_time_ms")})
-    assert_same_frames(train_multitask_ranker(altered, profiles, str(tmp_path / "altered")).rows.drop("label"), predictions.drop("label"))
-    assert len(run.report["tasks"]) == 8 and all(task["ne"] > 0 and 0 <= task["gauc"] <= 1 for task in run.report["tasks"])
+    altered = events.withColumns(
+        {name: F.when(is_tested, 1).otherwise(F.col(name)) for name in ("is_click", "is_hate", "play_time_ms")}
+    )
+    assert_same_frames(
+        train_multitask_ranker(altered, profiles, str(tmp_path / "altered")).rows.drop("label"),
+        predictions.drop("label"),
+    )
+    assert (
+        len(run.report["tasks"]) == 8 and all(task["ne"] > 0 and 0 <= task["gauc"] <= 1 for task in run.report["tasks"])
+    )
 
 
 def test_progressive_training_resumes_learns_and_never_looks_ahead(spark, medium_dir, tmp_path):
@@ -112,7 +129,9 @@ def test_progressive_training_resumes_learns_and_never_looks_ahead(spark, medium
         return F.when(F.col("block") >= 3, F.array_repeat(F.lit(1.0), F.size(ratings))).otherwise(F.col(ratings))
 
     altered = blocks.withColumns({name: spoiled(name) for name in ("candidate_ratings", "history_ratings")})
-    assert_same_frames(train_progressively(altered, str(tmp_path / "altered"), last_period=2).rows.drop("label"), early.drop("label"))
+    assert_same_frames(
+        train_progressively(altered, str(tmp_path / "altered"), last_period=2).rows.drop("label"), early.drop("label")
+    )
 
 
 def small_network():
@@ -120,24 +139,43 @@ def small_network():
     shapes = {name: values.shape for name, values in attention.initial_tensors(4, 2, 5, random).items()}
     tensors = {name: random.normal(size=shape) for name, shape in {**shapes, "items": (9, 4)}.items()}
     real = np.arange(5) < np.array([[5], [3]])
-    return tensors, attention.Minibatch(random.integers(9, size=(2, 5)), np.cumsum(random.integers(99, size=(2, 5)), axis=1), real)
+    return (
+        tensors,
+        attention.Minibatch(random.integers(9, size=(2, 5)), np.cumsum(random.integers(99, size=(2, 5)), axis=1), real),
+    )
 
 
-def test_network_gradients_match_finite_differences():
+@pytest.mark.parametrize("kind", ATTENTIONS)
+def test_network_gradients_match_finite_differences(kind):
     tensors, batch = small_network()
     negatives, random = np.array([0, 3, 3, 8]), np.random.default_rng(1)
-    _, gradients = attention.next_item_loss(tensors, batch, negatives, temperature=0.5)
+    _, gradients = attention.next_item_loss(tensors, kind, batch, negatives, temperature=0.5)
     assert gradients.keys() == tensors.keys()
     for name, gradient in gradients.items():
         nudge = 1e-6 * random.normal(size=gradient.shape)
-        up, down = (attention.next_item_loss({**tensors, name: tensors[name] + step}, batch, negatives, 0.5)[0] for step in (nudge, -nudge))
+        up, down = (
+            attention.next_item_loss({**tensors, name: tensors[name] + step}, kind, batch, negatives, 0.5)[0]
+            for step in (nudge, -nudge)
+        )
         assert (up.mean() - down.mean()) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-4), name
 
 
-def test_a_position_never_attends_to_later_ones():
+@pytest.mark.parametrize("kind", ATTENTIONS)
+def test_a_position_never_attends_to_later_ones(kind):
     tensors, batch = small_network()
     shorter = attention.Minibatch(*(part[:, :3] for part in batch))
-    np.testing.assert_allclose(attention.encode(tensors, batch)[0][:, :3], attention.encode(tensors, shorter)[0])
+    np.testing.assert_allclose(
+        attention.encode(tensors, kind, batch)[0][:, :3], attention.encode(tensors, kind, shorter)[0]
+    )
+
+
+def test_softmax_attention_learns_from_in_batch_negatives(spark, output):
+    settings = NetworkSettings(
+        layers=2, attention=ATTENTIONS[2], in_batch_negatives=True, epochs=1, workers=2, local_passes=12
+    )
+    assert train_sequence_network(*cyclic_log(spark), output, settings).rows.first()["hr_10"] > 0.9
+    with pytest.raises(ValueError, match="Attention must be"):
+        NetworkSettings(attention=attention.Attention("softmax", 5))
 
 
 def test_the_network_learns_in_waves_resumes_and_serves(spark, large_spark, tmp_path):
@@ -161,10 +199,16 @@ def test_the_network_learns_in_waves_resumes_and_serves(spark, large_spark, tmp_
         for session in (spark, large_spark)
     ]
     assert_same_frames(*encoded)
-    assert rows_of(encoded[0].withColumn("embedding", F.array_size("embedding"))) == [(1, "good", 32), (2, "good", None), (3, "good", None)]
+    assert rows_of(encoded[0].withColumn("embedding", F.array_size("embedding"))) == [
+        (1, "good", 32),
+        (2, "good", None),
+        (3, "good", None),
+    ]
 
     network = SequenceNetwork.load(spark, last.path)
-    request = local_frame(spark, [("requests/a", 1, '{"sequence": [20, 21, 22], "top_k": 5}')], "path string, line_no bigint, line string")
+    request = local_frame(
+        spark, [("requests/a", 1, '{"sequence": [20, 21, 22], "top_k": 5}')], "path string, line_no bigint, line string"
+    )
     no_records = local_frame(spark, [], SCHEMAS["sequence_records"])
     answers, _ = answer_requests(request, no_records, network.items.rows, str(tmp_path / "answers"), network.encode)
     assert 23 in answers.first()["item_ids"]

@@ -25,7 +25,9 @@ def vectors(data_dir: str, table: str) -> dict[int, np.ndarray]:
 
 
 def histories(data_dir: str) -> dict[int, list[int]]:
-    return dict(zip(*run_sql(f"WITH {RATING_SEQUENCES} SELECT user_id, ids FROM sequences", data_dir).to_pydict().values()))
+    return dict(
+        zip(*run_sql(f"WITH {RATING_SEQUENCES} SELECT user_id, ids FROM sequences", data_dir).to_pydict().values())
+    )
 
 
 def unit(vector: np.ndarray) -> np.ndarray:
@@ -38,7 +40,9 @@ class PlainMixture:
     def __init__(self, data_dir: str, gate: str = "silu"):
         self.gate, self.users, self.movies = gate, vectors(data_dir, "user_vectors"), vectors(data_dir, "movie_vectors")
         tensor = "SELECT weights FROM model_weights WHERE tensor = 'gate_{}' ORDER BY row_no"
-        self.weights = [np.array(run_sql(tensor.format(side), data_dir)[0].to_pylist()) for side in ("query", "item", "logit")]
+        self.weights = [
+            np.array(run_sql(tensor.format(side), data_dir)[0].to_pylist()) for side in ("query", "item", "logit")
+        ]
 
     def pair(self, user: int, movie: int) -> tuple[np.ndarray, np.ndarray]:
         query, item = self.users[user], self.movies[movie]
@@ -68,9 +72,13 @@ def test_mixture_retrieval_is_exact(request, odd_dir, session, gate):
 def test_gate_balance_averages_over_rated_pairs(either_spark, odd_dir):
     plain = PlainMixture(odd_dir)
     pairs = zip(*run_sql("SELECT DISTINCT user_id, movie_id FROM ratings", odd_dir).to_pydict().values())
-    gates = np.array([plain.pair(user, movie)[1] for user, movie in pairs if user in plain.users and movie in plain.movies])
+    gates = np.array(
+        [plain.pair(user, movie)[1] for user, movie in pairs if user in plain.users and movie in plain.movies]
+    )
     usage, own = (-(p * np.log(p + 1e-6)).sum(axis=-1).mean() for p in (gates.mean(axis=0), gates))
-    expected = [(component, mean, len(gates), usage, own, own - usage) for component, mean in enumerate(gates.mean(axis=0))]
+    expected = [
+        (component, mean, len(gates), usage, own, own - usage) for component, mean in enumerate(gates.mean(axis=0))
+    ]
     np.testing.assert_allclose(rows_of(retrieval.mixture_gate_balance(either_spark, odd_dir)), expected, rtol=1e-9)
 
 
@@ -86,15 +94,21 @@ def test_mixture_evaluation_ranks_targets_among_unseen_movies(spark, odd_dir):
 
 @pytest.mark.parametrize("method", ["top_k", "clustered"])
 def test_ranking_by_lists_agrees_with_counting(spark, odd_dir, output, method):
-    tables = read_complete(spark, odd_dir, "ratings"), read_user_vectors(spark, odd_dir), read_movie_vectors(spark, odd_dir)
+    tables = (
+        read_complete(spark, odd_dir, "ratings"), read_user_vectors(spark, odd_dir), read_movie_vectors(spark, odd_dir)
+    )
     metrics, run = evaluate_vectors(*tables, output, method=method)
     assert_matches_sql(metrics, EVALUATE_RETRIEVAL, odd_dir)
     users, movies = vectors(odd_dir, "user_vectors"), vectors(odd_dir, "movie_vectors")
-    assert run.report["missing_targets"] == sum(user in users and ids[-1] not in movies for user, ids in histories(odd_dir).items())
+    assert run.report["missing_targets"] == sum(
+        user in users and ids[-1] not in movies for user, ids in histories(odd_dir).items()
+    )
 
 
 def test_unknown_names_are_rejected(spark, odd_dir, output):
-    tables = read_complete(spark, odd_dir, "ratings"), read_user_vectors(spark, odd_dir), read_movie_vectors(spark, odd_dir)
+    tables = (
+        read_complete(spark, odd_dir, "ratings"), read_user_vectors(spark, odd_dir), read_movie_vectors(spark, odd_dir)
+    )
     with pytest.raises(ValueError, match="Unknown scorer"):
         evaluate_vectors(*tables, output, scorer="psychic")
     with pytest.raises(ValueError, match="Unknown top-k method"):
@@ -117,7 +131,9 @@ def test_approximate_retrieval_finds_nine_in_ten_true_matches(request, session,
     users, movies = vectors(data_dir, "user_vectors"), vectors(data_dir, "movie_vectors")
     rows = rows_of(retrieval.approximate_top_k(request.getfixturevalue(session), data_dir))
     assert [row[:2] for row in rows] == [(user, rank) for user in users for rank in range(1, 11)]
-    assert rows == sorted(rows, key=lambda row: (row[0], -row[3], row[2])) and len({row[::2] for row in rows}) == len(rows)
+    assert (
+        rows == sorted(rows, key=lambda row: (row[0], -row[3], row[2])) and len({row[::2] for row in rows}) == len(rows)
+    )
     np.testing.assert_allclose([row[3] for row in rows], [users[row[0]] @ movies[row[2]] for row in rows], atol=1e-12)
     corpus = np.array(list(movies.values()))
     tenth_best = {user: np.sort(corpus @ vector)[-10] for user, vector in users.items()}

@@ -45,7 +45,9 @@ def test_draws_are_the_same_under_every_plan(spark, large_spark, odd_dir, query)
 
 def test_every_epoch_deals_equal_shares_in_a_new_order(spark, medium_dir, windows):
     rows, share = rows_of(sampling.shuffled_batches(spark, medium_dir)), len(windows) // 4
-    slots = [(epoch, worker, turn // 128, turn % 128) for epoch in (0, 1) for worker in range(4) for turn in range(share)]
+    slots = [
+        (epoch, worker, turn // 128, turn % 128) for epoch in (0, 1) for worker in range(4) for turn in range(share)
+    ]
     assert [row[:4] for row in rows] == slots
     first, second = ([row[4] for row in rows if row[0] == epoch] for epoch in (0, 1))
     assert first != second and first[:share] != sorted(first[:share])
@@ -68,7 +70,9 @@ def test_blocks_split_into_contiguous_chunks_that_are_read_shuffled(spark, mediu
 
 def test_thinning_keeps_half_of_the_entries_aligned(spark, medium_dir, sequences):
     kept = defaultdict(list)
-    for user, position, new_position, *entry, is_target in rows_of(sampling.sample_history_positions(spark, medium_dir)):
+    for user, position, new_position, *entry, is_target in rows_of(
+        sampling.sample_history_positions(spark, medium_dir)
+    ):
         assert entry == [sequences[user][name][:-1][position] for name in ("ids", "stars", "times")]
         assert new_position == len(kept[user])
         kept[user].append(is_target)
@@ -79,7 +83,9 @@ def test_thinning_keeps_half_of_the_entries_aligned(spark, medium_dir, sequences
 
 
 def test_longer_histories_are_cut_more_often(spark, large_dir):
-    watched = run_sql(f"WITH {WATCH_SEQUENCES} SELECT user_id, ids FROM watchers ORDER BY user_id", large_dir).to_pylist()
+    watched = run_sql(
+        f"WITH {WATCH_SEQUENCES} SELECT user_id, ids FROM watchers ORDER BY user_id", large_dir
+    ).to_pylist()
     rows = rows_of(sampling.stochastic_length_cut(spark, large_dir))
     for (user, length, kept_length, videos), expected in zip(rows, watched, strict=True):
         assert (user, length) == (expected["user_id"], min(len(expected["ids"]), 200))
@@ -93,10 +99,17 @@ def test_uniform_negatives_cover_the_catalog_evenly(spark, medium_dir, windows):
     expected = [(user, position, item) for user, window in windows.items() for position, item in enumerate(window[1:])]
     assert list(zip(*table.select([0, 1, 2]).to_pydict().values())) == expected
     negatives, collisions = (np.stack(table[name].to_numpy()) for name in ("negative_ids", "collisions"))
-    assert negatives.shape[1] == 128 and np.array_equal(collisions, negatives == table["positive_id"].to_numpy()[:, None])
+    assert (
+        negatives.shape[1] == 128 and np.array_equal(collisions, negatives == table["positive_id"].to_numpy()[:, None])
+    )
     ids, counts = np.unique(negatives, return_counts=True)
     assert ids.tolist() == run_sql("SELECT movie_id FROM movies ORDER BY 1", medium_dir)["movie_id"].to_pylist()
-    for count in (counts.min(), counts.max(), np.sum(negatives[:, 1:] == negatives[:, :-1]), np.sum(negatives[1:] == negatives[:-1])):
+    for count in (
+        counts.min(),
+        counts.max(),
+        np.sum(negatives[:, 1:] == negatives[:, :-1]),
+        np.sum(negatives[1:] == negatives[:-1]),
+    ):
         assert_near_expectation(count, negatives.size, 1 / len(ids))
 
 
@@ -122,7 +135,10 @@ def test_random_requests_fill_their_bounds_evenly(spark, medium_dir):
     for kind in REQUEST_KINDS:
         for name, (low, high) in [("history_ids", kind.history_lengths), ("candidate_ids", kind.candidate_counts)]:
             lists = [row[name] for row in rows if row["kind"] == kind.name]
-            for drawn, least, most in [([len(one) for one in lists], low, high), (np.concatenate(lists), 1, kind.largest_id)]:
+            for drawn, least, most in [
+                ([len(one) for one in lists], low, high),
+                (np.concatenate(lists), 1, kind.largest_id),
+            ]:
                 if len(drawn):
                     assert least <= min(drawn) <= least + 2 and most - 2 <= max(drawn) <= most
                     assert abs(np.mean(drawn) - (least + most) / 2) <= 5 * np.std(drawn) / len(drawn) ** 0.5

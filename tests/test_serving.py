@@ -6,13 +6,20 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from seqrec.cli import main
+from seqrec.functions.decoding import list_text
 from seqrec.jobs.features import newest_finished_run_id
-from seqrec.jobs.serving import answer_requests, recommendation_table, rejected_results, sink_recommendations_upsert, summarize_runs
+from seqrec.jobs.serving import (
+    answer_requests,
+    recommendation_table,
+    rejected_results,
+    sink_recommendations_upsert,
+    summarize_runs,
+)
 from seqrec.plans.serving_sql import WRITE_BACK_RECOMMENDATIONS
-from seqrec.functions.decoding import list_text
 from seqrec.runtime import local_frame
 from seqrec.sources.files import read_lines
 from seqrec.sources.records import fetch_records
@@ -24,7 +31,9 @@ LINES = "path string, line_no bigint, line string"
 
 
 def json_lines(folder: str) -> list[dict]:
-    return [json.loads(line) for file in sorted(Path(folder).rglob("part-*.json")) for line in file.read_text().splitlines()]
+    return [
+        json.loads(line) for file in sorted(Path(folder).rglob("part-*.json")) for line in file.read_text().splitlines()
+    ]
 
 
 def test_results_may_be_applied_in_several_runs_and_again(spark, odd_dir, output):
@@ -47,20 +56,26 @@ def test_result_files_are_found_in_nested_folders(spark, tmp_path, output):
 
 
 def test_the_encoder_can_be_replaced(spark, output):
-    items = local_frame(spark, [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0])], "item_id bigint, vector array<float>")
+    items = local_frame(
+        spark, [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0])], "item_id bigint, vector array<float>"
+    )
     lines = local_frame(spark, [("a", 1, '{"user_id": 9, "sequence": [1], "top_k": 1}'), ("a", 2, "junk")], LINES)
 
     def always_up(rows, keys):
         return rows.withColumn("vector", F.lit([0.0, 1.0]))
 
     for encoder, best in [(None, 2), (always_up, 3)]:
-        answers, run = answer_requests(lines, local_frame(spark, [], SCHEMAS["sequence_records"]), items, output, encoder)
+        answers, run = answer_requests(
+            lines, local_frame(spark, [], SCHEMAS["sequence_records"]), items, output, encoder
+        )
         assert rows_of(answers, "status", "item_ids") == [("malformed", None), ("ok", [best])]
         assert json_lines(f"{run.path}/results") == [{"user_id": 9, "item_ids": [best]}]
 
 
 def test_mean_list_lengths_take_exact_halves_to_the_even_tenth(spark, output):
-    lines = [(f"results/{ones}/f", n, json.dumps({"item_ids": [1] * (n < ones)})) for ones in (1, 3, 7) for n in range(20)]
+    lines = [
+        (f"results/{ones}/f", n, json.dumps({"item_ids": [1] * (n < ones)})) for ones in (1, 3, 7) for n in range(20)
+    ]
     _, run = summarize_runs(local_frame(spark, lines, LINES), output)
     means = {summary["run"]: summary["avg_recommendations"] for summary in json_lines(f"{run.path}/summaries")}
     assert means == {"1": 0.0, "3": 0.2, "7": 0.4}
@@ -73,19 +88,46 @@ def test_unknown_sources_and_unfinished_experiments_are_errors(spark, odd_dir):
         newest_finished_run_id(parse_runs(read_serving_lines(spark, odd_dir, "runs")), "f")
 
 
+def test_a_database_is_read_in_ranges_of_record_ids(spark, monkeypatch):
+    reads = []
+
+    def read(_, url, table, *partitioning):
+        reads.append((url, table, *partitioning[:3]))
+        if partitioning:
+            return local_frame(spark, [(3, 1, "5", "4.5", "0", 1.0)], SCHEMAS["sequence_records"].upper())
+        return local_frame(spark, [(3, 90)], "low bigint, high bigint")
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", read)
+    assert fetch_records(spark, "jdbc:example://host/db#histories").first()["sequence_ratings"] == "4.5"
+    assert reads[-1] == ("jdbc:example://host/db", "histories", "record_id", 3, 91)
+
+
 def test_the_recommend_command_gives_the_same_table_when_run_again(spark, odd_dir, tmp_path, output, capsys):
     records = [
-        {"record_id": user, "user_id": user, "sequence_item_ids": "1,2", "sequence_ratings": "1,1", "sequence_timestamps": "1,2", "event_time": 1}
+        {
+            "record_id": user,
+            "user_id": user,
+            "sequence_item_ids": "1,2",
+            "sequence_ratings": "1,1",
+            "sequence_timestamps": "1,2",
+            "event_time": 1,
+        }
         for user in range(9)
     ]
     (tmp_path / "records.json").write_text("\n".join(map(json.dumps, records)))
-    command = ["recommend", f"--source=json://{tmp_path}/records.json", f"--vectors={table_path(odd_dir, 'movie_vectors')}"]
+    command = [
+        "recommend",
+        f"--source=json://{tmp_path}/records.json",
+        f"--vectors={table_path(odd_dir, 'movie_vectors')}",
+    ]
     tables = []
     for _ in range(2):
         main([*command, f"--target={output}", "--top-k=3", "--user-limit=5", "--splits=2"])
         report = json.loads(capsys.readouterr().out)
         tables.append(rows_of(recommendation_table(spark, output).read(), "user_id", "item_ids"))
-    assert tables[0] == tables[1] and [(user, len(items)) for user, items in tables[0]] == [(user, 3) for user in range(5)]
+    assert (
+        tables[0] == tables[1] and [(user, len(items)) for user, items in tables[0]] == [(user, 3) for user in range(5)]
+    )
     assert report["requests"]["files"] == 2 and len(json_lines(f"{report['path']}/results")) == 5
     summary = json.loads(Path(report["path"], "summary.json").read_text())
     assert (summary["total_users"], summary["avg_recommendations"], len(summary["sample_results"])) == (5, 3.0, 3)

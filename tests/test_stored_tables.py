@@ -67,7 +67,9 @@ def test_loads_may_overlap_come_in_any_order_and_stop_halfway(spark, odd_dir, ou
 
     assert_matches_sql(group.current(), INGEST_USER_FEATURES, odd_dir)
     rejected = rejected_records(spark, output).read()
-    assert sorted(rows_of(group.history(), "record_id") + rows_of(rejected, "record_id")) == rows_of(records, "record_id")
+    assert sorted(
+        rows_of(group.history(), "record_id") + rows_of(rejected, "record_id")
+    ) == rows_of(records, "record_id")
     reasons = {reason for (reason,) in rows_of(rejected, "reason")}
     assert reasons == {"missing_value", "bad_event_time", "unreadable_list", "uneven_lists"}
     with pytest.raises(ValueError, match="another definition"):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -56,14 +57,18 @@ def test_a_stream_of_late_rows_resumes(spark, odd_dir, tmp_path, job, table, sql
 
 
 def test_endpoint_health_resumes(spark, odd_dir, tmp_path):
-    table = run_with_a_stop(monitoring.endpoint_health_stream, *halves(read_serving_lines(spark, odd_dir, "metrics")), tmp_path)
+    table = run_with_a_stop(
+        monitoring.endpoint_health_stream, *halves(read_serving_lines(spark, odd_dir, "metrics")), tmp_path
+    )
     assert_matches_sql(table, streams_sql.STREAM_ENDPOINT_HEALTH, odd_dir)
 
 
 def test_feature_upserts_resume_and_keep_each_rejected_record_once(spark, odd_dir, tmp_path):
     records = read_table(spark, odd_dir, "sequence_records")
     table = run_with_a_stop(histories.feature_upsert_stream, *halves(records), tmp_path)
-    assert_matches_sql(table.select("user_id", "record_id", *records.columns[2:]), streams_sql.STREAM_FEATURE_UPSERTS, odd_dir)
+    assert_matches_sql(
+        table.select("user_id", "record_id", *records.columns[2:]), streams_sql.STREAM_FEATURE_UPSERTS, odd_dir
+    )
     rejected = rejected_records(spark, str(tmp_path / "resumed")).read()
     assert rows_of(rejected, "record_id", "reason") == rows_of(check_records(records).rejected, "record_id", "reason")
 
@@ -75,9 +80,18 @@ def test_period_samples_resume_in_the_middle_of_a_block(spark, odd_dir, tmp_path
     assert_matches_sql(table, streams_sql.STREAM_PERIOD_SAMPLES, odd_dir)
 
 
+def test_a_late_block_corrects_the_samples_after_it(spark, odd_dir, tmp_path):
+    blocks = block_rows(scan_period_blocks(read_table(spark, odd_dir, "period_lines")).accepted)
+    job = partial(histories.period_sample_stream, in_order=False)
+    table = run_with_a_stop(job, *halves(blocks), tmp_path)
+    assert_matches_sql(table, streams_sql.STREAM_PERIOD_SAMPLES, odd_dir)
+
+
 def test_a_single_file_is_replayed_in_several_batches(spark, tmp_path):
     spark.range(30).coalesce(1).write.parquet(str(tmp_path / "table"))
-    writer = replay_table(spark, str(tmp_path / "table"), "id bigint").writeStream.format("noop").trigger(availableNow=True)
+    writer = (
+        replay_table(spark, str(tmp_path / "table"), "id bigint").writeStream.format("noop").trigger(availableNow=True)
+    )
     query = writer.option("checkpointLocation", str(tmp_path / "checkpoint")).start()
     query.awaitTermination()
     assert [progress.numInputRows for progress in query.recentProgress] == [10, 10, 10]
