@@ -201,13 +201,12 @@ class ContextFeature(NamedTuple):
 
 def prepend_context(values: ColumnLike, features: Sequence[ContextFeature]) -> Column:
     """Put fixed-width context features in front of a sequence; too short a sequence gets zeros."""
-    slots = [
-        F.when(F.size(values) >= feature.min_length, jagged_to_dense(feature.values, feature.width)).otherwise(
-            F.array_repeat(F.lit(PADDING_ID), feature.width)
-        )
-        for feature in features
-    ]
-    return F.concat(*slots, values)
+
+    def slots(feature: ContextFeature) -> Column:
+        shown = F.when(F.size(values) >= feature.min_length, feature.width).otherwise(0)
+        return jagged_to_dense(head(feature.values, shown), feature.width)
+
+    return F.concat(*map(slots, features), values)
 
 
 def prepend_blank_context(values: ColumnLike, slots: int) -> Column:

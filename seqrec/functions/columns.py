@@ -38,6 +38,15 @@ def let(value: ColumnLike, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(as_column(value)), lambda bound: body(bound))[0]
 
 
+def struct_of(**fields: ColumnLike) -> Column:
+    return F.struct(*named(fields))
+
+
+def clamp(value: ColumnLike, low: float, high: float) -> Column:
+    """The value limited to a range; null becomes its lower end."""
+    return F.least(F.greatest(as_column(value), F.lit(low)), F.lit(high))
+
+
 def quotient(dividend: ColumnLike, divisor: ColumnLike) -> Column:
     """Whole-number division toward zero, exact over the whole bigint range."""
     return F.call_function("div", as_column(dividend), as_column(divisor))

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seqrec.functions.columns import ColumnLike, as_column, quotient
+from seqrec.functions.columns import ColumnLike, as_column, clamp, quotient
 
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
@@ -48,7 +48,7 @@ def time_bucket(
             raise ValueError(f"Unknown time scale {scale!r}; choose from {sorted(TIME_SCALES)}")
         scale = TIME_SCALES[scale]
     minutes = F.greatest(elapsed(event_time, query_time), F.lit(1e-6)) / TIME_BUCKET_SECONDS
-    return F.least(F.greatest(scale(minutes), F.lit(0.0)), F.lit(largest)).cast("int")
+    return clamp(scale(minutes), 0, largest).cast("int")
 
 
 def log_gap_bucket(gaps: np.ndarray, largest: int = MAX_GAP_BUCKET) -> np.ndarray:

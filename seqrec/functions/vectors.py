@@ -29,6 +29,11 @@ def fixed_width_dot(left: str, right: str, width: int) -> Column:
     return F.expr(" + ".join(f"get(`{left}`, {i}) * get(`{right}`, {i})" for i in range(width)))
 
 
+def per_element(aggregate: str, width: int) -> Column:
+    """A vector of one SQL aggregate per element, whose index stands for ``{}``. It pre-aggregates like any sum."""
+    return F.expr(f"array({', '.join(aggregate.format(i) for i in range(width))})").cast("array<double>")
+
+
 def add(left: ColumnLike, right: ColumnLike, left_factor: float = 1.0) -> Column:
     """``left_factor * left + right``, element by element."""
     return F.zip_with(left, right, lambda a, b: a.cast("double") * left_factor + b)

@@ -51,9 +51,8 @@ def ingest_user_records(records: DataFrame, root: str) -> FeatureGroup:
 def ingest_movies(movies: DataFrame, root: str, event_time: float | None = None) -> FeatureGroup:
     """Load the catalog with each title's parts, stamped with the given time or else the present."""
     group = FeatureGroup(movies.sparkSession, root, MOVIE_FEATURES)
-    group.ingest(
-        with_title_parts(movies).withColumn("event_time", F.lit(time.time() if event_time is None else event_time))
-    )
+    loaded_at = time.time() if event_time is None else event_time
+    group.ingest(with_title_parts(movies).withColumn("event_time", F.lit(loaded_at)))
     return group
 
 

@@ -91,16 +91,14 @@ def prepare_ratings(
         )
         _check_item_count(stats["items"], expected_items)
         segments = segments.withColumn("split", split_users_by_id(stats["users"])).drop("length")
-        _write_split_files(
-            segments if users is None else join_user_features(segments, users), f"{run.path}/sequences", seed
-        )
+        if users is not None:
+            segments = join_user_features(segments, users)
+        _write_split_files(segments, f"{run.path}/sequences", seed)
         run.report.update(stats.asDict(), dropped_rows=raw_rows - stats["interactions"])
     columns = ", ".join(["split string", *(f"{feature} int" for feature in features)])
     written = scan_sequence_csv(spark, f"{run.path}/sequences/all", columns).accepted
     entries = sequence_entries(written, RATINGS)
-    return JobResult(
-        entries.select("user_id", "position", "movie_id", "rating", "unix_timestamp", "split", *features), run
-    )
+    return JobResult(entries.select("user_id", "position", *RATINGS.lists.values(), "split", *features), run)
 
 
 def prepare_reviews(
@@ -183,11 +181,10 @@ def write_training_rows(
 
     The log is a clean rating log, or the entries of prepared sequences, whose ``position`` then orders them.
     """
-    spark = log.sparkSession
     rows = train_and_eval_rows(log, length, newest_first, id_shift)
-    with VersionedFolder(spark, output).new_version() as run:
-        rows.write.partitionBy("split").parquet(run.path)
-    return JobResult(spark.read.schema(rows.schema).parquet(run.path).select(*rows.columns), run)
+    with VersionedFolder(log.sparkSession, output).new_version() as run:
+        rows = store(rows, run.path, partition_by="split")
+    return JobResult(rows, run)
 
 
 def sharded_evaluation_rows(spark: SparkSession, folder: str, length: int = HISTORY_LENGTH) -> DataFrame:

@@ -65,9 +65,8 @@ def answer_requests(
     stored = current_records(records, "item_ids").withColumn("item_ids", tail("item_ids", HISTORY_LENGTH))
     requests = resolve_request_history(parse_requests(lines).drop("line"), stored)
     with VersionedFolder(lines.sparkSession, output).new_version() as run:
-        answers = store(
-            recommend_batch(requests, LINE_ORDER, VectorTable(item_vectors), encoder), f"{run.path}/answers"
-        )
+        answers = recommend_batch(requests, LINE_ORDER, VectorTable(item_vectors), encoder)
+        answers = store(answers, f"{run.path}/answers")
         sink_result_jsonl(answers.where(F.col("status") == "ok"), f"{run.path}/results")
     return JobResult(answers, run)
 
@@ -121,9 +120,8 @@ def refresh_recommendations(
         table, summary = concurrently(spark, lambda: _apply_results(results, target), summary.first)
         run.report["summary"] = summary.asDict() if summary else {"execution": run.name, "total_users": 0}
         write_json(spark, f"{run.path}/summary.json", run.report["summary"])
-    return JobResult(
-        table.select("user_id", "item_ids", F.col("path").contains(f"/{run.name}/").alias("refreshed")), run
-    )
+    refreshed = F.col("path").contains(f"/{run.name}/").alias("refreshed")
+    return JobResult(table.select("user_id", "item_ids", refreshed), run)
 
 
 def summarize_runs(lines: DataFrame, output: str) -> JobResult:

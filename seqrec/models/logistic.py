@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqrec.functions.batches import sigmoid, to_matrix
+from seqrec.functions.columns import clamp
 from seqrec.functions.vectors import dot
 from seqrec.operators.linear_algebra import summed_array
 
@@ -47,9 +48,8 @@ class LogisticModel:
 
     def loosened(self, memory: float, ridge: float) -> LogisticModel:
         """The same weights, held less firmly, so that newer data counts for more."""
-        return LogisticModel(
-            self.weights, memory * self.precision + (1 - memory) * ridge * np.eye(self.weights.shape[1])
-        )
+        vague = ridge * np.eye(self.weights.shape[1])
+        return LogisticModel(self.weights, memory * self.precision + (1 - memory) * vague)
 
     def fit(self, examples: DataFrame, max_passes: int = 8) -> LogisticModel:
         """Learn from rows of ``features`` and ``labels``, with this model as the prior."""
@@ -75,7 +75,7 @@ class LogisticModel:
         weights = F.from_json(F.lit(str(self.weights.tolist())), "array<array<double>>")
 
         def probability(task_weights: Column) -> Column:
-            logit = F.least(F.greatest(dot(task_weights, features), F.lit(-_LOGIT_LIMIT)), F.lit(_LOGIT_LIMIT))
+            logit = clamp(dot(task_weights, features), -_LOGIT_LIMIT, _LOGIT_LIMIT)
             return 1 / (1 + F.exp(-logit))
 
         return F.transform(weights, probability)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqrec.functions.actions import ACTION_FLAGS
+from seqrec.functions.vectors import per_element
 from seqrec.models.logistic import LogisticModel
 from seqrec.operators.auc import quality_report
 from seqrec.operators.dictionaries import WATCHER_FEATURES
@@ -34,9 +35,8 @@ _FEATURES = 3 + 2 * len(ACTION_FLAGS) + sum(WATCHER_TABLE_SIZES)
 
 def _history_counts(events: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
     """Events and actions per key without the candidates, whose counts are subtracted rather than joined away."""
-    signed = events.select(key, *ACTION_FLAGS, F.lit(1).alias("sign")).union(
-        candidates.select(key, *ACTION_FLAGS, F.lit(-1))
-    )
+    signed = events.select(key, *ACTION_FLAGS, F.lit(1).alias("sign"))
+    signed = signed.union(candidates.select(key, *ACTION_FLAGS, F.lit(-1)))
     actions = F.array(*[F.sum(F.when(F.col(flag) != 0, F.col("sign")).otherwise(0)) for flag in ACTION_FLAGS])
     return signed.groupBy(key).agg(F.sum("sign").alias(f"{key}_events"), actions.alias(f"{key}_actions"))
 
@@ -47,9 +47,8 @@ def _features(base_rates: Sequence[float]) -> Column:
             negatives = F.col(f"{key}_events") - positives
             return F.log1p(positives / _PRIOR_POSITIVES) - F.log1p(negatives * base / (1 - base) / _PRIOR_POSITIVES)
 
-        return F.coalesce(
-            F.zip_with(f"{key}_actions", F.lit(list(base_rates)), lift), F.array_repeat(F.lit(0.0), len(base_rates))
-        )
+        known = F.zip_with(f"{key}_actions", F.lit(list(base_rates)), lift)
+        return F.coalesce(known, F.array_repeat(F.lit(0.0), len(base_rates)))
 
     def one_hot(feature: str, size: int) -> Column:
         return F.array_insert(F.array_repeat(F.lit(0.0), size - 1), F.pmod(F.hash(feature), F.lit(size)) + 1, 1.0)
@@ -59,13 +58,36 @@ def _features(base_rates: Sequence[float]) -> Column:
     return F.concat(general, lifts("user_id"), lifts("video_id"), *map(one_hot, WATCHER_FEATURES, WATCHER_TABLE_SIZES))
 
 
+def _candidates(events: DataFrame, per_user: int, train_share: float) -> DataFrame:
+    """The last events of the users who have more than that, with ``is_training`` true for the lowest user ids."""
+    layout = SequenceLayout(WATCH_ORDER, {name: name for name in ("video_id", "duration_ms", *ACTION_FLAGS)})
+    recent = materialize(recent_entries(events, layout, per_user + 1), "recent_events")
+    is_candidate = F.col("recency") <= per_user
+    users = number_rows(recent.where(~is_candidate).select("user_id"), ["user_id"], "user_no")
+    is_training = F.col("user_no") < round(train_share * users.size)
+    return recent.where(is_candidate).join(users.rows.select("user_id", is_training.alias("is_training")), "user_id")
+
+
+def _fit(candidates: DataFrame, videos: DataFrame, model_path: str) -> None:
+    sums = F.sum("video_id_events"), per_element("sum(video_id_actions[{}])", len(ACTION_FLAGS))
+    events, actions = videos.agg(*sums).first()
+    base_rates = [((count or 0) + 1) / ((events or 0) + 2) for count in actions]
+    examples = lookup(candidates, videos, "video_id").select(_features(base_rates).alias("features"), "labels")
+    prior = LogisticModel.untrained([math.log(rate / (1 - rate)) for rate in base_rates], _FEATURES, _RIDGE)
+    model = prior.fit(materialize(examples, "examples"))
+    saved = {"tasks": ACTION_FLAGS, "base_rates": base_rates, **model.to_json()}
+    write_json(candidates.sparkSession, f"{model_path}/weights.json", saved)
+
+
 def score_candidates(candidates: DataFrame, model_path: str) -> DataFrame:
-    """Add the list of ``predictions`` of a saved model to candidates that carry their user's counts and profile."""
+    """A saved model's prediction per task, for candidates that carry labels and their user's counts and profile."""
     spark = candidates.sparkSession
     saved = read_json(spark, f"{model_path}/weights.json")
     rows = lookup(candidates, spark.read.parquet(f"{model_path}/videos"), "video_id")
-    featured = evaluated_once(rows, features=_features(saved["base_rates"]))
-    return featured.withColumn("predictions", LogisticModel.from_json(saved).predictions())
+    rows = evaluated_once(rows, features=_features(saved["base_rates"]))
+    per_task = F.arrays_zip(F.lit(saved["tasks"]), "labels", LogisticModel.from_json(saved).predictions())
+    scored = rows.select("line_no", "user_id", F.inline(per_task).alias("task", "label", "prediction"))
+    return scored.select("line_no", "task", "user_id", "label", "prediction")
 
 
 def train_multitask_ranker(
@@ -80,43 +102,22 @@ def train_multitask_ranker(
     Returns a row per test candidate and task, and reports each task's quality.
     """
     spark = events.sparkSession
-    layout = SequenceLayout(WATCH_ORDER, {name: name for name in ("video_id", "duration_ms", *ACTION_FLAGS)})
-    recent = materialize(recent_entries(events, layout, candidates_per_user + 1), "recent_events")
-    users, user_count = number_rows(
-        recent.where(F.col("recency") > candidates_per_user).select("user_id"), ["user_id"], "user_no"
-    )
-    candidates = recent.where(F.col("recency") <= candidates_per_user).join(users, "user_id")
-    is_training = F.col("user_no") < round(train_share * user_count)
+    candidates = _candidates(events, candidates_per_user, train_share)
     labelled = (
         candidates.join(_history_counts(events, candidates, "user_id"), "user_id", "left")
         .join(profiles.select("user_id", *WATCHER_FEATURES), "user_id", "left")
         .withColumn("labels", F.array(*[(F.col(flag) != 0).cast("int") for flag in ACTION_FLAGS]))
+        .drop(*ACTION_FLAGS)
     )
-
     with VersionedFolder(spark, output).new_version() as run:
         model_path = f"{run.path}/model"
-        videos, labelled = concurrently(
+        videos, stored = concurrently(
             spark,
             lambda: store(_history_counts(events, candidates, "video_id"), f"{model_path}/videos"),
-            lambda: materialize(labelled.drop(*ACTION_FLAGS), "candidates"),
+            lambda: materialize(labelled, "candidates"),
         )
-        sums = [F.sum(F.col("video_id_actions")[i]) for i in range(len(ACTION_FLAGS))]
-        total, *positives = (count or 0 for count in videos.agg(F.sum("video_id_events"), *sums).first())
-        base_rates = [(count + 1) / (total + 2) for count in positives]
-
-        training = lookup(labelled.where(is_training), videos, "video_id").select(
-            _features(base_rates).alias("features"), "labels"
-        )
-        prior = LogisticModel.untrained([math.log(rate / (1 - rate)) for rate in base_rates], _FEATURES, _RIDGE)
-        model = prior.fit(materialize(training, "training"))
-        write_json(
-            spark, f"{model_path}/weights.json", {"tasks": ACTION_FLAGS, "base_rates": base_rates, **model.to_json()}
-        )
-
-        per_task = F.arrays_zip(F.lit(list(ACTION_FLAGS)), "labels", "predictions")
-        scored = score_candidates(labelled.where(~is_training), model_path)
-        scored = scored.select("line_no", "user_id", F.inline(per_task).alias("task", "label", "prediction"))
-        scored = store(scored.select("line_no", "task", "user_id", "label", "prediction"), f"{run.path}/predictions")
+        _fit(stored.where("is_training"), videos, model_path)
+        scored = store(score_candidates(stored.where("NOT is_training"), model_path), f"{run.path}/predictions")
         quality = quality_report(scored.withColumn("weight", F.lit(1.0)), ["task"], ["user_id"])
         run.report["tasks"] = [row.asDict() for row in sorted(quality.take(len(ACTION_FLAGS)))]
     return JobResult(scored, run)

@@ -1,0 +1,190 @@
+"""Train the sequence network across Spark tasks by averaging the workers' models.
+
+The item table is a distributed table throughout. Users are dealt to workers in bounded shares, in as
+many waves as that takes. A worker receives only the item vectors that its users and negatives name,
+takes many optimizer steps, and emits its new weights as rows, which Spark averages. Every wave ends
+in a committed checkpoint.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from seqrec.functions.batches import from_matrix, to_ragged
+from seqrec.functions.columns import quotient
+from seqrec.functions.randomness import draw, generator
+from seqrec.functions.vectors import per_element
+from seqrec.models.attention import Tensors, next_item_loss
+from seqrec.models.sequence_network import NetworkSettings, SequenceNetwork, minibatches, save_network
+from seqrec.operators.negatives import sample_negatives_uniform
+from seqrec.operators.ranking_metrics import ranking_metrics, retrieval_ranks
+from seqrec.operators.samples import evaluation_histories
+from seqrec.operators.vector_table import VectorBlock, cogroup_tiles
+from seqrec.runtime import cores, local_frame, materialize, materialize_measured, scratch_path, store
+from seqrec.sources.versions import JobResult, VersionedFolder
+
+_METRICS = {"hr_10": "hr@10", "hr_50": "hr@50", "ndcg_10": "ndcg@10", "mrr": "mrr"}
+_WEIGHT_ROWS = "tensor string, row_no bigint, vector array<float>, loss double"
+
+
+class _Adam:
+    """The Adam optimizer, stepping only the item rows that a mini-batch names."""
+
+    MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.98, 1e-8
+
+    def __init__(self, tensors: Tensors, learning_rate: float):
+        self.tensors = tensors
+        self._learning_rate = learning_rate
+        self._moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in tensors.items()}
+        self._steps = 0
+
+    def step(self, gradients: Tensors, item_rows: np.ndarray) -> None:
+        self._steps += 1
+        unbiased = math.sqrt(1 - self.SQUARE_DECAY**self._steps) / (1 - self.MEAN_DECAY**self._steps)
+        for name, gradient in gradients.items():
+            rows = item_rows if name == "items" else slice(None)
+            mean, square = self._moments[name]
+            mean[rows] += (1 - self.MEAN_DECAY) * (gradient - mean[rows])
+            square[rows] += (1 - self.SQUARE_DECAY) * (gradient * gradient - square[rows])
+            direction = mean[rows] / (np.sqrt(square[rows]) + self.EPSILON)
+            self.tensors[name][rows] -= self._learning_rate * unbiased * direction
+
+
+def _train_locally(
+    tensors: Tensors, users: pa.Table, block: VectorBlock, settings: NetworkSettings, random: np.random.Generator
+) -> float | None:
+    """Update the tensors from one worker's users. Returns the mean loss, or None with nothing to learn from."""
+    optimizer = _Adam(tensors, settings.learning_rate)
+    _, drawn = block.locate(to_ragged(users["negative_ids"]).values)
+    batches = [batch for _, batch in minibatches(users, block, settings.batch_size, least=2)]
+    all_losses = []
+    for _ in range(settings.local_passes):
+        for batch in (batches[i] for i in random.permutation(len(batches))):
+            pool = np.unique(batch.items) if settings.in_batch_negatives else drawn
+            negatives = random.choice(pool, settings.negatives)
+            rows = np.union1d(batch.items, negatives)
+            losses, gradients = next_item_loss(
+                {**tensors, "items": tensors["items"][rows]},
+                settings.attention,
+                batch._replace(items=np.searchsorted(rows, batch.items)),
+                np.searchsorted(rows, negatives),
+                settings.temperature,
+            )
+            optimizer.step(gradients, rows)
+            all_losses.append(losses)
+    return float(np.concatenate(all_losses).mean()) if all_losses else None
+
+
+def _weight_rows(name: str, values: np.ndarray, block: VectorBlock, loss: float) -> pa.Table:
+    """A tensor in rows as wide as an item vector. Those of the item table are numbered by item id."""
+    width = block.vectors.shape[1]
+    rows = np.pad(values.ravel(), (0, -values.size % width)).reshape(-1, width)
+    return pa.table(
+        {
+            "tensor": pa.repeat(name, len(rows)),
+            "row_no": block.ids if name == "items" else np.arange(len(rows)),
+            "vector": from_matrix(rows),
+            "loss": pa.repeat(loss, len(rows)),
+        }
+    )
+
+
+def _worker_weights(network: SequenceNetwork, users: DataFrame, settings: NetworkSettings, step: int) -> DataFrame:
+    """Let each ``_tile`` of users train a copy of the network, and return the weight rows of all copies."""
+    dense, items = network.tensors, network.items
+    width = items.width
+
+    def work(share: pa.Table, vectors: pa.Table) -> pa.Table:
+        block = VectorBlock.from_arrow(vectors, width)
+        tensors = {name: values.astype(np.float32) for name, values in {**dense, "items": block.vectors}.items()}
+        random = generator(settings.seed, step, share["_tile"][0].as_py())
+        loss = _train_locally(tensors, share.sort_by("user_id"), block, settings, random)
+        if loss is None:
+            return pa.table({})
+        return pa.concat_tables(_weight_rows(name, values, block, loss) for name, values in tensors.items())
+
+    draws_per_user = math.ceil(settings.negatives * settings.local_passes / settings.batch_size)
+    users = users.withColumn("_step", F.lit(step))
+    users = sample_negatives_uniform(users, ["user_id", "_step"], None, items.rows, draws_per_user, settings.seed)
+    needed = items.named_by(users, F.concat("history", "negative_ids"))
+    return cogroup_tiles(users, needed).applyInArrow(work, _WEIGHT_ROWS)
+
+
+def _save_average(network: SequenceNetwork, copies: DataFrame, path: str) -> float | None:
+    """Save the mean of the workers' weights, keeping the old ones where no worker had any. Returns the loss."""
+    mean = per_element("avg(vector[{}])", network.items.width).alias("mean")
+    means = materialize(copies.groupBy("tensor", "row_no").agg(mean, F.avg("loss").alias("loss")), "mean_weights")
+    is_item = F.col("tensor") == "items"
+
+    new_items = means.where(is_item).select(F.col("row_no").alias("item_id"), "mean")
+    items = network.items.rows.join(new_items, "item_id", "left").withColumn("vector", F.coalesce("mean", "vector"))
+    dense_rows, tensors = means.where(~is_item).toArrow().sort_by("row_no"), dict(network.tensors)
+    for name in dense_rows["tensor"].unique().to_pylist():
+        flat = to_ragged(dense_rows.filter(pc.field("tensor") == name)["mean"]).values
+        tensors[name] = flat[: tensors[name].size].reshape(tensors[name].shape)
+    save_network(path, tensors, network.attention, items)
+    return pc.mean(dense_rows["loss"]).as_py()
+
+
+def _held_out_quality(network: SequenceNetwork, users: DataFrame) -> dict[str, float | None]:
+    encoded = network.encode(users.select("user_id", "target_id", "history", "timestamps"), ["user_id"])
+    ranks = retrieval_ranks(encoded.drop("timestamps").withColumnRenamed("history", "exclude"), network.items)
+    values = dict(ranking_metrics(ranks).select("metric", "value").collect())
+    return {name: values.get(metric) for name, metric in _METRICS.items()}
+
+
+def _dealt_to_workers(histories: DataFrame, settings: NetworkSettings) -> tuple[DataFrame, int]:
+    """Give each user a ``wave`` and a worker's ``_tile``. Several waves are stored apart, so each reads its own."""
+    spark = histories.sparkSession
+    histories, (user_count,) = materialize_measured(histories, "histories", F.count("*"))
+    workers = settings.workers or cores(spark)
+    waves = max(math.ceil(user_count / (workers * settings.users_per_worker)), 1)
+    share = F.pmod(draw(settings.seed, "worker", "user_id"), F.lit(workers * waves))
+    users = histories.withColumns({"_tile": (share % workers).cast("int"), "wave": quotient(share, workers)})
+    if waves > 1:
+        users = store(users.hint("rebalance", "wave"), scratch_path(spark, "waves"), partition_by="wave")
+    return users, waves
+
+
+def fit_network(histories: DataFrame, network: SequenceNetwork, output: str, settings: NetworkSettings) -> JobResult:
+    """Train on users' ``history`` and ``timestamps``, going on from the last checkpoint in ``output`` if there is one.
+
+    Rows with a held-out ``target_id`` are evaluated every few epochs. Returns one row per epoch.
+    """
+    spark, checkpoints = histories.sparkSession, VersionedFolder(histories.sparkSession, output)
+    users, waves = _dealt_to_workers(histories, settings)
+    last, log = checkpoints.latest(), []
+    if last:
+        network, log = SequenceNetwork.load(spark, last.path), last.report["log"]
+
+    for step in range(len(log), settings.epochs * waves):
+        epoch, wave = step // waves + 1, step % waves
+        with checkpoints.new_version() as last:
+            copies = _worker_weights(network, users.where(F.col("wave") == wave), settings, step)
+            entry = {"epoch": epoch, "loss": _save_average(network, copies, last.path)}
+            network = SequenceNetwork.load(spark, last.path)
+            is_due = epoch % settings.evaluate_every == 0 or epoch == settings.epochs
+            if is_due and wave == waves - 1 and "target_id" in users.columns:
+                entry |= _held_out_quality(network, users)
+            log = last.report["log"] = [*log, entry]
+
+    figures = ["loss", *_METRICS]
+    schema = "epoch int, " + ", ".join(f"{name} double" for name in figures)
+    steps = local_frame(spark, [(entry["epoch"], *map(entry.get, figures)) for entry in log], schema)
+    return JobResult(steps.groupBy("epoch").agg(*[F.avg(name).alias(name) for name in figures]), last)
+
+
+def train_sequence_network(
+    ratings: DataFrame, movies: DataFrame, output: str, settings: NetworkSettings = NetworkSettings()
+) -> JobResult:
+    """Train a new network on rating sequences, holding out each user's last entry for evaluation."""
+    histories = evaluation_histories(ratings, settings.length).where(F.size("item_ids") > 0)
+    histories = histories.select("user_id", "target_id", F.col("item_ids").alias("history"), "timestamps")
+    network = SequenceNetwork.untrained(movies.select(F.col("movie_id").alias("item_id")), settings)
+    return fit_network(histories, network, output, settings)

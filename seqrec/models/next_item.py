@@ -16,11 +16,12 @@ from seqrec.functions.arrays import jagged_to_dense
 from seqrec.functions.randomness import DEFAULT_SEED
 from seqrec.operators.embeddings import mean_encoder
 from seqrec.operators.groups import lookup
-from seqrec.operators.linear_algebra import leading_spectrum, sparse_product
+from seqrec.operators.linear_algebra import sparse_product
 from seqrec.operators.ordering import number_rows
 from seqrec.operators.ranking_metrics import ndcg, target_rank
 from seqrec.operators.retrieval import top_k
 from seqrec.operators.samples import evaluation_histories
+from seqrec.operators.spectrum import leading_spectrum
 from seqrec.operators.vector_table import VectorTable
 from seqrec.runtime import concurrently, materialize, store
 from seqrec.sources.files import read_json, write_json

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqrec.functions.actions import POSITIVE_RATING, binarize_rating
-from seqrec.functions.arrays import head
+from seqrec.functions.columns import clamp
 from seqrec.functions.items import item_category
 from seqrec.models.logistic import LogisticModel
 from seqrec.operators.auc import quality_report
@@ -42,66 +42,67 @@ def _earlier_leaning(entries: DataFrame, keys: Sequence[str], name: str) -> Data
 def point_in_time_examples(blocks: DataFrame, layout: PeriodLayout = DEFAULT_LAYOUT) -> DataFrame:
     """A labelled row with ``features`` for each candidate of the training and evaluation blocks."""
     blocks = materialize(blocks.where(F.col("block") <= layout.eval_block), "blocks")
-    category = item_category("item_id", layout.items_per_category)
-    candidates = head(F.arrays_zip("candidate_ids", "candidate_ratings"), layout.train_candidates)
-    examples = (
-        blocks.where(F.col("block") > 0)
-        .select("user_id", "block", F.posexplode(candidates).alias("position", "candidate"))
-        .withColumns(
-            {"item_id": F.col("candidate.candidate_ids"), "label": binarize_rating("candidate.candidate_ratings")}
-        )
-        .withColumn("category", category)
-    )
-    rated = blocks.select(
-        "user_id", "block", F.inline(F.arrays_zip("history_ids", "history_ratings")).alias("item_id", "rating")
-    )
-    margin = F.least(F.greatest(F.col("rating") - POSITIVE_RATING, F.lit(-_RATING_RANGE)), F.lit(_RATING_RANGE))
-    # Candidates take part without a rating, so that each finds a row for its own block.
-    entries = rated.select(
-        "user_id", "block", "item_id", category.alias("category"), margin.alias("margin")
-    ).unionByName(
-        examples.select("user_id", "block", "item_id", "category"), allowMissingColumns=True
-    )
+
+    def entries(side: str) -> DataFrame:
+        pairs = F.arrays_zip(F.col(f"{side}_ids").alias("item_id"), F.col(f"{side}_ratings").alias("rating"))
+        rows = blocks.select("user_id", "block", F.posexplode(pairs).alias("position", "entry"))
+        category = item_category("entry.item_id", layout.items_per_category).alias("category")
+        return rows.select("user_id", "block", "position", "entry.*", category)
+
+    examples = entries("candidate").where((F.col("block") > 0) & (F.col("position") < layout.train_candidates))
+    margin = clamp(F.col("rating") - POSITIVE_RATING, -_RATING_RANGE, _RATING_RANGE)
+    # Candidates take part without a margin, so that each finds a row for its own block.
+    evidence = entries("history").withColumn("margin", margin).unionByName(examples, allowMissingColumns=True)
     for name, keys in _LEANINGS.items():
-        examples = lookup(examples, _earlier_leaning(entries, keys, name), [*keys, "block"])
-    features = F.concat(F.array(F.lit(1.0)), *_LEANINGS).alias("features")
+        examples = lookup(examples, _earlier_leaning(evidence, keys, name), [*keys, "block"])
     return examples.select(
-        "user_id", "position", "item_id", F.col("label").cast("int"), features, layout.period("block").alias("period")
+        "user_id",
+        "position",
+        "item_id",
+        binarize_rating("rating").cast("int").alias("label"),
+        F.concat(F.array(F.lit(1.0)), *_LEANINGS).alias("features"),
+        layout.period("block").alias("period"),
     )
 
 
+def _stored_examples(blocks: DataFrame, root: str, layout: PeriodLayout) -> DataFrame:
+    folder = VersionedFolder(blocks.sparkSession, root)
+    if folder.latest() is None:
+        with folder.new_version() as version:
+            examples = point_in_time_examples(blocks, layout).hint("rebalance", "period")
+            examples.write.partitionBy("period").parquet(version.path)
+    return blocks.sparkSession.read.schema(_EXAMPLES).parquet(folder.current().path)
+
+
+def _predict_and_report(model: LogisticModel, examples: DataFrame, path: str) -> dict:
+    predicted = examples.withColumn("prediction", model.predictions()[0]).drop("features")
+    quality, _ = concurrently(
+        examples.sparkSession,
+        lambda: quality_report(predicted.withColumn("weight", F.lit(1.0)), [], ["user_id"]).first(),
+        lambda: predicted.write.parquet(path),
+    )
+    return quality.asDict()
+
+
 def train_progressively(
     blocks: DataFrame, output: str, layout: PeriodLayout = DEFAULT_LAYOUT, last_period: int | None = None
 ) -> JobResult:
     """Learn from period t and predict period t + 1, up to ``last_period`` or else the evaluation period.
 
-    Returns all predictions so far; the report lists each period's quality.
+    An ``output`` belongs to one set of blocks. Returns all predictions so far; the report lists each period's quality.
     """
-    spark = blocks.sparkSession
-    prepared, steps = VersionedFolder(spark, f"{output}/examples"), VersionedFolder(spark, f"{output}/steps")
-    if prepared.latest() is None:
-        with prepared.new_version() as version:
-            point_in_time_examples(blocks, layout).hint(
-                "rebalance", "period"
-            ).write.partitionBy("period").parquet(version.path)
-    examples = spark.read.schema(_EXAMPLES).parquet(prepared.current().path)
-
-    last = steps.latest()
-    model = LogisticModel.untrained([0.0], 1 + 2 * len(_LEANINGS), _RIDGE)
-    model, periods = (LogisticModel.from_json(last.report["model"]), last.report["periods"]) if last else (model, [])
-    for period in range(len(periods) + 1, (last_period or layout.train_periods) + 1):
+    spark, steps = blocks.sparkSession, VersionedFolder(blocks.sparkSession, f"{output}/steps")
+    examples = _stored_examples(blocks, f"{output}/examples", layout)
+    model, reports = LogisticModel.untrained([0.0], 1 + 2 * len(_LEANINGS), _RIDGE), []
+    if last := steps.latest():
+        model, reports = LogisticModel.from_json(last.report["model"]), last.report["periods"]
+
+    for period in range(len(reports) + 1, (last_period or layout.train_periods) + 1):
         learned = examples.where(F.col("period") == period - 1).withColumn("labels", F.array("label"))
         model = model.loosened(_MEMORY, _RIDGE).fit(learned)
-        tested = (
-            examples.where(F.col("period") == period).withColumn("prediction", model.predictions()[0]).drop("features")
-        )
         with steps.new_version() as last:
-            quality, _ = concurrently(
-                spark,
-                lambda rows=tested: quality_report(rows.withColumn("weight", F.lit(1.0)), [], ["user_id"]).first(),
-                lambda rows=tested, path=last.path: rows.write.parquet(path),
-            )
-            periods = [*periods, {"period": period, **quality.asDict()}]
-            last.report.update(model=model.to_json(), periods=periods)
+            quality = _predict_and_report(model, examples.where(F.col("period") == period), last.path)
+            reports = [*reports, {"period": period, **quality}]
+            last.report.update(model=model.to_json(), periods=reports)
     paths = [steps.version(number).path for number in range(1, last.number + 1)]
     return JobResult(spark.read.schema(_PREDICTIONS).parquet(*paths), last)

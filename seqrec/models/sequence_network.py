@@ -1,10 +1,4 @@
-"""Train and apply the attention-based sequence network across Spark tasks.
-
-The item table is a distributed table throughout. Users are dealt to workers in bounded shares; a
-worker receives only the item vectors that its users and negatives name, takes many optimizer steps,
-and emits its new values as rows. Spark averages those rows per item and per slice of the small dense
-tensors. Every such step is a committed checkpoint.
-"""
+"""The attention-based sequence network: a distributed item table and a few small dense tensors."""
 
 from __future__ import annotations
 
@@ -14,31 +8,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqrec.functions.batches import Ragged, from_matrix, to_matrix, to_ragged, with_columns
-from seqrec.functions.columns import quotient
+from seqrec.functions.arrays import positions
+from seqrec.functions.batches import from_matrix, to_ragged, with_columns
 from seqrec.functions.randomness import DEFAULT_SEED, draw, generator, uniform
-from seqrec.models.attention import WEIGHINGS, Attention, Minibatch, Tensors, encode, initial_tensors, next_item_loss
-from seqrec.operators.negatives import sample_negatives_uniform
-from seqrec.operators.ranking_metrics import LIKED_METRICS, ranking_metrics, retrieval_ranks
-from seqrec.operators.samples import HISTORY_LENGTH, evaluation_histories
+from seqrec.models.attention import WEIGHINGS, Attention, Minibatch, Tensors, encode, initial_tensors
+from seqrec.operators.samples import HISTORY_LENGTH
 from seqrec.operators.scorers import TEMPERATURE
-from seqrec.operators.vector_table import VectorBlock, VectorTable, cogroup_tiles, extended_schema
-from seqrec.runtime import cores, local_frame, materialize, scratch_path, store
+from seqrec.operators.vector_table import VectorBlock, VectorTable, extended_schema
 from seqrec.sources.files import read_json, write_json
-from seqrec.sources.versions import JobResult, VersionedFolder
 
-_ITEMS = "item_id bigint, vector array<float>"
-_EPOCH_REPORT = "epoch int, loss double, hr_10 double, hr_50 double, ndcg_10 double, mrr double"
-_ADAM_DECAYS = (0.9, 0.98)
 _USERS_PER_ENCODING = 32
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Workers average their models after ``local_passes`` over at most ``users_per_worker`` users each."""
+    """The network's shape and how it is trained.
+
+    Workers, by default one per core, average their models after ``local_passes`` over about
+    ``users_per_worker`` users each.
+    """
 
     width: int = 32
     layers: int = 1
@@ -61,21 +52,28 @@ class NetworkSettings:
             raise ValueError(f"Attention must be one of {sorted(WEIGHINGS)}, in heads that divide the width")
 
 
-def _minibatches(
+def minibatches(
     rows: pa.RecordBatch | pa.Table, block: VectorBlock, size: int, least: int
 ) -> Iterator[tuple[np.ndarray, Minibatch]]:
     """Group the rows that have at ``least`` so many known items, by similar length to spare padding."""
     history = to_ragged(rows["history"])
     times = to_ragged(rows["timestamps"]).values if "timestamps" in rows.schema.names else history.places
-    known, places = block.locate(history.values)
-    entries = Ragged(places, np.bincount(history.owners[known], minlength=rows.num_rows))
-    starts, times = np.cumsum(entries.lengths) - entries.lengths, times[known]
-    by_length = np.argsort(entries.lengths, kind="stable")[np.count_nonzero(entries.lengths < least) :]
+    known, items = block.locate(history.values)
+    times = times[known]
+    lengths = np.bincount(history.owners[known], minlength=rows.num_rows)
+    starts = np.cumsum(lengths) - lengths
+    by_length = np.argsort(lengths, kind="stable")[np.count_nonzero(lengths < least) :]
     for first in range(0, len(by_length), size):
         members = by_length[first : first + size]
-        slots, lengths = np.arange(entries.lengths[members[-1]]), entries.lengths[members, None]
-        picks = starts[members, None] + np.minimum(slots, lengths - 1)
-        yield members, Minibatch(entries.values[picks], times[picks], slots < lengths)
+        slots = np.arange(lengths[members].max())
+        entries = starts[members, None] + np.minimum(slots, lengths[members, None] - 1)
+        yield members, Minibatch(items[entries], times[entries], real=slots < lengths[members, None])
+
+
+def save_network(path: str, tensors: Tensors, attention: Attention, items: DataFrame) -> None:
+    items.select("item_id", F.col("vector").cast("array<float>")).write.parquet(f"{path}/items")
+    dense = {name: values.tolist() for name, values in tensors.items()}
+    write_json(items.sparkSession, f"{path}/network.json", {"attention": attention._asdict(), "tensors": dense})
 
 
 @dataclass(frozen=True)
@@ -87,13 +85,12 @@ class SequenceNetwork:
     @classmethod
     def untrained(cls, catalog: DataFrame, settings: NetworkSettings) -> SequenceNetwork:
         """Random weights for a catalog of ``item_id``."""
-        values = F.transform(
-            F.sequence(F.lit(1), F.lit(settings.width)),
-            lambda i: (
-                (uniform(draw(settings.seed, "item_vector", "item_id", i)) - 0.5) / math.sqrt(settings.width)
-            ).cast("float"),
-        )
-        return cls.starting_from(catalog.select("item_id", values.alias("vector")), settings)
+
+        def weight(axis: Column) -> Column:
+            return (uniform(draw(settings.seed, "item_vector", "item_id", axis)) - 0.5) / math.sqrt(settings.width)
+
+        items = catalog.select("item_id", F.transform(positions(settings.width), weight).alias("vector"))
+        return cls.starting_from(items, settings)
 
     @classmethod
     def starting_from(cls, item_vectors: DataFrame, settings: NetworkSettings, **known: np.ndarray) -> SequenceNetwork:
@@ -106,8 +103,8 @@ class SequenceNetwork:
     def load(cls, spark: SparkSession, path: str) -> SequenceNetwork:
         saved = read_json(spark, f"{path}/network.json")
         tensors = {name: np.array(values, np.float32) for name, values in saved["tensors"].items()}
-        items = VectorTable(spark.read.schema(_ITEMS).parquet(f"{path}/items"))
-        return cls(tensors, Attention(*saved["attention"]), items)
+        items = spark.read.schema("item_id bigint, vector array<float>").parquet(f"{path}/items")
+        return cls(tensors, Attention(**saved["attention"]), VectorTable(items))
 
     @property
     def length(self) -> int:
@@ -118,138 +115,17 @@ class SequenceNetwork:
 
         Histories must fit the network's length. Without a list of ``timestamps``, entries are a second apart.
         """
-        dense, attention = self.tensors, self.attention
+        dense, attention, width = self.tensors, self.attention, self.items.width
 
         def kernel(batch: pa.RecordBatch, block: VectorBlock) -> pa.RecordBatch:
             tensors = {**dense, "items": block.vectors.astype(np.float32)}
-            vectors, missing = (
-                np.zeros((batch.num_rows, block.vectors.shape[1]), np.float32), np.ones(batch.num_rows, bool)
-            )
-            for members, minibatch in _minibatches(batch, block, _USERS_PER_ENCODING, least=1):
-                vectors[members] = encode(tensors, attention, minibatch)[0][
-                    np.arange(len(members)), minibatch.real.sum(1) - 1
-                ]
+            vectors = np.zeros((batch.num_rows, width), np.float32)
+            missing = np.ones(batch.num_rows, bool)
+            for members, minibatch in minibatches(batch, block, _USERS_PER_ENCODING, least=1):
+                outputs, _ = encode(tensors, attention, minibatch)
+                vectors[members] = outputs[np.arange(len(members)), minibatch.real.sum(axis=1) - 1]
                 missing[members] = False
             return with_columns(batch, {"vector": from_matrix(vectors, missing)})
 
         schema = extended_schema(rows, rows.columns, "vector array<float>")
         return self.items.map_with_named(rows, keys, "history", kernel, schema)
-
-
-def _local_training(
-    users: pa.Table, block: VectorBlock, dense: Tensors, settings: NetworkSettings, step: int
-) -> tuple[Tensors, float]:
-    """Run Adam over one worker's users. Returns the new tensors and the mean loss."""
-    random = generator(settings.seed, step, users["_tile"][0].as_py())
-    tensors = {name: values.astype(np.float32) for name, values in {**dense, "items": block.vectors}.items()}
-    moments = {name: [np.zeros_like(values), np.zeros_like(values)] for name, values in tensors.items()}
-    pool = block.locate(to_ragged(users["negative_ids"]).values)[1]
-    batches = [batch for _, batch in _minibatches(users, block, settings.batch_size, least=2)]
-    schedule = [i for _ in range(settings.local_passes) for i in random.permutation(len(batches))]
-    all_losses = []
-    for done, i in enumerate(schedule, start=1):
-        # Only the item rows that a mini-batch names take part in its step.
-        batch = batches[i]
-        negatives = random.choice(np.unique(batch.items) if settings.in_batch_negatives else pool, settings.negatives)
-        rows = np.union1d(batch.items, negatives)
-        named = {**tensors, "items": tensors["items"][rows]}
-        batch, negatives = batch._replace(items=np.searchsorted(rows, batch.items)), np.searchsorted(rows, negatives)
-        losses, gradients = next_item_loss(named, settings.attention, batch, negatives, settings.temperature)
-        all_losses.append(losses)
-        rate = settings.learning_rate * math.sqrt(1 - _ADAM_DECAYS[1] ** done) / (1 - _ADAM_DECAYS[0] ** done)
-        for name, gradient in gradients.items():
-            (mean, square), touched = moments[name], rows if name == "items" else slice(None)
-            mean[touched] += (1 - _ADAM_DECAYS[0]) * (gradient - mean[touched])
-            square[touched] += (1 - _ADAM_DECAYS[1]) * (gradient * gradient - square[touched])
-            tensors[name][touched] -= rate * mean[touched] / (np.sqrt(square[touched]) + 1e-8)
-    return tensors, float(np.concatenate(all_losses).mean()) if all_losses else math.nan
-
-
-def _averaged_step(
-    network: SequenceNetwork, users: DataFrame, settings: NetworkSettings, step: int, path: str
-) -> tuple[SequenceNetwork, float | None]:
-    """Let each ``_tile`` of users train a copy of the network, and save the average of the copies."""
-    dense, width = network.tensors, network.items.width
-
-    def work(share: pa.Table, vectors: pa.Table) -> pa.Table:
-        block = VectorBlock.from_arrow(vectors, width)
-        tensors, loss = _local_training(share.sort_by("user_id"), block, dense, settings, step)
-        if math.isnan(loss):
-            return pa.table({})
-        flat = np.concatenate([[loss], *(tensors[name].ravel() for name in dense)], dtype=np.float32)
-        slices = np.pad(flat, (0, -len(flat) % width)).reshape(-1, width)
-        return pa.table(
-            {
-                "is_item": np.repeat([True, False], [len(block.ids), len(slices)]),
-                "item_id": np.concatenate([block.ids, np.arange(len(slices))]),
-                "vector": from_matrix(np.vstack([tensors["items"], slices])),
-            }
-        )
-
-    draws = math.ceil(settings.negatives * settings.local_passes / settings.batch_size)
-    users = sample_negatives_uniform(
-        users.withColumn("_step", F.lit(step)), ["user_id", "_step"], None, network.items.rows, draws, settings.seed
-    )
-    needed = network.items.named_by(users, F.concat("history", "negative_ids"))
-    copies = cogroup_tiles(users, needed).applyInArrow(work, f"is_item boolean, {_ITEMS}")
-    mean = F.expr(f"array({', '.join(f'float(avg(vector[{i}]))' for i in range(width))})")
-    means = materialize(copies.groupBy("is_item", "item_id").agg(mean.alias("mean")), "averaged_weights")
-
-    updated = network.items.rows.join(means.where("is_item"), "item_id", "left")
-    items = store(updated.select("item_id", F.coalesce("mean", "vector").alias("vector")), f"{path}/items")
-    flat = to_matrix(means.where("NOT is_item").toArrow().sort_by("item_id")["mean"], width).ravel()
-    loss = float(flat[0]) if len(flat) else None
-    if len(flat):
-        parts = np.split(flat[1:].astype(np.float32), np.cumsum([values.size for values in dense.values()]))
-        dense = {name: part.reshape(values.shape) for (name, values), part in zip(dense.items(), parts)}
-    saved = {"attention": network.attention, "tensors": {name: values.tolist() for name, values in dense.items()}}
-    write_json(users.sparkSession, f"{path}/network.json", saved)
-    return SequenceNetwork(dense, network.attention, VectorTable(items)), loss
-
-
-def _held_out_quality(network: SequenceNetwork, users: DataFrame) -> list[float | None]:
-    encoded = network.encode(users.select("user_id", "target_id", "history", "timestamps"), ["user_id"])
-    ranks = retrieval_ranks(encoded.drop("timestamps").withColumnRenamed("history", "exclude"), network.items)
-    values = dict(ranking_metrics(ranks).select("metric", "value").collect())
-    return [values.get(metric) for metric in LIKED_METRICS]
-
-
-def fit_network(histories: DataFrame, network: SequenceNetwork, output: str, settings: NetworkSettings) -> JobResult:
-    """Train on users' ``history`` and ``timestamps``, going on from the last checkpoint in ``output`` if there is one.
-
-    Rows with a held-out ``target_id`` are evaluated every few epochs. Returns one row per epoch.
-    """
-    spark = histories.sparkSession
-    histories = materialize(histories, "histories")
-    workers = settings.workers or cores(spark)
-    waves = max(math.ceil(histories.count() / (workers * settings.users_per_worker)), 1)
-    share = F.pmod(draw(settings.seed, "worker", "user_id"), F.lit(workers * waves))
-    users = histories.withColumns({"_tile": (share % workers).cast("int"), "wave": quotient(share, workers)})
-    if waves > 1:
-        path = scratch_path(spark, "waves")
-        users.hint("rebalance", "wave").write.partitionBy("wave").parquet(path)
-        users = spark.read.schema(users.schema).parquet(path)
-
-    checkpoints = VersionedFolder(spark, output)
-    last = checkpoints.latest()
-    network, steps = (SequenceNetwork.load(spark, last.path), last.report["steps"]) if last else (network, [])
-    for step in range(len(steps), settings.epochs * waves):
-        epoch, wave = step // waves + 1, step % waves
-        is_due = wave == waves - 1 and (epoch % settings.evaluate_every == 0 or epoch == settings.epochs)
-        with checkpoints.new_version() as last:
-            network, loss = _averaged_step(network, users.where(F.col("wave") == wave), settings, step, last.path)
-            quality = _held_out_quality(network, histories) if is_due and "target_id" in users.columns else []
-            steps = last.report["steps"] = [*steps, [epoch, loss, *quality]]
-    log = local_frame(spark, steps, _EPOCH_REPORT)
-    return JobResult(log.groupBy("epoch").agg(*[F.avg(name).alias(name) for name in log.columns[1:]]), last)
-
-
-def train_sequence_network(
-    ratings: DataFrame, movies: DataFrame, output: str, settings: NetworkSettings = NetworkSettings()
-) -> JobResult:
-    """Train a new network on rating sequences, holding out each user's last entry for evaluation."""
-    histories = evaluation_histories(ratings, settings.length).where(F.size("item_ids") > 0)
-    network = SequenceNetwork.untrained(movies.select(F.col("movie_id").alias("item_id")), settings)
-    return fit_network(
-        histories.withColumnRenamed("item_ids", "history").drop("target_rating"), network, output, settings
-    )

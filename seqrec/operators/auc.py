@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqrec.functions.columns import named
+from seqrec.functions.columns import clamp, named
 from seqrec.operators.groups import Groups, lookup, side_by_side
 from seqrec.operators.metrics import binary_metrics, class_weights
 from seqrec.runtime import materialize
@@ -66,7 +66,7 @@ def binned_auc(rows: DataFrame, keys: Sequence[str], tolerance: float = 0.005) -
     """
     prediction = F.col("prediction")
     log_odds = F.coalesce(F.ln(prediction) - F.ln(1 - prediction), F.signum(prediction - 0.5) * _LOGIT_LIMIT)
-    bin_no = F.floor(F.least(F.greatest(log_odds, F.lit(-_LOGIT_LIMIT)), F.lit(_LOGIT_LIMIT)) * _BINS_PER_LOGIT)
+    bin_no = F.floor(clamp(log_odds, -_LOGIT_LIMIT, _LOGIT_LIMIT) * _BINS_PER_LOGIT)
     bins = rows.groupBy(*keys, bin_no.alias("bin")).agg(
         F.count("*").alias("n"), (F.min(prediction) < F.max(prediction)).alias("mixed"), *named(class_weights())
     )

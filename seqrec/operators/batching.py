@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqrec.functions.arrays import offsets
-from seqrec.functions.columns import ColumnLike, as_column, quotient
+from seqrec.functions.columns import ColumnLike, quotient, struct_of
 from seqrec.functions.randomness import DEFAULT_SEED, draw
 from seqrec.operators.groups import Groups, lookup
 from seqrec.operators.ordering import number_rows, repeat_rows, running_totals
@@ -73,9 +73,7 @@ def chunk_shards(split: DataFrame, workers: int, epoch: int = 0, seed: int = DEF
 
 def keyed_batch(samples: DataFrame, features: Mapping[str, ColumnLike], batch_size: int) -> DataFrame:
     """Transpose users' lists into one row per batch and feature: ``lengths``, ``offsets`` and ``flat_values``."""
-    entries = [
-        F.struct(F.lit(name).alias("feature"), as_column(values).alias("values")) for name, values in features.items()
-    ]
+    entries = [struct_of(feature=F.lit(name), values=values) for name, values in features.items()]
     per_user = in_batches(samples, ["user_id"], batch_size).select("batch_no", "user_id", F.inline(F.array(*entries)))
     batches = collect_lists(per_user, ["batch_no", "feature"], SequenceLayout(["user_id"], {"lists": "values"}))
     lengths = F.transform("lists", lambda values: F.size(values))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -35,7 +35,7 @@ def code_dictionary(rows: DataFrame, features: Sequence[str], order: Sequence[st
     rows, ``first_seen_code`` counts from 1 by first appearance and treats null like any other value.
     """
 
-    def entry(feature: str):
+    def entry(feature: str) -> Column:
         is_integer = isinstance(rows.schema[feature].dataType, IntegralType)
         return F.struct(
             F.lit(feature).alias("feature"),

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
-from itertools import cycle, permutations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,39 +46,55 @@ def kcore_filter(reviews: DataFrame, least: int = MIN_REVIEWS) -> DataFrame:
     return kept.select(*reviews.columns)
 
 
+class _Side(NamedTuple):
+    """The users or the items that are left, with their ``reviews``, and the broadcast size of the weak ones."""
+
+    key: str
+    totals: DataFrame
+    weak_bytes: int
+
+
+def _summed_side(amounts: DataFrame, key: str, least: int) -> _Side:
+    """Store each id's total. One that was dropped before has only losses, and so stays out."""
+    totals = amounts.groupBy(key).agg(F.sum("reviews").alias("reviews")).where(F.col("reviews") > 0)
+    entry_bytes = F.octet_length(F.col(key).cast("string")) + _ENTRY_BYTES
+    stored, (weak_bytes,) = materialize_measured(totals, "totals", F.sum(F.when(F.col("reviews") < least, entry_bytes)))
+    return _Side(key, stored, weak_bytes or 0)
+
+
+def _drop_weak(pairs: DataFrame, side: _Side, other: _Side, least: int) -> tuple[_Side, _Side]:
+    """Drop one side's weak members and charge their reviews to the other side."""
+    if not side.weak_bytes:
+        return side, other
+    is_weak = F.col("reviews") < least
+    weak = side.totals.where(is_weak).select(side.key)
+    if side.weak_bytes <= BROADCAST_BYTES.of(pairs.sparkSession):
+        dropped = pairs.join(F.broadcast(weak), side.key, "semi")
+    else:
+        dropped = lookup(pairs, weak, side.key, "semi")
+    charged = other.totals.union(dropped.select(other.key, -F.col("reviews")))
+    return _Side(side.key, side.totals.where(~is_weak), 0), _summed_side(charged, other.key, least)
+
+
 def kcore_fixpoint(reviews: DataFrame, least: int = MIN_REVIEWS) -> DataFrame:
     """The largest set of reviews in which every user and every item has at ``least`` so many.
 
     Returns one row per pair with its ``reviews`` and with both sides' totals in the core. Users and
-    items take turns to drop their weak members and charge the loss to the other side. Only the totals
-    are rewritten; the pairs are stored once, and scanned against a weak set that soon becomes tiny.
+    items take turns to drop their weak members. Only the totals are rewritten; the pairs are stored
+    once, and scanned against a weak set that soon becomes tiny.
     """
-    spark, names = reviews.sparkSession, {"user_id": "user_reviews", "item_id": "item_reviews"}
-    pairs = materialize(reviews.groupBy(*names).agg(F.count("*").alias("reviews")), "pairs")
-    is_weak = F.col("reviews") < least
-
-    def summed(key: str, amounts: DataFrame) -> tuple[DataFrame, list[int | None]]:
-        """Store each living id's total, and measure the weak ones."""
-        alive = amounts.groupBy(key).agg(F.sum("reviews").alias("reviews"), F.bool_or("alive").alias("alive"))
-        weak_bytes = F.sum(F.when(is_weak, F.octet_length(F.col(key).cast("string")) + _ENTRY_BYTES))
-        return materialize_measured(alive.where("alive"), "totals", weak_bytes)
-
-    first = [partial(summed, key, pairs.withColumn("alive", F.lit(True))) for key in names]
-    sides = dict(zip(names, concurrently(spark, *first)))
-    for turn, (key, other) in enumerate(cycle(permutations(names))):
-        totals, (weak_bytes,) = sides[key]
-        if weak_bytes:
-            weak = totals.where(is_weak).select(key)
-            fits = weak_bytes <= BROADCAST_BYTES.of(spark)
-            dropped = pairs.join(F.broadcast(weak), key, "semi") if fits else lookup(pairs, weak, key, "semi")
-            losses = dropped.select(other, -F.col("reviews"), F.lit(False))
-            sides = {key: (totals.where(~is_weak), [None]), other: summed(other, sides[other][0].union(losses))}
-        elif turn:
-            break
-    core = pairs
-    for key, name in names.items():
-        core = lookup(core, sides[key][0].select(key, F.col("reviews").alias(name)), key, "inner")
-    return core.select(*names, "reviews", *names.values())
+    pairs = materialize(reviews.groupBy("user_id", "item_id").agg(F.count("*").alias("reviews")), "pairs")
+    users, items = concurrently(
+        reviews.sparkSession,
+        lambda: _summed_side(pairs, "user_id", least),
+        lambda: _summed_side(pairs, "item_id", least),
+    )
+    while users.weak_bytes or items.weak_bytes:
+        users, items = _drop_weak(pairs, users, items, least)
+        items, users = _drop_weak(pairs, items, users, least)
+    core = lookup(pairs, users.totals.toDF("user_id", "user_reviews"), "user_id", "inner")
+    core = lookup(core, items.totals.toDF("item_id", "item_reviews"), "item_id", "inner")
+    return core.select("user_id", "item_id", "reviews", "user_reviews", "item_reviews")
 
 
 def split_users_by_id(users: int, train_share: float = TRAIN_USER_SHARE) -> Column:

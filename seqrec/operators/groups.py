@@ -150,9 +150,8 @@ def newest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **ag
 def side_by_side(summaries: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Combine the columns of frames that have one row per key, or a single row each, without a join."""
     stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), summaries)
-    return stacked.groupBy(*keys).agg(
-        *[F.first(name, True).alias(name) for name in stacked.columns if name not in keys]
-    )
+    columns = [F.first(name, ignorenulls=True).alias(name) for name in stacked.columns if name not in keys]
+    return stacked.groupBy(*keys).agg(*columns)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -167,7 +166,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
         return rows.join(table, keys, how)
     salts = min(shuffle_partitions(rows.sparkSession) * 4, _MAX_JOIN_SALTS)
     salted = rows.withColumn("_salt", F.when(is_heavy, _salt(rows, salts)).otherwise(0))
-    repeated = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0)))
-    )
+    # A key's fingerprint depends on its type, so both sides must have the same.
+    table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqrec.functions.columns import named, quotient
+from seqrec.functions.columns import clamp, named, quotient
 from seqrec.operators.groups import Groups
 
 # Predictions are kept this far from 0 and 1 before their logarithm is taken.
@@ -37,7 +37,7 @@ def scored_rows(predictions: DataFrame, *task_types: str) -> DataFrame:
 
 
 def log_loss() -> Column:
-    clipped = F.least(F.greatest("prediction", F.lit(CLIP)), F.lit(1 - CLIP))
+    clipped = clamp("prediction", CLIP, 1 - CLIP)
     return -F.ln(F.when(F.col("label") == 1, clipped).otherwise(1 - clipped))
 
 

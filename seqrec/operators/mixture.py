@@ -64,13 +64,8 @@ def expert_utilization(pairs: DataFrame, users: DataFrame, corpus: VectorTable,
         summed,
         "component int, pairs bigint, gate double, entropy double",
     )
-    components = (
-        partial.where(F.col("pairs") > 0)
-        .groupBy("component")
-        .agg(
-            F.sum("pairs").alias("pairs"), *[(F.sum(name) / F.sum("pairs")).alias(name) for name in ("gate", "entropy")]
-        )
-    )
+    means = [(F.sum(name) / F.sum("pairs")).alias(name) for name in ("gate", "entropy")]
+    components = partial.where(F.col("pairs") > 0).groupBy("component").agg(F.sum("pairs").alias("pairs"), *means)
     overall = components.agg(
         F.collect_list(F.struct("component", F.col("gate").alias("mean_gate"), "pairs")).alias("components"),
         F.sum(-F.col("gate") * F.ln(F.col("gate") + _ENTROPY_EPSILON)).alias("usage_entropy"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seqrec.functions.arrays import PADDING_ID, drop_head
 from seqrec.functions.batches import from_matrix, in_slices, with_columns
-from seqrec.functions.columns import ColumnLike, as_column
+from seqrec.functions.columns import ColumnLike, as_column, struct_of
 from seqrec.functions.randomness import DEFAULT_SEED, bit_streams, draw
 from seqrec.operators.batching import in_batches
 from seqrec.operators.ordering import number_rows
@@ -85,12 +85,8 @@ def sample_negatives_in_batch(windows: DataFrame, batch_size: int = 128, seed: i
     def draws(member: Column) -> Column:
         def drawn(positive: Column, position: Column) -> Column:
             place = F.pmod(draw(seed, "in_batch", member["user_id"], position), F.size("pool")).cast("int")
-            fields = [
-                position.alias("position"),
-                positive.alias("positive_id"),
-                F.get("pool", place).alias("negative_id"),
-            ]
-            return F.struct(member["user_id"].alias("user_id"), *fields)
+            negative = F.get("pool", place)
+            return struct_of(user_id=member["user_id"], position=position, positive_id=positive, negative_id=negative)
 
         return F.transform(drop_head(member["item_ids"], 1), drawn)
 

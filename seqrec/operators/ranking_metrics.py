@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqrec.functions.columns import ColumnLike, as_column
+from seqrec.functions.columns import ColumnLike, as_column, named
 from seqrec.functions.vectors import l2_normalize
 from seqrec.operators.clustered_search import clustered_top_k
 from seqrec.operators.retrieval import count_target_ranks, top_k
@@ -47,12 +47,10 @@ def ranking_metrics(ranks: DataFrame, *keys: str) -> DataFrame:
         **{f"ndcg@{k}": ndcg(rank, k) for k in NDCG_CUTOFFS},
         "mrr": 1 / rank,
     }
-    means = ranks.groupBy(*keys).agg(
-        F.count("*").alias("users"), *[F.avg(v).alias(name) for name, v in metrics.items()]
-    )
-    return means.where(F.col("users") > 0).unpivot([*keys, "users"], list(metrics), "metric", "value").select(
-        *keys, "metric", "users", "value"
-    )
+    averages = {name: F.avg(value) for name, value in metrics.items()}
+    means = ranks.groupBy(*keys).agg(F.count("*").alias("users"), *named(averages)).where(F.col("users") > 0)
+    rows = means.unpivot([*keys, "users"], list(metrics), "metric", "value")
+    return rows.select(*keys, "metric", "users", "value")
 
 
 def metrics_by_subset(ranks: DataFrame, liked_rating: float = LIKED_RATING) -> DataFrame:
@@ -97,9 +95,8 @@ def popularity_ranks(ratings: DataFrame, movies: DataFrame, history_length: int
     A user hides at most ``history_length`` movies, so no movie further down than that beyond
     ``MAX_RANK`` can count for anyone.
     """
-    votes = ratings.select("movie_id", F.lit(1).alias("vote")).union(
-        rating_targets(ratings).select("target_id", F.lit(-1))
-    )
+    held_out = rating_targets(ratings).select("target_id", F.lit(-1))
+    votes = ratings.select("movie_id", F.lit(1).alias("vote")).union(held_out)
     popularity = votes.groupBy("movie_id").agg((-F.sum("vote")).alias("unpopularity"))
     catalog = movies.select("movie_id").join(popularity, "movie_id", "left").fillna({"unpopularity": 0})
     order = ["unpopularity", "movie_id"]

@@ -20,7 +20,7 @@ from seqrec.functions.arrays import head
 from seqrec.functions.batches import Ragged, from_ragged, to_matrix, to_ragged, with_columns
 from seqrec.functions.columns import ColumnLike, as_column
 from seqrec.operators.groups import lookup
-from seqrec.operators.scorers import Scorer, kth_largest, resolve_scorer
+from seqrec.operators.scorers import Scorer, resolve_scorer
 from seqrec.operators.sequences import SequenceLayout, collect_lists
 from seqrec.operators.vector_table import Kernel, VectorBlock, VectorTable, extended_schema, map_tiles
 from seqrec.runtime import TILE_ROWS, cores, materialize_measured
@@ -66,24 +66,29 @@ def _scored_steps(
         yield rows, scores
 
 
+def _best_columns(scores: np.ndarray, wanted: np.ndarray) -> Ragged:
+    """The columns of each row's ``wanted`` highest finite scores, best first and ties to the left."""
+    cutoffs = np.empty(len(scores))
+    for k in np.unique(wanted):
+        cutoffs[wanted == k] = np.partition(scores[wanted == k], -k, axis=1)[:, -k]
+    reaches_cutoff = scores >= np.maximum(cutoffs, np.finfo(float).min)[:, None]
+    rows, columns = np.divmod(np.flatnonzero(reaches_cutoff), scores.shape[1])
+    ranked = Ragged(columns[np.lexsort((-scores[rows, columns], rows))], np.bincount(rows, minlength=len(scores)))
+    return Ragged(ranked.values[ranked.places < wanted[rows]], np.minimum(ranked.lengths, wanted))
+
+
 def _best_items(carried: Sequence[str], scorer: Scorer) -> Kernel:
     def kernel(batch: pa.RecordBatch, block: VectorBlock) -> pa.RecordBatch:
         has_vector = batch["vector"].is_valid().to_numpy(zero_copy_only=False)
         wanted = np.clip(batch["_k"].to_numpy(), 0, len(block.ids)) * has_vector
-        found, ids, values = np.zeros(batch.num_rows, np.int64), [block.ids[:0]], [np.zeros(0)]
+        lengths, ids, values = np.zeros(batch.num_rows, np.int64), [block.ids[:0]], [np.zeros(0)]
         for rows, scores in _scored_steps(batch, block, scorer, wanted):
-            cutoff = np.empty((len(rows), 1))
-            for k in np.unique(wanted[rows]):
-                cutoff[wanted[rows] == k] = kth_largest(scores[wanted[rows] == k], k)
-            cells = np.flatnonzero(scores >= np.maximum(cutoff, np.finfo(float).min))
-            cells = cells[np.lexsort((-scores.flat[cells], cells // len(block.ids)))]
-            contenders = Ragged(cells, np.bincount(cells // len(block.ids), minlength=len(rows)))
-            cells = cells[contenders.places < wanted[rows][contenders.owners]]
-            found[rows] = np.minimum(contenders.lengths, wanted[rows])
-            ids.append(block.ids[cells % len(block.ids)])
-            values.append(scores.flat[cells])
-        matches = {"item_ids": np.concatenate(ids), "scores": np.concatenate(values)}
-        return with_columns(batch.select(carried), {name: from_ragged(flat, found) for name, flat in matches.items()})
+            best = _best_columns(scores, wanted[rows])
+            lengths[rows] = best.lengths
+            ids.append(block.ids[best.values])
+            values.append(scores[best.owners, best.values])
+        lists = [from_ragged(np.concatenate(parts), lengths) for parts in (ids, values)]
+        return with_columns(batch.select(carried), dict(zip(["item_ids", "scores"], lists)))
 
     return kernel
 
@@ -131,9 +136,8 @@ def _also_excluding(queries: DataFrame, seen: DataFrame, on: Sequence[str]) -> D
 def best_in_tiles(queries: DataFrame, items: DataFrame, width: int, scorer: Scorer) -> DataFrame:
     """Search queries and items that a :class:`TileGrid` has dealt, and merge each query's partial lists."""
     carried = [*query_keys(queries), "_k"]
-    partial = map_tiles(
-        queries, items, width, _best_items(carried, scorer), extended_schema(queries, carried, _MATCHES)
-    )
+    schema = extended_schema(queries, carried, _MATCHES)
+    partial = map_tiles(queries, items, width, _best_items(carried, scorer), schema)
     matches = F.zip_with("scores", "item_ids", lambda score, item: F.struct((-score).alias("loss"), item.alias("id")))
     merged = partial.groupBy(*carried).agg(F.sort_array(F.flatten(F.collect_list(matches))).alias("matches"))
     best = head("matches", F.least("_k", F.size("matches")))

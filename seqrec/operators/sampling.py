@@ -22,9 +22,8 @@ def sample_positions(
 
     Adds the old ``position``, the ``new_position`` and ``is_target`` for the last entry that is left.
     """
-    is_kept = (F.col("position") < F.col("length") - held_out) & (
-        uniform(draw(seed, "thin", "user_id", "position")) < rate
-    )
+    is_drawn = uniform(draw(seed, "thin", "user_id", "position")) < rate
+    is_kept = is_drawn & (F.col("position") < F.col("length") - held_out)
     thinned = (
         Groups.of(log, "user_id")
         .numbered(order, "position", length=F.count("*"))

@@ -101,29 +101,27 @@ class MixtureScorer:
         largest_item_terms = np.abs(exact[1]).max(axis=1)
         largest_pair_term = np.abs(self.logit_weights).sum(axis=1).max() / self.temperature
 
+        def contenders(groups: np.ndarray, terms: np.ndarray, best: int) -> np.ndarray | slice:
+            largest_gate = ((np.abs(terms) + 1) * (largest_item_terms + 1)).max() + largest_pair_term
+            gate_error = _SINGLE_PRECISION_ERROR * largest_gate
+            # Normalizing nearly equal terms can magnify an error without bound, so that gate isn't screened.
+            if best >= len(items) or gate_error >= 1 or self.gate == "layer_norm":
+                return slice(None)
+            # A score moves by at most twice the largest logit per unit of gate error, and so may the cutoff.
+            margin = 4 * gate_error / self.temperature
+            estimates = self._one_query(groups, terms, *rough)
+            return np.flatnonzero(estimates >= np.partition(estimates, -best)[-best] - margin)
+
         def score(queries: np.ndarray, best: int) -> np.ndarray:
             scores = np.full((len(queries), len(items)), -np.inf)
             for row, groups, terms in zip(scores, self._groups(queries), queries @ self.query_weights.T):
-                largest_gate = ((np.abs(terms) + 1) * (largest_item_terms + 1)).max() + largest_pair_term
-                gate_error = _SINGLE_PRECISION_ERROR * largest_gate
-                contenders = slice(None)
-                # Normalizing nearly equal terms can magnify an error without bound, so that gate isn't screened.
-                if best < len(items) and gate_error < 1 and self.gate != "layer_norm":
-                    estimates = self._one_query(groups, terms, *rough)
-                    contenders = np.flatnonzero(
-                        estimates >= np.partition(estimates, -best)[-best] - 4 * gate_error / self.temperature
-                    )
-                row[contenders] = self._one_query(groups, terms, *(side[..., contenders] for side in exact))
+                chosen = contenders(groups, terms, best)
+                row[chosen] = self._one_query(groups, terms, *(side[..., chosen] for side in exact))
             return scores
 
         return score
 
 
-def kth_largest(matrix: np.ndarray, k: int) -> np.ndarray:
-    """Each row's k-th largest value, as a column."""
-    return np.partition(matrix, -k, axis=1)[:, -k, None]
-
-
 SCORERS: dict[str, Scorer] = {"dot": dot_product, "unit_item": unit_item_product}
 
 

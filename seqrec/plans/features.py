@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seqrec.functions.actions import ACTION_FLAGS, explode_actions, pack_actions, watchtime_to_actions
 from seqrec.functions.arrays import head
-from seqrec.functions.columns import named
+from seqrec.functions.columns import named, struct_of
 from seqrec.functions.items import clean_title, hash_item_tokens, title_year
 from seqrec.functions.times import DAY_MS, HOUR_MS, cycle_point, epoch_to_timestamp
 from seqrec.functions.vectors import l2_normalize, layer_normalize
@@ -37,9 +37,8 @@ GROUP_OUTPUTS = 8
 
 def ingest_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load sequence records into a feature group and return each user's newest, with their number of versions."""
-    return ingest_user_records(
-        read_table(spark, data_dir, "sequence_records"), scratch_path(spark, "user_features")
-    ).current()
+    records = read_table(spark, data_dir, "sequence_records")
+    return ingest_user_records(records, scratch_path(spark, "user_features")).current()
 
 
 def ingest_movie_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +50,8 @@ def ingest_movie_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_code_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user feature value with its dense code in sorted order and in order of first appearance."""
     features = (*dictionaries.RATER_FEATURES, *dictionaries.WATCHER_FEATURES)
-    dictionary = dictionaries.code_dictionary(
-        read_table(spark, data_dir, "user_profiles"), features, dictionaries.PROFILE_ORDER
-    )
+    profiles = read_table(spark, data_dir, "user_profiles")
+    dictionary = dictionaries.code_dictionary(profiles, features, dictionaries.PROFILE_ORDER)
     return dictionary.select("feature", "sorted_code", "value", "first_seen_code", F.col("rows").alias("users"))
 
 
@@ -65,11 +63,7 @@ def movie_token_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
         "year": F.array_compact(F.array(title_year("title"))),
     }
     features = [
-        F.struct(
-            *named(
-                {"feature": F.lit(name), "size": size, "tokens": head(F.coalesce(tokens[name], F.array()), TOKEN_SLOTS)}
-            )
-        )
+        struct_of(feature=F.lit(name), size=size, tokens=head(F.coalesce(tokens[name], F.array()), TOKEN_SLOTS))
         for name, size in TOKEN_BUCKETS.items()
     ]
     rows = read_table(spark, data_dir, "movies").select("movie_id", F.inline(F.array(*features)))
@@ -100,10 +94,8 @@ def watch_task_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and weight of every classification and regression task for each user's candidate events."""
     events = watch_entries(read_table(spark, data_dir, "watch_log"))
     recent = recent_entries(events, WATCHES.only("actions", "watch_times"), TRAIN_CANDIDATES + 1)
-    has_history = F.count("*").over(Window.partitionBy("user_id")) > TRAIN_CANDIDATES
-    candidates = recent.withColumn("has_history", has_history).where(
-        F.col("has_history") & (F.col("recency") <= TRAIN_CANDIDATES)
-    )
+    recent = recent.withColumn("events", F.count("*").over(Window.partitionBy("user_id")))
+    candidates = recent.where((F.col("events") > TRAIN_CANDIDATES) & (F.col("recency") <= TRAIN_CANDIDATES))
     return task_labels(candidates).select("line_no", "task", "user_id", "task_no", "task_type", "label", "weight")
 
 
@@ -143,9 +135,8 @@ def sequence_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoder's input for every recent entry: its movie's embedding plus position and time embeddings."""
     entries = recent_entries(read_complete(spark, data_dir, "ratings"), RATINGS, HISTORY_LENGTH)
     tensors = [read_tensor(spark, data_dir, name) for name in ("position", "time")]
-    return embeddings.compose_position_time_vectors(
-        entries, read_movie_vectors(spark, data_dir), *tensors, VECTOR_WIDTH
-    )
+    movies = read_movie_vectors(spark, data_dir)
+    return embeddings.compose_position_time_vectors(entries, movies, *tensors, VECTOR_WIDTH)
 
 
 def grouped_linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +144,5 @@ def grouped_linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     occupations = read_table(spark, data_dir, "user_profiles").select("user_id", "occupation")
     users = spread(read_user_vectors(spark, data_dir)).join(occupations, "user_id", "left")
     layers = embeddings.linear_layers(read_tensor(spark, data_dir, "group_linear"), GROUP_OUTPUTS, "occupation")
-    return embeddings.segment_linear_score(users, layers, "occupation").select(
-        "user_id", "occupation", "products", "scores"
-    )
+    scored = embeddings.segment_linear_score(users, layers, "occupation")
+    return scored.select("user_id", "occupation", "products", "scores")

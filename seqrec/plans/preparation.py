@@ -52,6 +52,5 @@ def rating_ranking_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watch_ranking_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """A multi-task ranking sample per watcher, with context features and ids hashed to embedding rows."""
-    return samples.watch_ranking_samples(
-        read_table(spark, data_dir, "watch_log"), read_table(spark, data_dir, "user_profiles")
-    )
+    events, profiles = read_table(spark, data_dir, "watch_log"), read_table(spark, data_dir, "user_profiles")
+    return samples.watch_ranking_samples(events, profiles)

@@ -60,6 +60,5 @@ def long_tail_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users and movies ranked by their number of ratings, in the log and as predicted for its expansion."""
     rates = rescale(parameter_matrix(read_tensor(spark, data_dir, "expansion")))
     factors = {"original": ([1.0], [1.0]), "expanded": (rates.sum(axis=1).tolist(), rates.sum(axis=0).tolist())}
-    return profiling.marginal_distribution(
-        filters.filter_distinct_times(read_complete(spark, data_dir, "ratings")), factors
-    )
+    ratings = filters.filter_distinct_times(read_complete(spark, data_dir, "ratings"))
+    return profiling.marginal_distribution(ratings, factors)

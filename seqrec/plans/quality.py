@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seqrec.operators import auc, losses, metrics
 from seqrec.operators.sequences import rating_targets
+from seqrec.runtime import concurrently
 from seqrec.sources.tables import VECTOR_WIDTH, read_complete, read_movie_vectors, read_table, read_user_vectors
 
 TASK_KEYS = ("phase", "task")
@@ -48,18 +49,19 @@ def global_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approximate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each task's daily weighted AUC from a histogram, within 0.005."""
-    return auc.binned_auc(
-        _scored(spark, data_dir, "binary").withColumn("day", F.to_date("logged_at")), [*TASK_KEYS, "day"]
-    )
+    rows = _scored(spark, data_dir, "binary").withColumn("day", F.to_date("logged_at"))
+    return auc.binned_auc(rows, [*TASK_KEYS, "day"])
 
 
 def windowed_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized entropy and accuracy over a sliding window of each task's most recent predictions."""
     rows, is_training = _scored(spark, data_dir, "binary"), F.col("phase") == "train"
-    training = metrics.windowed_metrics(rows.where(is_training), TASK_KEYS, LOG_ORDER, TRAIN_WINDOW, REPORT_EVERY)
-    return training.union(
-        metrics.windowed_metrics(rows.where(~is_training), TASK_KEYS, LOG_ORDER, EVAL_WINDOW, REPORT_EVERY)
+    training, others = concurrently(
+        spark,
+        lambda: metrics.windowed_metrics(rows.where(is_training), TASK_KEYS, LOG_ORDER, TRAIN_WINDOW, REPORT_EVERY),
+        lambda: metrics.windowed_metrics(rows.where(~is_training), TASK_KEYS, LOG_ORDER, EVAL_WINDOW, REPORT_EVERY),
     )
+    return training.union(others)
 
 
 def merge_worker_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

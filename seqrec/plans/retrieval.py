@@ -54,9 +54,8 @@ def top_k_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approximate_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly each user's ten best movies by inner product, found in the most promising clusters."""
-    return ranked_matches(
-        clustered_top_k(read_user_vectors(spark, data_dir), _movie_corpus(spark, data_dir), TOP_K), "movie_id"
-    )
+    lists = clustered_top_k(read_user_vectors(spark, data_dir), _movie_corpus(spark, data_dir), TOP_K)
+    return ranked_matches(lists, "movie_id")
 
 
 def top_k_mixture(spark: SparkSession, data_dir: str, gate: str = "silu") -> DataFrame:
@@ -90,9 +89,8 @@ def evaluate_mixture_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popularity_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same metrics for recommending the most popular unseen movies: the bar that a model must beat."""
-    return ranking_metrics(
-        popularity_ranks(read_complete(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
-    )
+    ranks = popularity_ranks(read_complete(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
+    return ranking_metrics(ranks)
 
 
 def missing_targets(spark: SparkSession, data_dir: str) -> DataFrame:

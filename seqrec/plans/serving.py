@@ -37,16 +37,14 @@ def export_request_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request line with the best unseen movies, or with the reason why it can't be answered."""
     lines, records = read_serving_lines(spark, data_dir, "requests"), read_table(spark, data_dir, "sequence_records")
-    return serving.answer_requests(
-        lines, records, read_movie_vectors(spark, data_dir), scratch_path(spark, "answers")
-    ).rows
+    movies = read_movie_vectors(spark, data_dir)
+    return serving.answer_requests(lines, records, movies, scratch_path(spark, "answers")).rows
 
 
 def write_back_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all result lines into a new table with one list per user, and return it with the lists as text."""
-    table = serving.sink_recommendations_upsert(
-        read_serving_lines(spark, data_dir, "results"), scratch_path(spark, "serving")
-    )
+    lines = read_serving_lines(spark, data_dir, "results")
+    table = serving.sink_recommendations_upsert(lines, scratch_path(spark, "serving"))
     return table.withColumn("item_ids", list_text("item_ids"))
 
 
@@ -54,9 +52,8 @@ def batch_recommend_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from the lists that earlier runs delivered, and refresh those of all users with a current record."""
     target = scratch_path(spark, "serving")
     serving.sink_recommendations_upsert(read_serving_lines(spark, data_dir, "results"), target)
-    return serving.refresh_recommendations(
-        spark, _record_source(data_dir), read_movie_vectors(spark, data_dir), target
-    ).rows
+    movies = read_movie_vectors(spark, data_dir)
+    return serving.refresh_recommendations(spark, _record_source(data_dir), movies, target).rows
 
 
 def latest_finished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,16 +85,14 @@ def delivered_target_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_accuracy_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the inference accuracy log and report its normalized entropy, accuracy and per-request AUC."""
-    return serving.score_accuracy_lines(
-        read_serving_lines(spark, data_dir, "accuracy"), scratch_path(spark, "accuracy")
-    ).rows
+    lines = read_serving_lines(spark, data_dir, "accuracy")
+    return serving.score_accuracy_lines(lines, scratch_path(spark, "accuracy")).rows
 
 
 def endpoint_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles, mean and throughput of every metric that each endpoint logs."""
-    return serving.report_endpoint_latency(
-        read_serving_lines(spark, data_dir, "metrics"), scratch_path(spark, "latency")
-    ).rows
+    lines = read_serving_lines(spark, data_dir, "metrics")
+    return serving.report_endpoint_latency(lines, scratch_path(spark, "latency")).rows
 
 
 def approximate_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seqrec.jobs.serving import answer_requests
-from seqrec.models import multitask_ranker, next_item, progressive, sequence_network
+from seqrec.models import multitask_ranker, network_training, next_item, progressive
+from seqrec.models.sequence_network import SequenceNetwork
 from seqrec.operators.periods import block_rows
 from seqrec.runtime import scratch_path
 from seqrec.sources.period_lines import scan_period_blocks
@@ -33,13 +34,13 @@ def progressive_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_sequence_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the attention network on rating sequences; one row per epoch with its loss and held-out metrics."""
     ratings, movies = read_complete(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
-    return sequence_network.train_sequence_network(ratings, movies, scratch_path(spark, "sequence_network")).rows
+    return network_training.train_sequence_network(ratings, movies, scratch_path(spark, "sequence_network")).rows
 
 
 def recommend_with_trained_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the attention network, and answer the request lines with its last checkpoint as the encoder."""
     ratings, movies = read_complete(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
-    trained = sequence_network.train_sequence_network(ratings, movies, scratch_path(spark, "sequence_network"))
-    network = sequence_network.SequenceNetwork.load(spark, trained.version.path)
+    trained = network_training.train_sequence_network(ratings, movies, scratch_path(spark, "sequence_network"))
+    network = SequenceNetwork.load(spark, trained.version.path)
     lines, records = read_serving_lines(spark, data_dir, "requests"), read_table(spark, data_dir, "sequence_records")
     return answer_requests(lines, records, network.items.rows, scratch_path(spark, "answers"), network.encode).rows

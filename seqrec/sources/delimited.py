@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seqrec.sources.files import with_line_numbers
 from seqrec.sources.tables import SCHEMAS, WATCH_EVENT_SCHEMA, WATCHER_SCHEMA
@@ -31,16 +32,12 @@ def scan_headerless(spark: SparkSession, path: str) -> DataFrame:
 def scan_named_columns(spark: SparkSession, path: str, schema: str, optional: Sequence[str] = ()) -> DataFrame:
     """Read the declared columns of a CSV with header by name, wherever they stand among others."""
     text = spark.read.csv(path, header=True, escape='"')
-    types = dict(column.split() for column in schema.split(","))
+    types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
     missing = [name for name in types if name not in text.columns and name not in optional]
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")
-    return text.select(
-        *[
-            (F.col(name) if name in text.columns else F.lit(None)).try_cast(kind).alias(name)
-            for name, kind in types.items()
-        ]
-    )
+    text = text.withColumns({name: F.lit(None) for name in optional if name not in text.columns})
+    return text.select(*[F.col(name).try_cast(kind).alias(name) for name, kind in types.items()])
 
 
 def union_logs(logs: Sequence[DataFrame]) -> DataFrame:

@@ -61,12 +61,12 @@ def with_line_numbers(records: DataFrame) -> DataFrame:
     A large file is read in many splits. Each split numbers its own records, and is then shifted by
     the sizes of the splits before it.
     """
-    located = materialize(
-        records.select(
-            "*", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_split")
-        ).withColumn("line_no", F.monotonically_increasing_id()),
-        "lines",
-    )
+    origin = {
+        "path": F.col("_metadata.file_path"),
+        "_split": F.col("_metadata.file_block_start"),
+        "line_no": F.monotonically_increasing_id(),
+    }
+    located = materialize(records.withColumns(origin), "lines")
     splits = located.groupBy("path", "_split").agg(F.count("*").alias("lines"), F.max("line_no").alias("last"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("_split"))
     shifts = splits.select("path", "_split", (lines_so_far - F.col("last")).alias("_shift"))

@@ -40,9 +40,8 @@ def decode_lists(records: DataFrame, lists: Mapping[str, tuple[str, str]] = RATI
     """Add the decoded lists, and a ``reason`` that is null, ``unreadable_list`` or ``uneven_lists``."""
     decoded = evaluated_once(records, **{name: lenient_list(text, kind) for name, (text, kind) in lists.items()})
     first, *others = lists
-    reason = F.when(~all_of(map(is_whole, lists)), "unreadable_list").when(
-        ~all_of(F.size(name) == F.size(first) for name in others), "uneven_lists"
-    )
+    is_even = all_of(F.size(name) == F.size(first) for name in others)
+    reason = F.when(~all_of(map(is_whole, lists)), "unreadable_list").when(~is_even, "uneven_lists")
     return decoded.withColumn("reason", reason)
 
 
@@ -110,9 +109,8 @@ def scan_sharded_sequences(spark: SparkSession, folder: str) -> DataFrame:
     records = decode_lists(with_line_numbers(text), _SHARD_LISTS).where(F.isnull("reason") & F.isnotnull("user_id"))
     files = materialize(records.groupBy("shard", "path").count(), "shard_files")
     found = dict(files.groupBy("shard").sum("count").take(len(expected) + 1))
-    wrong = {
-        s: (expected.get(s, 0), found.get(s, 0)) for s in expected | found if expected.get(s, 0) != found.get(s, 0)
-    }
+    compared = {shard: (expected.get(shard, 0), found.get(shard, 0)) for shard in expected | found}
+    wrong = {shard: (listed, readable) for shard, (listed, readable) in compared.items() if listed != readable}
     if wrong:
         raise ValueError(f"Shards differ from the counts file, as shard: (listed, readable): {wrong}")
 

@@ -117,9 +117,8 @@ def scan_prediction_log(lines: DataFrame) -> DataFrame:
 
     def in_range(candidate: Column) -> Column:
         has_weight = (candidate["weight"] >= 0) & is_finite(candidate["weight"])
-        return (
-            candidate["prediction"].between(0, 1) & ((candidate["label"] == 0) | (candidate["label"] == 1)) & has_weight
-        )
+        has_label = (candidate["label"] == 0) | (candidate["label"] == 1)
+        return candidate["prediction"].between(0, 1) & has_label & has_weight
 
     count_agrees = (F.size("_floats") % 3 == 1) & (F.try_element_at("_floats", F.lit(-1)) == n)
     return (

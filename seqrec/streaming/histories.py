@@ -14,7 +14,7 @@ from seqrec.operators.sequences import RATINGS, complete_rows, recent_sequences
 from seqrec.runtime import concurrently, evaluated_once
 from seqrec.sources.keyed_table import KeyedTable
 from seqrec.sources.records import RECORD_ORDER, RECORD_SCHEMA, check_records
-from seqrec.streaming.upserts import CATCH_UP, MaintainedTable, Trigger, upsert_stream
+from seqrec.streaming.upserts import CATCH_UP, MaintainedTable, Trigger, start_batches, upsert_stream
 
 BLOCK_SCHEMA = f"user_id bigint, {BLOCK_FIELDS}"
 
@@ -47,9 +47,8 @@ def feature_upsert_stream(records: DataFrame, root: str, trigger: Trigger = CATC
     def newest(rows: DataFrame) -> DataFrame:
         return newest_rows(rows.select(*records.columns), ["user_id"], RECORD_ORDER)
 
-    table, rejected = (
-        KeyedTable(spark, f"{root}/table", RECORD_SCHEMA, ["user_id"], newest), rejected_records(spark, root)
-    )
+    table = KeyedTable(spark, f"{root}/table", RECORD_SCHEMA, ["user_id"], newest)
+    rejected = rejected_records(spark, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         checked = check_records(batch)
@@ -59,8 +58,7 @@ def feature_upsert_stream(records: DataFrame, root: str, trigger: Trigger = CATC
             lambda: rejected.upsert(checked.rejected.dropDuplicates(["record_id"]), batch_id),
         )
 
-    writer = records.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint")
-    return MaintainedTable(writer.trigger(**trigger).start(), table)
+    return MaintainedTable(start_batches(records, apply, root, trigger), table)
 
 
 def stream_history_state(blocks: DataFrame, layout: PeriodLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -75,9 +73,8 @@ def stream_history_state(blocks: DataFrame, layout: PeriodLayout = DEFAULT_LAYOU
     stamped = blocks.select("user_id", F.struct("block", *lists, F.current_timestamp().alias("batch")).alias("block"))
     users = stamped.groupBy("user_id").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
     first_new = F.element_at("blocks.block", F.array_position("blocks.batch", F.array_max("blocks.batch")).cast("int"))
-    return history_as_of(
-        evaluated_once(users, first=F.greatest(first_new, F.lit(1))), "first", layout.blocks - 1, layout
-    )
+    users = evaluated_once(users, first_sampled=F.greatest(first_new, F.lit(1)))
+    return history_as_of(users, "first_sampled", layout.blocks - 1, layout)
 
 
 def period_sample_stream(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -30,6 +30,14 @@ class MaintainedTable:
         return self.table.read()
 
 
+def start_batches(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], root: str, trigger: Trigger
+) -> StreamingQuery:
+    """Hand each micro-batch's new or changed rows to ``apply``, resuming from the checkpoint under ``root``."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+    return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
+
+
 def upsert_stream(
     stream: DataFrame,
     root: str,
@@ -53,7 +61,4 @@ def upsert_stream(
             # A stateful batch commits its state only when it is read to the end.
             batch.write.format("noop").mode("append").save()
 
-    writer = (
-        stream.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint")
-    )
-    return MaintainedTable(writer.trigger(**trigger).start(), table)
+    return MaintainedTable(start_batches(stream, apply, root, trigger), table)

@@ -14,9 +14,10 @@ from seqrec.jobs.serving import answer_requests
 from seqrec.models import attention
 from seqrec.models.logistic import LogisticModel
 from seqrec.models.multitask_ranker import train_multitask_ranker
+from seqrec.models.network_training import train_sequence_network
 from seqrec.models.next_item import NextItemSettings, train_next_item_model
 from seqrec.models.progressive import train_progressively
-from seqrec.models.sequence_network import NetworkSettings, SequenceNetwork, train_sequence_network
+from seqrec.models.sequence_network import NetworkSettings, SequenceNetwork
 from seqrec.operators.periods import block_rows
 from seqrec.plans import training
 from seqrec.plans.common_sql import PERIOD_BLOCKS, RATING_SEQUENCES
