@@ -17,6 +17,7 @@ from seqrec.jobs.datasets import DATASETS, PERIOD_DATASETS, prepare_dataset
 from seqrec.jobs.expansion import fractal_expand
 from seqrec.jobs.periods import write_period_dataset
 from seqrec.jobs.serving import BATCH_TOP_K, REQUEST_SPLITS, refresh_recommendations
+from seqrec.jobs.training import MODELS, train_model
 from seqrec.operators.expansion import BLOCK_RATE, ELEMENT_RATE
 from seqrec.operators.sequences import complete_rows
 from seqrec.session import build_session
@@ -62,6 +63,10 @@ def _recommend(spark: SparkSession, vectors: str, **options) -> JobResult:
     return refresh_recommendations(spark, item_vectors=item_vectors, **options)
 
 
+def _train(spark: SparkSession, model: str, data_dir: str, output: str) -> JobResult:
+    return train_model(spark, model, data_dir, output)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seqrec", description="Sequential-recommendation data jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -99,6 +104,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--users", type=int)
     add("--shards", type=int)
 
+    add = command("train", _train, "Train a model on a folder of tables, resuming if the output has checkpoints.")
+    add("model", choices=MODELS)
+    add("data_dir")
+    add("output")
+
     add = command("recommend", _recommend, "Refresh every user's stored recommendations.")
     add("--source", required=True, help="sequence records: parquet://PATH, json://PATH or jdbc:URL#TABLE")
     add("--vectors", required=True, help="a Parquet table of movie_id and embedding")

@@ -17,7 +17,13 @@ from seqrec.operators.dictionaries import RATER_FEATURES, coded_watchers, dense_
 from seqrec.operators.filters import MIN_REVIEWS, kcore_filter, split_users_by_id, users_in_every_log
 from seqrec.operators.groups import lookup
 from seqrec.operators.profiling import dataset_stats, sequence_stats
-from seqrec.operators.samples import HISTORY_LENGTH, sequence_training_rows, train_and_eval_rows
+from seqrec.operators.samples import (
+    HISTORY_LENGTH,
+    TRAIN_CANDIDATES,
+    rating_ranking_samples,
+    sequence_training_rows,
+    train_and_eval_rows,
+)
 from seqrec.operators.sequences import (
     RATINGS,
     WATCH_ORDER,
@@ -190,3 +196,10 @@ def write_training_rows(
 def sharded_evaluation_rows(spark: SparkSession, folder: str, length: int = HISTORY_LENGTH) -> DataFrame:
     """Globally indexed evaluation rows of a sharded data set, whose item ids count from 0 and are shifted by one."""
     return sequence_training_rows(scan_sharded_sequences(spark, folder), length, id_shift=1).drop("history_ratings")
+
+
+def sharded_ranking_samples(spark: SparkSession, folder: str, candidates: int = TRAIN_CANDIDATES) -> DataFrame:
+    """Ranking samples of a sharded data set. It has no times, so every entry gets the same one."""
+    sequences = scan_sharded_sequences(spark, folder).select("user_id", "item_ids", "ratings")
+    timed = sequences.withColumn("timestamps", filled_like("item_ids", F.lit(1).cast("bigint")))
+    return rating_ranking_samples(sequence_entries(timed, RATINGS), candidates)

@@ -71,10 +71,12 @@ def binned_auc(rows: DataFrame, keys: Sequence[str], tolerance: float = 0.005) -
         F.count("*").alias("n"), (F.min(prediction) < F.max(prediction)).alias("mixed"), *named(class_weights())
     )
     in_doubt = F.sum(F.when(F.col("mixed"), F.col("positive_weight") * F.col("negative_weight")).otherwise(0.0))
+    # The slight margin keeps an error that lies exactly on the bound from being rounded over it.
+    allowed = 0.99 * tolerance * _pair_weight()
     estimates = materialize(
         bins.withColumn("negative_so_far", F.sum("negative_weight").over(Window.partitionBy(*keys).orderBy("bin")))
         .groupBy(*keys)
-        .agg(F.sum("n").alias("n"), _area(), (in_doubt / 2 > tolerance * _pair_weight()).alias("loose")),
+        .agg(F.sum("n").alias("n"), _area(), (in_doubt / 2 > allowed).alias("loose")),
         "auc_estimates",
     )
     tight, loose = estimates.where(~F.col("loose")).drop("loose"), estimates.where("loose").select(*keys, "n")

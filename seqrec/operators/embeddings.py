@@ -18,6 +18,7 @@ from seqrec.functions.vectors import add, dot
 from seqrec.operators.groups import lookup
 from seqrec.operators.sequences import SequenceLayout, collect_lists
 from seqrec.operators.vector_table import VectorBlock, VectorTable, extended_schema
+from seqrec.runtime import spread
 
 # An encoder adds a ``vector`` to rows that have a list ``history``. It is told which columns identify a row.
 Encoder = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -57,7 +58,7 @@ def compose_position_time_vectors(
         F.least("recency", F.lit(MAX_POSITION_INDEX)).alias("position_index"),
         time_bucket("unix_timestamp", F.max("unix_timestamp").over(user), time_scale).alias("time_bucket"),
     )
-    parts = embedding_lookup(rows, items, "movie_id", "_item", width)
+    parts = embedding_lookup(spread(rows, "user_id"), items, "movie_id", "_item", width)
     parts = lookup(parts, positions.toDF("position_index", "_position"), "position_index")
     parts = lookup(parts, times.toDF("time_bucket", "_time"), "time_bucket")
     return parts.select(*rows.columns, add(add("_item", "_position", math.sqrt(width)), "_time").alias("vector"))

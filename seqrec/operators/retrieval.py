@@ -71,7 +71,12 @@ def _best_columns(scores: np.ndarray, wanted: np.ndarray) -> Ragged:
     cutoffs = np.empty(len(scores))
     for k in np.unique(wanted):
         cutoffs[wanted == k] = np.partition(scores[wanted == k], -k, axis=1)[:, -k]
-    reaches_cutoff = scores >= np.maximum(cutoffs, np.finfo(float).min)[:, None]
+    cutoffs = np.maximum(cutoffs, np.finfo(float).min)[:, None]
+    reaches_cutoff = scores >= cutoffs
+    if np.count_nonzero(reaches_cutoff) > scores.size // 16:
+        # Many copies tie at the cutoff, and only the leftmost can win.
+        ties = scores == cutoffs
+        reaches_cutoff &= ~ties | (np.cumsum(ties, axis=1, dtype=np.int32) <= wanted[:, None])
     rows, columns = np.divmod(np.flatnonzero(reaches_cutoff), scores.shape[1])
     ranked = Ragged(columns[np.lexsort((-scores[rows, columns], rows))], np.bincount(rows, minlength=len(scores)))
     return Ragged(ranked.values[ranked.places < wanted[rows]], np.minimum(ranked.lengths, wanted))

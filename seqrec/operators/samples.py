@@ -22,6 +22,7 @@ from seqrec.functions.items import hash_feature
 from seqrec.operators.dictionaries import WATCHER_FEATURES, coded_watchers
 from seqrec.operators.filters import filter_min_length, users_in_every_log
 from seqrec.operators.sequences import RATINGS, WATCH_ORDER, SequenceLayout, recent_sequences, sequence_ends
+from seqrec.runtime import spread
 
 HISTORY_LENGTH = 200
 OUTPUT_SLOTS = 11
@@ -56,6 +57,11 @@ def watch_entries(events: DataFrame) -> DataFrame:
     )
 
 
+def _rating_layout(ratings: DataFrame) -> SequenceLayout:
+    """Entries of prepared sequences keep their ``position``; a raw log is ordered by time."""
+    return RATINGS.by_position() if "position" in ratings.columns else RATINGS
+
+
 def _rating_lists(sequences: DataFrame) -> list[str]:
     return [name for name in RATINGS.lists if name in sequences.columns]
 
@@ -100,8 +106,7 @@ def train_and_eval_rows(
     ratings: DataFrame, length: int = HISTORY_LENGTH, newest_first: bool = False, id_shift: int = 0
 ) -> DataFrame:
     """Leave-last-out rows: ``eval`` targets a user's last entry, ``train`` the one before it."""
-    layout = RATINGS.by_position() if "position" in ratings.columns else RATINGS
-    sequences = recent_sequences(ratings, layout, length + 2)
+    sequences = spread(recent_sequences(ratings, _rating_layout(ratings), length + 2), "user_id")
     both = sequences.select("user_id", F.explode(F.lit(["train", "eval"])).alias("split"), *RATINGS.lists)
     held_out = (F.col("split") == "train").cast("int")
     return sequence_training_rows(leave_last_out(both, held_out), length, newest_first, id_shift)
@@ -179,7 +184,8 @@ def rating_ranking_samples(ratings: DataFrame, candidates: int = TRAIN_CANDIDATE
         "candidate_labels": F.transform("candidate_ratings", lambda rating: binarize_rating(rating)),
         "query_time": F.array_max("history_timestamps"),
     }
-    return _history_and_candidates(ratings, RATINGS, candidates, context_slots=1).select(*named(columns))
+    samples = _history_and_candidates(ratings, _rating_layout(ratings), candidates, context_slots=1)
+    return samples.select(*named(columns))
 
 
 def watch_ranking_samples(events: DataFrame, profiles: DataFrame, candidates: int = TRAIN_CANDIDATES) -> DataFrame:

@@ -11,6 +11,7 @@ from seqrec.operators import batching, samples
 from seqrec.operators.filters import filter_min_length
 from seqrec.operators.samples import HISTORY_LENGTH, INFERENCE_CANDIDATES, TRAIN_CANDIDATES
 from seqrec.operators.sequences import RATINGS, WATCH_ORDER, SequenceLayout, group_sequences, recent_sequences
+from seqrec.runtime import spread
 from seqrec.sources.tables import read_complete, read_table
 
 # A user's id is a context feature only from this many events on; with fewer the model would overfit it.
@@ -24,7 +25,7 @@ ROW_COPIES = 3
 
 def _evaluation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = read_complete(spark, data_dir, "ratings")
-    return samples.sequence_training_rows(recent_sequences(ratings, RATINGS, HISTORY_LENGTH + 1))
+    return samples.sequence_training_rows(spread(recent_sequences(ratings, RATINGS, HISTORY_LENGTH + 1), "user_id"))
 
 
 def _watch_sequences(spark: SparkSession, data_dir: str, *lists: str, longer_than: int = 0) -> DataFrame:

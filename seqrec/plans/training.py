@@ -5,42 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seqrec.jobs.serving import answer_requests
-from seqrec.models import multitask_ranker, network_training, next_item, progressive
+from seqrec.jobs.training import train_model
 from seqrec.models.sequence_network import SequenceNetwork
-from seqrec.operators.periods import block_rows
 from seqrec.runtime import scratch_path
-from seqrec.sources.period_lines import scan_period_blocks
-from seqrec.sources.tables import read_complete, read_serving_lines, read_table
+from seqrec.sources.tables import read_serving_lines, read_table
+from seqrec.sources.versions import JobResult
+
+
+def _trained(spark: SparkSession, data_dir: str, model: str) -> JobResult:
+    return train_model(spark, model, data_dir, scratch_path(spark, model))
 
 
 def train_next_item_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn movie vectors from rating sequences, and recommend ten movies for each user's held-out last entry."""
-    ratings, movies = read_complete(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
-    return next_item.train_next_item_model(ratings, movies, scratch_path(spark, "next_item_model")).rows
+    return _trained(spark, data_dir, "next-item").rows
 
 
 def train_multitask_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to predict eight kinds of action on videos, and score the candidates of held-out users."""
-    events, profiles = read_table(spark, data_dir, "watch_log"), read_table(spark, data_dir, "user_profiles")
-    return multitask_ranker.train_multitask_ranker(events, profiles, scratch_path(spark, "ranker")).rows
+    return _trained(spark, data_dir, "multitask-ranker").rows
 
 
 def progressive_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a ranker period by period, and return its predictions for each following period."""
-    blocks = block_rows(scan_period_blocks(read_table(spark, data_dir, "period_lines")).accepted)
-    return progressive.train_progressively(blocks, scratch_path(spark, "progressive_ranker")).rows
+    return _trained(spark, data_dir, "progressive-ranker").rows
 
 
 def train_sequence_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the attention network on rating sequences; one row per epoch with its loss and held-out metrics."""
-    ratings, movies = read_complete(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
-    return network_training.train_sequence_network(ratings, movies, scratch_path(spark, "sequence_network")).rows
+    return _trained(spark, data_dir, "sequence-network").rows
 
 
 def recommend_with_trained_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the attention network, and answer the request lines with its last checkpoint as the encoder."""
-    ratings, movies = read_complete(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
-    trained = network_training.train_sequence_network(ratings, movies, scratch_path(spark, "sequence_network"))
-    network = SequenceNetwork.load(spark, trained.version.path)
+    network = SequenceNetwork.load(spark, _trained(spark, data_dir, "sequence-network").version.path)
     lines, records = read_serving_lines(spark, data_dir, "requests"), read_table(spark, data_dir, "sequence_records")
     return answer_requests(lines, records, network.items.rows, scratch_path(spark, "answers"), network.encode).rows

@@ -102,7 +102,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     tasks = cores(rows.sparkSession)
     if rows.isStreaming or source_bytes(rows) >= tasks * _SPREAD_BYTES_PER_CORE:
         return rows
-    return rows.repartition(tasks, *keys)
+    # Spark would drop a shuffle on the bare keys after one that it has merged into few tasks.
+    return rows.repartition(tasks, F.xxhash64(*keys)) if keys else rows.repartition(tasks)
 
 
 def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -1,0 +1,4 @@
+import os
+
+# NumPy's threads would spin against Spark's for the same cores.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

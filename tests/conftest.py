@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -22,13 +23,32 @@ LARGE_DATA_PLANS = {
 }
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    items.sort(key=lambda item: item.get_closest_marker("run_ahead") is not None)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_ahead(request: pytest.FixtureRequest):
+    """Start the checks of all selected ``run_ahead`` tests in the background, since one test leaves most cores idle."""
+    checks = {
+        item: marker.kwargs["make"](request.getfixturevalue, **item.callspec.params)
+        for item in request.session.items
+        if (marker := item.get_closest_marker("run_ahead"))
+    }
+    pool = ThreadPoolExecutor(4)
+    yield {item: pool.submit(check) for item, check in checks.items()}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Tests run thousands of tiny jobs, for which the JVM's optimizing compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms6g",
+        # Nobody looks at the plans and stages of the thousands of tiny jobs, so Spark needn't render or keep them.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "5",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from seqrec.functions.actions import ACTION_FLAGS
 from seqrec.jobs.datasets import prepare_dataset
-from seqrec.jobs.preparation import sharded_evaluation_rows, write_training_rows
+from seqrec.jobs.preparation import sharded_evaluation_rows, sharded_ranking_samples, write_training_rows
 from seqrec.operators.dictionaries import WATCHER_FEATURES
 from seqrec.operators.sequences import RATINGS, sequence_entries
 from seqrec.runtime import local_frame
@@ -144,6 +144,8 @@ def test_shards_make_a_round_trip_with_a_global_index(large_spark, output):
     assert found == [(index, index % 20, *record) for index, record in enumerate(sorted(records))]
     first = sharded_evaluation_rows(large_spark, output, length=2).orderBy("row_index").first()
     assert (first["history_ids"], first["target_id"]) == ([1, 0], 2)
+    samples = sharded_ranking_samples(large_spark, output, candidates=1)
+    assert rows_of(samples, "history_ids", "candidate_ids") == [([user], [user + 1]) for user in range(40)]
 
     write_lines(Path(output) / "shards" / "shard=2" / "stray.csv", "99,1,1.0")
     with pytest.raises(ValueError, match=r"2: \(20, 21\)"):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -88,6 +90,14 @@ def test_global_numbers_and_totals_run_through_all_partitions(large_spark):
     assert "SinglePartition" not in physical_plan(numbered) + physical_plan(totals)
 
 
+def test_row_numbers_stay_the_same_when_all_shuffle_output_is_lost(large_spark):
+    numbered = Groups.of(skewed(large_spark), "key").numbered(["value"], "place").rows()
+    before = numbered.collect()
+    environment = large_spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert Counter(numbered.collect()) == Counter(before)
+
+
 def test_a_long_run_of_copies_is_complete(spark):
     copies = repeat_rows(spark.range(3).withColumn("times", F.col("id") * 25_000), "times", "copy")
     summary = copies.groupBy("id").agg(F.count("*"), F.count_distinct("copy"), F.max("copy"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -25,23 +25,18 @@ def expected_sql(name: str) -> str | None:
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
 
-def compare(name: str, spark, data_dir: str) -> None:
+def compare(spark, data_dir: str, name: str) -> None:
     rows = QUERIES[name](spark, data_dir)
     assert_matches_sql(rows, expected_sql(name), data_dir)
     assert "NestedLoop" not in physical_plan(rows) and "Cartesian" not in physical_plan(rows)
 
 
-@pytest.fixture(scope="module")
-def comparisons(request: pytest.FixtureRequest):
-    """Start the selected comparisons side by side, since each alone leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_sql]
-    inputs = {case["setup"]: [request.getfixturevalue(name) for name in SETUPS[case["setup"]]] for case in cases}
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["setup"]): pool.submit(compare, case["name"], *inputs[case["setup"]]) for case in cases}
-    pool.shutdown(cancel_futures=True)
+def comparison(fixture, name: str, setup: str):
+    return partial(compare, *map(fixture, SETUPS[setup]), name)
 
 
+@pytest.mark.run_ahead(make=comparison)
 @pytest.mark.parametrize("setup", SETUPS)
 @pytest.mark.parametrize("name", [name for name in QUERIES if expected_sql(name)])
-def test_query_matches_its_sql(comparisons, name, setup):
-    comparisons[name, setup].result()
+def test_query_matches_its_sql(request, started_ahead, name, setup):
+    started_ahead[request.node].result()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seqrec.jobs.features import MOVIE_FEATURES, ingest_movies, ingest_user_records, rejected_records
 from seqrec.plans.features_sql import INGEST_USER_FEATURES
 from seqrec.runtime import local_frame
-from seqrec.sources import keyed_table
+from seqrec.sources import feature_group, keyed_table
 from seqrec.sources.feature_group import FeatureGroup
 from seqrec.sources.keyed_table import KeyedTable
 from seqrec.sources.tables import SCHEMAS, read_table
@@ -55,13 +55,14 @@ def test_later_upserts_win_while_parts_are_folded(spark, output, monkeypatch):
 
 
 def test_loads_may_overlap_come_in_any_order_and_stop_halfway(spark, odd_dir, output, monkeypatch):
-    def stop(*_):
-        raise Stopped
+    class StoppingTable(KeyedTable):
+        def upsert(self, *_):
+            raise Stopped
 
     records = read_table(spark, odd_dir, "sequence_records")
     ingest_user_records(records.where("record_id > 120"), output)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(KeyedTable, "upsert", stop)
+        patch.setattr(feature_group, "KeyedTable", StoppingTable)
         ingest_user_records(records.where("record_id < 50"), output)
     group = ingest_user_records(records.where("record_id < 150").union(records.where("record_id < 60")), output)
 
