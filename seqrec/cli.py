@@ -87,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     add("dataset", choices=DATASETS)
     add("folder")
     add("output")
-    add("--expected-items", type=int, default=argparse.SUPPRESS, help="fail unless so many distinct items are found")
+    add("--expected-items", type=int, default=argparse.SUPPRESS, help="for ratings and reviews: their item count")
 
     add = command("expand", _expand, "Grow a Parquet rating log into a far larger look-alike.")
     add("ratings")

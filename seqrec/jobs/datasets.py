@@ -23,17 +23,20 @@ def _parquet_tables(spark: SparkSession, folder: str, output: str, expected_item
     return prepare_ratings(*tables, output, expected_items)
 
 
-def _colon_files(spark: SparkSession, folder: str, output: str, expected_items: int | None) -> JobResult:
+def _colon_files(
+    spark: SparkSession, folder: str, output: str, expected_items: int | None, encoding: str = "ISO-8859-1"
+) -> JobResult:
     ratings = scan_delimited(spark, f"{folder}/ratings.dat", SCHEMAS["ratings"], "::")
     profiles = scan_delimited(spark, f"{folder}/users.dat", f"user_id bigint, {RATER_SCHEMA}", "::")
-    movies = scan_delimited(spark, f"{folder}/movies.dat", SCHEMAS["movies"], "::", encoding="ISO-8859-1")
+    movies = scan_delimited(spark, f"{folder}/movies.dat", SCHEMAS["movies"], "::", encoding=encoding)
     return prepare_ratings(ratings, profiles, movies, output, expected_items)
 
 
-def _comma_files(spark: SparkSession, folder: str, output: str, expected_items: int | None) -> JobResult:
-    ratings, movies = (
-        scan_delimited(spark, f"{folder}/{name}.csv", SCHEMAS[name], header=True) for name in ("ratings", "movies")
-    )
+def _comma_files(
+    spark: SparkSession, folder: str, output: str, expected_items: int | None, encoding: str = "UTF-8"
+) -> JobResult:
+    ratings = scan_delimited(spark, f"{folder}/ratings.csv", SCHEMAS["ratings"], header=True)
+    movies = scan_delimited(spark, f"{folder}/movies.csv", SCHEMAS["movies"], header=True, encoding=encoding)
     return prepare_ratings(ratings, None, movies, output, expected_items)
 
 
@@ -72,7 +75,11 @@ PERIOD_DATASETS = {
 
 
 def prepare_dataset(spark: SparkSession, name: str, folder: str, output: str, **options) -> JobResult:
-    """Run the preparation that a data set needs. ``expected_items=None`` turns off its completeness check."""
+    """Run the preparation that a data set needs.
+
+    Rating and review data sets take ``expected_items``, where None turns off the completeness check.
+    Those with a catalog file take its ``encoding``.
+    """
     if name not in DATASETS:
         raise ValueError(f"Unknown data set {name!r}; choose from {sorted(DATASETS)}")
     return DATASETS[name](spark, folder, output, **options)

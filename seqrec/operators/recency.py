@@ -65,6 +65,5 @@ def gap_buckets(sequences: DataFrame, rule: Callable[[np.ndarray], np.ndarray] =
                 {"user_id": rows.values, "position": rows.places.astype(np.int32), "buckets": buckets}
             )
 
-    return spread(sequences.select("user_id", "timestamps"), "user_id").mapInArrow(
-        bucket, "user_id bigint, position int, buckets array<int>"
-    )
+    with_history = sequences.select("user_id", "timestamps").where(F.size("timestamps") > 1)
+    return spread(with_history, "user_id").mapInArrow(bucket, "user_id bigint, position int, buckets array<int>")

@@ -96,7 +96,7 @@ def cores(spark: SparkSession) -> int:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input to all cores ahead of costly work per row. Large input is left alone.
 
-    Computed rows pass the ``keys`` that identify them: a retried task may round a value differently,
+    Computed rows pass the ``keys`` that identify them: a retried task may get other last digits,
     and must still send each row where the first attempt did.
     """
     tasks = cores(rows.sparkSession)

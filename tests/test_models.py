@@ -22,6 +22,7 @@ from seqrec.operators.periods import block_rows
 from seqrec.plans import training
 from seqrec.plans.common_sql import PERIOD_BLOCKS, RATING_SEQUENCES
 from seqrec.plans.features_sql import WATCH_TASK_LABELS
+from seqrec.plans.serving_sql import RECOMMEND_REQUESTS
 from seqrec.runtime import local_frame
 from seqrec.sources.period_lines import scan_period_blocks
 from seqrec.sources.tables import SCHEMAS, read_table
@@ -213,3 +214,9 @@ def test_the_network_learns_in_waves_resumes_and_serves(spark, large_spark, tmp_
     no_records = local_frame(spark, [], SCHEMAS["sequence_records"])
     answers, _ = answer_requests(request, no_records, network.items.rows, str(tmp_path / "answers"), network.encode)
     assert 23 in answers.first()["item_ids"]
+
+
+def test_the_trained_network_answers_the_same_requests_as_the_mean_encoder(spark, odd_dir):
+    answers = training.recommend_with_trained_network(spark, odd_dir)
+    expected = f"SELECT * REPLACE (len(item_ids) > 0 AS item_ids) FROM ({RECOMMEND_REQUESTS})"
+    assert_matches_sql(answers.withColumn("item_ids", F.array_size("item_ids") > 0), expected, odd_dir)
