@@ -7,11 +7,10 @@ exactly, and the search probes as deep as their true matches need for the wanted
 from __future__ import annotations
 
 import math
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqrec.functions.batches import from_ragged, to_matrix
@@ -88,6 +87,14 @@ def _cluster_sizes(rows: DataFrame, clusters: int) -> np.ndarray:
     return np.array([sizes.get(cluster, 0) for cluster in range(clusters)])
 
 
+def _cluster_grids(spark: SparkSession, items: np.ndarray, queries: np.ndarray) -> DataFrame:
+    """The tile grid of each of at most ``MAX_CLUSTERS`` clusters, from its numbers of items and queries."""
+    shards, groups = (np.maximum(-(-counts // TILE_ROWS.of(spark)), 1) for counts in (items, queries))
+    first_tiles = np.cumsum(shards * groups) - shards * groups
+    grids = np.column_stack([np.arange(len(items)), shards, groups, first_tiles])
+    return local_frame(spark, grids.tolist(), "_cluster int, _shards int, _groups int, _first_tile int")
+
+
 def clustered_top_k(
     queries: DataFrame, corpus: VectorTable, k: int, recall: float = 0.96, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -116,20 +123,11 @@ def clustered_top_k(
         lambda: _cluster_sizes(items, len(centres)),
         lambda: _probes_for_recall(sample, centres, corpus, items, k, recall),
     )
-    routed = materialize(spread(queries).withColumn("_cluster", _clusters_of_query(centres, sizes, probes)), "routed")
-    routed = routed.withColumn("_cluster", F.explode("_cluster"))
+    routed = spread(queries, *query_keys(queries)).withColumn("_cluster", _clusters_of_query(centres, sizes, probes))
+    routed = materialize(routed, "routed").withColumn("_cluster", F.explode("_cluster"))
 
-    shards, groups = (
-        np.maximum(-(-counts // TILE_ROWS.of(spark)), 1).tolist()
-        for counts in (sizes, _cluster_sizes(routed, len(centres)))
-    )
-    first_tiles = accumulate((a * b for a, b in zip(shards, groups)), initial=0)
-    grids = local_frame(
-        spark,
-        zip(range(len(centres)), shards, groups, first_tiles),
-        "_cluster int, _shards int, _groups int, _first int",
-    )
-    grid, grids = TileGrid("_shards", "_groups", "_first"), F.broadcast(grids)
+    grid = TileGrid("_shards", "_groups", "_first_tile")
+    grids = F.broadcast(_cluster_grids(spark, sizes, _cluster_sizes(routed, len(centres))))
     return best_in_tiles(
         grid.deal_queries(routed.join(grids, "_cluster")),
         grid.deal_items(items.join(grids, "_cluster")),

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqrec.functions.columns import ColumnLike, as_column, named
+from seqrec.functions.columns import ColumnLike, as_column, named, struct_of
 from seqrec.operators.groups import Groups
 from seqrec.operators.ordering import repeat_rows
 from seqrec.runtime import materialize
@@ -91,7 +91,7 @@ def marginal_distribution(ratings: DataFrame, factors: dict[str, tuple[list[floa
         .withColumn("factor", F.explode("factors"))
         .select("matrix", "axis", "ids", (F.col("total") * F.col("factor")).alias("total"))
     )
-    runs = Groups.of(scaled, "matrix", "axis").running([F.desc("total")], last_rank="ids").rows()
+    runs = Groups.of(scaled, "matrix", "axis").running([F.desc("total"), "ids"], last_rank="ids").rows()
     rank = (F.col("last_rank") - F.col("step")).alias("rank")
     return repeat_rows(runs, "ids", "step").select("matrix", "axis", rank, "total")
 
@@ -99,11 +99,8 @@ def marginal_distribution(ratings: DataFrame, factors: dict[str, tuple[list[floa
 def _rules(rows: DataFrame, **rules: tuple[Column, Column]) -> DataFrame:
     """One row per rule from its aggregates for the rows checked and the violations."""
     results = [
-        F.struct(
-            F.lit(rule).alias("rule"),
-            *[F.coalesce(n, F.lit(0)).alias(name) for name, n in zip(("checked", "violations"), counts)],
-        )
-        for rule, counts in rules.items()
+        struct_of(rule=F.lit(rule), checked=F.zeroifnull(checked), violations=F.zeroifnull(violations))
+        for rule, (checked, violations) in rules.items()
     ]
     return rows.agg(F.array(*results).alias("rules")).select(F.inline("rules"))
 
@@ -115,22 +112,17 @@ def validate_dataset(
 
     Without ``expected_items``, every catalog movie is expected to be rated.
     """
-    rated = (
-        ratings.groupBy("movie_id")
-        .count()
-        .join(movies.select("movie_id", F.lit(True).alias("known")), "movie_id", "left")
-    )
-    expected = movies.agg(F.count("*")).scalar() if expected_items is None else F.lit(expected_items)
+    known = movies.select("movie_id", F.lit(True).alias("known"))
+    rated = ratings.groupBy("movie_id").count().join(known, "movie_id", "left")
+    expected = movies.count() if expected_items is None else expected_items
     rows, is_readable = F.sum("count"), ~F.col("reason").eqNullSafe("unreadable_list")
-    rating_rules = _rules(
-        rated,
-        rating_id_positive=(rows, F.sum(F.when(F.col("movie_id") < 1, F.col("count")))),
-        rating_id_known=(rows, F.sum(F.when(F.isnull("known"), F.col("count")))),
-        item_count=(rows, F.count("*")),
-    )
-    off_by = F.when(F.col("rule") == "item_count", F.abs(F.col("violations") - expected)).otherwise(F.col("violations"))
     reports = [
-        rating_rules.withColumn("violations", off_by),
+        _rules(
+            rated,
+            rating_id_positive=(rows, F.sum(F.when(F.col("movie_id") < 1, F.col("count")))),
+            rating_id_known=(rows, F.sum(F.when(F.isnull("known"), F.col("count")))),
+            item_count=(rows, F.abs(F.count("*") - expected)),
+        ),
         _rules(movies, catalog_id_positive=(F.count("*"), F.count_if(F.col("movie_id") < 1))),
         _rules(
             decoded,

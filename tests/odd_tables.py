@@ -255,9 +255,8 @@ def _serving_lines(rng: random.Random) -> list[tuple]:
         metrics_line("bare"),
         metrics_line("a", 0, [], TotalLatencyMs="free"),
     ]
-    calls += [metrics_line(TotalLatencyMs=bad) for bad in ("5", True, [1])] + [
-        metrics_line(bad, CacheHit=1) for bad in (None, 5)
-    ]
+    calls += [metrics_line(TotalLatencyMs=bad) for bad in ("5", True, [1])]
+    calls += [metrics_line(bad, CacheHit=1) for bad in (None, 5)]
     calls += [metrics_line("a", bad, CacheHit=1) for bad in (None, "5", 5.0)]
     for declared in ("x", [None], ["x"], [{"Name": "x"}], [{"Name": 1, "Unit": "u"}], [{"Name": "x", "Unit": "u"}] * 2):
         calls.append(metrics_line("a", 0, declared, x=1))
