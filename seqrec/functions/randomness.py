@@ -38,7 +38,8 @@ def uniform_int(bits: Column, low: int, high: ColumnLike) -> Column:
     return F.pmod(bits, as_column(high) + (1 - low)) + low
 
 
-def _mix(state: np.ndarray) -> np.ndarray:
+def mix_bits(state: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit values; different values stay different."""
     state = (state ^ (state >> 30)) * _MULTIPLIERS[0]
     state = (state ^ (state >> 27)) * _MULTIPLIERS[1]
     return state ^ (state >> 31)
@@ -46,7 +47,7 @@ def _mix(state: np.ndarray) -> np.ndarray:
 
 def bit_streams(bits: np.ndarray, length: int) -> np.ndarray:
     """Stretch each value of :func:`draw` into a row of ``length`` independent 64-bit draws."""
-    return _mix(bits.astype(np.uint64)[:, None] + np.arange(1, length + 1, dtype=np.uint64) * _INCREMENT)
+    return mix_bits(bits.astype(np.uint64)[:, None] + np.arange(1, length + 1, dtype=np.uint64) * _INCREMENT)
 
 
 def generator(*bits: int) -> np.random.Generator:
@@ -70,7 +71,7 @@ def permute(places: np.ndarray, size: int, *key: int) -> np.ndarray:
     while len(pending):
         row, column = np.divmod(moved[pending], side)
         for step_key in step_keys:
-            row, column = column, (row + (_mix(column + step_key) >> 1)) % side
+            row, column = column, (row + (mix_bits(column + step_key) >> 1)) % side
         moved[pending] = row * side + column
         pending = pending[moved[pending] >= size]
     return moved.astype(np.int64)

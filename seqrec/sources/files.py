@@ -22,6 +22,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, resolved as Spark's own readers and writers would."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_once(rows: DataFrame, path: str) -> None:
+    """Write a Parquet table that appears whole or not at all. If it is there already, nothing happens."""
+    file_system, target = _locate(rows.sparkSession, path)
+    if file_system.exists(target):
+        return
+    draft = f"{target.getParent().toString()}/draft-{uuid.uuid4().hex}"
+    rows.write.parquet(draft)
+    if not file_system.rename(_locate(rows.sparkSession, draft)[1], target):
+        raise OSError(f"Could not move {draft} to {path}")
+
+
 def folder_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
