@@ -6,7 +6,7 @@ import operator
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str | int | float
@@ -17,6 +17,19 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else F.lit(value)
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A lower-case working name that none of the frame's columns has, in any case."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from seqrec.functions.columns import ColumnLike, as_column, named
+from seqrec.functions.columns import ColumnLike, as_column, column_named, named, unused_name
 from seqrec.operators.ordering import Order, attach_bounded, number_rows, running_totals
 from seqrec.runtime import HEAVY_KEY_ROWS, LARGE_INPUT_BYTES, joins_by_broadcast, shuffle_partitions, source_bytes
 
@@ -48,7 +48,7 @@ def _salt(rows: DataFrame, salts: int) -> Column:
     Computed decimals stay out of it: they may differ in a retried task, and the salt must not.
     """
     ids = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType | StringType)]
-    return F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(salts))
+    return F.pmod(F.hash(F.spark_partition_id(), *map(column_named, ids)), F.lit(salts))
 
 
 @dataclass(frozen=True)
@@ -165,8 +165,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     if is_heavy is None:
         return rows.join(table, keys, how)
     salts = min(shuffle_partitions(rows.sparkSession) * 4, _MAX_JOIN_SALTS)
-    salted = rows.withColumn("_salt", F.when(is_heavy, _salt(rows, salts)).otherwise(0))
+    salt = unused_name(rows, "_salt")
+    salted = rows.withColumn(salt, F.when(is_heavy, _salt(rows, salts)).otherwise(0))
     # A key's fingerprint depends on its type, so both sides must have the same.
-    table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys})
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))))
+    return salted.join(repeated, [*keys, salt], how).drop(salt)

@@ -75,7 +75,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write rows as a new Parquet table and return that table."""
     rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def materialize(rows: DataFrame, name: str = "rows") -> DataFrame:
