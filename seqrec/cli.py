@@ -113,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--source", required=True, help="sequence records: parquet://PATH, json://PATH or jdbc:URL#TABLE")
     add("--vectors", required=True, help="a Parquet table of movie_id and embedding")
     add("--target", required=True)
+    add("--store-uri", help="where to write the lists back, if not under the target")
     add("--top-k", type=int, default=BATCH_TOP_K)
     add("--user-limit", type=int)
     add("--splits", type=int, default=REQUEST_SPLITS)

@@ -148,13 +148,15 @@ def jagged_transpose(lists: ColumnLike, outer: int, inner: int) -> Column:
     return gather_positions(lists, sources)
 
 
-def split_recent_window(values: ColumnLike, window: int, context: int, targets: ColumnLike) -> tuple[Column, Column]:
+def split_recent_window(
+    values: ColumnLike, window: int, context: ColumnLike, targets: ColumnLike
+) -> tuple[Column, Column]:
     """The old history, and the recent part: context slots, the last ``window`` events and the targets."""
     old, recent = split_history_candidates(drop_head(values, context), as_column(targets) + window)
     return old, F.concat(head(values, context), recent)
 
 
-def join_recent_window(old: ColumnLike, recent: ColumnLike, context: int) -> Column:
+def join_recent_window(old: ColumnLike, recent: ColumnLike, context: ColumnLike) -> Column:
     """Undo :func:`split_recent_window`."""
     return jagged_concat_prefix(old, recent, context)
 
@@ -199,11 +201,12 @@ class ContextFeature(NamedTuple):
     min_length: int = 0
 
 
-def prepend_context(values: ColumnLike, features: Sequence[ContextFeature]) -> Column:
-    """Put fixed-width context features in front of a sequence; too short a sequence gets zeros."""
+def prepend_context(values: ColumnLike, features: Sequence[ContextFeature], length: ColumnLike | None = None) -> Column:
+    """Put fixed-width context features in front; too short a sequence gets zeros. A segment passes its ``length``."""
+    events = F.size(values) if length is None else as_column(length)
 
     def slots(feature: ContextFeature) -> Column:
-        shown = F.when(F.size(values) >= feature.min_length, feature.width).otherwise(0)
+        shown = F.when(events >= feature.min_length, feature.width).otherwise(0)
         return jagged_to_dense(head(feature.values, shown), feature.width)
 
     return F.concat(*map(slots, features), values)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from seqrec.functions.batches import from_ragged
-from seqrec.functions.columns import ColumnLike, as_column
+from seqrec.functions.columns import ColumnLike, as_column, struct_of
 
 # How numbers are spelled. Possessive repeats keep the matcher's stack flat on very long lists.
 _NUMBER = {
@@ -55,17 +55,22 @@ def trimmed(text: ColumnLike) -> Column:
 def parse_json_line(text: ColumnLike, object_type: str) -> Column:
     """Parse a line for :func:`json_object`.
 
-    Spark's parser stops after the first value. Reading the line as the first of two list elements
-    makes it notice text that follows the object as well.
+    Spark's parser stops after the first value. The line is therefore read as the only element of a list, between
+    two keys that spell the line's own hash. A line that closes the list itself adds a key or loses one of those,
+    which it can't supply.
     """
-    wrapped = F.concat(F.lit('{"objects":['), as_column(text), F.lit(",null]}"))
-    return F.from_json(wrapped, f"objects array<{object_type}>, bad string", _STRICT_JSON)
+    seal = F.xxhash64(as_column(text)).cast("string")
+    parts = '{"fields":{"', seal, '":null,"":[', as_column(text), '],"=', seal, '":null}}'
+    schema = f"fields map<string, array<{object_type}>>, bad string"
+    keys = F.array(seal, F.lit(""), F.concat(F.lit("="), seal))
+    return struct_of(wrapper=F.from_json(F.concat(*map(F.lit, parts)), schema, _STRICT_JSON), keys=keys)
 
 
 def json_object(parsed: ColumnLike) -> Column:
     """The object of a parsed line; null unless the line is exactly one object of the declared type."""
-    parsed = as_column(parsed)
-    return F.when(parsed["bad"].isNull() & (F.size(parsed["objects"]) == 2), F.get(parsed["objects"], 0))
+    wrapper, keys = (as_column(parsed)[name] for name in ("wrapper", "keys"))
+    objects, is_intact = wrapper["fields"][""], wrapper["bad"].isNull() & (F.map_keys(wrapper["fields"]) == keys)
+    return F.when(is_intact & (F.size(objects) == 1), F.get(objects, 0))
 
 
 def json_text(value: Column) -> Column:

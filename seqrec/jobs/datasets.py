@@ -1,21 +1,80 @@
-"""Data sets by name: public ones to prepare from their unpacked files, and synthetic ones to generate."""
+"""Data sets by name: raw and public ones to load and prepare, expanded ones to sample, synthetic ones to generate."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-
-from pyspark.sql import SparkSession
-
-from seqrec.jobs.preparation import prepare_pairs, prepare_ratings, prepare_reviews, prepare_watches
+from typing import TypeVar
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seqrec.functions.actions import pack_actions
+from seqrec.jobs.preparation import (
+    prepare_pairs,
+    prepare_ratings,
+    prepare_reviews,
+    prepare_watches,
+    sharded_evaluation_rows,
+    sharded_ranking_samples,
+)
+from seqrec.operators.groups import Groups
 from seqrec.operators.periods import PeriodLayout
+from seqrec.operators.sequences import WATCH_ORDER
 from seqrec.operators.synthetic import GeneratorSettings
+from seqrec.runtime import local_frame, store
 from seqrec.sources.delimited import scan_delimited, scan_headerless, scan_ordered_logs, scan_watcher_profiles
 from seqrec.sources.pair_blocks import scan_pair_blocks
+from seqrec.sources.sequence_files import shard_counts
 from seqrec.sources.tables import RATER_SCHEMA, SCHEMAS, read_table
-from seqrec.sources.versions import JobResult
+from seqrec.sources.versions import JobResult, VersionedFolder
 
 Preparation = Callable[..., JobResult]
+Entry = TypeVar("Entry")
+
+INTERACTION_SCHEMA = (
+    "dataset string, user_id string, item_id string, rating double, source_time bigint, position bigint, action bigint"
+)
+
+
+def _named(registry: Mapping[str, Entry], name: str) -> Entry:
+    if name not in registry:
+        raise ValueError(f"Unknown data set {name!r}; choose from {sorted(registry)}")
+    return registry[name]
+
+
+def _rating_files(spark: SparkSession, paths: Sequence[str], scan: Callable[..., DataFrame]) -> DataFrame:
+    return scan(spark, list(paths)).toDF("user_id", "item_id", "rating", "source_time")
+
+
+def _watch_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    events = scan_ordered_logs(spark, paths).select("user_id", "video_id", "time_ms", pack_actions(), *WATCH_ORDER)
+    users = Groups.of(events.toDF("user_id", "item_id", "source_time", "action", *WATCH_ORDER), "user_id")
+    return users.numbered(WATCH_ORDER, "position").rows().drop(*WATCH_ORDER)
+
+
+# How each kind of raw interaction file is read.
+RAW_FORMATS: dict[str, Callable[[SparkSession, Sequence[str]], DataFrame]] = {
+    "ratings_colons": partial(_rating_files, scan=partial(scan_delimited, schema=SCHEMAS["ratings"], separator="::")),
+    "ratings_csv": partial(_rating_files, scan=partial(scan_delimited, schema=SCHEMAS["ratings"], header=True)),
+    "reviews": partial(_rating_files, scan=scan_headerless),
+    "watch": _watch_files,
+}
+
+
+def load_interactions(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Every record of the listed files of each raw format, as one table of ``INTERACTION_SCHEMA``.
+
+    Behaviour logs must be listed in order, and only they have a ``position`` and an ``action``.
+    """
+    table = local_frame(spark, [], INTERACTION_SCHEMA)
+    text_ids = {name: F.col(name).cast("string") for name in ("user_id", "item_id")}
+    for name, paths in files.items():
+        read = _named(RAW_FORMATS, name)
+        if paths:
+            log = read(spark, paths).withColumns({"dataset": F.lit(name), **text_ids})
+            table = table.unionByName(log, allowMissingColumns=True)
+    return table
 
 
 def _parquet_tables(spark: SparkSession, folder: str, output: str, expected_items: int | None = None) -> JobResult:
@@ -55,12 +114,34 @@ def _behaviour_logs(spark: SparkSession, folder: str, output: str, size: str, pa
     return prepare_watches(scan_ordered_logs(spark, logs), profiles, output)
 
 
+def _expanded_shards(spark: SparkSession, folder: str, output: str, shape: str, task: str = "ranking") -> JobResult:
+    samples = expanded_samples(spark, shape, folder, task)
+    with VersionedFolder(spark, output).new_version() as run:
+        samples = store(samples, run.path)
+    return JobResult(samples, run)
+
+
+# The shapes of the expanded data sets: their factors for users and for items.
+EXPANSIONS = {"16x32": (16, 32), "16x16384": (16, 16_384), "20x36864": (20, 36_864)}
+
+
+def expanded_samples(spark: SparkSession, shape: str, folder: str, task: str = "ranking") -> DataFrame:
+    """The ``ranking`` or ``retrieval`` samples of the sharded data set in a folder, which must have the named shape."""
+    shards, _ = _named(EXPANSIONS, shape)
+    if (listed := len(shard_counts(spark, folder))) != shards:
+        raise ValueError(f"Data set {shape} has {shards} shards, but the counts file lists {listed}")
+    return {"ranking": sharded_ranking_samples, "retrieval": sharded_evaluation_rows}[task](spark, folder)
+
+
 # The public data sets, with the number of distinct items that a complete copy has.
 DATASETS: dict[str, Preparation] = {
     "parquet": _parquet_tables,
     "ml-1m": partial(_colon_files, expected_items=3706),
     "ml-20m": partial(_comma_files, expected_items=26_744),
     "ml-1b": _pair_blocks,
+    "ml-3b": partial(_expanded_shards, shape="16x32", task="retrieval"),
+    "ml-13b": partial(_expanded_shards, shape="16x16384"),
+    "ml-18b": partial(_expanded_shards, shape="20x36864"),
     "amzn-books": partial(_book_reviews, expected_items=695_762),
     "kuairand-1k": partial(_behaviour_logs, size="1k", parts=("",)),
     "kuairand-27k": partial(_behaviour_logs, size="27k", parts=("_part1", "_part2")),
@@ -80,6 +161,4 @@ def prepare_dataset(spark: SparkSession, name: str, folder: str, output: str, **
     Rating and review data sets take ``expected_items``, where None turns off the completeness check.
     Those with a catalog file take its ``encoding``.
     """
-    if name not in DATASETS:
-        raise ValueError(f"Unknown data set {name!r}; choose from {sorted(DATASETS)}")
-    return DATASETS[name](spark, folder, output, **options)
+    return _named(DATASETS, name)(spark, folder, output, **options)

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from seqrec.operators.ranking_metrics import metrics_by_subset, retrieval_ranks
+from seqrec.functions.arrays import drop_tail
+from seqrec.operators.embeddings import Encoder, mean_encoder
+from seqrec.operators.ranking_metrics import metrics_by_subset, ranking_metrics, retrieval_ranks
 from seqrec.operators.retrieval import targets_outside
-from seqrec.operators.samples import evaluation_histories
+from seqrec.operators.samples import evaluation_histories, last_as_target
 from seqrec.operators.scorers import Scorer
 from seqrec.operators.vector_table import VectorTable
 from seqrec.runtime import store
+from seqrec.sources.records import current_histories
 from seqrec.sources.versions import JobResult, VersionedFolder
 
 
@@ -32,3 +36,22 @@ def evaluate_vectors(
         missing = targets_outside(ranks.select("user_id", "target_id"), item_vectors)
         run.report["missing_targets"] = store(missing, f"{run.path}/missing_targets").count()
     return JobResult(metrics_by_subset(ranks), run)
+
+
+def backtest_sequences(
+    records: DataFrame, item_vectors: DataFrame, output: str, encoder: Encoder | None = None
+) -> JobResult:
+    """Rank the last id of each user's current record, as served from the ids before it, and report the metrics.
+
+    Without an ``encoder``, the query is the mean of those ids' vectors.
+    """
+    corpus, stored = VectorTable(item_vectors), current_histories(records).withColumnRenamed("history", "history_ids")
+    rows = last_as_target(stored.withColumn("history_length", F.size("history_ids")))
+    earlier = {"history": drop_tail("history_ids", 1), "timestamps": drop_tail("timestamps", 1)}
+    queries = (encoder or mean_encoder(corpus))(rows.withColumns(earlier), ["user_id"])
+    ranks = retrieval_ranks(queries.drop("timestamps").withColumnRenamed("history", "exclude"), corpus)
+    ranks = ranks.withColumnsRenamed({"history_ids": "past_ids", "history_length": "length"})
+    with VersionedFolder(records.sparkSession, output).new_version() as run:
+        ranks = store(ranks.select("user_id", "target_id", "past_ids", "length", "rank"), run.path)
+        run.report.update(ranking_metrics(ranks).select("metric", "value").collect())
+    return JobResult(ranks, run)

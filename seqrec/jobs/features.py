@@ -1,4 +1,4 @@
-"""Load user sequences and movies into feature groups, and store users' query vectors."""
+"""Load user sequences and movies into feature groups."""
 
 from __future__ import annotations
 
@@ -7,15 +7,11 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqrec.functions.arrays import tail
 from seqrec.jobs.preparation import with_title_parts
-from seqrec.models.sequence_network import SequenceNetwork
-from seqrec.operators.recommendations import latest_finished_run
-from seqrec.runtime import concurrently, store
+from seqrec.runtime import concurrently
 from seqrec.sources.feature_group import FeatureDefinition, FeatureGroup
 from seqrec.sources.keyed_table import KeyedTable
-from seqrec.sources.records import RECORD_ORDER, RECORD_SCHEMA, check_records, current_records
-from seqrec.sources.versions import JobResult, VersionedFolder
+from seqrec.sources.records import RECORD_ORDER, RECORD_SCHEMA, check_records
 
 USER_FEATURES = FeatureDefinition(
     schema=(
@@ -54,39 +50,3 @@ def ingest_movies(movies: DataFrame, root: str, event_time: float | None = None)
     loaded_at = time.time() if event_time is None else event_time
     group.ingest(with_title_parts(movies).withColumn("event_time", F.lit(loaded_at)))
     return group
-
-
-def current_histories(records: DataFrame, length: int) -> DataFrame:
-    """The newest ``history`` and ``timestamps`` of each user's current record, as a network reads them."""
-    return current_records(records, "item_ids", "timestamps").select(
-        "user_id", tail("item_ids", length).alias("history"), tail("timestamps", length).alias("timestamps")
-    )
-
-
-def newest_finished_run_id(runs: DataFrame, experiment: str | None = None) -> str:
-    """The run whose model should serve: the newest finished one of an experiment, or of all experiments."""
-    candidates = runs if experiment is None else runs.where(F.col("experiment") == experiment)
-    newest = latest_finished_run(candidates).where(F.isnull("error")).orderBy(F.desc("start_time"), "run_id").first()
-    if newest is None:
-        raise LookupError("No finished run" + (f" in experiment {experiment!r}" if experiment else ""))
-    return newest["run_id"]
-
-
-def encode_users(
-    records: DataFrame, runs: DataFrame, models: str, output: str, experiment: str | None = None
-) -> JobResult:
-    """Store every user's query vector under the network that the newest finished run saved in ``models/<run_id>``.
-
-    The ``embedding`` is null for a user whose current record has no item that the network knows.
-    """
-    spark = records.sparkSession
-    run_id = newest_finished_run_id(runs, experiment)
-    network = SequenceNetwork.load(spark, VersionedFolder(spark, f"{models}/{run_id}").current().path)
-    histories = current_histories(records, network.length)
-    vectors = network.encode(histories, ["user_id"]).select(
-        "user_id", F.lit(run_id).alias("run_id"), F.col("vector").alias("embedding")
-    )
-    with VersionedFolder(spark, output).new_version() as run:
-        vectors = store(vectors, run.path)
-        run.report["run_id"] = run_id
-    return JobResult(vectors, run)

@@ -2,11 +2,12 @@
 
 Sequence files hold segments of bounded length, so an outsized user spans several records instead of
 breaking the job. Each run is a new version of its output folder and replaces the one before.
+A job that takes ``whole`` returns one row per user if it is true, and otherwise the segments.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seqrec.functions.actions import pack_actions
@@ -20,7 +21,7 @@ from seqrec.operators.profiling import dataset_stats, sequence_stats
 from seqrec.operators.samples import (
     HISTORY_LENGTH,
     TRAIN_CANDIDATES,
-    rating_ranking_samples,
+    sequence_ranking_samples,
     sequence_training_rows,
     train_and_eval_rows,
 )
@@ -35,7 +36,7 @@ from seqrec.operators.sequences import (
     sequence_segments,
 )
 from seqrec.runtime import concurrently, materialize, store
-from seqrec.sources.sequence_files import scan_sequence_csv, scan_sharded_sequences, sink_sequence_csv
+from seqrec.sources.sequence_files import scan_sharded_sequences, sink_sequence_csv, sink_split_csv
 from seqrec.sources.versions import JobResult, VersionedFolder
 
 _REVIEWS = SequenceLayout(("unix_timestamp", "item_code", "rating"), {**RATINGS.lists, "item_ids": "item_code"})
@@ -59,10 +60,8 @@ def _length_report(segments: DataFrame) -> dict:
     return first_segments.agg(F.count("*").alias("sequences"), *sequence_stats("length")).first().asDict()
 
 
-def _write_split_files(segments: DataFrame, folder: str, seed: int) -> None:
-    subsets = {"all": segments, **{split: segments.where(F.col("split") == split) for split in ("train", "test")}}
-    writes = [lambda name=name: sink_sequence_csv(subsets[name], f"{folder}/{name}", seed) for name in subsets]
-    concurrently(segments.sparkSession, *writes)
+def _returned(segments: DataFrame, layout: SequenceLayout, whole: bool) -> DataFrame:
+    return join_segments(segments, list(layout.lists)) if whole else segments.drop("length")
 
 
 def prepare_ratings(
@@ -75,9 +74,10 @@ def prepare_ratings(
 ) -> JobResult:
     """Write processed ``ratings``, ``users`` and ``movies``, and ``sequences`` for all, train and test users.
 
-    Returns the entries of the written sequences, with each user's split and coded features.
+    The raw log is read once; all else works from its clean copy. Returns the entries of the written ``segments``,
+    which the sequence files spell out, with each user's split and coded features.
     """
-    spark, kept = ratings.sparkSession, complete_rows(ratings)
+    spark, raw = ratings.sparkSession, Observation()
     features = () if profiles is None else RATER_FEATURES
     with VersionedFolder(spark, output).new_version() as run:
 
@@ -86,24 +86,21 @@ def prepare_ratings(
                 return None
             return store(encode_categorical(profiles.select("user_id", *features), features), f"{run.path}/users")
 
-        raw_rows, stats, users, segments, _, _ = concurrently(
-            spark,
-            ratings.count,
-            dataset_stats(kept, "movie_id").first,
-            coded_users,
-            lambda: materialize(sequence_segments(kept, RATINGS), "segments"),
-            lambda: kept.write.parquet(f"{run.path}/ratings"),
-            lambda: with_title_parts(movies).write.parquet(f"{run.path}/movies"),
+        def stats_and_segments() -> list:
+            kept = store(complete_rows(ratings.observe(raw, F.count("*").alias("rows"))), f"{run.path}/ratings")
+            stats = dataset_stats(kept, "movie_id").first
+            return concurrently(spark, stats, lambda: store(sequence_segments(kept, RATINGS), f"{run.path}/segments"))
+
+        (stats, segments), users, _ = concurrently(
+            spark, stats_and_segments, coded_users, lambda: with_title_parts(movies).write.parquet(f"{run.path}/movies")
         )
         _check_item_count(stats["items"], expected_items)
         segments = segments.withColumn("split", split_users_by_id(stats["users"])).drop("length")
         if users is not None:
             segments = join_user_features(segments, users)
-        _write_split_files(segments, f"{run.path}/sequences", seed)
-        run.report.update(stats.asDict(), dropped_rows=raw_rows - stats["interactions"])
-    columns = ", ".join(["split string", *(f"{feature} int" for feature in features)])
-    written = scan_sequence_csv(spark, f"{run.path}/sequences/all", columns).accepted
-    entries = sequence_entries(written, RATINGS)
+        sink_split_csv(segments, f"{run.path}/sequences", seed)
+        run.report.update(stats.asDict(), dropped_rows=raw.get["rows"] - stats["interactions"])
+    entries = sequence_entries(segments, RATINGS)
     return JobResult(entries.select("user_id", "position", *RATINGS.lists.values(), "split", *features), run)
 
 
@@ -113,6 +110,7 @@ def prepare_reviews(
     expected_items: int | None = None,
     least: int = MIN_REVIEWS,
     seed: int = DEFAULT_SEED,
+    whole: bool = True,
 ) -> JobResult:
     """Drop rare users and items, code the text ids densely, and write the sequences that are long enough."""
     spark, complete = reviews.sparkSession, complete_rows(reviews)
@@ -141,10 +139,10 @@ def prepare_reviews(
             lambda: sink_sequence_csv(segments.drop("length"), f"{run.path}/sequences", seed),
         )
         run.report.update(lengths, before=before.asDict(), after=after.asDict())
-    return JobResult(join_segments(segments, list(_REVIEWS.lists)), run)
+    return JobResult(_returned(segments, _REVIEWS, whole), run)
 
 
-def prepare_pairs(pairs: DataFrame, output: str, seed: int = DEFAULT_SEED) -> JobResult:
+def prepare_pairs(pairs: DataFrame, output: str, seed: int = DEFAULT_SEED, whole: bool = True) -> JobResult:
     """Write sequences for all, train and test users of bare pairs.
 
     Pairs have no rating or time, so the user id stands in for the one and the item id for the other.
@@ -154,11 +152,13 @@ def prepare_pairs(pairs: DataFrame, output: str, seed: int = DEFAULT_SEED) -> Jo
         segments = store(sequence_segments(materialize(pairs, "pairs"), _PAIRS), f"{run.path}/segments")
         run.report.update(_length_report(segments))
         added = {**stand_ins, "split": split_users_by_id(run.report["sequences"])}
-        _write_split_files(segments.drop("length").withColumns(added), f"{run.path}/sequences", seed)
-    return JobResult(join_segments(segments, ["item_ids"]).withColumns(added), run)
+        sink_split_csv(segments.drop("length").withColumns(added), f"{run.path}/sequences", seed)
+    return JobResult(_returned(segments, _PAIRS, whole).withColumns(added), run)
 
 
-def prepare_watches(events: DataFrame, profiles: DataFrame, output: str, require_every_log: bool = True) -> JobResult:
+def prepare_watches(
+    events: DataFrame, profiles: DataFrame, output: str, require_every_log: bool = True, whole: bool = True
+) -> JobResult:
     """Merge consecutive behaviour logs into a sequence per profiled user, with packed actions and coded features."""
     spark = events.sparkSession
     users, segments = concurrently(
@@ -177,7 +177,7 @@ def prepare_watches(events: DataFrame, profiles: DataFrame, output: str, require
             lambda: sink_sequence_csv(segments.drop("length"), f"{run.path}/sequences", brackets=True),
         )
         run.report.update(lengths)
-    return JobResult(join_segments(segments, list(_WATCHES.lists)), run)
+    return JobResult(_returned(segments, _WATCHES, whole), run)
 
 
 def write_training_rows(
@@ -200,6 +200,6 @@ def sharded_evaluation_rows(spark: SparkSession, folder: str, length: int = HIST
 
 def sharded_ranking_samples(spark: SparkSession, folder: str, candidates: int = TRAIN_CANDIDATES) -> DataFrame:
     """Ranking samples of a sharded data set. It has no times, so every entry gets the same one."""
-    sequences = scan_sharded_sequences(spark, folder).select("user_id", "item_ids", "ratings")
+    sequences = scan_sharded_sequences(spark, folder).select("user_id", "shard", "item_ids", "ratings")
     timed = sequences.withColumn("timestamps", filled_like("item_ids", F.lit(1).cast("bigint")))
-    return rating_ranking_samples(sequence_entries(timed, RATINGS), candidates)
+    return sequence_ranking_samples(timed, candidates)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqrec.functions.arrays import tail
 from seqrec.functions.columns import none_null
 from seqrec.operators.auc import quality_report
 from seqrec.operators.embeddings import Encoder
@@ -18,24 +20,45 @@ from seqrec.operators.recommendations import (
     recommendation_summary,
     resolve_request_history,
 )
-from seqrec.operators.samples import HISTORY_LENGTH
 from seqrec.operators.vector_table import VectorTable
-from seqrec.runtime import concurrently, materialize_measured, store
+from seqrec.runtime import concurrently, materialize, materialize_measured, store
 from seqrec.sources.files import read_lines, write_json
 from seqrec.sources.keyed_table import KeyedTable
-from seqrec.sources.records import current_records, fetch_records
+from seqrec.sources.records import current_histories, current_records, fetch_records
 from seqrec.sources.request_files import scan_request_jsonl, sink_request_jsonl, sink_result_jsonl
 from seqrec.sources.serving_lines import parse_requests, parse_results, scan_metric_events, scan_prediction_log
 from seqrec.sources.versions import JobResult, VersionedFolder
 
 BATCH_TOP_K = 20
 REQUEST_SPLITS = 4
+RESULT_SCHEMA = "user_id bigint, item_ids array<bigint>, path string, line_no bigint"
+
+
+class ResultStore(Protocol):
+    """Where users' lists are written back, one row of ``RESULT_SCHEMA`` per user."""
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Replace the rows of these users, and leave the others."""
+
+    def read(self) -> DataFrame:
+        """All rows."""
+
+
+def _parquet_store(spark: SparkSession, uri: str) -> KeyedTable:
+    return KeyedTable(spark, uri.partition("://")[2], RESULT_SCHEMA, ["user_id"])
 
 
-def recommendation_table(spark: SparkSession, target: str) -> KeyedTable:
-    """Each user's current list, with the path and line that it came from."""
-    schema = "user_id bigint, item_ids array<bigint>, path string, line_no bigint"
-    return KeyedTable(spark, f"{target}/recommendations", schema, ["user_id"])
+# Add a URI scheme here to write lists back to a serving database.
+RESULT_STORES: dict[str, Callable[[SparkSession, str], ResultStore]] = {"parquet": _parquet_store}
+
+
+def recommendation_table(spark: SparkSession, target: str, store_uri: str | None = None) -> ResultStore:
+    """Each user's current list, with the path and line that it came from. By default it lies under ``target``."""
+    uri = store_uri or f"parquet://{target}/recommendations"
+    scheme = uri.partition(":")[0].lower()
+    if scheme not in RESULT_STORES:
+        raise ValueError(f"Unknown store scheme {scheme!r}; choose from {sorted(RESULT_STORES)}")
+    return RESULT_STORES[scheme](spark, uri)
 
 
 def rejected_results(spark: SparkSession, target: str) -> KeyedTable:
@@ -58,35 +81,43 @@ def export_requests(
     return JobResult(scan_request_jsonl(spark, run.path), run)
 
 
+def resolved_requests(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Request lines with the history that each one brings or names."""
+    return resolve_request_history(parse_requests(lines).drop("line"), current_histories(records))
+
+
 def answer_requests(
-    lines: DataFrame, records: DataFrame, item_vectors: DataFrame, output: str, encoder: Encoder | None = None
+    lines: DataFrame,
+    records: DataFrame,
+    item_vectors: DataFrame,
+    output: str,
+    encoder: Encoder | None = None,
+    scorer: str = "unit_item",
 ) -> JobResult:
     """Answer request lines and write the ``results`` as JSON Lines. A bad request only gets a status of its own."""
-    stored = current_records(records, "item_ids").withColumn("item_ids", tail("item_ids", HISTORY_LENGTH))
-    requests = resolve_request_history(parse_requests(lines).drop("line"), stored)
+    requests = resolved_requests(lines, records)
     with VersionedFolder(lines.sparkSession, output).new_version() as run:
-        answers = recommend_batch(requests, LINE_ORDER, VectorTable(item_vectors), encoder)
+        answers = recommend_batch(requests, LINE_ORDER, VectorTable(item_vectors), encoder, scorer=scorer)
         answers = store(answers, f"{run.path}/answers")
         sink_result_jsonl(answers.where(F.col("status") == "ok"), f"{run.path}/results")
     return JobResult(answers, run)
 
 
-def _apply_results(results: DataFrame, target: str) -> DataFrame:
+def _apply_results(results: DataFrame, target: str, table: ResultStore) -> DataFrame:
     spark, is_usable = results.sparkSession, none_null(["user_id", "item_ids"])
-    table = recommendation_table(spark, target)
-    winners = newest_rows(results.where(is_usable).select(*table.schema.names), ["user_id"], LINE_ORDER)
+    winners = newest_rows(results.where(is_usable).select("user_id", "item_ids", *LINE_ORDER), ["user_id"], LINE_ORDER)
     concurrently(
         spark, lambda: table.upsert(winners), lambda: rejected_results(spark, target).upsert(results.where(~is_usable))
     )
     return table.read()
 
 
-def sink_recommendations_upsert(lines: DataFrame, target: str) -> DataFrame:
+def sink_recommendations_upsert(lines: DataFrame, target: str, store_uri: str | None = None) -> DataFrame:
     """Apply result lines in order of path and line, so that each user's last list wins. Returns the whole table.
 
     :func:`seqrec.sources.files.read_lines` reads such lines from nested folders.
     """
-    return _apply_results(parse_results(lines), target)
+    return _apply_results(parse_results(lines), target, recommendation_table(lines.sparkSession, target, store_uri))
 
 
 def refresh_recommendations(
@@ -98,14 +129,16 @@ def refresh_recommendations(
     user_limit: int | None = None,
     splits: int = REQUEST_SPLITS,
     encoder: Encoder | None = None,
+    store_uri: str | None = None,
 ) -> JobResult:
     """Fetch sequences, write requests, score them, write results, upsert them and write a summary.
 
     Each execution has a folder of its own. Returns the whole table, with ``refreshed`` true for the
     users whom this execution served.
     """
+    stored_lists = recommendation_table(spark, target, store_uri)
     with VersionedFolder(spark, f"{target}/executions").new_version() as run:
-        sequences = current_records(fetch_records(spark, source), "item_ids")
+        sequences = materialize(current_records(fetch_records(spark, source), "item_ids", "timestamps"), "sequences")
         run.report["requests"], corpus = concurrently(
             spark,
             lambda: sink_request_jsonl(sequences, f"{run.path}/requests", top_k, splits, user_limit),
@@ -113,11 +146,13 @@ def refresh_recommendations(
         )
         lines = spark.read.option("recursiveFileLookup", True).text(f"{run.path}/requests").toDF("line")
         requests = resolve_request_history(parse_requests(lines), stored=None)
+        # A request line carries no times, so the encoder gets those of the record that the line came from.
+        requests = requests.drop("timestamps").join(sequences.drop("item_ids"), "user_id")
         sink_result_jsonl(recommend_batch(requests, ["user_id"], corpus, encoder), f"{run.path}/results")
 
         results = parse_results(read_lines(spark, f"{run.path}/results"))
         summary = recommendation_summary(results.withColumn("execution", F.lit(run.name)), "execution")
-        table, summary = concurrently(spark, lambda: _apply_results(results, target), summary.first)
+        table, summary = concurrently(spark, lambda: _apply_results(results, target, stored_lists), summary.first)
         run.report["summary"] = summary.asDict() if summary else {"execution": run.name, "total_users": 0}
         write_json(spark, f"{run.path}/summary.json", run.report["summary"])
     refreshed = F.col("path").contains(f"/{run.name}/").alias("refreshed")

@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seqrec.models.inference_ranker import score_inference_periods
 from seqrec.models.multitask_ranker import train_multitask_ranker
-from seqrec.models.network_training import train_sequence_network
 from seqrec.models.next_item import train_next_item_model
 from seqrec.models.progressive import train_progressively
 from seqrec.operators.periods import block_rows
@@ -31,14 +31,14 @@ def _period_blocks(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 # Each model's training function and the inputs that it learns from.
 MODELS: dict[str, tuple[Callable[..., JobResult], Callable[[SparkSession, str], list[DataFrame]]]] = {
     "next-item": (train_next_item_model, _ratings_and_movies),
-    "sequence-network": (train_sequence_network, _ratings_and_movies),
     "multitask-ranker": (train_multitask_ranker, _watches_and_profiles),
     "progressive-ranker": (train_progressively, _period_blocks),
+    "inference-ranker": (score_inference_periods, _period_blocks),
 }
 
 
 def train_model(spark: SparkSession, name: str, data_dir: str, output: str, **options) -> JobResult:
-    """Train and save a model, and return its predictions or its training log with a report on held-out data."""
+    """Train and save a model, and return its predictions with a report on held-out data."""
     if name not in MODELS:
         raise ValueError(f"Unknown model {name!r}; choose from {sorted(MODELS)}")
     train, inputs = MODELS[name]

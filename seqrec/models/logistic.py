@@ -23,6 +23,7 @@ from seqrec.operators.linear_algebra import summed_array
 _LOGIT_LIMIT = 15.0
 # Fitting ends when a step promises less than this gain in log loss per example.
 _SETTLED_GAIN = 1e-3
+_HOPELESS_PASSES = 200
 
 
 @dataclass(frozen=True)
@@ -51,12 +52,14 @@ class LogisticModel:
         vague = ridge * np.eye(self.weights.shape[1])
         return LogisticModel(self.weights, memory * self.precision + (1 - memory) * vague)
 
-    def fit(self, examples: DataFrame, max_passes: int = 8) -> LogisticModel:
-        """Learn from rows of ``features`` and ``labels``, with this model as the prior."""
+    def fit(self, examples: DataFrame) -> LogisticModel:
+        """Learn from rows of ``features`` and ``labels`` until settled, with this model as the prior."""
         weights, best = self.weights, self.weights
         best_loss, precision = np.full(len(weights), np.inf), self.precision
-        for _ in range(max_passes):
+        for _ in range(_HOPELESS_PASSES):
             count, loss, gradient, curvature = _newton_sums(examples, weights)
+            if not np.isfinite(loss).all():
+                raise ArithmeticError("The features and labels must be finite")
             pull = np.einsum("tij,tj->ti", self.precision, weights - self.weights)
             loss, gradient = loss + (pull * (weights - self.weights)).sum(axis=1) / 2, gradient + pull
             step = np.linalg.solve(curvature + self.precision, gradient[..., None])[..., 0]
@@ -68,7 +71,7 @@ class LogisticModel:
             weights = np.where(improved[:, None], weights - step, (weights + best) / 2)
             if ((step * gradient).sum(axis=1) / 2 <= _SETTLED_GAIN * count).all():
                 return LogisticModel(weights, precision)
-        return LogisticModel(best, precision)
+        raise ArithmeticError(f"The fit did not settle within {_HOPELESS_PASSES} passes")
 
     def predictions(self, features: str = "features") -> Column:
         """A list with the probability of each task."""

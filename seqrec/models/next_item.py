@@ -1,7 +1,7 @@
 """A next-item retrieval model that factorizes how often one movie follows another.
 
-Spark counts the transitions within each user's history and finds the leading singular vectors of the
-normalized counts. Each movie gets two vectors: one as a step of a history and one as what comes next.
+Spark counts the transitions within each user's whole history and finds the leading singular vectors
+of the normalized counts. Each movie gets two vectors: one as a step of a history and one as what comes next.
 A history's query vector is the mean of its step vectors, with newer steps weighing more.
 """
 
@@ -9,18 +9,20 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqrec.functions.arrays import jagged_to_dense
+from seqrec.functions.columns import quotient
 from seqrec.functions.randomness import DEFAULT_SEED
 from seqrec.operators.embeddings import mean_encoder
-from seqrec.operators.groups import lookup
+from seqrec.operators.groups import Groups, lookup
 from seqrec.operators.linear_algebra import sparse_product
 from seqrec.operators.ordering import number_rows
 from seqrec.operators.ranking_metrics import ndcg, target_rank
 from seqrec.operators.retrieval import top_k
 from seqrec.operators.samples import evaluation_histories
+from seqrec.operators.sequences import RATINGS, SEGMENT_LENGTH
 from seqrec.operators.spectrum import leading_spectrum
 from seqrec.operators.vector_table import VectorTable
 from seqrec.runtime import concurrently, materialize, store
@@ -38,28 +40,42 @@ class NextItemSettings:
     reach: int = 3
     decay: float = 0.7
     smoothing: float = 5.0
-    passes: int = 4
+    tolerance: float = 1e-3
     seed: int = DEFAULT_SEED
 
 
-def transition_counts(histories: DataFrame, reach: int) -> DataFrame:
-    """The ``weight`` with which ``later`` follows ``earlier``: ``reach`` for the very next step, down to 1."""
-    steps = histories.select("item_ids", F.posexplode("item_ids").alias("place", "earlier"))
-    pairs = steps.select(
-        "earlier", F.posexplode(F.slice("item_ids", F.col("place") + 2, reach)).alias("skipped", "later")
+def training_entries(ratings: DataFrame) -> DataFrame:
+    """``user_id``, ``position`` and ``movie_id`` of every entry but each user's last, which is held out."""
+    users = Groups.of(ratings.select("user_id", *RATINGS.order), "user_id")
+    entries = users.numbered(RATINGS.order, "position", length=F.count("*")).rows()
+    return entries.where(F.col("position") < F.col("length") - 1).select("user_id", "position", "movie_id")
+
+
+def transition_counts(entries: DataFrame, reach: int, segment_length: int = SEGMENT_LENGTH) -> DataFrame:
+    """The ``weight`` with which ``later`` follows ``earlier``: ``reach`` for the very next step, down to 1.
+
+    Users are cut into segments. Each also gets the first entries of the next, so that no pair is lost at a border.
+    """
+    own, earliest = (quotient(F.greatest(F.col("position") - back, F.lit(0)), segment_length) for back in (0, reach))
+    in_segment = Window.partitionBy("user_id", "segment").orderBy("position")
+    following = F.array(*[F.lead("movie_id", step + 1).over(in_segment) for step in range(reach)])
+    steps = entries.withColumn("segment", F.explode(F.sequence(earliest, own))).withColumn("following", following)
+    pairs = steps.where(F.col("segment") == own).select(
+        F.col("movie_id").alias("earlier"), F.posexplode("following").alias("skipped", "later")
     )
-    return pairs.groupBy("earlier", "later").agg(F.sum(reach - F.col("skipped")).alias("weight"))
+    weight = F.sum(reach - F.col("skipped")).alias("weight")
+    return pairs.where(F.isnotnull("later")).groupBy("earlier", "later").agg(weight)
 
 
-def fit_next_item_model(histories: DataFrame, movies: DataFrame, path: str, settings: NextItemSettings) -> None:
-    """Learn both vectors of every catalog movie from users' ``item_ids``, and save them with the settings."""
-    spark = histories.sparkSession
-    mentions = histories.select(F.explode("item_ids").alias("movie_id")).groupBy("movie_id").count()
+def fit_next_item_model(entries: DataFrame, movies: DataFrame, path: str, settings: NextItemSettings) -> None:
+    """Learn both vectors of every catalog movie from :func:`training_entries`, and save them with the settings."""
+    spark, entries = entries.sparkSession, materialize(entries, "entries")
+    mentions = entries.groupBy("movie_id").count()
     scale = F.sqrt(F.coalesce("count", F.lit(0)) + settings.smoothing).alias("scale")
     (catalog, size), transitions = concurrently(
         spark,
         lambda: number_rows(movies.join(mentions, "movie_id", "left").select("movie_id", scale), ["movie_id"], "code"),
-        lambda: materialize(transition_counts(histories, settings.reach), "transitions"),
+        lambda: materialize(transition_counts(entries, settings.reach), "transitions"),
     )
     if not size:
         raise ValueError("The catalog is empty")
@@ -69,7 +85,7 @@ def fit_next_item_model(histories: DataFrame, movies: DataFrame, path: str, sett
         "row_no", "col_no", (F.col("weight") / F.col("row_scale") / F.col("column_scale")).alias("value")
     )
     width = min(settings.width, size)
-    right = leading_spectrum(cells, size, width, passes=settings.passes, seed=settings.seed).right
+    right = leading_spectrum(cells, size, width, settings.tolerance, settings.seed).right
 
     def save(vectors: DataFrame, power: int, name: str) -> None:
         rescaled = F.transform("vector", lambda x: x * F.pow("scale", power)).alias("vector")
@@ -84,14 +100,20 @@ def fit_next_item_model(histories: DataFrame, movies: DataFrame, path: str, sett
     write_json(spark, f"{path}/settings.json", asdict(settings))
 
 
-def recommend_next_items(histories: DataFrame, path: str, k: int) -> DataFrame:
-    """Replace each user's ``item_ids`` by the k movies outside them that a saved model ranks highest."""
-    spark = histories.sparkSession
-    settings = NextItemSettings(**read_json(spark, f"{path}/settings.json"))
-    steps, corpus = (
-        VectorTable(spark.read.schema(_VECTORS).parquet(f"{path}/{name}_vectors")) for name in ("step", "next")
-    )
-    encoded = mean_encoder(steps, settings.decay)(histories.withColumnRenamed("item_ids", "history"), ["user_id"])
+class NextItemModel:
+    """A saved model: its encoder ``encode``, and the ``items`` whose dot products with a query vector are scores."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.settings = NextItemSettings(**read_json(spark, f"{path}/settings.json"))
+        steps, self.items = (
+            VectorTable(spark.read.schema(_VECTORS).parquet(f"{path}/{name}_vectors")) for name in ("step", "next")
+        )
+        self.encode = mean_encoder(steps, self.settings.decay)
+
+
+def recommend_next_items(histories: DataFrame, model: NextItemModel, k: int) -> DataFrame:
+    """Replace each user's ``item_ids`` by the k movies outside them that the model ranks highest."""
+    encoded, corpus = model.encode(histories.withColumnRenamed("item_ids", "history"), ["user_id"]), model.items
     # A history without any known movie asks along the first axis, on which movies line up by popularity.
     popular = F.signum(corpus.rows.agg(F.sum(F.col("vector")[0])).scalar())
     vector = F.coalesce("vector", jagged_to_dense(F.array(popular), corpus.width))
@@ -102,12 +124,16 @@ def recommend_next_items(histories: DataFrame, path: str, k: int) -> DataFrame:
 def train_next_item_model(
     ratings: DataFrame, movies: DataFrame, output: str, settings: NextItemSettings = NextItemSettings(), k: int = 10
 ) -> JobResult:
-    """Train without each user's last entry, then recommend from the saved model and report how often that is hit."""
-    histories = evaluation_histories(ratings).where(F.size("item_ids") > 0)
-    histories = materialize(histories.select("user_id", "target_id", "item_ids"), "histories")
-    with VersionedFolder(ratings.sparkSession, output).new_version() as run:
-        fit_next_item_model(histories.drop("target_id"), movies, f"{run.path}/model", settings)
-        lists = recommend_next_items(histories, f"{run.path}/model", k)
+    """Train on all but each user's last entry, then recommend from the saved model and report how often that is hit."""
+    spark = ratings.sparkSession
+    recent = evaluation_histories(ratings).where(F.size("item_ids") > 0).select("user_id", "target_id", "item_ids")
+    with VersionedFolder(spark, output).new_version() as run:
+        histories, _ = concurrently(
+            spark,
+            lambda: materialize(recent, "histories"),
+            lambda: fit_next_item_model(training_entries(ratings), movies, f"{run.path}/model", settings),
+        )
+        lists = recommend_next_items(histories, NextItemModel(spark, f"{run.path}/model"), k)
         lists = store(
             lists.withColumn("hit", F.array_contains("item_ids", F.col("target_id"))), f"{run.path}/recommendations"
         )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqrec.functions.actions import POSITIVE_RATING, binarize_rating
@@ -24,43 +24,58 @@ from seqrec.sources.versions import JobResult, VersionedFolder
 
 _EXAMPLES = "user_id bigint, position int, item_id bigint, label int, features array<double>, period int"
 _PREDICTIONS = "user_id bigint, period int, position int, item_id bigint, label int, prediction double"
-_LEANINGS = {"by_item": ["item_id"], "by_category": ["user_id", "category"], "by_user": ["user_id"]}
+LEANINGS = {"by_item": ["item_id"], "by_category": ["user_id", "category"], "by_user": ["user_id"]}
 # The share of its certainty that the model keeps from one period to the next, as tastes drift.
 _MEMORY = 0.5
 _RIDGE = 1.0
 _RATING_RANGE = 4.0
 
 
+def block_entries(blocks: DataFrame, side: str, layout: PeriodLayout) -> DataFrame:
+    """One row per ``history`` or ``candidate`` entry of the blocks, with its item's ``category``."""
+    pairs = F.arrays_zip(F.col(f"{side}_ids").alias("item_id"), F.col(f"{side}_ratings").alias("rating"))
+    rows = blocks.select("user_id", "block", F.posexplode(pairs).alias("position", "entry"))
+    category = item_category("entry.item_id", layout.items_per_category).alias("category")
+    return rows.select("user_id", "block", "position", "entry.*", category)
+
+
+def rating_margin() -> Column:
+    return clamp(F.col("rating") - POSITIVE_RATING, -_RATING_RANGE, _RATING_RANGE)
+
+
+def leaning(margins: Column, ratings: Column) -> Column:
+    """Two features from a sum of margins and their number: the shrunken mean, and how much evidence there is."""
+    return F.array(margins / (ratings + 1), ratings / (ratings + 1))
+
+
+def untrained_ranker() -> LogisticModel:
+    return LogisticModel.untrained([0.0], 1 + 2 * len(LEANINGS), _RIDGE)
+
+
 def _earlier_leaning(entries: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Per key and block: how far earlier ratings lay above the label threshold, and how much evidence there is."""
     per_block = entries.groupBy(*keys, "block").agg(F.sum("margin").alias("margin"), F.count("margin").alias("ratings"))
     earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     margin, ratings = (F.coalesce(F.sum(column).over(earlier), F.lit(0)) for column in ("margin", "ratings"))
-    return per_block.select(*keys, "block", F.array(margin / (ratings + 1), ratings / (ratings + 1)).alias(name))
+    return per_block.select(*keys, "block", leaning(margin, ratings).alias(name))
 
 
 def point_in_time_examples(blocks: DataFrame, layout: PeriodLayout = DEFAULT_LAYOUT) -> DataFrame:
     """A labelled row with ``features`` for each candidate of the training and evaluation blocks."""
     blocks = materialize(blocks.where(F.col("block") <= layout.eval_block), "blocks")
-
-    def entries(side: str) -> DataFrame:
-        pairs = F.arrays_zip(F.col(f"{side}_ids").alias("item_id"), F.col(f"{side}_ratings").alias("rating"))
-        rows = blocks.select("user_id", "block", F.posexplode(pairs).alias("position", "entry"))
-        category = item_category("entry.item_id", layout.items_per_category).alias("category")
-        return rows.select("user_id", "block", "position", "entry.*", category)
-
-    examples = entries("candidate").where((F.col("block") > 0) & (F.col("position") < layout.train_candidates))
-    margin = clamp(F.col("rating") - POSITIVE_RATING, -_RATING_RANGE, _RATING_RANGE)
+    history = block_entries(blocks, "history", layout).withColumn("margin", rating_margin())
+    is_example = (F.col("block") > 0) & (F.col("position") < layout.train_candidates)
+    candidates = examples = block_entries(blocks, "candidate", layout).where(is_example)
     # Candidates take part without a margin, so that each finds a row for its own block.
-    evidence = entries("history").withColumn("margin", margin).unionByName(examples, allowMissingColumns=True)
-    for name, keys in _LEANINGS.items():
-        examples = lookup(examples, _earlier_leaning(evidence, keys, name), [*keys, "block"])
+    evidence = history.unionByName(candidates, allowMissingColumns=True)
+    for name, keys in LEANINGS.items():
+        examples = lookup(examples, _earlier_leaning(evidence, keys, name), [*keys, "block"], probe=candidates)
     return examples.select(
         "user_id",
         "position",
         "item_id",
         binarize_rating("rating").cast("int").alias("label"),
-        F.concat(F.array(F.lit(1.0)), *_LEANINGS).alias("features"),
+        F.concat(F.array(F.lit(1.0)), *LEANINGS).alias("features"),
         layout.period("block").alias("period"),
     )
 
@@ -93,7 +108,7 @@ def train_progressively(
     """
     spark, steps = blocks.sparkSession, VersionedFolder(blocks.sparkSession, f"{output}/steps")
     examples = _stored_examples(blocks, f"{output}/examples", layout)
-    model, reports = LogisticModel.untrained([0.0], 1 + 2 * len(_LEANINGS), _RIDGE), []
+    model, reports = untrained_ranker(), []
     if last := steps.latest():
         model, reports = LogisticModel.from_json(last.report["model"]), last.report["periods"]
 

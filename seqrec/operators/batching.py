@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from seqrec.functions.randomness import DEFAULT_SEED, draw
 from seqrec.operators.groups import Groups, lookup
 from seqrec.operators.ordering import number_rows, repeat_rows, running_totals
 from seqrec.operators.sequences import SequenceLayout, collect_lists
+from seqrec.runtime import evaluated_once, materialize, materialize_measured
 
 
 def in_batches(rows: DataFrame, order: Sequence[str], batch_size: int) -> DataFrame:
@@ -86,6 +88,41 @@ def keyed_batch(samples: DataFrame, features: Mapping[str, ColumnLike], batch_si
     )
 
 
+def keyed_batch_segments(segments: DataFrame, features: Mapping[str, ColumnLike], batch_size: int) -> DataFrame:
+    """:func:`keyed_batch` for users of any size: each segment's ``values``, and their ``offset`` in the flat list."""
+    keys, users = ["user_id", "first_position"], segments.where(F.col("first_position") == 0).select("user_id")
+    entries = [struct_of(feature=F.lit(name), values=values) for name, values in features.items()]
+    pieces = segments.select(*keys, F.inline(F.array(*entries)))
+    sizes = pieces.select(*keys, "feature", F.size("values").alias("size")).where(F.col("size") > 0)
+    sizes = materialize(lookup(sizes, in_batches(users, ["user_id"], batch_size), "user_id", probe=segments), "sizes")
+    placed = Groups.of(sizes, "batch_no", "feature").running(keys, end="size").rows()
+    offset = (F.col("end") - F.col("size")).alias("offset")
+    return pieces.join(placed, [*keys, "feature"]).select("batch_no", "feature", *keys, offset, "values")
+
+
+def transpose_grid(rows: DataFrame, order: str, lists: str, columns: int) -> DataFrame:
+    """The distributed form of :func:`jagged_transpose`, for rows that each hold ``columns`` lists.
+
+    Each cell gives a row with its ``column``, ``values`` and ``length``. ``source_offset`` counts the values
+    before it when the grid is read row by row, and ``transposed_offset`` when it is read column by column.
+    """
+    sizes = {f"_through_{i}": F.size(F.col(lists)[i]) for i in range(columns)}
+    rows, totals = materialize_measured(rows, "grid", *[F.sum(size) for size in sizes.values()])
+    column_starts = F.lit(list(accumulate((total or 0 for total in totals), initial=0)))
+    above = [F.col(name) - size for name, size in sizes.items()]
+    starts = {"_above": F.array(*above), "_start": sum(above), "_in_row": offsets(F.array(*sizes.values()))}
+    placed = evaluated_once(running_totals(rows, [order], sizes), **starts)
+    cells = placed.select(order, *starts, F.posexplode(lists).alias("column", "values"))
+    return cells.select(
+        "column",
+        order,
+        "values",
+        F.size("values").alias("length"),
+        (F.col("_start") + F.get("_in_row", "column")).alias("source_offset"),
+        (F.get(column_starts, "column") + F.get("_above", "column")).alias("transposed_offset"),
+    )
+
+
 def sequence_offsets(log: DataFrame) -> DataFrame:
     """Where each user's entries start and end when all sequences lie in one flat array, in user order."""
     lengths = log.groupBy("user_id").agg(F.count("*").alias("length"))

@@ -1,136 +1,206 @@
-"""Approximate retrieval by inner product: each query searches only the most promising clusters of items.
+"""Retrieval by inner product that searches only some clusters of items: approximately, or exactly with pruning.
 
-How many clusters that takes depends on the data, so it is measured: a few queries are answered
-exactly, and the search probes as deep as their true matches need for the wanted recall.
+Centres are fitted on all items by MLlib's k-means. An index that is measured to fit the broadcast limit is
+searched without a shuffle. A larger one stays distributed, and queries travel to the tiles of their clusters.
+Both routes run the same kernel on the same clusters, and so give the same rows.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqrec.functions.batches import from_ragged, to_matrix
-from seqrec.functions.randomness import DEFAULT_SEED, draw, generator, uniform
-from seqrec.operators.retrieval import TileGrid, best_in_tiles, query_keys, top_k, with_search_columns
+from seqrec.functions.batches import Ragged, from_ragged, in_slices, to_matrix, to_ragged, with_columns
+from seqrec.functions.randomness import DEFAULT_SEED, draw
+from seqrec.operators.retrieval import (
+    MATCHES,
+    TileGrid,
+    best_in_tiles,
+    best_items,
+    merged_matches,
+    query_keys,
+    top_k,
+    with_search_columns,
+)
 from seqrec.operators.scorers import dot_product
-from seqrec.operators.vector_table import VectorTable
-from seqrec.runtime import TILE_ROWS, concurrently, local_frame, materialize, spread
+from seqrec.operators.vector_table import VectorBlock, VectorTable, extended_schema
+from seqrec.runtime import BROADCAST_BYTES, TILE_ROWS, local_frame, materialize, spread
 
-MAX_CLUSTERS = 2048
-_TRAINING_ITEMS_PER_CLUSTER = 24
-_CALIBRATION_QUERIES = 512
-_CLUSTERING_STEPS = 8
-_VECTORS_PER_STEP = 2048
+# A route says which clusters each query of a batch visits, as a matrix of booleans.
+Route = Callable[[pa.RecordBatch], np.ndarray]
 
+_ROUTING_CELLS = 1 << 22
+# Keeps rounding from pruning a cluster whose bound is exactly the score to beat.
+_BOUND_SLACK = 1e-9
 
-def _sampled_vectors(rows: DataFrame, keys: list[str], wanted: int, total: int, width: int, seed: int) -> np.ndarray:
-    bits = draw(seed, "cluster_sample", *keys)
-    chosen = rows.where(uniform(bits) * total < wanted).select(bits.alias("bits"), "vector").limit(2 * wanted)
-    return to_matrix(chosen.toArrow().sort_by("bits")["vector"], width)
 
+def _depths(queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each query, the place of every cluster when the most promising comes first."""
+    return np.argsort(np.argsort(-(queries @ centres.T), axis=1, kind="stable"), axis=1)
 
-def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    steps = np.array_split(vectors, len(vectors) // _VECTORS_PER_STEP + 1)
-    return np.concatenate([(step @ centres.T - 0.5 * (centres**2).sum(axis=1)).argmax(axis=1) for step in steps])
 
-
-def _cluster_centres(sample: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    centres = generator(seed).permutation(np.unique(sample, axis=0))[:clusters]
-    for _ in range(_CLUSTERING_STEPS):
-        nearest, sums = _nearest(sample, centres), np.zeros_like(centres)
-        np.add.at(sums, nearest, sample)
-        members = np.bincount(nearest, minlength=len(centres))
-        centres = sums[members > 0] / members[members > 0, None]
-    return centres
-
-
-def _probe_order(queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argsort(-(queries @ centres.T), axis=1, kind="stable").astype(np.int32)
-
-
-def _cluster_of_item(centres: np.ndarray) -> Column:
-    def assign(vectors: pa.Array) -> pa.Array:
-        return pa.array(_nearest(to_matrix(vectors, centres.shape[1]), centres), pa.int32())
-
-    return F.arrow_udf(assign, "int")("vector")
-
-
-def _clusters_of_query(centres: np.ndarray, sizes: np.ndarray, probes: int) -> Column:
+def _most_promising(centres: np.ndarray, sizes: np.ndarray, probes: int) -> Route:
     """The best ``probes`` clusters, and more while those hold too few items to fill the query's list."""
 
-    def route(vectors: pa.Array, needed: pa.Array) -> pa.Array:
-        order = _probe_order(to_matrix(vectors, centres.shape[1]), centres)
-        items_before = np.cumsum(sizes[order], axis=1) - sizes[order]
-        probed = (np.arange(len(centres)) < probes) | (items_before < needed.to_numpy()[:, None])
-        return from_ragged(order[probed], probed.sum(axis=1))
-
-    return F.arrow_udf(route, "array<int>")("vector", F.col("_k") + F.size("exclude"))
-
-
-def _probes_for_recall(
-    sample: np.ndarray, centres: np.ndarray, corpus: VectorTable, items: DataFrame, k: int, recall: float
-) -> int:
-    queries = local_frame(corpus.spark, enumerate(sample.tolist()), "query int, vector array<double>")
-    matches = top_k(queries, corpus, k).select("query", F.explode("item_ids").alias("item_id"))
-    found = matches.join(items, "item_id").groupBy("query", "_cluster").count().toArrow()
-    depths = np.argsort(_probe_order(sample, centres), axis=1)[found["query"].to_numpy(), found["_cluster"].to_numpy()]
-    reached = np.cumsum(np.bincount(depths, found["count"].to_numpy(), len(centres)))
-    return int(np.searchsorted(reached, recall * reached[-1])) + 1
-
-
-def _cluster_sizes(rows: DataFrame, clusters: int) -> np.ndarray:
-    sizes = dict(rows.groupBy("_cluster").count().collect())
-    return np.array([sizes.get(cluster, 0) for cluster in range(clusters)])
-
+    def route(batch: pa.RecordBatch) -> np.ndarray:
+        order = np.argsort(-(to_matrix(batch["vector"], centres.shape[1]) @ centres.T), axis=1, kind="stable")
+        needed = batch["_k"].to_numpy() + to_ragged(batch["exclude"]).lengths
+        lacking = np.cumsum(sizes[order], axis=1) - sizes[order] < needed[:, None]
+        visited = np.empty(order.shape, bool)
+        np.put_along_axis(visited, order, (np.arange(len(centres)) < probes) | lacking, axis=1)
+        return visited
+
+    return route
+
+
+def _best_of_clusters(batch: pa.RecordBatch, visited: np.ndarray, clusters: list[VectorBlock]) -> dict[str, pa.Array]:
+    """Search each cluster for the queries that visit it, and merge every query's partial lists."""
+    kernel, found = best_items(["_k"], dot_product), [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
+    for cluster in np.flatnonzero(visited.any(axis=0)):
+        rows = np.flatnonzero(visited[:, cluster])
+        lists = kernel(batch.take(rows), clusters[cluster])
+        ids = to_ragged(lists["item_ids"])
+        found.append((rows[ids.owners], ids.values, to_ragged(lists["scores"]).values))
+    owners, ids, scores = map(np.concatenate, zip(*found))
+    ranked = Ragged(np.lexsort((ids, -scores, owners)), np.bincount(owners, minlength=len(batch)))
+    k = batch["_k"].to_numpy()
+    best, lengths = ranked.values[ranked.places < k[ranked.owners]], np.minimum(ranked.lengths, k)
+    return {"item_ids": from_ragged(ids[best], lengths), "scores": from_ragged(scores[best], lengths)}
+
+
+class ClusterIndex:
+    """A corpus of at least one item, stored with the ``_cluster`` of each. Build it once and search it often.
+
+    By default the clusters are as many as the square root of the items. ``steps`` limits the k-means passes; it
+    affects only how many clusters a search must visit. The centres must fit the broadcast limit, which is checked.
+    """
 
-def _cluster_grids(spark: SparkSession, items: np.ndarray, queries: np.ndarray) -> DataFrame:
-    """The tile grid of each of at most ``MAX_CLUSTERS`` clusters, from its numbers of items and queries."""
-    shards, groups = (np.maximum(-(-counts // TILE_ROWS.of(spark)), 1) for counts in (items, queries))
-    first_tiles = np.cumsum(shards * groups) - shards * groups
-    grids = np.column_stack([np.arange(len(items)), shards, groups, first_tiles])
-    return local_frame(spark, grids.tolist(), "_cluster int, _shards int, _groups int, _first_tile int")
+    def __init__(self, corpus: VectorTable, clusters: int | None = None, steps: int = 10, seed: int = DEFAULT_SEED):
+        self.corpus, clusters = corpus, max(clusters or math.isqrt(corpus.size), 2)
+        if clusters * corpus.width * 8 > max(BROADCAST_BYTES.of(corpus.spark), BROADCAST_BYTES.default):
+            raise ValueError(f"{clusters} centres exceed {BROADCAST_BYTES.key}")
+        points = corpus.rows.withColumn("features", array_to_vector("vector"))
+        model = KMeans(k=clusters, maxIter=steps, initMode="random", seed=seed, predictionCol="_cluster").fit(points)
+        self.centres = np.array(model.clusterCenters())
+        self.items = materialize(model.transform(points).drop("features"), "clustered_items")
+        self.sizes = self._per_cluster(self.items, F.count("*"))
+
+    def _per_cluster(self, rows: DataFrame, aggregate: Column) -> np.ndarray:
+        found = dict(rows.groupBy("_cluster").agg(aggregate).collect())
+        return np.array([found.get(cluster, 0) for cluster in range(len(self.centres))])
+
+    def probes_for_recall(self, sample: DataFrame, k: int, recall: float) -> int:
+        """How many clusters the given few queries must visit to find ``recall`` of their true matches."""
+        vectors = to_matrix(sample.select("vector").toArrow()["vector"], self.corpus.width)
+        queries = local_frame(self.corpus.spark, enumerate(vectors.tolist()), "query int, vector array<double>")
+        matches = top_k(queries, self.corpus, k).select("query", F.explode("item_ids").alias("item_id"))
+        found = matches.join(self.items, "item_id").select("query", "_cluster").toArrow()
+        depths = _depths(vectors, self.centres)[found["query"].to_numpy(), found["_cluster"].to_numpy()]
+        return int(np.quantile(depths, recall, method="higher")) + 1 if len(depths) else 1
+
+    def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
+        """Like :func:`seqrec.operators.retrieval.top_k`, within each query's ``probes`` most promising clusters."""
+        return self._searched(with_search_columns(queries, k), _most_promising(self.centres, self.sizes, probes))
+
+    def search_exactly(self, queries: DataFrame, k: int) -> DataFrame:
+        """The rows of :func:`seqrec.operators.retrieval.top_k`, without the clusters that can't contribute.
+
+        A query first searches its most promising cluster. No item of another scores more than that cluster's
+        centre does plus the query's length times its radius, so only clusters where this reaches the k-th
+        score so far are searched as well.
+        """
+        keys, queries = query_keys(queries), materialize(with_search_columns(queries, k), "queries")
+        near = materialize(self._searched(queries, _most_promising(self.centres, self.sizes, 1)), "first_matches")
+        to_beat = near.select(*keys, F.coalesce(F.get("scores", k - 1), F.lit(-math.inf)).alias("_to_beat"))
+        far = self._searched(queries.join(to_beat, keys), self.within_reach())
+        return merged_matches(near.union(far).withColumn("_k", F.lit(k)), keys)
+
+    def within_reach(self) -> Route:
+        """The clusters beyond a query's first ones that may hold an item which reaches its score ``_to_beat``."""
+        centres, first = self.centres, _most_promising(self.centres, self.sizes, 1)
+
+        def distance(vectors: pa.Array, cluster: pa.Array) -> pa.Array:
+            return pa.array(np.linalg.norm(to_matrix(vectors, centres.shape[1]) - centres[cluster.to_numpy()], axis=1))
+
+        radii = self._per_cluster(self.items, F.max(F.arrow_udf(distance, "double")("vector", "_cluster")))
+        reach = radii + _BOUND_SLACK * (radii + np.linalg.norm(centres, axis=1))
+
+        def route(batch: pa.RecordBatch) -> np.ndarray:
+            vectors = to_matrix(batch["vector"], centres.shape[1])
+            bounds = vectors @ centres.T + np.linalg.norm(vectors, axis=1, keepdims=True) * reach
+            return (bounds >= batch["_to_beat"].to_numpy()[:, None]) & ~first(batch)
+
+        return route
+
+    def _searched(self, queries: DataFrame, route: Route) -> DataFrame:
+        keys, rows_per_step = query_keys(queries), _ROUTING_CELLS // len(self.centres)
+        search = self._search_broadcast if self.corpus.is_broadcast else self._search_tiles
+        return search(spread(queries, *keys), route, rows_per_step)
+
+    def _search_broadcast(self, queries: DataFrame, route: Route, rows_per_step: int) -> DataFrame:
+        keys, ends = query_keys(queries), np.cumsum(self.sizes)[:-1]
+        items = self.items.toArrow().sort_by([("_cluster", "ascending"), ("item_id", "ascending")])
+        arrays = items["item_id"].to_numpy(), to_matrix(items["vector"], self.corpus.width)
+        shared = self.corpus.spark.sparkContext.broadcast(arrays)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            clusters = [VectorBlock(*block) for block in zip(*(np.split(values, ends) for values in shared.value))]
+            for batch in in_slices(batches, rows_per_step):
+                yield with_columns(batch.select(keys), _best_of_clusters(batch, route(batch), clusters))
+
+        return queries.mapInArrow(search, extended_schema(queries, keys, MATCHES))
+
+    def _search_tiles(self, queries: DataFrame, route: Route, rows_per_step: int) -> DataFrame:
+        """A cluster that is crowded with items or with queries is cut into tiles of its own."""
+
+        def with_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in in_slices(batches, rows_per_step):
+                visited = route(batch)
+                clusters = from_ragged(visited.nonzero()[1].astype(np.int32), visited.sum(axis=1))
+                yield with_columns(batch, {"_cluster": clusters})
+
+        routed = queries.mapInArrow(with_clusters, extended_schema(queries, queries.columns, "_cluster array<int>"))
+        routed = materialize(routed, "routed").withColumn("_cluster", F.explode("_cluster"))
+        grids, grid = F.broadcast(self._visited_grids(routed)), TileGrid("_shards", "_groups", "_first_tile")
+        asked, held = routed.join(grids, "_cluster"), self.items.join(grids, "_cluster")
+        return best_in_tiles(grid.deal_queries(asked), grid.deal_items(held), self.corpus.width, dot_product)
+
+    def _visited_grids(self, routed: DataFrame) -> DataFrame:
+        """The tile grid of each cluster that a query visits, from its numbers of items and of queries."""
+        spark, visits = self.corpus.spark, self._per_cluster(routed, F.count("*"))
+        shards, groups = (np.maximum(-(-counts // TILE_ROWS.of(spark)), 1) for counts in (self.sizes, visits))
+        grids = np.column_stack([np.arange(len(shards)), shards, groups, np.cumsum(shards * groups) - shards * groups])
+        return local_frame(spark, grids[visits > 0].tolist(), "_cluster int, _shards int, _groups int, _first_tile int")
 
 
 def clustered_top_k(
-    queries: DataFrame, corpus: VectorTable, k: int, recall: float = 0.96, seed: int = DEFAULT_SEED
+    queries: DataFrame,
+    corpus: VectorTable,
+    k: int,
+    recall: float = 0.96,
+    calibration_queries: int = 512,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Like :func:`seqrec.operators.retrieval.top_k`, finding about ``recall`` of the true matches.
+    """Like :func:`seqrec.operators.retrieval.top_k`, finding about ``recall`` of the true matches with exact scores.
 
-    Scores are exact. A cluster that is crowded with items or with queries is cut into tiles of its own.
+    How many clusters that takes depends on the data, so it is measured on a seeded sample of
+    ``calibration_queries``, which are answered exactly.
     """
-    spark, clusters = corpus.spark, min(math.isqrt(corpus.size), MAX_CLUSTERS)
-    if clusters < 2:
+    if not corpus.size:
         return top_k(queries, corpus, k)
-    queries = with_search_columns(queries, min(k, corpus.size))
-
-    def cluster_items() -> tuple[np.ndarray, DataFrame]:
-        wanted = clusters * _TRAINING_ITEMS_PER_CLUSTER
-        training = _sampled_vectors(corpus.rows, ["item_id"], wanted, corpus.size, corpus.width, seed)
-        found = _cluster_centres(training, clusters, seed)
-        return found, materialize(corpus.rows.withColumn("_cluster", _cluster_of_item(found)), "clustered_items")
-
-    def sample_queries() -> np.ndarray:
-        usable = queries.where(F.isnotnull("vector"))
-        return _sampled_vectors(usable, query_keys(queries), _CALIBRATION_QUERIES, usable.count(), corpus.width, seed)
-
-    (centres, items), sample = concurrently(spark, cluster_items, sample_queries)
-    sizes, probes = concurrently(
-        spark,
-        lambda: _cluster_sizes(items, len(centres)),
-        lambda: _probes_for_recall(sample, centres, corpus, items, k, recall),
-    )
-    routed = spread(queries, *query_keys(queries)).withColumn("_cluster", _clusters_of_query(centres, sizes, probes))
-    routed = materialize(routed, "routed").withColumn("_cluster", F.explode("_cluster"))
-
-    grid = TileGrid("_shards", "_groups", "_first_tile")
-    grids = F.broadcast(_cluster_grids(spark, sizes, _cluster_sizes(routed, len(centres))))
-    return best_in_tiles(
-        grid.deal_queries(routed.join(grids, "_cluster")),
-        grid.deal_items(items.join(grids, "_cluster")),
-        corpus.width,
-        dot_product,
-    )
+    index, order = ClusterIndex(corpus, seed=seed), draw(seed, "calibration", *query_keys(queries))
+    sample = queries.where(F.isnotnull("vector")).orderBy(order).limit(calibration_queries)
+    return index.search(queries, k, index.probes_for_recall(sample, k, recall))
+
+
+def pruned_top_k(queries: DataFrame, corpus: VectorTable, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Exact top k, with a cluster for every tile of items so that a query can skip tiles. One tile needs no index."""
+    tiles = math.ceil(corpus.size / TILE_ROWS.of(corpus.spark))
+    return ClusterIndex(corpus, tiles, seed=seed).search_exactly(queries, k) if tiles > 1 else top_k(queries, corpus, k)

@@ -20,7 +20,8 @@ from seqrec.operators.sequences import SequenceLayout, collect_lists
 from seqrec.operators.vector_table import VectorBlock, VectorTable, extended_schema
 from seqrec.runtime import spread
 
-# An encoder adds a ``vector`` to rows that have a list ``history``. It is told which columns identify a row.
+# An encoder adds a ``vector`` to rows that have the lists ``history`` and ``timestamps``. It is told which columns
+# identify a row.
 Encoder = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 MAX_PARAMETER_ROWS = 16_384
@@ -34,11 +35,13 @@ def parameter_matrix(tensor: DataFrame) -> np.ndarray:
     return to_matrix(rows["weights"], len(rows["weights"][0]))
 
 
-def embedding_lookup(entries: DataFrame, table: DataFrame, feature: str, name: str, width: int) -> DataFrame:
+def embedding_lookup(
+    entries: DataFrame, table: DataFrame, feature: str, name: str, width: int, probe: DataFrame | None = None
+) -> DataFrame:
     """Add the vector of each row's ``feature`` as ``name``. Padding and unknown ids get zeros."""
     vectors = table.where(F.col("item_id") != 0).select(F.col("item_id").alias(feature), F.col("vector").alias(name))
     zeros = F.array_repeat(F.lit(0).cast("float"), width)
-    return lookup(entries, vectors, feature).withColumn(name, F.coalesce(name, zeros))
+    return lookup(entries, vectors, feature, probe=probe).withColumn(name, F.coalesce(name, zeros))
 
 
 def compose_position_time_vectors(
@@ -48,6 +51,7 @@ def compose_position_time_vectors(
     times: DataFrame,
     width: int,
     time_scale: str | BucketRule = "sqrt",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """An encoder's input for users' recent entries: the scaled item vector plus a position and a time vector."""
     user = Window.partitionBy("user_id")
@@ -58,9 +62,10 @@ def compose_position_time_vectors(
         F.least("recency", F.lit(MAX_POSITION_INDEX)).alias("position_index"),
         time_bucket("unix_timestamp", F.max("unix_timestamp").over(user), time_scale).alias("time_bucket"),
     )
-    parts = embedding_lookup(spread(rows, "user_id"), items, "movie_id", "_item", width)
-    parts = lookup(parts, positions.toDF("position_index", "_position"), "position_index")
-    parts = lookup(parts, times.toDF("time_bucket", "_time"), "time_bucket")
+    parts = embedding_lookup(spread(rows, "user_id"), items, "movie_id", "_item", width, probe)
+    for table, key, name in ((positions, "position_index", "_position"), (times, "time_bucket", "_time")):
+        reachable = table.toDF(key, name).where(F.col(key).between(0, MAX_PARAMETER_ROWS))
+        parts = parts.join(F.broadcast(reachable), key, "left")
     return parts.select(*rows.columns, add(add("_item", "_position", math.sqrt(width)), "_time").alias("vector"))
 
 
@@ -81,10 +86,11 @@ def segment_linear_score(rows: DataFrame, layers: DataFrame, group: str) -> Data
     return scored.withColumn("scores", add("products", "bias")).drop("matrix", "bias")
 
 
-def segment_add(rows: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
-    """Add each group's ``vector`` in ``offsets`` to the vector of every row of that group."""
-    shifted = lookup(rows, offsets.withColumnRenamed("vector", "_offset"), group)
-    return shifted.withColumn("vector", add("vector", "_offset")).select(*rows.columns)
+def segment_add(rows: DataFrame, offsets: DataFrame, group: str, probe: DataFrame | None = None) -> DataFrame:
+    """Add each group's ``vector`` in ``offsets`` to the vector of every row of that group, if it has one."""
+    shifted = lookup(rows, offsets.withColumnRenamed("vector", "_offset"), group, probe=probe)
+    total = F.coalesce(add("vector", "_offset"), F.col("vector").cast("array<double>"))
+    return shifted.withColumn("vector", total).select(*rows.columns)
 
 
 def mean_encoder(table: VectorTable, decay: float = 1.0) -> Encoder:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ MIN_DISTINCT_TIMES = 3
 TRAIN_USER_SHARE = 0.9
 # What an entry of a broadcast hash table takes beside its key.
 _ENTRY_BYTES = 64
+_PAIR_PARTS = 4096
 
 
 def filter_min_length(sequences: DataFrame, values: str, least: int) -> DataFrame:
@@ -47,53 +49,66 @@ def kcore_filter(reviews: DataFrame, least: int = MIN_REVIEWS) -> DataFrame:
 
 
 class _Side(NamedTuple):
-    """The users or the items that are left, with their ``reviews``, and the broadcast size of the weak ones."""
+    """The users or the items that are left, with their ``reviews``, and where and how large the weak ones are."""
 
     key: str
     totals: DataFrame
     weak_bytes: int
+    weak_parts: list[int]
+
+
+def _part(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_PAIR_PARTS)).cast("int")
+
+
+def _clustered(pairs: DataFrame, key: str) -> DataFrame:
+    """A stored copy in the order of each key's ``part``, so that a filter on parts skips the other pages."""
+    return materialize(pairs.withColumn("part", _part(key)).orderBy("part", "user_id", "item_id"), f"pairs_by_{key}")
 
 
 def _summed_side(amounts: DataFrame, key: str, least: int) -> _Side:
     """Store each id's total. One that was dropped before has only losses, and so stays out."""
     totals = amounts.groupBy(key).agg(F.sum("reviews").alias("reviews")).where(F.col("reviews") > 0)
-    entry_bytes = F.octet_length(F.col(key).cast("string")) + _ENTRY_BYTES
-    stored, (weak_bytes,) = materialize_measured(totals, "totals", F.sum(F.when(F.col("reviews") < least, entry_bytes)))
-    return _Side(key, stored, weak_bytes or 0)
+    is_weak, entry_bytes = F.col("reviews") < least, F.octet_length(F.col(key).cast("string")) + _ENTRY_BYTES
+    measures = F.sum(F.when(is_weak, entry_bytes)), F.collect_set(F.when(is_weak, _part(key)))
+    stored, (weak_bytes, weak_parts) = materialize_measured(totals, "totals", *measures)
+    return _Side(key, stored, weak_bytes or 0, weak_parts)
 
 
-def _drop_weak(pairs: DataFrame, side: _Side, other: _Side, least: int) -> tuple[_Side, _Side]:
+def _drop_weak(clustered: DataFrame, side: _Side, other: _Side, least: int) -> tuple[_Side, _Side]:
     """Drop one side's weak members and charge their reviews to the other side."""
     if not side.weak_bytes:
         return side, other
     is_weak = F.col("reviews") < least
     weak = side.totals.where(is_weak).select(side.key)
+    pairs = clustered.where(f"part IN ({', '.join(map(str, side.weak_parts))})")
     if side.weak_bytes <= BROADCAST_BYTES.of(pairs.sparkSession):
         dropped = pairs.join(F.broadcast(weak), side.key, "semi")
     else:
         dropped = lookup(pairs, weak, side.key, "semi")
     charged = other.totals.union(dropped.select(other.key, -F.col("reviews")))
-    return _Side(side.key, side.totals.where(~is_weak), 0), _summed_side(charged, other.key, least)
+    return _Side(side.key, side.totals.where(~is_weak), 0, []), _summed_side(charged, other.key, least)
 
 
 def kcore_fixpoint(reviews: DataFrame, least: int = MIN_REVIEWS) -> DataFrame:
     """The largest set of reviews in which every user and every item has at ``least`` so many.
 
     Returns one row per pair with its ``reviews`` and with both sides' totals in the core. Users and
-    items take turns to drop their weak members. Only the totals are rewritten; the pairs are stored
-    once, and scanned against a weak set that soon becomes tiny.
+    items take turns to drop their weak members. Only the totals are rewritten. The pairs are stored once
+    for each side, and a turn reads only the parts that hold its weak set, which soon becomes tiny.
     """
     pairs = materialize(reviews.groupBy("user_id", "item_id").agg(F.count("*").alias("reviews")), "pairs")
-    users, items = concurrently(
+    keys = ("user_id", "item_id")
+    users, items, by_user, by_item = concurrently(
         reviews.sparkSession,
-        lambda: _summed_side(pairs, "user_id", least),
-        lambda: _summed_side(pairs, "item_id", least),
+        *[partial(_summed_side, pairs, key, least) for key in keys],
+        *[partial(_clustered, pairs, key) for key in keys],
     )
     while users.weak_bytes or items.weak_bytes:
-        users, items = _drop_weak(pairs, users, items, least)
-        items, users = _drop_weak(pairs, items, users, least)
+        users, items = _drop_weak(by_user, users, items, least)
+        items, users = _drop_weak(by_item, items, users, least)
     core = lookup(pairs, users.totals.toDF("user_id", "user_reviews"), "user_id", "inner")
-    core = lookup(core, items.totals.toDF("item_id", "item_reviews"), "item_id", "inner")
+    core = lookup(core, items.totals.toDF("item_id", "item_reviews"), "item_id", "inner", probe=pairs)
     return core.select("user_id", "item_id", "reviews", "user_reviews", "item_reviews")
 
 

@@ -17,29 +17,41 @@ from pyspark.sql.types import IntegralType, StringType
 
 from seqrec.functions.columns import ColumnLike, as_column, column_named, named, unused_name
 from seqrec.operators.ordering import Order, attach_bounded, number_rows, running_totals
-from seqrec.runtime import HEAVY_KEY_ROWS, LARGE_INPUT_BYTES, joins_by_broadcast, shuffle_partitions, source_bytes
+from seqrec.runtime import (
+    HEAVY_KEY_ROWS,
+    LARGE_INPUT_BYTES,
+    joins_by_broadcast,
+    materialize,
+    shuffle_partitions,
+    source_bytes,
+)
 
 Step = Callable[[DataFrame], DataFrame]
 
-MAX_HEAVY_KEYS = 10_000
+# Up to this many heavy keys are listed in the plan, and up to ``MAX_HEAVY_KEYS`` in a broadcast table.
+MAX_LISTED_KEYS = 10_000
+MAX_HEAVY_KEYS = 2_000_000
 _PROBES_PER_HEAVY_KEY = 500
 _MAX_JOIN_SALTS = 4096
 
 
-def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def heavy_key_test(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> Column | None:
     """A condition that holds for the rows of heavy keys, or None if no key is heavy.
 
-    Key sizes are estimated from a thin probe of the key columns. Where more than ``MAX_HEAVY_KEYS``
-    keys are large, only those with more than that share of the rows count, which bounds their number.
+    Key sizes are estimated from a thin probe of the key columns; a wide or costly row counts ``row_weight``
+    times. A key is left out only if it holds less than one in ``MAX_HEAVY_KEYS`` of all rows, which is
+    less than any task's even share.
     """
-    fingerprint = F.xxhash64(*keys)
+    fingerprint, size = F.xxhash64(*keys), F.col("count")
     threshold = HEAVY_KEY_ROWS.of(rows.sparkSession)
     share = min(1.0, _PROBES_PER_HEAVY_KEY / threshold)
-    sizes = rows.select(*keys).sample(share, seed=0).groupBy(fingerprint).count()
-    heavy = sizes.where(F.col("count") >= threshold * share).take(MAX_HEAVY_KEYS + 1)
-    if len(heavy) > MAX_HEAVY_KEYS:
-        heavy = sizes.where(F.col("count") * MAX_HEAVY_KEYS > sizes.agg(F.sum("count")).scalar()).collect()
-    return fingerprint.isin([key for key, _ in heavy]) if heavy else None
+    sizes = rows.select(*keys).sample(share, seed=0).groupBy(fingerprint.alias("_heavy")).count()
+    heavy = sizes.where(size >= max(threshold * share / row_weight, 2))
+    listed = heavy.take(MAX_LISTED_KEYS + 1)
+    if len(listed) <= MAX_LISTED_KEYS:
+        return fingerprint.isin([key for key, _ in listed]) if listed else None
+    stored = materialize(heavy.where(size * MAX_HEAVY_KEYS > sizes.agg(F.sum(size)).scalar()), "heavy_keys")
+    return fingerprint.isin(F.broadcast(stored.select(F.coalesce("_heavy", F.lit(0)))))
 
 
 def _salt(rows: DataFrame, salts: int) -> Column:
@@ -154,14 +166,22 @@ def side_by_side(summaries: Sequence[DataFrame], keys: Sequence[str]) -> DataFra
     return stacked.groupBy(*keys).agg(*columns)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    probe: DataFrame | None = None,
+    row_weight: int = 1,
+) -> DataFrame:
     """Join rows to a table that has one row per key: ``left``, ``inner``, ``semi`` or ``anti``.
 
     Spark broadcasts a small table. With a large one, the rows of heavy keys are salted and only
-    the table's rows for those keys are repeated.
+    the table's rows for those keys are repeated. Where ``rows`` are costly to compute, pass the stored
+    rows that they come from as the ``probe`` in which to look for heavy keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    is_heavy = None if joins_by_broadcast(table) else heavy_key_test(rows, keys)
+    is_heavy = None if joins_by_broadcast(table) else heavy_key_test(rows if probe is None else probe, keys, row_weight)
     if is_heavy is None:
         return rows.join(table, keys, how)
     salts = min(shuffle_partitions(rows.sparkSession) * 4, _MAX_JOIN_SALTS)
@@ -169,5 +189,6 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     salted = rows.withColumn(salt, F.when(is_heavy, _salt(rows, salts)).otherwise(0))
     # A key's fingerprint depends on its type, so both sides must have the same.
     table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys})
-    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))))
+    last_salts = table.withColumn(salt, F.when(is_heavy, salts - 1).otherwise(0))
+    repeated = last_salts.withColumn(salt, F.explode(F.sequence(F.lit(0), salt)))
     return salted.join(repeated, [*keys, salt], how).drop(salt)

@@ -13,7 +13,9 @@ from seqrec.functions.arrays import PADDING_ID, drop_head
 from seqrec.functions.batches import from_matrix, in_slices, with_columns
 from seqrec.functions.columns import ColumnLike, as_column, struct_of
 from seqrec.functions.randomness import DEFAULT_SEED, bit_streams, draw
+from seqrec.functions.vectors import l2_normalize
 from seqrec.operators.batching import in_batches
+from seqrec.operators.embeddings import embedding_lookup
 from seqrec.operators.ordering import number_rows
 from seqrec.operators.sequences import SequenceLayout, collect_lists
 from seqrec.operators.vector_table import extended_schema
@@ -76,6 +78,15 @@ def dedup_ids(id_lists: ColumnLike) -> Column:
     return F.sort_array(F.array_remove(F.array_distinct(F.flatten(id_lists)), PADDING_ID))
 
 
+def batch_pools(windows: DataFrame, items: DataFrame, width: int, batch_size: int = 128) -> DataFrame:
+    """Each training batch's distinct ``item_id``, with its unit-length ``embedding``; zeros if it has none."""
+    batches = in_batches(windows, ["user_id"], batch_size).groupBy("batch_no")
+    pools = batches.agg(F.collect_list("item_ids").alias("lists"))
+    pooled = pools.select("batch_no", F.explode(dedup_ids("lists")).alias("item_id"))
+    unit_items = items.withColumn("vector", l2_normalize("vector"))
+    return embedding_lookup(pooled, unit_items, "item_id", "embedding", width).select(*pooled.columns, "embedding")
+
+
 def sample_negatives_in_batch(windows: DataFrame, batch_size: int = 128, seed: int = DEFAULT_SEED) -> DataFrame:
     """For every positive of the users' ``item_ids``, one negative from the distinct items of the user's batch."""
     members = F.collect_list(F.struct("user_id", "item_ids")).alias("members")

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqrec.functions.arrays import tail
-from seqrec.functions.columns import quotient
+from seqrec.functions.arrays import jagged_to_dense, positions, tail
+from seqrec.functions.columns import ColumnLike, named, quotient, struct_of
 from seqrec.operators.embeddings import Encoder, mean_encoder
 from seqrec.operators.groups import first_rows, lookup, side_by_side
 from seqrec.operators.retrieval import top_k
-from seqrec.operators.samples import HISTORY_LENGTH
+from seqrec.operators.samples import HISTORY_LENGTH, OUTPUT_SLOTS
 from seqrec.operators.sequences import SequenceLayout, collect_lists
 from seqrec.operators.vector_table import VectorTable
 
@@ -22,22 +22,43 @@ _SUMMARY_SAMPLES = 3
 
 
 def resolve_request_history(requests: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Add each parsed request's ``history`` and ``status``.
+    """Add each parsed request's ``history``, its ``timestamps``, their ``source`` and a ``status``.
 
-    A request's own sequence wins, even an empty one; otherwise its user's ``stored`` ``item_ids`` serve.
-    The status is ``ok``, ``malformed``, ``no_input`` or ``unknown_user``.
+    A request's own sequence wins, even an empty one, with the times 0, 1, 2 and so on. Otherwise its user's
+    ``stored`` ``history`` and ``timestamps`` serve. The status is ``ok``, ``malformed``, ``no_input`` or
+    ``unknown_user``.
     """
-    history = F.col("sequence")
+
+    def from_source(name: str, history: ColumnLike, timestamps: ColumnLike) -> Column:
+        return struct_of(source=F.lit(name), history=history, timestamps=timestamps)
+
+    counted = positions(F.size("sequence")).cast("array<bigint>")
+    resolved = F.when(F.isnotnull("sequence"), from_source("request", "sequence", counted))
     if stored is not None:
-        requests = lookup(requests, stored.select("user_id", F.col("item_ids").alias("_stored")), "user_id")
-        history = F.coalesce("sequence", "_stored")
+        known = stored.select("user_id", from_source("stored", "history", "timestamps").alias("_stored"))
+        requests, resolved = lookup(requests, known, "user_id"), resolved.otherwise(F.col("_stored"))
     status = (
         F.when(~F.col("well_formed"), "malformed")
-        .when(history.isNotNull(), "ok")
+        .when(resolved.isNotNull(), "ok")
         .when(F.isnull("user_id"), "no_input")
         .otherwise("unknown_user")
     )
-    return requests.withColumns({"history": history, "status": status}).drop("_stored")
+    parts = {name: resolved[name] for name in ("source", "history", "timestamps")}
+    return requests.withColumns({**parts, "status": status}).drop("_stored")
+
+
+def encoder_inputs(requests: DataFrame, keys: Sequence[str], length: int = HISTORY_LENGTH) -> DataFrame:
+    """Resolved requests with their newest ids and times in fixed-width lists that leave room for the outputs."""
+
+    def padded(name: str) -> Column:
+        return jagged_to_dense(tail(name, length), length + OUTPUT_SLOTS)
+
+    columns = {
+        "length": F.array_size(tail("history", length)),
+        "past_ids": padded("history"),
+        "past_timestamps": padded("timestamps"),
+    }
+    return requests.select(*keys, "user_id", "status", "source", *named(columns))
 
 
 def recommend_batch(
@@ -47,10 +68,11 @@ def recommend_batch(
     encoder: Encoder | None = None,
     history_length: int = HISTORY_LENGTH,
     exclude_whole_history: bool = False,
+    scorer: str = "unit_item",
 ) -> DataFrame:
     """Answer resolved requests with their ``top_k`` best ``item_ids``; null unless the status is ``ok``.
 
-    The encoder sees the newest ``history_length`` items, and those are never recommended.
+    The encoder sees the newest ``history_length`` items with their ``timestamps``, and those are never recommended.
     """
     carried = list(dict.fromkeys([*keys, "user_id", "status"]))
     recent = tail("history", history_length)
@@ -58,10 +80,11 @@ def recommend_batch(
         *carried,
         F.coalesce("top_k", F.lit(DEFAULT_TOP_K)).alias("top_k"),
         recent.alias("history"),
+        tail("timestamps", history_length).alias("timestamps"),
         (F.col("history") if exclude_whole_history else recent).alias("exclude"),
     )
-    queries = (encoder or mean_encoder(corpus))(rows, keys).drop("history")
-    lists = top_k(queries, corpus, "top_k", "unit_item")
+    queries = (encoder or mean_encoder(corpus))(rows, keys).drop("history", "timestamps")
+    lists = top_k(queries, corpus, "top_k", scorer)
     return lists.select(*carried, F.when(F.col("status") == "ok", F.col("item_ids")).alias("item_ids"))
 
 

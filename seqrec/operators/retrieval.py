@@ -28,7 +28,7 @@ from seqrec.runtime import TILE_ROWS, cores, materialize_measured
 _SCORES_PER_STEP = 1 << 19
 _MIN_QUERIES_PER_STEP = 32
 _TIE_TOLERANCE = 1e-14
-_MATCHES = "item_ids array<bigint>, scores array<double>"
+MATCHES = "item_ids array<bigint>, scores array<double>"
 
 
 def query_keys(queries: DataFrame) -> list[str]:
@@ -49,18 +49,16 @@ def _scored_steps(
     active = np.flatnonzero(wanted)
     if not len(active):
         return
-    width = block.vectors.shape[1]
-    score, queries = scorer(block.vectors), to_matrix(batch["vector"], width)
+    score, queries = scorer(block.vectors), to_matrix(batch["vector"], block.vectors.shape[1])
     # Equal vectors must tie exactly, which a blocked matrix product doesn't promise.
-    _, first, inverse = np.unique(block.vectors.view(f"V{width * 8}").ravel(), return_index=True, return_inverse=True)
-    copies = np.flatnonzero(first[inverse] != np.arange(len(inverse)))
+    copies, originals = block.copies
 
     step = max(_SCORES_PER_STEP // len(block.ids), _MIN_QUERIES_PER_STEP)
     for start in range(0, len(active), step):
         rows = active[start : start + step]
         excluded = to_ragged(batch["exclude"].take(rows))
         scores = score(queries[rows], int((wanted[rows] + excluded.lengths).max()))
-        scores[:, copies] = scores[:, first[inverse[copies]]]
+        scores[:, copies] = scores[:, originals]
         known, places = block.locate(excluded.values)
         scores[excluded.owners[known], places] = -np.inf
         yield rows, scores
@@ -82,7 +80,7 @@ def _best_columns(scores: np.ndarray, wanted: np.ndarray) -> Ragged:
     return Ragged(ranked.values[ranked.places < wanted[rows]], np.minimum(ranked.lengths, wanted))
 
 
-def _best_items(carried: Sequence[str], scorer: Scorer) -> Kernel:
+def best_items(carried: Sequence[str], scorer: Scorer) -> Kernel:
     def kernel(batch: pa.RecordBatch, block: VectorBlock) -> pa.RecordBatch:
         has_vector = batch["vector"].is_valid().to_numpy(zero_copy_only=False)
         wanted = np.clip(batch["_k"].to_numpy(), 0, len(block.ids)) * has_vector
@@ -141,14 +139,16 @@ def _also_excluding(queries: DataFrame, seen: DataFrame, on: Sequence[str]) -> D
 def best_in_tiles(queries: DataFrame, items: DataFrame, width: int, scorer: Scorer) -> DataFrame:
     """Search queries and items that a :class:`TileGrid` has dealt, and merge each query's partial lists."""
     carried = [*query_keys(queries), "_k"]
-    schema = extended_schema(queries, carried, _MATCHES)
-    partial = map_tiles(queries, items, width, _best_items(carried, scorer), schema)
+    schema = extended_schema(queries, carried, MATCHES)
+    return merged_matches(map_tiles(queries, items, width, best_items(carried, scorer), schema), carried[:-1])
+
+
+def merged_matches(partial: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each query's ``_k`` best of its partial lists, which must not share items."""
     matches = F.zip_with("scores", "item_ids", lambda score, item: F.struct((-score).alias("loss"), item.alias("id")))
-    merged = partial.groupBy(*carried).agg(F.sort_array(F.flatten(F.collect_list(matches))).alias("matches"))
+    merged = partial.groupBy(*keys, "_k").agg(F.sort_array(F.flatten(F.collect_list(matches))).alias("matches"))
     best = head("matches", F.least("_k", F.size("matches")))
-    return merged.select(
-        *carried[:-1], best["id"].alias("item_ids"), F.transform(best, lambda match: -match["loss"]).alias("scores")
-    )
+    return merged.select(*keys, best["id"].alias("item_ids"), F.transform(best, lambda m: -m["loss"]).alias("scores"))
 
 
 def top_k(
@@ -165,7 +165,7 @@ def top_k(
         seen = lookup(seen, corpus.rows.select("item_id"), "item_id", "semi")
     if corpus.is_broadcast:
         queries = queries if seen is None else _also_excluding(queries, seen, keys)
-        return corpus.map_with_all(queries, keys, _best_items(keys, scorer), extended_schema(queries, keys, _MATCHES))
+        return corpus.map_with_all(queries, keys, best_items(keys, scorer), extended_schema(queries, keys, MATCHES))
 
     queries, grid = _stored_with_grid(queries, corpus)
     queries = grid.deal_queries(queries)

@@ -21,7 +21,15 @@ from seqrec.functions.columns import named
 from seqrec.functions.items import hash_feature
 from seqrec.operators.dictionaries import WATCHER_FEATURES, coded_watchers
 from seqrec.operators.filters import filter_min_length, users_in_every_log
-from seqrec.operators.sequences import RATINGS, WATCH_ORDER, SequenceLayout, recent_sequences, sequence_ends
+from seqrec.operators.segments import among_last, is_segmented, with_length
+from seqrec.operators.sequences import (
+    RATINGS,
+    WATCH_ORDER,
+    SequenceLayout,
+    concatenated,
+    recent_sequences,
+    sequence_ends,
+)
 from seqrec.runtime import spread
 
 HISTORY_LENGTH = 200
@@ -67,9 +75,21 @@ def _rating_lists(sequences: DataFrame) -> list[str]:
 
 
 def leave_last_out(sequences: DataFrame, n: int | Column = 1) -> DataFrame:
-    """Drop the last n entries of every rating sequence, and the users who have no more than that."""
-    kept = sequences.where(F.size("item_ids") > n)
-    return kept.withColumns({name: arrays.drop_tail(name, n) for name in _rating_lists(sequences)})
+    """Drop the last n entries of every rating sequence, whole or in segments, and the rows that have no others."""
+    measured = with_length(sequences, "item_ids")
+    dropped = among_last(measured, "item_ids", n)
+    shortened = {name: arrays.drop_tail(name, dropped) for name in _rating_lists(sequences)}
+    if is_segmented(sequences):
+        shortened["length"] = F.col("length") - n
+    return measured.where(F.size("item_ids") > dropped).withColumns(shortened).select(*sequences.columns)
+
+
+def _newest_entries(sequences: DataFrame, n: int) -> DataFrame:
+    """One row per user with the last n entries of a rating sequence that may span segments."""
+    lists, measured = _rating_lists(sequences), with_length(sequences, "item_ids")
+    kept = among_last(measured, "item_ids", n)
+    recent = measured.where(kept > 0).withColumns({name: arrays.tail(name, kept) for name in lists})
+    return concatenated(recent.drop("length"), lists) if is_segmented(sequences) else recent
 
 
 def training_windows(ratings: DataFrame, *lists: str, length: int = HISTORY_LENGTH) -> DataFrame:
@@ -82,10 +102,9 @@ def sequence_training_rows(
 ) -> DataFrame:
     """Make each sequence's last entry the target, and the entries before it a zero-padded history.
 
-    ``id_shift`` moves data whose ids start at 0 clear of the padding id.
+    A user who spans segments gets one row. ``id_shift`` moves data whose ids start at 0 clear of the padding id.
     """
-    lists = _rating_lists(sequences)
-    recent = filter_min_length(sequences, "item_ids", 1).withColumns({n: arrays.tail(n, length + 1) for n in lists})
+    lists, recent = _rating_lists(sequences), _newest_entries(sequences, length + 1)
     if id_shift:
         recent = recent.withColumn("item_ids", F.transform("item_ids", lambda item: item + id_shift))
 
@@ -95,7 +114,7 @@ def sequence_training_rows(
 
     singular = {"item_ids": "id", "ratings": "rating", "timestamps": "timestamp"}
     return recent.select(
-        *[name for name in sequences.columns if name not in lists],
+        *[name for name in recent.columns if name not in lists],
         *[history(name).alias(f"history_{singular[name]}s") for name in lists],
         (F.size("item_ids") - 1).alias("history_length"),
         *[arrays.gather_last(name).alias(f"target_{singular[name]}") for name in lists],
@@ -125,12 +144,12 @@ def evaluation_histories(ratings: DataFrame, length: int = HISTORY_LENGTH) -> Da
 def last_as_target(rows: DataFrame) -> DataFrame:
     """Step padded rows back by one: the newest history id becomes ``target_id`` and its slot is cleared."""
     newest = F.col("history_length") - 1
-    return rows.where(newest >= 0).select(
-        "user_id",
-        arrays.scatter_position("history_ids", newest, arrays.PADDING_ID).alias("history_ids"),
-        newest.alias("history_length"),
-        F.get("history_ids", newest).alias("target_id"),
-    )
+    stepped_back = {
+        "history_ids": arrays.scatter_position("history_ids", newest, arrays.PADDING_ID),
+        "history_length": newest,
+        "target_id": F.get("history_ids", newest),
+    }
+    return rows.where(newest >= 0).withColumns(stepped_back)
 
 
 def append_output_slots(rows: DataFrame, slots: int = OUTPUT_SLOTS) -> DataFrame:
@@ -161,20 +180,28 @@ def next_item_pairs(windows: DataFrame) -> DataFrame:
     return pairs.withColumn("weight", (F.col("label_id") != arrays.PADDING_ID).cast("double"))
 
 
-def _history_and_candidates(log: DataFrame, layout: SequenceLayout, candidates: int, context_slots: int) -> DataFrame:
-    """``history_*`` and ``candidate_*`` of each list. The history keeps the oldest entries that fit the model."""
-    room = MODEL_SEQUENCE_LENGTH - context_slots - candidates
-    ends = filter_min_length(sequence_ends(log, layout, room, candidates), next(iter(layout.lists)), candidates + 1)
+def _history_room(candidates: int, context_slots: int) -> int:
+    return MODEL_SEQUENCE_LENGTH - context_slots - candidates
+
+
+def _history_and_candidates(sequences: DataFrame, lists: Sequence[str], candidates: int, room: int) -> DataFrame:
+    """``history_*`` and ``candidate_*`` for each list. The history keeps the oldest entries that fit the model."""
     columns = {}
-    for name in layout.lists:
-        columns[f"history_{name}"], columns[f"candidate_{name}"] = arrays.split_history_candidates(name, candidates)
-    return ends.select("user_id", *named(columns))
+    for name in lists:
+        history, columns[f"candidate_{name}"] = arrays.split_history_candidates(name, candidates)
+        columns[f"history_{name}"] = arrays.truncate_sequence(history, room)
+    return filter_min_length(sequences, lists[0], candidates + 1).withColumns(columns).drop(*lists)
 
 
 def rating_ranking_samples(ratings: DataFrame, candidates: int = TRAIN_CANDIDATES) -> DataFrame:
-    """Per user a weighted history, labelled candidates and the time of the history's newest entry."""
+    """:func:`sequence_ranking_samples` of a log, of which only the entries that a sample uses are gathered."""
+    ends = sequence_ends(ratings, _rating_layout(ratings), _history_room(candidates, 1), candidates)
+    return sequence_ranking_samples(ends, candidates)
+
+
+def sequence_ranking_samples(sequences: DataFrame, candidates: int = TRAIN_CANDIDATES) -> DataFrame:
+    """Per whole rating sequence a weighted history, labelled candidates and the time of the history's newest entry."""
     columns = {
-        "user_id": "user_id",
         "history_ids": "history_item_ids",
         "history_ratings": whole_ratings("history_ratings"),
         "history_timestamps": "history_timestamps",
@@ -184,15 +211,17 @@ def rating_ranking_samples(ratings: DataFrame, candidates: int = TRAIN_CANDIDATE
         "candidate_labels": F.transform("candidate_ratings", lambda rating: binarize_rating(rating)),
         "query_time": F.array_max("history_timestamps"),
     }
-    samples = _history_and_candidates(ratings, _rating_layout(ratings), candidates, context_slots=1)
-    return samples.select(*named(columns))
+    samples = _history_and_candidates(sequences, list(RATINGS.lists), candidates, _history_room(candidates, 1))
+    return samples.select(*[name for name in sequences.columns if name not in RATINGS.lists], *named(columns))
 
 
 def watch_ranking_samples(events: DataFrame, profiles: DataFrame, candidates: int = TRAIN_CANDIDATES) -> DataFrame:
     """Multi-task samples of the users who have a profile and appear in every log, ids hashed to table rows."""
     context_sizes = {"user_id": ID_TABLE_SIZE, **dict(zip(WATCHER_FEATURES, WATCHER_TABLE_SIZES))}
     layout = WATCHES.only("ids", "times", "actions", "watch_times")
-    samples = _history_and_candidates(watch_entries(events), layout, candidates, len(context_sizes))
+    room = _history_room(candidates, len(context_sizes))
+    ends = sequence_ends(watch_entries(events), layout, room, candidates)
+    samples = _history_and_candidates(ends, list(layout.lists), candidates, room)
     samples = samples.join(users_in_every_log(events), "user_id", "semi").join(coded_watchers(profiles), "user_id")
 
     def table_rows(ids: str) -> Column:

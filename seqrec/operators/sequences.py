@@ -110,10 +110,11 @@ def join_segments(segments: DataFrame, lists: Sequence[str]) -> DataFrame:
     """One row per user from stored segments. Only users with several segments are shuffled."""
     is_whole = F.size(lists[0]) == F.col("length")
     whole = segments.where(is_whole).drop("length", "first_position")
-    return whole.unionByName(_concatenated(segments.where(~is_whole).drop("length"), lists))
+    return whole.unionByName(concatenated(segments.where(~is_whole).drop("length"), lists))
 
 
-def _concatenated(segments: DataFrame, lists: Sequence[str]) -> DataFrame:
+def concatenated(segments: DataFrame, lists: Sequence[str]) -> DataFrame:
+    """Join the lists of each user's segments in order. All other columns must be the same within a user."""
     constant = [name for name in segments.columns if name not in (*lists, "first_position")]
     nested = collect_lists(segments, constant, SequenceLayout(("first_position",), {name: name for name in lists}))
     return nested.withColumns({name: F.flatten(name) for name in lists})
@@ -128,7 +129,7 @@ def group_sequences(log: DataFrame, layout: SequenceLayout) -> DataFrame:
 
     def packed_by_range(heavy: DataFrame) -> DataFrame:
         numbered = number_rows(heavy, ["user_id", *layout.order], "position").rows
-        return _concatenated(_cut(numbered, ["user_id"], layout, SEGMENT_LENGTH), list(layout.lists))
+        return concatenated(_cut(numbered, ["user_id"], layout, SEGMENT_LENGTH), list(layout.lists))
 
     users = Groups.of(log.select("user_id", *layout.columns), "user_id")
     return users.transform(lambda light: collect_lists(light, ["user_id"], layout), packed_by_range).rows()

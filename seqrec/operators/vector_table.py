@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,17 +25,29 @@ from seqrec.runtime import BROADCAST_BYTES, TILE_ROWS, cores, materialize_measur
 _ROWS_PER_CALL = 2048
 
 
-class VectorBlock(NamedTuple):
+@dataclass(eq=False)
+class VectorBlock:
     """Vectors held by one task, in ascending order of their ids."""
 
     ids: np.ndarray
     vectors: np.ndarray
+    _copies: tuple[np.ndarray, np.ndarray] | None = None
 
     @classmethod
     def from_arrow(cls, rows: pa.Table, width: int) -> VectorBlock:
         rows = rows.sort_by("item_id")
         return cls(rows["item_id"].to_numpy(), to_matrix(rows["vector"], width))
 
+    @property
+    def copies(self) -> tuple[np.ndarray, np.ndarray]:
+        """The rows whose vector an earlier row has too, and those earlier rows. They are found once per block."""
+        if self._copies is None:
+            as_bytes = self.vectors.view(f"V{self.vectors.shape[1] * 8}").ravel()
+            _, first, inverse = np.unique(as_bytes, return_index=True, return_inverse=True)
+            repeats = np.flatnonzero(first[inverse] != np.arange(len(inverse)))
+            self._copies = repeats, first[inverse[repeats]]
+        return self._copies
+
     def locate(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the ids the block has, and the rows of those."""
         places = np.searchsorted(self.ids, ids)
@@ -71,7 +83,8 @@ class VectorTable:
 
     @cached_property
     def _shared_block(self):
-        return self.spark.sparkContext.broadcast(tuple(VectorBlock.from_arrow(self.rows.toArrow(), self.width)))
+        block = VectorBlock.from_arrow(self.rows.toArrow(), self.width)
+        return self.spark.sparkContext.broadcast((block.ids, block.vectors))
 
     def map_with_all(self, rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema: StructType | str) -> DataFrame:
         """Run a kernel over rows with the whole table at hand. Only for a table that is broadcast."""

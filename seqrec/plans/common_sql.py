@@ -191,6 +191,21 @@ unit_movies AS (
     FROM (SELECT movie_id, embedding::DOUBLE[] AS v FROM movie_vectors)
 )"""
 
+BEST_UNSEEN = f"""{UNIT_MOVIES},
+mean_values AS (
+    SELECT asker, axis, avg(x) AS x
+    FROM (
+        SELECT asker, unnest(range(32)) AS axis, unnest(embedding)::DOUBLE AS x
+        FROM (SELECT asker, unnest(recent) AS movie_id FROM asked) JOIN movie_vectors USING (movie_id)
+    ) GROUP BY asker, axis
+),
+best AS (
+    SELECT asker, list(movie_id ORDER BY round(list_dot_product(query, unit), 13) DESC, movie_id) AS ranked
+    FROM (SELECT asker, list(x ORDER BY axis) AS query FROM mean_values GROUP BY asker)
+    JOIN asked USING (asker) JOIN unit_movies ON NOT list_contains(recent, movie_id)
+    GROUP BY asker
+)"""
+
 EXPANSION_PATTERN = """
 pattern AS (
     SELECT row_no, unnest(range(len(weights))) AS col_no, unnest(weights)::DOUBLE AS x

@@ -13,6 +13,7 @@ from seqrec.functions.times import DAY_MS, HOUR_MS, cycle_point, epoch_to_timest
 from seqrec.functions.vectors import l2_normalize, layer_normalize
 from seqrec.jobs.features import ingest_movies, ingest_user_records
 from seqrec.operators import dictionaries, embeddings
+from seqrec.operators.groups import Groups
 from seqrec.operators.recency import gap_buckets, slot_buckets
 from seqrec.operators.samples import HISTORY_LENGTH, TRAIN_CANDIDATES, WATCHES, task_labels, watch_entries
 from seqrec.operators.sequences import RATINGS, SequenceLayout, collect_lists, recent_entries, recent_sequences
@@ -133,10 +134,20 @@ def normalize_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoder's input for every recent entry: its movie's embedding plus position and time embeddings."""
-    entries = recent_entries(read_complete(spark, data_dir, "ratings"), RATINGS, HISTORY_LENGTH)
+    ratings, movies = read_complete(spark, data_dir, "ratings"), read_movie_vectors(spark, data_dir)
+    entries = recent_entries(ratings, RATINGS, HISTORY_LENGTH)
     tensors = [read_tensor(spark, data_dir, name) for name in ("position", "time")]
+    return embeddings.compose_position_time_vectors(entries, movies, *tensors, VECTOR_WIDTH, probe=ratings)
+
+
+def add_user_context_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every entry of every sequence, however long: its movie's embedding plus the user's own vector."""
+    ratings, users = read_complete(spark, data_dir, "ratings"), read_user_vectors(spark, data_dir)
+    numbered = Groups.of(ratings, "user_id").numbered(RATINGS.order, "position").rows()
+    entries = spread(numbered.select("user_id", "position", "movie_id"), "user_id", "position")
     movies = read_movie_vectors(spark, data_dir)
-    return embeddings.compose_position_time_vectors(entries, movies, *tensors, VECTOR_WIDTH)
+    embedded = embeddings.embedding_lookup(entries, movies, "movie_id", "vector", VECTOR_WIDTH, probe=ratings)
+    return embeddings.segment_add(embedded.select(*entries.columns, "vector"), users, "user_id", probe=ratings)
 
 
 def grouped_linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,3 +120,13 @@ SELECT user_id, occupation, list(product ORDER BY row_no) FILTER (row_no IS NOT
        list(product + bias ORDER BY row_no) FILTER (row_no IS NOT NULL) AS scores
 FROM outputs GROUP BY user_id, occupation
 """
+
+ADD_USER_CONTEXT_VECTORS = f"""
+WITH {RATING_ENTRIES}
+SELECT e.user_id, pos AS position, e.movie_id, list_transform(
+    range(1, 33), lambda i: coalesce(m.embedding[i], 0)::DOUBLE + coalesce(u.embedding[i], 0)::DOUBLE
+) AS vector
+FROM entries e
+LEFT JOIN movie_vectors m ON m.movie_id = e.movie_id AND m.movie_id <> 0
+LEFT JOIN user_vectors u ON u.user_id = e.user_id
+"""

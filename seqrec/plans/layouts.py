@@ -1,4 +1,7 @@
-"""Sequences laid out as models read them: padded, merged, interleaved, split and batched."""
+"""Sequences laid out as models read them: padded, merged, interleaved, split and batched.
+
+A query with one row per user has a twin named ``*_segments`` whose rows are bounded, for users of any size.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqrec.functions import arrays
-from seqrec.functions.columns import named
-from seqrec.operators import batching, samples
+from seqrec.operators import batching, layouts, samples
 from seqrec.operators.filters import filter_min_length
-from seqrec.operators.samples import HISTORY_LENGTH, INFERENCE_CANDIDATES, TRAIN_CANDIDATES
-from seqrec.operators.sequences import RATINGS, WATCH_ORDER, SequenceLayout, group_sequences, recent_sequences
-from seqrec.runtime import spread
+from seqrec.operators.samples import HISTORY_LENGTH, INFERENCE_CANDIDATES, TRAIN_CANDIDATES, WATCHES
+from seqrec.operators.segments import among_last, at_start
+from seqrec.operators.sequences import (
+    RATINGS,
+    SEGMENT_LENGTH,
+    WATCH_ORDER,
+    SequenceLayout,
+    group_sequences,
+    recent_sequences,
+    sequence_segments,
+)
+from seqrec.runtime import materialize, spread
 from seqrec.sources.tables import read_complete, read_table
 
 # A user's id is a context feature only from this many events on; with fewer the model would overfit it.
@@ -22,15 +33,41 @@ DENSE_WIDTH = 50
 FEATURE_BATCH_SIZE = 16
 ROW_COPIES = 3
 
+_TOKENS = WATCHES.only("ids", "times", "actions")
+_BATCHED = WATCHES.only("ids", "times", "watch_times")
+_CLICKS = SequenceLayout(WATCH_ORDER, {"ids": "video_id", "clicks": "click"})
+_BY_LOG = SequenceLayout(("later", *WATCH_ORDER), {"ids": "video_id", "later": "later"})
+
 
 def _evaluation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = read_complete(spark, data_dir, "ratings")
     return samples.sequence_training_rows(spread(recent_sequences(ratings, RATINGS, HISTORY_LENGTH + 1), "user_id"))
 
 
-def _watch_sequences(spark: SparkSession, data_dir: str, *lists: str, longer_than: int = 0) -> DataFrame:
+def _watches(
+    spark: SparkSession, data_dir: str, layout: SequenceLayout, longer_than: int = 0, segment_length: int | None = None
+) -> DataFrame:
+    """The watchers' whole sequences, or their segments if a length is given."""
     events = samples.watch_entries(read_table(spark, data_dir, "watch_log"))
-    return filter_min_length(group_sequences(events, samples.WATCHES.only("ids", *lists)), "ids", longer_than + 1)
+    events = events.withColumns({"click": F.col("is_click") != 0, "later": F.col("log_index") != 0})
+    if segment_length is None:
+        return filter_min_length(group_sequences(events, layout), "ids", longer_than + 1)
+    segments = sequence_segments(events, layout, segment_length)
+    return materialize(segments.where(F.col("length") > longer_than), "segments")
+
+
+def _spliced(sequences: DataFrame) -> DataFrame:
+    a, b = arrays.jagged_split("ids", F.size(F.array_remove("later", True)))
+    return layouts.splices(sequences.withColumns({"a": a, "b": b}), SPLICED_PREFIX)
+
+
+def _batch_features(sequences: DataFrame) -> dict[str, Column]:
+    candidates = among_last(sequences, "ids", TRAIN_CANDIDATES)
+    return {
+        "user_id": at_start(sequences, F.array("user_id")),
+        "candidate_ids": arrays.tail("ids", candidates),
+        **{f"history_{name}": arrays.drop_tail(name, candidates) for name in _BATCHED.lists},
+    }
 
 
 def model_input_slots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,93 +87,55 @@ def interleaved_rating_sequences(spark: SparkSession, data_dir: str) -> DataFram
 
 def merged_model_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Context, history and candidates as one sequence per feature for inference, the candidates' labels hidden."""
-    lists = ("times", "actions", "watch_times", "durations")
-    history, candidates = {}, {}
-    for name in lists:
-        history[name], candidates[name] = arrays.split_history_candidates(name, INFERENCE_CANDIDATES)
-    query_times = F.array_repeat(F.array_max(history["times"]), INFERENCE_CANDIDATES)
-    merged = {
-        "times": arrays.merge_history_candidates(history["times"], query_times),
-        **{
-            name: arrays.merge_history_candidates(history[name], candidates[name], hide_candidates=True)
-            for name in ("actions", "watch_times")
-        },
-        "durations": arrays.enrich_targets(history["durations"], candidates["durations"]),
-    }
-    user = arrays.ContextFeature(F.array("user_id"), min_length=MIN_EVENTS_FOR_USER_ID)
-    return _watch_sequences(spark, data_dir, *lists, longer_than=INFERENCE_CANDIDATES).select(
-        "user_id",
-        arrays.prepend_context("ids", [user]).alias("ids"),
-        *[arrays.prepend_blank_context(values, user.width).alias(name) for name, values in merged.items()],
-    )
+    sequences = _watches(spark, data_dir, WATCHES, INFERENCE_CANDIDATES)
+    return layouts.merged_for_inference(sequences, INFERENCE_CANDIDATES, MIN_EVENTS_FOR_USER_ID)
+
+
+def merged_model_segments(spark: SparkSession, data_dir: str, length: int = SEGMENT_LENGTH) -> DataFrame:
+    """The merged inference sequences in segments."""
+    segments = _watches(spark, data_dir, WATCHES, INFERENCE_CANDIDATES, length)
+    return layouts.merged_for_inference(segments, INFERENCE_CANDIDATES, MIN_EVENTS_FOR_USER_ID)
 
 
 def interleaved_watch_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alternating video and action tokens for training and for inference, and where the targets stand."""
-    targets = TRAIN_CANDIDATES
-    tokens = {
-        "train_tokens": arrays.interleave("ids", "actions"),
-        "train_times": arrays.interleave("times", "times"),
-        "inference_tokens": arrays.interleave_keep_targets("ids", "actions", targets),
-        "inference_times": arrays.interleave_keep_targets("times", "times", targets),
-    }
-    at_targets = {
-        "target_slots": arrays.target_slots(F.size("train_tokens"), targets, interleaved=True),
-        "target_ids": arrays.take_target_slots("train_tokens", targets, interleaved=True),
-        "target_times": arrays.take_target_slots("train_times", targets, interleaved=True),
-    }
-    sequences = _watch_sequences(spark, data_dir, "times", "actions", longer_than=targets)
-    return sequences.select("user_id", *named(tokens)).withColumns(at_targets)
+    return layouts.interleaved_tokens(_watches(spark, data_dir, _TOKENS, TRAIN_CANDIDATES), TRAIN_CANDIDATES)
+
+
+def interleaved_watch_segments(spark: SparkSession, data_dir: str, length: int = SEGMENT_LENGTH) -> DataFrame:
+    """The interleaved tokens in segments; target slots count from the start of the whole sequence."""
+    return layouts.interleaved_tokens(_watches(spark, data_dir, _TOKENS, TRAIN_CANDIDATES, length), TRAIN_CANDIDATES)
 
 
 def recent_window_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sequence split into old history and a recent window with context and targets, and joined again."""
-    sequence = arrays.jagged_concat(F.array("user_id"), "ids")
-    old, recent = arrays.split_recent_window(sequence, RECENT_WINDOW, context=1, targets=TRAIN_CANDIDATES)
-    split = _watch_sequences(spark, data_dir).select("user_id", old.alias("prefix"), recent.alias("recent"))
-    return split.withColumn("rejoined", arrays.join_recent_window("prefix", "recent", context=1))
+    return layouts.recent_windows(_watches(spark, data_dir, WATCHES.only("ids")), RECENT_WINDOW, TRAIN_CANDIDATES)
+
+
+def recent_window_segments(spark: SparkSession, data_dir: str, length: int = SEGMENT_LENGTH) -> DataFrame:
+    """Old history and recent window in segments."""
+    segments = _watches(spark, data_dir, WATCHES.only("ids"), segment_length=length)
+    return layouts.recent_windows(segments, RECENT_WINDOW, TRAIN_CANDIDATES)
 
 
 def jagged_splices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's videos of the first log and of the later ones, concatenated, split, spliced and trimmed."""
+    return _spliced(_watches(spark, data_dir, _BY_LOG))
 
-    def videos_where(condition: Column) -> Column:
-        return F.when(condition, F.col("video_id"))
 
-    in_first_log = F.col("log_index") == 0
-    events = read_table(spark, data_dir, "watch_log").withColumns(
-        {"a": videos_where(in_first_log), "b": videos_where(~in_first_log)}
-    )
-    sequences = group_sequences(events, SequenceLayout(WATCH_ORDER, {"a": "a", "b": "b"}))
-    pairs = sequences.withColumns({name: F.array_compact(name) for name in ("a", "b")})
-    split_left, split_right = arrays.jagged_split("joined", F.size("a"))
-    without_first, without_last = arrays.jagged_drop_ends("joined")
-    splices = {
-        "split_left": split_left,
-        "split_right": split_right,
-        "prefixed": arrays.jagged_concat_prefix("a", "b", SPLICED_PREFIX),
-        "with_context": arrays.jagged_concat(arrays.jagged_to_dense(F.array("user_id"), 2), "a"),
-        "tail_replaced": arrays.jagged_replace_tail("a", "b"),
-        "without_first": without_first,
-        "without_last": without_last,
-    }
-    return pairs.withColumn("joined", arrays.jagged_concat("a", "b")).select("user_id", "joined", *named(splices))
+def jagged_splice_segments(spark: SparkSession, data_dir: str, length: int = SEGMENT_LENGTH) -> DataFrame:
+    """The spliced video lists in segments."""
+    return _spliced(_watches(spark, data_dir, _BY_LOG, segment_length=length))
 
 
 def jagged_dense_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's clicked videos, picked by position, in both fixed-width forms and trimmed back."""
-    events = read_table(spark, data_dir, "watch_log").withColumn("click", F.col("is_click") != 0)
-    forms = {
-        "zero_padded": arrays.jagged_to_dense("clicked", DENSE_WIDTH),
-        "last_padded": arrays.jagged_expand("clicked", DENSE_WIDTH),
-    }
-    return (
-        group_sequences(events, SequenceLayout(WATCH_ORDER, {"ids": "video_id", "clicks": "click"}))
-        .withColumn("click_positions", arrays.true_positions("clicks"))
-        .select("user_id", "click_positions", arrays.gather_positions("ids", "click_positions").alias("clicked"))
-        .withColumns(forms)
-        .withColumn("trimmed", arrays.dense_to_jagged("zero_padded", F.size("clicked")))
-    )
+    return layouts.dense_forms(_watches(spark, data_dir, _CLICKS), DENSE_WIDTH)
+
+
+def jagged_dense_segments(spark: SparkSession, data_dir: str, length: int = SEGMENT_LENGTH) -> DataFrame:
+    """The clicked videos in segments, with the fixed-width forms in each user's first."""
+    return layouts.dense_forms(_watches(spark, data_dir, _CLICKS, segment_length=length), DENSE_WIDTH)
 
 
 def sequence_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,13 +145,14 @@ def sequence_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_feature_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watchers' samples in feature-major batches of lengths, offsets and flat values."""
-    features = {
-        "user_id": F.array("user_id"),
-        "candidate_ids": arrays.tail("ids", TRAIN_CANDIDATES),
-        **{f"history_{name}": arrays.drop_tail(name, TRAIN_CANDIDATES) for name in ("ids", "times", "watch_times")},
-    }
-    sequences = _watch_sequences(spark, data_dir, "times", "watch_times", longer_than=TRAIN_CANDIDATES)
-    return batching.keyed_batch(sequences, features, FEATURE_BATCH_SIZE)
+    sequences = _watches(spark, data_dir, _BATCHED, TRAIN_CANDIDATES)
+    return batching.keyed_batch(sequences, _batch_features(sequences), FEATURE_BATCH_SIZE)
+
+
+def keyed_feature_segments(spark: SparkSession, data_dir: str, length: int = SEGMENT_LENGTH) -> DataFrame:
+    """The feature-major batches in segments, each with its offset in the batch's flat values."""
+    segments = _watches(spark, data_dir, _BATCHED, TRAIN_CANDIDATES, length)
+    return batching.keyed_batch_segments(segments, _batch_features(segments), FEATURE_BATCH_SIZE)
 
 
 def repeat_selected_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,3 +50,18 @@ SELECT *, row_number() OVER (PARTITION BY period ORDER BY shard, user_id) - 1 AS
        shard = (SELECT min(shard) FROM period_lines) AS in_subset
 FROM requests
 """
+
+TRANSPOSE_PERIOD_HISTORIES = f"""
+WITH {PERIOD_BLOCKS},
+grid AS (
+    SELECT user_id, unnest(range(12))::INT AS block FROM split_lines
+    WHERE user_id IN (SELECT user_id FROM blocks) OR user_id NOT IN (SELECT user_id FROM active_blocks)
+),
+filled AS (
+    SELECT block, user_id, coalesce(history_ids, []) AS item_ids, coalesce(len(history_ids), 0) AS length
+    FROM grid LEFT JOIN blocks USING (user_id, block)
+)
+SELECT *, (sum(length) OVER (ORDER BY user_id, block) - length)::BIGINT AS source_offset,
+       (sum(length) OVER (ORDER BY block, user_id) - length)::BIGINT AS transposed_offset
+FROM filled
+"""

@@ -23,12 +23,24 @@ def prepare_review_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.prepare_reviews(reviews, scratch_path(spark, "review_sequences")).rows
 
 
+def prepare_review_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the same review sequences, and return them in segments of bounded length."""
+    reviews = read_table(spark, data_dir, "book_reviews")
+    return preparation.prepare_reviews(reviews, scratch_path(spark, "review_sequences"), whole=False).rows
+
+
 def prepare_watch_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one sequence per user across consecutive behaviour logs, with action bitmasks and coded features."""
     tables = [read_table(spark, data_dir, name) for name in ("watch_log", "user_profiles")]
     return preparation.prepare_watches(*tables, scratch_path(spark, "watch_sequences")).rows
 
 
+def prepare_watch_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the same watch sequences, and return them in segments of bounded length."""
+    tables = [read_table(spark, data_dir, name) for name in ("watch_log", "user_profiles")]
+    return preparation.prepare_watches(*tables, scratch_path(spark, "watch_sequences"), whole=False).rows
+
+
 def review_core_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user and item pairs left after removing, again and again, whoever has fewer than five reviews."""
     return kcore_fixpoint(read_complete(spark, data_dir, "book_reviews"))

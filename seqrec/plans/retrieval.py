@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqrec.functions.vectors import is_complete
-from seqrec.jobs.evaluation import evaluate_vectors
+from seqrec.jobs.evaluation import backtest_sequences, evaluate_vectors
 from seqrec.operators import mixture
-from seqrec.operators.clustered_search import clustered_top_k
+from seqrec.operators.clustered_search import clustered_top_k, pruned_top_k
 from seqrec.operators.embeddings import parameter_matrix
 from seqrec.operators.ranking_metrics import popularity_ranks, ranking_metrics
 from seqrec.operators.retrieval import ranked_matches, targets_outside, top_k
@@ -40,10 +40,10 @@ def _mixture_scorer(spark: SparkSession, data_dir: str, gate: str = "silu") -> M
 
 
 def top_k_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every embedding's ten best other embeddings by inner product. Both sides grow, so both are tiled."""
+    """Every embedding's ten best other embeddings by inner product. Tiles that can't hold any are skipped."""
     usable = read_table(spark, data_dir, "embeddings").where(is_complete("embedding", EMBEDDING_WIDTH))
     queries = usable.toDF("query_id", "vector").withColumn("exclude", F.array("query_id"))
-    return ranked_matches(top_k(queries, VectorTable(usable.toDF("item_id", "vector"), broadcast=False), TOP_K))
+    return ranked_matches(pruned_top_k(queries, VectorTable(usable.toDF("item_id", "vector")), TOP_K))
 
 
 def top_k_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +87,12 @@ def evaluate_mixture_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_vectors(ratings, *vectors, output, _mixture_scorer(spark, data_dir)).rows
 
 
+def backtest_stored_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the last id of each user's stored sequence ranks when it is predicted from the ids before it."""
+    records, movies = read_table(spark, data_dir, "sequence_records"), read_movie_vectors(spark, data_dir)
+    return backtest_sequences(records, movies, scratch_path(spark, "backtest")).rows
+
+
 def popularity_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same metrics for recommending the most popular unseen movies: the bar that a model must beat."""
     ranks = popularity_ranks(read_complete(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))

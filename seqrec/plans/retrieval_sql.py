@@ -1,6 +1,6 @@
 """The results of the retrieval queries, by brute force in DuckDB SQL."""
 
-from seqrec.plans.common_sql import RATING_ENTRIES, RATING_SEQUENCES, UNIT_MOVIES
+from seqrec.plans.common_sql import BEST_UNSEEN, RATING_ENTRIES, RATING_SEQUENCES, SEQUENCE_RECORDS, UNIT_MOVIES
 
 _HELD_OUT = f"""{RATING_SEQUENCES},
 held_out AS (
@@ -82,3 +82,15 @@ WITH {RATING_ENTRIES}
 SELECT user_id, movie_id AS target_id, unix_timestamp AS target_timestamp
 FROM entries ANTI JOIN movie_vectors USING (movie_id) WHERE pos = n - 1
 """
+
+BACKTEST_STORED_SEQUENCES = f"""
+WITH {SEQUENCE_RECORDS},
+asked AS (
+    SELECT user_id AS asker, ids[-1] AS target_id, ids[greatest(len(ids) - 199, 1):len(ids) - 1] AS recent
+    FROM current_records WHERE len(ids) > 0
+),
+{BEST_UNSEEN}
+SELECT asker AS user_id, target_id, list_append(recent, 0) AS past_ids, len(recent) AS length,
+       least(coalesce(nullif(list_position(ranked, target_id), 0), 2501), 2501) AS rank
+FROM asked LEFT JOIN best USING (asker)
+"""

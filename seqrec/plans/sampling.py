@@ -9,7 +9,7 @@ from seqrec.functions.arrays import tail
 from seqrec.operators import batching, negatives, sampling
 from seqrec.operators.samples import HISTORY_LENGTH, WATCHES, next_item_pairs, training_windows
 from seqrec.operators.sequences import RATINGS, recent_sequences
-from seqrec.sources.tables import read_complete, read_table
+from seqrec.sources.tables import VECTOR_WIDTH, read_complete, read_movie_vectors, read_table
 
 EPOCHS = (0, 1)
 WORKERS = 4
@@ -65,6 +65,12 @@ def in_batch_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     return negatives.sample_negatives_in_batch(training_windows(read_complete(spark, data_dir, "ratings")), BATCH_SIZE)
 
 
+def batch_item_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each training batch's distinct movies with unit-length embeddings, to score in-batch negatives against."""
+    windows, movies = training_windows(read_complete(spark, data_dir, "ratings")), read_movie_vectors(spark, data_dir)
+    return negatives.batch_pools(windows, movies, VECTOR_WIDTH, BATCH_SIZE).withColumnRenamed("item_id", "movie_id")
+
+
 def random_request_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random samples and requests of controlled length for every profile, to try jobs out at scale."""
     return sampling.random_samples(read_table(spark, data_dir, "user_profiles"))

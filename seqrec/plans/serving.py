@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqrec.functions.decoding import list_text
-from seqrec.jobs import serving
+from seqrec.jobs import encoding, serving
 from seqrec.operators.groups import lookup
 from seqrec.operators.latency import sketched_percentiles
 from seqrec.operators.ranking_metrics import ndcg, target_rank
-from seqrec.operators.recommendations import DEFAULT_TOP_K, latest_finished_run
+from seqrec.operators.recommendations import DEFAULT_TOP_K, LINE_ORDER, encoder_inputs, latest_finished_run
 from seqrec.operators.retrieval import exclude_seen
 from seqrec.operators.sequences import rating_targets
 from seqrec.runtime import scratch_path
@@ -29,6 +29,11 @@ def _record_source(data_dir: str) -> str:
     return f"parquet://{table_path(data_dir, 'sequence_records')}"
 
 
+def _newest_network(spark: SparkSession, data_dir: str) -> encoding.RunModel:
+    runs, checkpoints = read_serving_lines(spark, data_dir, "runs"), read_table(spark, data_dir, "run_checkpoints")
+    return encoding.newest_network(parse_runs(runs), checkpoints, read_movie_vectors(spark, data_dir))
+
+
 def export_request_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each user's current sequence as a request into evenly split JSON Lines files, and read them back."""
     return serving.export_requests(spark, _record_source(data_dir), scratch_path(spark, "requests")).rows
@@ -41,6 +46,25 @@ def recommend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.answer_requests(lines, records, movies, scratch_path(spark, "answers")).rows
 
 
+def request_encoder_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request resolved into the fixed-width ids and timestamps that a time-aware encoder reads."""
+    lines, records = read_serving_lines(spark, data_dir, "requests"), read_table(spark, data_dir, "sequence_records")
+    return encoder_inputs(serving.resolved_requests(lines, records), LINE_ORDER)
+
+
+def encode_with_trained_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every user's query vector under the last checkpoint of the newest finished run that has one."""
+    records, model = read_table(spark, data_dir, "sequence_records"), _newest_network(spark, data_dir)
+    return encoding.encode_users(records, model, scratch_path(spark, "user_vectors")).rows
+
+
+def recommend_with_trained_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the request lines with that checkpoint as the encoder, which reads the stored times."""
+    lines, records = read_serving_lines(spark, data_dir, "requests"), read_table(spark, data_dir, "sequence_records")
+    model = _newest_network(spark, data_dir)
+    return serving.answer_requests(lines, records, model.items, scratch_path(spark, "answers"), model.encoder).rows
+
+
 def write_back_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all result lines into a new table with one list per user, and return it with the lists as text."""
     lines = read_serving_lines(spark, data_dir, "results")

@@ -1,11 +1,11 @@
 """The results of the serving queries, in DuckDB SQL."""
 
 from seqrec.plans.common_sql import (
+    BEST_UNSEEN,
     ENDPOINT_CALLS,
     RATING_ENTRIES,
     RESULT_LINES,
     SEQUENCE_RECORDS,
-    UNIT_MOVIES,
     json_absent,
     json_integer,
     json_integers,
@@ -13,21 +13,6 @@ from seqrec.plans.common_sql import (
     json_text,
 )
 
-_BEST_UNSEEN = f"""{UNIT_MOVIES},
-mean_values AS (
-    SELECT asker, axis, avg(x) AS x
-    FROM (
-        SELECT asker, unnest(range(32)) AS axis, unnest(embedding)::DOUBLE AS x
-        FROM (SELECT asker, unnest(recent) AS movie_id FROM asked) JOIN movie_vectors USING (movie_id)
-    ) GROUP BY asker, axis
-),
-best AS (
-    SELECT asker, list(movie_id ORDER BY round(list_dot_product(query, unit), 13) DESC, movie_id) AS ranked
-    FROM (SELECT asker, list(x ORDER BY axis) AS query FROM mean_values GROUP BY asker)
-    JOIN asked USING (asker) JOIN unit_movies ON NOT list_contains(recent, movie_id)
-    GROUP BY asker
-)"""
-
 EXPORT_REQUEST_FILES = f"""
 WITH {SEQUENCE_RECORDS},
 numbered AS (
@@ -37,8 +22,7 @@ numbered AS (
 SELECT user_id, ids AS sequence, 20 AS top_k, place // chunk AS file_no, place % chunk + 1 AS line_no FROM numbered
 """
 
-RECOMMEND_REQUESTS = f"""
-WITH {SEQUENCE_RECORDS}, {json_objects("requests")},
+_REQUESTS = f"""{SEQUENCE_RECORDS}, {json_objects("requests")},
 fields AS (
     SELECT path, line_no, {json_integer("'user_id'")} AS named_user, {json_integers("'sequence'")} AS given,
            {json_integer("'top_k'")} AS k,
@@ -53,8 +37,23 @@ asked AS (
            CASE WHEN NOT well_formed THEN 'malformed' WHEN history IS NOT NULL THEN 'ok'
                 WHEN named_user IS NULL THEN 'no_input' ELSE 'unknown_user' END AS status
     FROM fields LEFT JOIN current_records ON user_id = named_user
-),
-{_BEST_UNSEEN}
+)"""
+
+REQUEST_ENCODER_INPUTS = f"""
+WITH {_REQUESTS},
+resolved AS (
+    SELECT path, line_no, if(given IS NULL, 'stored', 'request') AS source, len(recent) AS length,
+           list_resize(recent, 211, 0) AS past_ids,
+           list_resize(coalesce(range(len(given)), times)[greatest(len(history) - 199, 1):], 211, 0) AS past_timestamps
+    FROM asked WHERE status = 'ok'
+)
+SELECT path, line_no, if(well_formed, named_user, NULL) AS user_id, status, source, length, past_ids, past_timestamps
+FROM asked LEFT JOIN resolved USING (path, line_no)
+"""
+
+RECOMMEND_REQUESTS = f"""
+WITH {_REQUESTS},
+{BEST_UNSEEN}
 SELECT path, line_no, if(well_formed, named_user, NULL) AS user_id, status,
        if(status = 'ok', coalesce(ranked[:coalesce(k, 10)], []), NULL) AS item_ids
 FROM asked LEFT JOIN best USING (asker)
@@ -68,7 +67,7 @@ SELECT user_id, coalesce(array_to_string(item_ids, ','), '') AS item_ids, path,
 BATCH_RECOMMEND_USERS = f"""
 WITH {SEQUENCE_RECORDS}, {RESULT_LINES},
 asked AS (SELECT user_id AS asker, ids[greatest(len(ids) - 199, 1):] AS recent FROM current_records),
-{_BEST_UNSEEN}
+{BEST_UNSEEN}
 SELECT asker AS user_id, coalesce(ranked[:20], []) AS item_ids, true AS refreshed
 FROM asked LEFT JOIN best USING (asker)
 UNION ALL

@@ -4,11 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqrec.jobs.serving import answer_requests
 from seqrec.jobs.training import train_model
-from seqrec.models.sequence_network import SequenceNetwork
 from seqrec.runtime import scratch_path
-from seqrec.sources.tables import read_serving_lines, read_table
 from seqrec.sources.versions import JobResult
 
 
@@ -31,13 +28,6 @@ def progressive_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trained(spark, data_dir, "progressive-ranker").rows
 
 
-def train_sequence_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the attention network on rating sequences; one row per epoch with its loss and held-out metrics."""
-    return _trained(spark, data_dir, "sequence-network").rows
-
-
-def recommend_with_trained_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the attention network, and answer the request lines with its last checkpoint as the encoder."""
-    network = SequenceNetwork.load(spark, _trained(spark, data_dir, "sequence-network").version.path)
-    lines, records = read_serving_lines(spark, data_dir, "requests"), read_table(spark, data_dir, "sequence_records")
-    return answer_requests(lines, records, network.items.rows, scratch_path(spark, "answers"), network.encode).rows
+def score_inference_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freeze a ranker after the training periods, score every inference request, and write the accuracy log."""
+    return _trained(spark, data_dir, "inference-ranker").rows

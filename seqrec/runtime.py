@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 
 class Limit(NamedTuple):
-    """A session setting that chooses between plans. It never changes a result."""
+    """A session setting that chooses between plans. Beyond floating-point rounding, it never changes a result."""
 
     key: str
     default: int

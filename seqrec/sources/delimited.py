@@ -12,9 +12,17 @@ from pyspark.sql.types import StructType
 from seqrec.sources.files import with_line_numbers
 from seqrec.sources.tables import SCHEMAS, WATCH_EVENT_SCHEMA, WATCHER_SCHEMA
 
+# Writer options under which every cell reads back as it was.
+EXACT_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def scan_delimited(
-    spark: SparkSession, path: str, schema: str, separator: str = ",", header: bool = False, encoding: str = "UTF-8"
+    spark: SparkSession,
+    path: str | list[str],
+    schema: str,
+    separator: str = ",",
+    header: bool = False,
+    encoding: str = "UTF-8",
 ) -> DataFrame:
     """Read columns by position, so a header's own names don't matter. A value of the wrong type is null.
 
@@ -24,7 +32,7 @@ def scan_delimited(
     return spark.read.csv(path, schema, sep=separator, header=header, encoding=encoding, **quoting)
 
 
-def scan_headerless(spark: SparkSession, path: str) -> DataFrame:
+def scan_headerless(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """A four-column review log whose ids stay text, leading zeros included."""
     return scan_delimited(spark, path, SCHEMAS["book_reviews"])
 
@@ -46,9 +54,12 @@ def union_logs(logs: Sequence[DataFrame]) -> DataFrame:
 
 
 def scan_ordered_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Consecutive behaviour log files; ``log_index`` and ``line_no`` keep the order of files and lines."""
-    logs = [with_line_numbers(scan_named_columns(spark, path, WATCH_EVENT_SCHEMA)).drop("path") for path in paths]
-    return union_logs(logs)
+    """Consecutive behaviour logs; ``log_index`` and ``line_no`` keep their order and that of their lines.
+
+    A log is one file, or a folder whose files follow each other by name.
+    """
+    logs = [scan_named_columns(spark, path, WATCH_EVENT_SCHEMA) for path in paths]
+    return union_logs([with_line_numbers(log, across_files=True).drop("path") for log in logs])
 
 
 def scan_watcher_profiles(spark: SparkSession, path: str) -> DataFrame:

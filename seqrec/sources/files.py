@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seqrec.operators.ordering import running_totals
 from seqrec.runtime import materialize
 
 
@@ -72,11 +73,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def with_line_numbers(records: DataFrame) -> DataFrame:
+def with_line_numbers(records: DataFrame, across_files: bool = False) -> DataFrame:
     """Add ``path`` and ``line_no``, from 1 within each file, to records read straight from files.
 
     A large file is read in many splits. Each split numbers its own records, and is then shifted by
-    the sizes of the splits before it.
+    the sizes of the splits before it. With ``across_files``, the numbers run on through the files by name.
     """
     origin = {
         "path": F.col("_metadata.file_path"),
@@ -85,8 +86,11 @@ def with_line_numbers(records: DataFrame) -> DataFrame:
     }
     located = materialize(records.withColumns(origin), "lines")
     splits = located.groupBy("path", "_split").agg(F.count("*").alias("lines"), F.max("line_no").alias("last"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("_split"))
-    shifts = splits.select("path", "_split", (lines_so_far - F.col("last")).alias("_shift"))
+    if across_files:
+        splits = running_totals(splits, ["path", "_split"], {"so_far": "lines"})
+    else:
+        splits = splits.withColumn("so_far", F.sum("lines").over(Window.partitionBy("path").orderBy("_split")))
+    shifts = splits.select("path", "_split", (F.col("so_far") - F.col("last")).alias("_shift"))
     line_no = (F.col("line_no") + F.col("_shift")).alias("line_no")
     return located.join(shifts, ["path", "_split"], "left").select("path", line_no, *records.columns)
 

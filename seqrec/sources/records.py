@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seqrec.functions.arrays import tail
 from seqrec.functions.columns import is_finite, none_null
 from seqrec.operators.groups import newest_rows
+from seqrec.operators.samples import HISTORY_LENGTH
 from seqrec.runtime import cores, spread
 from seqrec.sources.sequence_files import RATING_LISTS, Checked, decode_lists
 from seqrec.sources.tables import SCHEMAS
@@ -41,6 +43,13 @@ def current_records(records: DataFrame, *lists: str) -> DataFrame:
     return newest_rows(accepted, ["user_id"], RECORD_ORDER).drop(*RECORD_ORDER)
 
 
+def current_histories(records: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
+    """The newest ``history`` and ``timestamps`` of each user's current record, as an encoder reads them."""
+    return current_records(records, "item_ids", "timestamps").select(
+        "user_id", tail("item_ids", length).alias("history"), tail("timestamps", length).alias("timestamps")
+    )
+
+
 def _from_parquet(spark: SparkSession, uri: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(uri.partition("://")[2])
 

@@ -1,17 +1,20 @@
-"""JSON Lines files that carry requests to batch scoring and results back."""
+"""JSON files that carry requests to batch scoring, and results and accuracy logs back."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqrec.functions.columns import quotient
 from seqrec.operators.ordering import number_rows
+from seqrec.operators.sequences import SequenceLayout, collect_lists
 from seqrec.sources.files import file_sizes, with_line_numbers
 
 _REQUEST = "user_id bigint, sequence array<bigint>, top_k int"
-# One task writes one file, so a chunk that is longer than this goes on in further files.
-MAX_FILE_LINES = 2_000_000
 
 
 def sink_request_jsonl(
@@ -20,11 +23,13 @@ def sink_request_jsonl(
     top_k: int,
     splits: int,
     user_limit: int | None = None,
-    file_lines: int = MAX_FILE_LINES,
+    file_lines: int | None = None,
 ) -> dict[str, int]:
     """Write a request per user, in user order, as ``splits`` equal chunks in folders ``file_no=N``.
 
-    ``user_limit`` keeps only the first users. Returns the records, files and bytes written.
+    Each chunk is one file and one task's work, so a large run should raise ``splits``. Only if ``file_lines`` is given
+    does a longer chunk go on in further files. ``user_limit`` keeps only the first users.
+    Returns the records, files and bytes written.
     """
     if splits < 1:
         raise ValueError("splits must be at least 1")
@@ -35,7 +40,7 @@ def sink_request_jsonl(
     in_chunk = F.col("row_no") % chunk
     requests = numbered.select(
         quotient("row_no", chunk).cast("int").alias("file_no"),
-        (in_chunk - in_chunk % file_lines).alias("lines_before"),
+        (in_chunk - in_chunk % (file_lines or chunk)).alias("lines_before"),
         "user_id",
         F.col("item_ids").alias("sequence"),
         F.lit(top_k).alias("top_k"),
@@ -55,3 +60,23 @@ def scan_request_jsonl(spark: SparkSession, folder: str) -> DataFrame:
 
 def sink_result_jsonl(results: DataFrame, folder: str) -> None:
     results.select("user_id", "item_ids").write.json(folder, ignoreNullFields=False)
+
+
+def _accuracy_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One JSON list per task. An entry is held back until it is known whether a comma must follow it."""
+    yield pa.record_batch({"line": ["["]})
+    entries: list[str] = []
+    for batch in batches:
+        entries += [json.dumps({"data": floats.values.to_numpy().astype("<f4").tobytes().hex()}) for floats in batch[0]]
+        yield pa.record_batch({"line": pa.array([f"{entry}," for entry in entries[:-1]], pa.string())})
+        entries = entries[-1:]
+    yield pa.record_batch({"line": [*entries, "]"]})
+
+
+def sink_accuracy_log(candidates: DataFrame, request: Sequence[str], folder: str) -> None:
+    """Write an entry per request: its predictions, labels and weights by ``position``, and their number, as hex."""
+    layout = SequenceLayout(["position"], {name: name for name in ("prediction", "label", "weight")})
+    parts = [*map(F.col, layout.lists), F.array(F.size("label"))]
+    floats = F.concat(*[part.cast("array<float>") for part in parts])
+    entries = collect_lists(candidates, request, layout).select(floats.alias("floats"))
+    entries.mapInArrow(_accuracy_lines, "line string").write.text(folder)

@@ -14,8 +14,9 @@ from seqrec.functions.columns import all_of
 from seqrec.functions.decoding import is_whole, lenient_list, list_text
 from seqrec.functions.randomness import DEFAULT_SEED, draw
 from seqrec.operators.groups import lookup
+from seqrec.operators.segments import segment_keys
 from seqrec.runtime import evaluated_once, local_frame, materialize
-from seqrec.sources.delimited import scan_named_columns
+from seqrec.sources.delimited import EXACT_CSV, scan_named_columns
 from seqrec.sources.files import with_line_numbers
 
 # Each list of a rating sequence: its text column and the type of its values.
@@ -51,15 +52,23 @@ def _as_text(sequences: DataFrame, brackets: bool) -> DataFrame:
     return text.withColumnsRenamed({name: column for name, (column, _) in RATING_LISTS.items()})
 
 
+def shuffle_rows(sequences: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """One seeded permutation of the users across all partitions. A user's segments stay in order."""
+    order = [draw(seed, "shuffle", "user_id"), *segment_keys(sequences)]
+    return sequences.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def sink_sequence_csv(sequences: DataFrame, path: str, seed: int = DEFAULT_SEED, brackets: bool = False) -> None:
-    """Write whole sequences or segments as CSV with header, the users of each file in shuffled order.
+    """Write whole sequences or segments as CSV with header. Taken by name, the files hold the users shuffled."""
+    _as_text(shuffle_rows(sequences, seed), brackets).write.csv(path, header=True, **EXACT_CSV)
 
-    Grouping by user has already dealt the users to files at random, so this needs no further shuffle.
-    """
-    in_user = ["first_position"] if "first_position" in sequences.columns else []
-    shuffled = sequences.sortWithinPartitions(draw(seed, "shuffle", "user_id"), *in_user)
-    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    _as_text(shuffled, brackets).write.csv(path, header=True, escape='"', **untrimmed)
+
+def sink_split_csv(sequences: DataFrame, path: str, seed: int = DEFAULT_SEED) -> None:
+    """The same in a folder ``subset=all`` and in one for each value of ``split``, all from one shuffle."""
+    text = _as_text(shuffle_rows(sequences, seed), brackets=False)
+    both = text.withColumn("subset", F.explode(F.array(F.lit("all"), "split")))
+    in_order = both.sortWithinPartitions("subset", draw(seed, "shuffle", "user_id"), *segment_keys(sequences))
+    in_order.write.partitionBy("subset").csv(path, header=True, **EXACT_CSV)
 
 
 def scan_sequence_csv(spark: SparkSession, path: str, other_columns: str = "") -> Checked:
@@ -98,13 +107,18 @@ def sink_sharded_sequences(sequences: DataFrame, folder: str, shards: int) -> li
     return sink_shards(records.repartitionByRange("shard", "user_id"), folder, shards)
 
 
+def shard_counts(spark: SparkSession, folder: str) -> dict[int, int]:
+    """How many records the counts file lists for each shard, in shard order."""
+    return dict(sorted(spark.read.csv(f"{folder}/counts", _SHARD_COUNTS, mode="FAILFAST").collect()))
+
+
 def scan_sharded_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Read a sharded data set, giving each record its ``local_row`` and its global ``row_index``.
 
     A shard that doesn't hold as many readable records as the counts file says is an error, because
     every later index would be wrong.
     """
-    expected = dict(sorted(spark.read.csv(f"{folder}/counts", _SHARD_COUNTS, mode="FAILFAST").collect()))
+    expected = shard_counts(spark, folder)
     text = spark.read.csv(f"{folder}/shards", f"{_SHARD_RECORD}, shard int")
     records = decode_lists(with_line_numbers(text), _SHARD_LISTS).where(F.isnull("reason") & F.isnotnull("user_id"))
     files = materialize(records.groupBy("shard", "path").count(), "shard_files")

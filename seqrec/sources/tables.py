@@ -41,6 +41,10 @@ SCHEMAS = {
         "logged_at timestamp_ntz, prediction float, label float, weight float"
     ),
     "serving_lines": "path string, line_no bigint, folder string, line string",
+    "run_checkpoints": (
+        "checkpoint_id bigint, run_id string, place array<float>, projection array<float>, output array<float>, "
+        "output_bias array<float>, distance_bias array<float>, gap_bias array<float>"
+    ),
 }
 
 

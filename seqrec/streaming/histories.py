@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqrec.functions.arrays import head, tail
 from seqrec.jobs.features import rejected_records
 from seqrec.operators.groups import newest_rows
-from seqrec.operators.periods import BLOCK_FIELDS, BLOCK_LISTS, DEFAULT_LAYOUT, PeriodLayout, history_as_of
+from seqrec.operators.periods import BLOCK_FIELDS, DEFAULT_LAYOUT, PeriodLayout, history_as_of
 from seqrec.operators.samples import HISTORY_LENGTH
 from seqrec.operators.sequences import RATINGS, complete_rows, recent_sequences
 from seqrec.runtime import concurrently, evaluated_once
@@ -17,6 +19,9 @@ from seqrec.sources.records import RECORD_ORDER, RECORD_SCHEMA, check_records
 from seqrec.streaming.upserts import CATCH_UP, MaintainedTable, Trigger, start_batches, upsert_stream
 
 BLOCK_SCHEMA = f"user_id bigint, {BLOCK_FIELDS}"
+_HISTORY_LISTS = ("history_ids", "history_ratings")
+_CANDIDATE_LISTS = ("candidate_ids", "candidate_ratings")
+_LATE_BLOCK = "A block came after a later one of its user; pass in_order=False to allow that"
 
 
 def recent_ratings_stream(
@@ -62,19 +67,40 @@ def feature_upsert_stream(records: DataFrame, root: str, trigger: Trigger = CATC
 
 
 def stream_history_state(blocks: DataFrame, layout: PeriodLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Emit each arriving block's candidates with its user's history so far. Write it in update mode.
+    """Per batch, the arriving blocks' candidates and, in rows of their own, their users' ``histories``.
 
-    The state holds a user's blocks, whose number and length the layout bounds, each stamped with its
-    batch. The batch operator then makes the samples of the newest ones, so both always agree. How
-    blocks fall into batches doesn't matter. A block that comes late makes the samples after it come again.
+    Write it in update mode. Only the history cells are state, and the layout bounds their number and length.
     """
-    room = {"history": layout.max_history, "candidate": layout.max_candidates("block")}
-    lists = [head(name, room[name.partition("_")[0]]).alias(name) for name in BLOCK_LISTS]
-    stamped = blocks.select("user_id", F.struct("block", *lists, F.current_timestamp().alias("batch")).alias("block"))
-    users = stamped.groupBy("user_id").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
-    first_new = F.element_at("blocks.block", F.array_position("blocks.batch", F.array_max("blocks.batch")).cast("int"))
-    users = evaluated_once(users, first_sampled=F.greatest(first_new, F.lit(1)))
-    return history_as_of(users, "first_sampled", layout.blocks - 1, layout)
+    history = F.struct("block", *[head(name, layout.max_history).alias(name) for name in _HISTORY_LISTS])
+    users = blocks.groupBy("user_id").agg(F.sort_array(F.collect_list(history)).alias("histories"))
+    candidates = [head(name, layout.max_candidates("block")).alias(name) for name in _CANDIDATE_LISTS]
+    return users.unionByName(blocks.select("user_id", "block", *candidates), allowMissingColumns=True)
+
+
+def _batch_samples(update: DataFrame, layout: PeriodLayout, in_order: bool) -> DataFrame:
+    """The samples from each user's earliest arriving block on. Blocks of earlier batches have null candidates."""
+    arrival = F.when(F.isnotnull("block"), F.struct("block", F.struct(*_CANDIDATE_LISTS)))
+    users = update.groupBy("user_id").agg(
+        F.flatten(F.collect_list("histories")).alias("histories"),
+        F.map_from_entries(F.collect_list(arrival)).alias("new"),
+    )
+
+    def with_candidates(block: Column) -> Column:
+        lists = F.try_element_at("new", block["block"])
+        return reduce(lambda wider, name: wider.withField(name, lists[name]), _CANDIDATE_LISTS, block)
+
+    first_new = F.array_min(F.map_keys("new"))
+    if in_order:
+        is_late = F.size(F.filter("histories.block", lambda block: block >= first_new)) > F.size("new")
+        first_new = F.when(is_late, F.raise_error(F.lit(_LATE_BLOCK))).otherwise(first_new)
+    blocks, first = F.transform("histories", with_candidates), F.greatest(first_new, F.lit(1))
+    return history_as_of(evaluated_once(users, blocks=blocks, first=first), "first", layout.blocks - 1, layout)
+
+
+def _newest_histories(parts: DataFrame) -> DataFrame:
+    histories = [F.max_by(name, "_part").alias(name) for name in _HISTORY_LISTS]
+    candidates = [F.first(name, ignorenulls=True).alias(name) for name in _CANDIDATE_LISTS]
+    return parts.groupBy("user_id", "block").agg(*histories, *candidates)
 
 
 def period_sample_stream(
@@ -84,9 +110,11 @@ def period_sample_stream(
     in_order: bool = True,
     trigger: Trigger = CATCH_UP,
 ) -> MaintainedTable:
-    """Append the samples of arriving blocks to a table.
+    """Append the samples of arriving blocks to a table. How blocks fall into batches doesn't matter.
 
-    If each user's blocks arrive ``in_order``, no sample comes twice and reading the table merges nothing.
+    If each user's blocks arrive ``in_order``, no sample comes twice and reading the table merges nothing; a late
+    block then stops the stream with an error. Otherwise a late block corrects the histories after it.
     """
-    merge = (lambda parts: parts) if in_order else None
-    return upsert_stream(stream_history_state(blocks, layout), root, ["user_id", "block"], merge=merge, trigger=trigger)
+    samples = partial(_batch_samples, layout=layout, in_order=in_order)
+    merge = (lambda parts: parts) if in_order else _newest_histories
+    return upsert_stream(stream_history_state(blocks, layout), root, ["user_id", "block"], samples, merge, trigger)

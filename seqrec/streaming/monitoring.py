@@ -21,22 +21,19 @@ def period_activity_stream(
 ) -> MaintainedTable:
     """Keep each period's exact number of ``active_users`` and of ``events``.
 
-    The state has a row per period and user, and one without a user that counts the period's events. A
-    user is new to a period in the batch whose time is both the first and the last on their row.
+    The state counts the events of each period and user. It comes to a batch together with the batch's own events,
+    and a user is new to a period if these make up the whole count.
     """
-    period, batch_time = floor_quotient("time_ms", period_ms).alias("period"), F.current_timestamp()
-    visits = events.select(
-        period, F.explode(F.array("user_id", F.lit(None))).alias("user_id"), batch_time.alias("batch")
-    )
-    state = visits.groupBy("period", "user_id").agg(
-        F.count("*").alias("events"), (F.min("batch") == F.max("batch")).alias("is_new")
-    )
+    visits = events.select(floor_quotient("time_ms", period_ms).alias("period"), "user_id", F.lit(1).alias("events"))
+    totals = visits.groupBy("period", "user_id").agg(F.count("*").alias("total"))
+    state = totals.unionByName(visits, allowMissingColumns=True)
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("period").agg(F.sum("active_users").alias("active_users"), F.max("events").alias("events"))
+        return rows.groupBy("period").agg(F.sum("active_users").alias("active_users"), F.sum("events").alias("events"))
 
-    def reduce(changed: DataFrame) -> DataFrame:
-        return merge(changed.withColumn("active_users", (F.col("is_new") & F.isnotnull("user_id")).cast("int")))
+    def reduce(update: DataFrame) -> DataFrame:
+        is_new = (F.sum("events") == F.max("total")).cast("int").alias("active_users")
+        return merge(update.groupBy("period", "user_id").agg(is_new, F.sum("events").alias("events")))
 
     return upsert_stream(state, root, ["period"], reduce, merge, trigger)
 

@@ -36,7 +36,7 @@ def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str) -> None
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """Rows are matched by their exact scalar columns, which must tell them apart."""
+    """Rows are matched by their scalar columns, the exact ones first, which must tell them apart."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     exact = [
@@ -45,7 +45,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         if not (pa.types.is_nested(field.type) or pa.types.is_floating(field.type))
     ]
     if exact:
-        actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
+        order = exact + [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+        actual, expected = (table.sort_by([(name, "ascending") for name in order]) for table in (actual, expected))
     for name in actual.column_names:
         _assert_same_values(actual[name].combine_chunks(), expected[name].combine_chunks(), name)
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
@@ -30,11 +31,13 @@ def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
 @pytest.fixture(scope="session", autouse=True)
 def started_ahead(request: pytest.FixtureRequest):
     """Start the checks of all selected ``run_ahead`` tests in the background, since one test leaves most cores idle."""
-    checks = {
-        item: marker.kwargs["make"](request.getfixturevalue, **item.callspec.params)
-        for item in request.session.items
-        if (marker := item.get_closest_marker("run_ahead"))
-    }
+    checks = {}
+    for item in request.session.items:
+        if marker := item.get_closest_marker("run_ahead"):
+            try:
+                checks[item] = marker.kwargs["make"](request.getfixturevalue, **item.callspec.params)
+            except pytest.skip.Exception as skipped:
+                checks[item] = partial(pytest.skip, skipped.msg)
     pool = ThreadPoolExecutor(4)
     yield {item: pool.submit(check) for item, check in checks.items()}
     pool.shutdown(cancel_futures=True)
@@ -70,6 +73,8 @@ def either_spark(request: pytest.FixtureRequest) -> SparkSession:
 
 
 def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -7,6 +7,7 @@ negative ids, extreme times, ties, zero and equal vectors, and deliberately corr
 from __future__ import annotations
 
 import json
+import math
 import random
 import struct
 from pathlib import Path
@@ -16,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from seqrec.models import saved_network
 from seqrec.sources.tables import SCHEMAS
 
 HEAVY_USER = 7
@@ -218,6 +220,7 @@ def _serving_lines(rng: random.Random) -> list[tuple]:
 
     broken = ["", "  ", "\t", "plain text", "null", "5", "[1]", '[{"user_id": 1}]', '{"user_id": 1', "{'user_id': 1}"]
     broken += ['{"user_id": 1} trailing', '{"user_id": 1}{"user_id": 2}', '{"user_id": 1},{"user_id": 2}']
+    broken += ['{"user_id":1},null]} junk', '{"user_id":1},null],"x":[0', '{"user_id":1},null],"seal":0}']
     broken += [json.dumps({"user_id": bad, "item_ids": [1]}) for bad in ("1", 1.0, True, 2**63, [1], "")]
     broken += [
         json.dumps({"user_id": 1, "sequence": bad, "item_ids": bad})
@@ -317,6 +320,12 @@ def _serving_lines(rng: random.Random) -> list[tuple]:
     ]
 
 
+def _run_checkpoints(rng: random.Random) -> list[tuple]:
+    saved = [(3, "newest"), (8, "newest"), (9, "never listed")]
+    sizes = [math.prod(shape) for shape in saved_network.TENSOR_SHAPES.values()]
+    return [(*key, *[_vector(rng, size) for size in sizes]) for key in saved]
+
+
 _MAKERS = {
     "ratings": _ratings,
     "user_profiles": _user_profiles,
@@ -331,6 +340,7 @@ _MAKERS = {
     "model_weights": _model_weights,
     "prediction_log": _prediction_log,
     "serving_lines": _serving_lines,
+    "run_checkpoints": _run_checkpoints,
 }
 FIXED_TABLES = ("movies", "movie_vectors", "model_weights")
 

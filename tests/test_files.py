@@ -14,14 +14,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqrec.functions.actions import ACTION_FLAGS
-from seqrec.jobs.datasets import prepare_dataset
+from seqrec.jobs.datasets import expanded_samples, load_interactions, prepare_dataset
 from seqrec.jobs.preparation import sharded_evaluation_rows, sharded_ranking_samples, write_training_rows
 from seqrec.operators.dictionaries import WATCHER_FEATURES
-from seqrec.operators.sequences import RATINGS, sequence_entries
+from seqrec.operators.samples import leave_last_out, sequence_training_rows
+from seqrec.operators.sequences import RATINGS, sequence_entries, sequence_segments
 from seqrec.runtime import local_frame
 from seqrec.sources.files import read_lines
 from seqrec.sources.request_files import scan_request_jsonl, sink_request_jsonl
-from seqrec.sources.sequence_files import scan_sequence_csv, scan_sharded_sequences, sink_sharded_sequences
+from seqrec.sources.sequence_files import (
+    scan_sequence_csv,
+    scan_sharded_sequences,
+    sink_sequence_csv,
+    sink_sharded_sequences,
+)
 from seqrec.sources.versions import VersionedFolder
 from tests.comparison import rows_of
 
@@ -50,8 +56,8 @@ def test_colon_files_with_a_latin_catalog(spark, tmp_path, output):
         (2, 0, 10, 5.0, 1, "test", None, None, None, None),
     ]
     assert rows_of(spark.read.parquet(f"{run.path}/movies"), "cleaned_title", "year") == [('"Café", Le', "1999")]
-    assert [record["sequence_item_ids"] for record in csv_records(f"{run.path}/sequences/train")] == ["10,20"]
-    assert [record["user_id"] for record in csv_records(f"{run.path}/sequences/test")] == ["2"]
+    assert [record["sequence_item_ids"] for record in csv_records(f"{run.path}/sequences/subset=train")] == ["10,20"]
+    assert [record["user_id"] for record in csv_records(f"{run.path}/sequences/subset=test")] == ["2"]
     assert [run.report[name] for name in ("dropped_rows", "min_length", "mean_length", "max_length")] == [1, 1, 1.5, 2]
 
 
@@ -63,7 +69,7 @@ def test_a_rerun_replaces_the_output_and_a_failed_check_does_not(spark, tmp_path
     with pytest.raises(ValueError, match="Expected 26744 distinct items, found 1"):
         prepare_dataset(spark, "ml-20m", str(tmp_path), output)
     assert VersionedFolder(spark, output).current() == run
-    assert [record["sequence_item_ids"] for record in csv_records(f"{run.path}/sequences/all")] == ["11"]
+    assert [record["sequence_item_ids"] for record in csv_records(f"{run.path}/sequences/subset=all")] == ["11"]
     assert rows_of(spark.read.parquet(f"{run.path}/movies"), "cleaned_title") == [('A, "B"',)]
 
 
@@ -103,7 +109,7 @@ def test_a_user_may_span_pair_blocks(spark, tmp_path, output):
         np.savez(tmp_path / f"{name}.npz", np.array(pairs, np.int32).reshape(-1, 2))
     sequences, run = prepare_dataset(spark, "ml-1b", str(tmp_path), output)
     assert rows_of(sequences) == [(1, [3, 9], [1, 1], [3, 9], "train"), (5, [2], [5], [2], "test")]
-    assert [len(csv_records(f"{run.path}/sequences/{name}")) for name in ("all", "train", "test")] == [2, 1, 1]
+    assert [len(csv_records(f"{run.path}/sequences/subset={name}")) for name in ("all", "train", "test")] == [2, 1, 1]
 
 
 def test_training_rows_from_a_prepared_file_follow_its_order(spark, tmp_path, output):
@@ -147,16 +153,73 @@ def test_shards_make_a_round_trip_with_a_global_index(large_spark, output):
     samples = sharded_ranking_samples(large_spark, output, candidates=1)
     assert rows_of(samples, "history_ids", "candidate_ids") == [([user], [user + 1]) for user in range(40)]
 
+    for shape, message in (("16x32", "lists 3"), ("3x3", "Unknown data set")):
+        with pytest.raises(ValueError, match=message):
+            expanded_samples(large_spark, shape, output)
+
     write_lines(Path(output) / "shards" / "shard=2" / "stray.csv", "99,1,1.0")
     with pytest.raises(ValueError, match=r"2: \(20, 21\)"):
         scan_sharded_sequences(large_spark, output)
 
 
-def test_request_chunks_go_on_in_further_files_and_respect_the_user_limit(spark, output):
+def test_a_request_chunk_is_one_file_unless_asked_otherwise(spark, tmp_path, output):
     sequences = spark.range(30).select(F.col("id").alias("user_id"), F.array("id").alias("item_ids"))
+    assert sink_request_jsonl(sequences, str(tmp_path / "plain"), top_k=5, splits=4)["files"] == 4
     report = sink_request_jsonl(sequences, output, top_k=5, splits=2, user_limit=13, file_lines=3)
     files = list(Path(output).rglob("*.json"))
     assert report == {"records": 13, "files": 5, "bytes": sum(file.stat().st_size for file in files)}
     assert rows_of(scan_request_jsonl(spark, output)) == [
         (user, [user], 5, user // 7, user % 7 + 1) for user in range(13)
     ]
+
+
+def test_an_expanded_data_set_opens_by_name(spark, tmp_path, output):
+    record = (19, 5, list(range(12)), [0.5, 4.5] * 6)
+    schema = "shard int, user_id bigint, item_ids array<bigint>, ratings array<double>"
+    sink_sharded_sequences(local_frame(spark, [record, (0, 6, [1], [1.0])], schema), str(tmp_path / "in"), shards=20)
+    samples, _ = prepare_dataset(spark, "ml-18b", str(tmp_path / "in"), output)
+    assert rows_of(samples) == [(5, 19, [0, 1], [0, 4], [1, 1], [0, 8], list(range(2, 12)), [0, 4] * 5, [0, 1] * 5, 1)]
+
+
+def test_raw_files_load_into_one_table(spark, tmp_path):
+    header = ",".join(["user_id", "video_id", "time_ms", *ACTION_FLAGS, "play_time_ms", "duration_ms"])
+    write_lines(tmp_path / "z" / "1.csv", header, "1,9,30,1,0,0,0,0,0,0,2,,")
+    write_lines(tmp_path / "z" / "2.csv", header, "1,8,20,0,0,0,0,0,0,0,0,,")
+    write_lines(tmp_path / "a.csv", header, "1,7,10,0,1,0,0,0,0,0,0,,")
+    write_lines(tmp_path / "r.dat", "1::2::::5")
+    write_lines(tmp_path / "b.csv", ' 07,"é,""x",4.0,', ",b,,1")
+    names = {"watch": ["z", "a.csv"], "ratings_colons": ["r.dat"], "reviews": ["b.csv"]}
+    assert rows_of(load_interactions(spark, {k: [str(tmp_path / name) for name in v] for k, v in names.items()})) == [
+        ("ratings_colons", "1", "2", None, 5, None, None),
+        ("reviews", None, "b", None, 1, None, None),
+        ("reviews", " 07", 'é,"x', 4.0, None, None, None),
+        ("watch", "1", "7", None, 10, 2, 2),
+        ("watch", "1", "8", None, 20, 1, 0),
+        ("watch", "1", "9", None, 30, 0, 129),
+    ]
+    with pytest.raises(ValueError, match="Unknown data set"):
+        load_interactions(spark, {"tweets": []})
+
+
+def test_the_order_of_users_in_sequence_files_follows_only_the_seed(spark, large_spark, tmp_path):
+    def written_order(session, parts: int, seed: int) -> list[int]:
+        folder = tmp_path / f"{parts}-{seed}"
+        sequences = session.range(0, 300, 1, parts).selectExpr("id AS user_id", "array(id) AS item_ids")
+        sink_sequence_csv(sequences, str(folder), seed)
+        files = sorted(folder.glob("*.csv"))
+        return [int(record["user_id"]) for file in files for record in csv.DictReader(file.read_text().splitlines())]
+
+    order = written_order(spark, 1, seed=1)
+    assert order == written_order(large_spark, 7, seed=1) != written_order(spark, 1, seed=2)
+    assert sorted(order) == list(range(300)) and abs(np.corrcoef(order, range(300))[0, 1]) < 0.2
+
+
+def test_a_user_who_spans_records_gets_one_target(either_spark, output):
+    columns = "7L AS user_id", "id AS movie_id", "4D AS rating", "id AS unix_timestamp"
+    log = either_spark.range(60_001).selectExpr(*columns)
+    sink_sequence_csv(sequence_segments(log, RATINGS).drop("length"), output)
+    segments = scan_sequence_csv(either_spark, output).accepted
+    assert segments.count() == 4
+    for held_out in (0, 2):
+        rows, target = sequence_training_rows(leave_last_out(segments, held_out), length=2), 60_000 - held_out
+        assert rows_of(rows, "user_id", "history_ids", "target_id") == [(7, [target - 2, target - 1], target)]

@@ -8,13 +8,22 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from seqrec.jobs.preparation import prepare_ratings
 from seqrec.operators import groups
+from seqrec.operators.embeddings import compose_position_time_vectors
 from seqrec.operators.groups import Groups, first_rows, heavy_key_test, lookup
 from seqrec.operators.ordering import number_rows, repeat_rows, running_totals
 from seqrec.operators.samples import rating_ranking_samples
-from seqrec.operators.sequences import RATINGS, SequenceLayout, join_segments, recent_sequences, sequence_segments
+from seqrec.operators.sequences import (
+    RATINGS,
+    SequenceLayout,
+    join_segments,
+    recent_entries,
+    recent_sequences,
+    sequence_segments,
+)
 from seqrec.runtime import materialize, shared_folder
-from seqrec.sources.tables import read_complete
+from seqrec.sources.tables import read_complete, read_movie_vectors, read_table, read_tensor
 from tests.comparison import assert_same_frames, physical_plan, rows_of
 
 ROWS = 3000
@@ -52,10 +61,42 @@ def test_heavy_keys_are_found_and_even_their_copies_are_spread(large_spark):
     assert largest_share(grouped.running(["value"], so_far="value").heavy) < 0.4
 
 
-def test_too_many_large_keys_leave_only_the_largest_heavy(large_spark, monkeypatch):
-    monkeypatch.setattr(groups, "MAX_HEAVY_KEYS", 5)
-    rows = large_spark.range(ROWS).selectExpr("IF(id % 2 = 0, 0, id % 40) AS key")
-    assert rows_of(rows.where(heavy_key_test(rows, ["key"])).distinct()) == [(0,)]
+def test_every_large_key_is_split_even_if_they_are_too_many_to_list(large_spark, monkeypatch):
+    monkeypatch.setattr(groups, "MAX_LISTED_KEYS", 5)
+    rows = large_spark.range(ROWS).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 20 ELSE -id END AS key", "id")
+    grouped = Groups.of(rows, "key").numbered(["id"], "place")
+    assert rows_of(grouped.heavy.select("key").distinct()) == [(key,) for key in range(20)]
+    expected = rows.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("id")) - 1)
+    assert_same_frames(grouped.rows(), expected)
+    table = large_spark.range(-50, 10).selectExpr("id AS key", "-id AS extra")
+    assert_same_frames(joined := lookup(rows, table, "key"), rows.join(table, "key", "left"))
+    assert "NestedLoop" not in physical_plan(joined) + physical_plan(grouped.rows())
+
+
+def passes_over_ratings(spark, data_dir: str, job) -> float:
+    """How many times a job reads the rating log, counted in rows."""
+    ratings, read = read_complete(spark, data_dir, "ratings"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    job(ratings.mapInArrow(counted, ratings.schema)).write.format("noop").mode("append").save()
+    return read.value / ratings.count()
+
+
+def test_jobs_do_not_read_a_skewed_log_again_and_again(large_spark, odd_dir, output):
+    sides = [read_table(large_spark, odd_dir, name) for name in ("user_profiles", "movies")]
+    assert passes_over_ratings(large_spark, odd_dir, lambda log: prepare_ratings(log, *sides, output).rows) == 1
+    tensors = [read_tensor(large_spark, odd_dir, name) for name in ("position", "time")]
+    tables = [read_movie_vectors(large_spark, odd_dir), *tensors]
+
+    def input_vectors(log):
+        return compose_position_time_vectors(recent_entries(log, RATINGS, 200), *tables, width=32, probe=log)
+
+    # A thin probe each for heavy users and heavy movies, then one pass each for the light and the heavy users.
+    assert passes_over_ratings(large_spark, odd_dir, input_vectors) == 4
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])

@@ -2,34 +2,30 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
-from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seqrec.jobs.features import encode_users
-from seqrec.jobs.serving import answer_requests
-from seqrec.models import attention
+from seqrec.models import logistic
+from seqrec.models.inference_ranker import score_inference_periods
 from seqrec.models.logistic import LogisticModel
 from seqrec.models.multitask_ranker import train_multitask_ranker
-from seqrec.models.network_training import train_sequence_network
-from seqrec.models.next_item import NextItemSettings, train_next_item_model
+from seqrec.models.next_item import NextItemSettings, train_next_item_model, training_entries, transition_counts
 from seqrec.models.progressive import train_progressively
-from seqrec.models.sequence_network import NetworkSettings, SequenceNetwork
 from seqrec.operators.periods import block_rows
 from seqrec.plans import training
 from seqrec.plans.common_sql import PERIOD_BLOCKS, RATING_SEQUENCES
 from seqrec.plans.features_sql import WATCH_TASK_LABELS
-from seqrec.plans.serving_sql import RECOMMEND_REQUESTS
 from seqrec.runtime import local_frame
 from seqrec.sources.period_lines import scan_period_blocks
-from seqrec.sources.tables import SCHEMAS, read_table
+from seqrec.sources.tables import SCHEMAS, read_complete, read_table
 from tests.comparison import assert_matches_sql, assert_same_frames, rows_of, run_sql
 
 CYCLE = 60
-ATTENTIONS = [attention.Attention(), attention.Attention("pointwise", 2), attention.Attention("softmax", 2)]
 
 
 def relative_log_loss(predictions) -> float:
@@ -48,13 +44,16 @@ def cyclic_log(spark, users: int = 240, length: int = 8):
     return log, spark.range(1, CYCLE + 1).toDF("movie_id")
 
 
-def test_logistic_regression_recovers_known_weights_from_a_poor_start(spark):
+def test_logistic_regression_recovers_known_weights_from_a_poor_start(spark, monkeypatch):
     random, truth = np.random.default_rng(0), np.array([[-3.0, 2.0, 0.0], [1.0, -1.0, 0.5]])
     features = np.column_stack([np.ones(8000), random.normal(size=(8000, 2))])
     labels = random.random((8000, 2)) < 1 / (1 + np.exp(-features @ truth.T))
     examples = local_frame(spark, zip(features, labels.astype(np.int32)), "features array<double>, labels array<int>")
-    model = LogisticModel.untrained([0.0, -4.0], features=3, ridge=1.0).fit(examples, max_passes=20)
-    np.testing.assert_allclose(model.weights, truth, atol=0.2)
+    untrained = LogisticModel.untrained([0.0, -4.0], features=3, ridge=1.0)
+    np.testing.assert_allclose(untrained.fit(examples).weights, truth, atol=0.2)
+    monkeypatch.setattr(logistic, "_HOPELESS_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        untrained.fit(examples)
 
 
 def test_the_next_item_model_hits_twice_as_often_as_popularity(spark, large_dir):
@@ -82,13 +81,39 @@ def test_the_next_item_model_never_sees_the_targets(spark, tmp_path):
     log = log.union(local_frame(spark, [(-1, 999, 1.0, 0), (-1, 5, 1.0, 7)], SCHEMAS["ratings"]))
     altered = log.withColumn("movie_id", F.when(F.col("unix_timestamp") == 7, 1).otherwise(F.col("movie_id")))
     (lists, run), (other, _) = (
-        train_next_item_model(rows, movies, str(tmp_path / name), NextItemSettings(passes=1), k=2)
+        train_next_item_model(rows, movies, str(tmp_path / name), k=2)
         for name, rows in [("true", log), ("altered", altered)]
     )
     assert run.report["hr@2"] > 0.99 and lists.where(F.size("item_ids") != 2).isEmpty()
     assert_same_frames(*(frame.where("user_id >= 0").select("user_id", "item_ids") for frame in (lists, other)))
 
 
+def test_transitions_are_counted_across_segment_borders(large_spark, odd_dir):
+    expected = Counter()
+    for ids in run_sql(f"WITH {RATING_SEQUENCES} SELECT ids[:n - 1] FROM sequences", odd_dir)[0].to_pylist():
+        for step in (1, 2, 3):
+            for pair in zip(ids, ids[step:]):
+                expected[pair] += 4 - step
+    counted = transition_counts(training_entries(read_complete(large_spark, odd_dir, "ratings")), 3, segment_length=7)
+    assert {(earlier, later): weight for earlier, later, weight in counted.collect()} == expected
+
+
+def test_a_transition_long_before_the_recent_history_is_learned(spark, output):
+    movies = [1, 2, *[3, 4, 5] * 100]
+    rows = [(1, movie, 4.0, time) for time, movie in enumerate(movies)] + [(2, 1, 4.0, 0), (2, 2, 4.0, 1)]
+    log, catalog = local_frame(spark, rows, SCHEMAS["ratings"]), spark.range(-3, 9).toDF("movie_id")
+    lists, _ = train_next_item_model(log, catalog, output, k=1)
+    assert rows_of(lists.where("user_id = 2"), "item_ids") == [([2],)]
+
+
+def test_the_next_item_model_is_the_same_when_nothing_may_be_broadcast(spark, large_spark, odd_dir, tmp_path):
+    def lists(session, name):
+        tables = read_complete(session, odd_dir, "ratings"), read_table(session, odd_dir, "movies")
+        return train_next_item_model(*tables, str(tmp_path / name), NextItemSettings(width=4)).rows
+
+    assert_same_frames(lists(spark, "broadcast"), lists(large_spark, "joined"))
+
+
 def test_the_ranker_beats_the_base_rate_for_held_out_users(spark, large_dir):
     predictions = training.train_multitask_ranker(spark, large_dir)
     expected = f"""
@@ -114,6 +139,13 @@ def test_the_ranker_never_sees_the_outcomes_of_test_candidates(spark, odd_dir, t
     )
 
 
+def spoiled_from(blocks, first_block: int):
+    def spoiled(name: str):
+        return F.when(F.col("block") >= first_block, F.array_repeat(F.lit(1.0), F.size(name))).otherwise(F.col(name))
+
+    return blocks.withColumns({name: spoiled(name) for name in ("candidate_ratings", "history_ratings")})
+
+
 def test_progressive_training_resumes_learns_and_never_looks_ahead(spark, medium_dir, tmp_path):
     blocks = block_rows(scan_period_blocks(read_table(spark, medium_dir, "period_lines")).accepted)
     early, _ = train_progressively(blocks, str(tmp_path / "true"), last_period=2)
@@ -127,96 +159,24 @@ def test_progressive_training_resumes_learns_and_never_looks_ahead(spark, medium
     assert relative_log_loss(predictions) < 0.95
     assert run.number == 8 and [report["period"] for report in run.report["periods"]] == list(range(1, 9))
 
-    def spoiled(ratings: str):
-        return F.when(F.col("block") >= 3, F.array_repeat(F.lit(1.0), F.size(ratings))).otherwise(F.col(ratings))
-
-    altered = blocks.withColumns({name: spoiled(name) for name in ("candidate_ratings", "history_ratings")})
+    altered = spoiled_from(blocks, 3)
     assert_same_frames(
         train_progressively(altered, str(tmp_path / "altered"), last_period=2).rows.drop("label"), early.drop("label")
     )
 
 
-def small_network():
-    random = np.random.default_rng(0)
-    shapes = {name: values.shape for name, values in attention.initial_tensors(4, 2, 5, random).items()}
-    tensors = {name: random.normal(size=shape) for name, shape in {**shapes, "items": (9, 4)}.items()}
-    real = np.arange(5) < np.array([[5], [3]])
-    return (
-        tensors,
-        attention.Minibatch(random.integers(9, size=(2, 5)), np.cumsum(random.integers(99, size=(2, 5)), axis=1), real),
-    )
-
-
-@pytest.mark.parametrize("kind", ATTENTIONS)
-def test_network_gradients_match_finite_differences(kind):
-    tensors, batch = small_network()
-    negatives, random = np.array([0, 3, 3, 8]), np.random.default_rng(1)
-    _, gradients = attention.next_item_loss(tensors, kind, batch, negatives, temperature=0.5)
-    assert gradients.keys() == tensors.keys()
-    for name, gradient in gradients.items():
-        nudge = 1e-6 * random.normal(size=gradient.shape)
-        up, down = (
-            attention.next_item_loss({**tensors, name: tensors[name] + step}, kind, batch, negatives, 0.5)[0]
-            for step in (nudge, -nudge)
-        )
-        assert (up.mean() - down.mean()) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-4), name
-
-
-@pytest.mark.parametrize("kind", ATTENTIONS)
-def test_a_position_never_attends_to_later_ones(kind):
-    tensors, batch = small_network()
-    shorter = attention.Minibatch(*(part[:, :3] for part in batch))
-    np.testing.assert_allclose(
-        attention.encode(tensors, kind, batch)[0][:, :3], attention.encode(tensors, kind, shorter)[0]
-    )
-
-
-def test_softmax_attention_learns_from_in_batch_negatives(spark, output):
-    settings = NetworkSettings(
-        layers=2, attention=ATTENTIONS[2], in_batch_negatives=True, epochs=1, workers=2, local_passes=12
-    )
-    assert train_sequence_network(*cyclic_log(spark), output, settings).rows.first()["hr_10"] > 0.9
-    with pytest.raises(ValueError, match="Attention must be"):
-        NetworkSettings(attention=attention.Attention("softmax", 5))
-
-
-def test_the_network_learns_in_waves_resumes_and_serves(spark, large_spark, tmp_path):
-    log, movies = cyclic_log(spark)
-    settings = NetworkSettings(epochs=1, workers=2, users_per_worker=100, local_passes=6, negatives=16)
-    checkpoints = str(tmp_path / "models" / "good")
-    train_sequence_network(log, movies, checkpoints, settings)
-    report, last = train_sequence_network(log, movies, checkpoints, replace(settings, epochs=2))
-    first, second = report.orderBy("epoch").collect()
-    assert last.number == 4 and second["loss"] < first["loss"] and second["hr_10"] > 0.9
-
-    runs = [("good", "e", "FINISHED", 2), ("older", "f", "FINISHED", 1), ("broken", "e", "FAILED", 3)]
-    records = [(1, 1, "3,4,5", "1,1,1", "0,1,2", 1.0), (2, 2, "999", "1", "0", 1.0), (3, 3, "", "", "", 1.0)]
-    encoded = [
-        encode_users(
-            local_frame(session, records, SCHEMAS["sequence_records"]),
-            local_frame(session, runs, "run_id string, experiment string, status string, start_time bigint"),
-            str(tmp_path / "models"),
-            str(tmp_path / "vectors"),
-        ).rows
-        for session in (spark, large_spark)
-    ]
-    assert_same_frames(*encoded)
-    assert rows_of(encoded[0].withColumn("embedding", F.array_size("embedding"))) == [
-        (1, "good", 32),
-        (2, "good", None),
-        (3, "good", None),
-    ]
-
-    network = SequenceNetwork.load(spark, last.path)
-    request = local_frame(
-        spark, [("requests/a", 1, '{"sequence": [20, 21, 22], "top_k": 5}')], "path string, line_no bigint, line string"
-    )
-    no_records = local_frame(spark, [], SCHEMAS["sequence_records"])
-    answers, _ = answer_requests(request, no_records, network.items.rows, str(tmp_path / "answers"), network.encode)
-    assert 23 in answers.first()["item_ids"]
-
+def test_a_frozen_ranker_scores_inference_periods_without_their_ratings(spark, medium_dir, tmp_path):
+    blocks = block_rows(scan_period_blocks(read_table(spark, medium_dir, "period_lines")).accepted)
+    predictions, run = score_inference_periods(blocks, str(tmp_path / "true"))
+    expected = f"""
+        WITH {PERIOD_BLOCKS}
+        SELECT user_id, block - 2 AS period, unnest(range(len(candidate_ids[:2048]))) AS position,
+               unnest(candidate_ids[:2048]) AS item_id, (unnest(candidate_ratings[:2048]) >= 3.5)::INT AS label
+        FROM blocks WHERE block >= 10"""
+    assert_matches_sql(predictions.drop("prediction"), expected, medium_dir)
+    assert run.report["ne"] == pytest.approx(relative_log_loss(predictions), rel=1e-5) and run.report["ne"] < 0.9
+    entries = [entry for file in Path(run.path, "accuracy").glob("part-*") for entry in json.loads(file.read_text())]
+    assert len(entries) == run.report["requests"] == predictions.select("user_id", "period").distinct().count()
 
-def test_the_trained_network_answers_the_same_requests_as_the_mean_encoder(spark, odd_dir):
-    answers = training.recommend_with_trained_network(spark, odd_dir)
-    expected = f"SELECT * REPLACE (len(item_ids) > 0 AS item_ids) FROM ({RECOMMEND_REQUESTS})"
-    assert_matches_sql(answers.withColumn("item_ids", F.array_size("item_ids") > 0), expected, odd_dir)
+    altered = score_inference_periods(spoiled_from(blocks, 9), str(tmp_path / "altered")).rows
+    assert_same_frames(altered.drop("label"), predictions.drop("label"))

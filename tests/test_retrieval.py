@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqrec.jobs.evaluation import evaluate_vectors
-from seqrec.operators import scorers
-from seqrec.operators.clustered_search import clustered_top_k
+from seqrec.operators import clustered_search, scorers
+from seqrec.operators.clustered_search import ClusterIndex, clustered_top_k, pruned_top_k
 from seqrec.operators.retrieval import top_k
 from seqrec.operators.vector_table import VectorTable
 from seqrec.plans import quality, retrieval
@@ -140,7 +140,36 @@ def test_approximate_retrieval_finds_nine_in_ten_true_matches(request, session,
     assert np.mean([score >= tenth_best[user] - 1e-9 for user, _, _, score in rows]) >= 0.9
 
 
-@pytest.mark.parametrize("size", [0, 3, 6])
+def clustered_vectors(spark):
+    draw = np.random.default_rng(2)
+    points = 10 * np.eye(8)[draw.integers(8, size=900)] + draw.standard_normal((900, 8)) / 4
+    return points, local_frame(spark, enumerate(points.tolist()), "item_id bigint, vector array<double>")
+
+
+def test_exact_search_skips_tiles_and_equals_brute_force(large_spark, monkeypatch):
+    visits, best_in_tiles = [], clustered_search.best_in_tiles
+
+    def counting(queries, *rest):
+        visits.append(queries.select("query", "_cluster").distinct().count())
+        return best_in_tiles(queries, *rest)
+
+    monkeypatch.setattr(clustered_search, "best_in_tiles", counting)
+    points, items = clustered_vectors(large_spark)
+    found = rows_of(pruned_top_k(items.toDF("query", "vector"), VectorTable(items), 5), "query", "item_ids")
+    assert [ids for _, ids in found] == np.argsort(-points @ points.T, axis=1)[:, :5].tolist()
+    assert sum(visits) < 0.5 * 8 * len(points)
+
+
+def test_a_broadcast_index_gives_the_rows_of_a_tiled_one(spark):
+    _, items = clustered_vectors(spark)
+    index, queries = ClusterIndex(VectorTable(items)), items.toDF("query", "vector")
+    assert (len(index.centres), index.sizes.sum()) == (30, 900)
+    broadcast = rows_of(index.search(queries, 5, probes=2), "query", "item_ids")
+    index.corpus.is_broadcast = False
+    assert rows_of(index.search(queries, 5, probes=2), "query", "item_ids") == broadcast
+
+
+@pytest.mark.parametrize("size", [0, 1, 3, 6])
 def test_a_corpus_smaller_than_k_is_returned_whole(spark, size):
     items = spark.range(size).select(F.col("id").alias("item_id"), F.array(F.col("id") + 1.0).alias("vector"))
     queries = local_frame(spark, [(1, [-1.0])], "query int, vector array<double>")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seqrec.cli import main
 from seqrec.functions.decoding import list_text
-from seqrec.jobs.features import newest_finished_run_id
+from seqrec.jobs.encoding import newest_finished_run_id
 from seqrec.jobs.serving import (
     answer_requests,
     recommendation_table,
@@ -43,7 +43,7 @@ def test_results_may_be_applied_in_several_runs_and_again(spark, odd_dir, output
     rejected = rejected_results(spark, output).read()
     for rows in (table, sink_recommendations_upsert(lines, output)):
         assert_matches_sql(rows.withColumn("item_ids", list_text("item_ids")), WRITE_BACK_RECOMMENDATIONS, odd_dir)
-    assert rejected.count() == rejected_results(spark, output).read().count() == 25
+    assert rejected.count() == rejected_results(spark, output).read().count() == 28
 
 
 def test_result_files_are_found_in_nested_folders(spark, tmp_path, output):

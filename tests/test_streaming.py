@@ -7,6 +7,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from seqrec.jobs.features import rejected_records
@@ -87,6 +88,14 @@ def test_a_late_block_corrects_the_samples_after_it(spark, odd_dir, tmp_path):
     assert_matches_sql(table, streams_sql.STREAM_PERIOD_SAMPLES, odd_dir)
 
 
+def test_a_late_block_stops_a_stream_that_expects_order(spark, odd_dir, tmp_path):
+    blocks = block_rows(scan_period_blocks(read_table(spark, odd_dir, "period_lines")).accepted)
+    with pytest.raises(StreamingQueryException, match="in_order=False"):
+        run_with_a_stop(histories.period_sample_stream, *halves(blocks), tmp_path)
+    kept = histories.stream_history_state(blocks).schema["histories"].dataType.elementType
+    assert kept.names == ["block", "history_ids", "history_ratings"]
+
+
 def test_a_single_file_is_replayed_in_several_batches(spark, tmp_path):
     spark.range(30).coalesce(1).write.parquet(str(tmp_path / "table"))
     writer = (
