@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqrec.functions.columns import struct_of
-from seqrec.operators.groups import lookup
+from seqrec.llm.corpus import lookup
 from seqrec.runtime import materialize, materialize_measured
 
 

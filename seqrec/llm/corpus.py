@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqrec.functions.columns import ColumnLike, as_column, unused_name
-from seqrec.operators.groups import lookup
+from seqrec.operators import groups
 from seqrec.runtime import BROADCAST_BYTES, materialize_measured, session_settings
 from seqrec.sources.tables import table_path
 
@@ -23,6 +24,9 @@ SCHEMAS = {
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A row of text weighs about as much as this many rows of a few numbers.
+ROW_WEIGHT = 50
+
 _LEAN_SCRATCH = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -57,6 +61,11 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """A join that salts the heavy keys of ``rows``. Corpus rows are costly, so far fewer of them make a key heavy."""
+    return groups.lookup(rows, table, on, how, row_weight=ROW_WEIGHT)
+
+
 def attach(docs: DataFrame, key: Column, findings: DataFrame, how: str, value_bytes: ColumnLike = 0) -> DataFrame:
     """Join documents to ``findings``, which has one row per value of its column ``key``.
 

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqrec.functions.columns import struct_of
-from seqrec.llm.corpus import attach, lean_scratch, text_or_empty
-from seqrec.operators.groups import lookup
+from seqrec.llm.corpus import attach, lean_scratch, lookup, text_or_empty
 from seqrec.runtime import local_frame, materialize, materialize_measured, scratch_path, session_settings
 from seqrec.sources.files import exists, file_sizes, write_once
 

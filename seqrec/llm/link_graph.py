@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqrec.functions.columns import struct_of
-from seqrec.llm.corpus import lower_ascii
-from seqrec.operators.groups import lookup
+from seqrec.llm.corpus import lookup, lower_ascii
 from seqrec.runtime import materialize, materialize_measured
 
 _URL = r"://([^/?#]*)([^?#]*)"

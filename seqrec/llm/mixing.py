@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 from seqrec.functions.columns import ColumnLike, as_column, let, quotient, unused_name
 from seqrec.functions.randomness import DEFAULT_SEED, draw
-from seqrec.llm.corpus import WORD, attach, id_and_text, parts_for, row_key, text_or_empty, words_of
-from seqrec.operators.groups import lookup
+from seqrec.llm.corpus import WORD, attach, id_and_text, lookup, parts_for, row_key, text_or_empty, words_of
 from seqrec.operators.ordering import attach_bounded, running_totals
 from seqrec.runtime import cores, evaluated_once, local_frame, materialize
 

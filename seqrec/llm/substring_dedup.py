@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 
 from seqrec.functions.batches import Ragged
 from seqrec.functions.columns import struct_of
-from seqrec.llm.corpus import attach, id_and_text, lean_scratch, parts_for, row_key, words_of
+from seqrec.llm.corpus import attach, id_and_text, lean_scratch, lookup, parts_for, row_key, words_of
 from seqrec.llm.fm_index import FMIndex
 from seqrec.llm.words import run_positions, sequence_hashes, text_slices, word_hashes
-from seqrec.operators.groups import lookup
 from seqrec.runtime import evaluated_once, materialize, materialize_measured, spread
 
 _SEGMENT = ["anchor", "variant"]
@@ -75,8 +74,8 @@ def _shared_segments(passages: DataFrame, window: int, anchor_words: int) -> Dat
     runs = materialize(keyed.mapInArrow(find_runs, schema), "runs")
     in_several = F.min("key.row.doc_id") < F.max("key.row.doc_id")
     shared = runs.groupBy("anchor").agg(in_several.alias("shared")).where("shared").select("anchor")
-    wanted = lookup(runs, shared, "anchor", "semi").distinct().groupBy("key")
-    wanted = wanted.agg(F.sort_array(F.collect_list(F.struct("first", "size", "anchor"))).alias("runs"))
+    wanted = lookup(runs, shared, "anchor", "semi").groupBy("key")
+    wanted = wanted.agg(F.sort_array(F.collect_set(F.struct("first", "size", "anchor"))).alias("runs"))
 
     holders = attach(passages, key, wanted, "inner", F.size("runs") * _LIST_ENTRY_BYTES)
     cut = evaluated_once(holders, words=words_of("text")).select("row", "start", "words", F.inline("runs"))
@@ -145,8 +144,7 @@ def _repeated_spans(segments: DataFrame, window: int, shard_words: int) -> DataF
     start = F.col("start") + F.col("first")
     span = struct_of(start=start, end=start + F.col("size"), source_id="source_id")
     spans = placed.select("row", "start", F.inline("matches")).where(F.col("source_id") < doc_id)
-    spans = spans.select(F.col("row").alias("key"), span.alias("span")).distinct()
-    return spans.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    return spans.groupBy(F.col("row").alias("key")).agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
 
 def _words_between(words: Column, spans: Column) -> Column:

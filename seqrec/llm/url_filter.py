@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqrec.functions.columns import struct_of
-from seqrec.llm.corpus import lower_ascii
+from seqrec.llm.corpus import lookup, lower_ascii
 from seqrec.llm.link_graph import host_links, propagate_trust, url_host, url_path
-from seqrec.operators.groups import lookup
 from seqrec.runtime import materialize, materialize_measured
 
 RULE_SCHEMA = "verdict string, host string, path string"
