@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from seqrec.functions.batches import Ragged, from_ragged, segment_sums
 from seqrec.functions.randomness import DEFAULT_SEED, draw
-from seqrec.llm.corpus import parts_for
+from seqrec.llm.corpus import ROW_WEIGHT, parts_for
 from seqrec.llm.tokenization import Vocabulary, encodable
 from seqrec.llm.words import binary_rows, run_positions, text_slices
 from seqrec.operators.groups import heavy_key_test
+from seqrec.operators.ordering import repeat_rows
 
 SEQUENCE_SCHEMA = (
     "sequence_id bigint, length bigint, ids binary, "
@@ -111,12 +112,14 @@ def _packed_shard(shard: int, doc_ids: pa.Array, tokens: Ragged, capacity: int)
 
 
 def _dealt_to_shards(texts: DataFrame, shard_bytes: int, seed: int) -> DataFrame:
-    """One partition per ``shard``, in an order that doesn't depend on the input's."""
+    """One partition per ``shard``, in a seeded order. Very many copies of a row are numbered, so that they spread."""
     shards = parts_for(texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0], shard_bytes)
-    lot = draw(seed, "packing", "doc_id", "text")
-    is_heavy = heavy_key_test(texts, ["doc_id"])
-    ticket = lot if is_heavy is None else F.when(is_heavy, F.monotonically_increasing_id()).otherwise(lot)
-    dealt = texts.withColumn("shard", F.pmod(ticket, F.lit(shards)).cast("int"))
+    copies = texts.withColumn("copy", F.lit(0).cast("bigint"))
+    if (is_heavy := heavy_key_test(texts, ["doc_id"], ROW_WEIGHT)) is not None:
+        repeated = repeat_rows(texts.where(is_heavy).groupBy("doc_id", "text").count(), "count", "copy")
+        copies = copies.where(~is_heavy).union(repeated.drop("count"))
+    lot = draw(seed, "packing", "doc_id", "text", "copy")
+    dealt = copies.withColumn("shard", F.pmod(lot, F.lit(shards)).cast("int"))
     return dealt.repartitionById(shards, "shard").sortWithinPartitions(lot)
 
 
@@ -127,8 +130,7 @@ def pack_documents(
 
     ``ids`` holds the ``length`` tokens as little-endian unsigned 32-bit integers, without padding; see
     :func:`padded_ids`. ``pieces`` says which part of which document lies where. Sequence ids are unique
-    but have gaps. The result doesn't depend on the order or partitioning of the input, unless one id is
-    so frequent that its rows must be dealt by their position.
+    but have gaps. The result doesn't depend on the order or partitioning of the input.
 
     A null or empty text is just the end id. Rows with a null or repeated id are packed like any other, each
     on its own. Pieces of equal length are placed in a seeded order. Columns besides ``doc_id`` and ``text``

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqrec.functions.batches import Ragged
-from seqrec.functions.columns import struct_of
+from seqrec.functions.columns import let, struct_of
 from seqrec.llm.corpus import attach, id_and_text, lean_scratch, lookup, parts_for, row_key, words_of
 from seqrec.llm.fm_index import FMIndex
 from seqrec.llm.words import run_positions, sequence_hashes, text_slices, word_hashes
@@ -121,6 +121,17 @@ def _matches_in_shard(shard: pa.Table, window: int) -> pa.Table:
     return intervals.filter((holders[starts] >= 0) & (source_id < last_doc[segment]))
 
 
+def _merged(spans: Column) -> Column:
+    """Join neighbouring spans that overlap and have the same source."""
+
+    def continues(place: Column) -> Column:
+        before, after = F.get(spans, place - 1), F.get(spans, place)
+        return ((before["source_id"] == after["source_id"]) & (before["end"] >= after["start"])).eqNullSafe(True)
+
+    firsts, lasts = F.filter(spans, lambda _, i: ~continues(i)), F.filter(spans, lambda _, i: ~continues(i + 1))
+    return F.zip_with(firsts, lasts, lambda first, last: first.withField("end", last["end"]))
+
+
 def _repeated_spans(segments: DataFrame, window: int, shard_words: int) -> DataFrame:
     """Per row ``key``: the ``spans`` of words that an earlier document holds too, by ascending start and end."""
     doc_id = F.col("row.doc_id")
@@ -144,7 +155,7 @@ def _repeated_spans(segments: DataFrame, window: int, shard_words: int) -> DataF
     start = F.col("start") + F.col("first")
     span = struct_of(start=start, end=start + F.col("size"), source_id="source_id")
     spans = placed.select("row", "start", F.inline("matches")).where(F.col("source_id") < doc_id)
-    return spans.groupBy(F.col("row").alias("key")).agg(F.sort_array(F.collect_set(span)).alias("spans"))
+    return spans.groupBy(F.col("row").alias("key")).agg(let(F.sort_array(F.collect_set(span)), _merged).alias("spans"))
 
 
 def _words_between(words: Column, spans: Column) -> Column:
