@@ -22,18 +22,17 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqrec.functions.columns import ColumnLike, as_column, let, quotient, struct_of
+from seqrec.functions.columns import ColumnLike, as_column, named, quotient, struct_of
 from seqrec.llm.components import connected_components
-from seqrec.llm.corpus import attach, id_and_text, lean_scratch, row_key
+from seqrec.llm.corpus import attach, id_and_text, lean_scratch, lookup, row_key
 from seqrec.llm.shingles import count_shared_shingles, describe_sets, list_sets
-from seqrec.operators.groups import lookup
 from seqrec.runtime import evaluated_once, materialize, materialize_measured
 
 MAX_MATCHES = 8
 # Joining one posting costs about as much as comparing this many shingles of a candidate.
 _POSTING_COST = 16
-# All candidates are tried once posting lists give at most this many pairs per posting.
-_PAIRS_PER_POSTING = 2
+# A posting list with more groups than this is thinned before all its candidates are tried.
+_CROWDED_LIST = 32
 # A group is verified in tiles of about this many shingles.
 _TILE_SHINGLES = 50_000
 
@@ -43,26 +42,8 @@ def _share_of(size: ColumnLike, share: Fraction) -> Column:
     return quotient(as_column(size) * share.numerator + (share.denominator - 1), share.denominator)
 
 
-def _cheapest_matches(holders: Column, prefix: Column, size: Column, most: Column) -> Column:
-    """The number of matches m with the lowest estimated cost, for a one-match prefix of the given length.
-
-    A prefix that meets p postings of other sets leaves at most p / m candidates, each costing the set's size.
-    """
-
-    def others(first: Column | int, length: Column) -> Column:
-        return F.aggregate(F.slice(holders, first, length), F.lit(0.0), lambda total, held: total + held - 1)
-
-    def priced(base: Column) -> Column:
-        def cost(m: Column) -> Column:
-            return struct_of(cost=(base + others(prefix + 1, m - 1)) * (_POSTING_COST + size / m), matches=m)
-
-        return F.array_min(F.transform(F.sequence(F.lit(1), most), cost))["matches"]
-
-    return let(others(1, prefix), priced)
-
-
 def ordered_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Order each set's ``shingles`` from rare to common, and choose its ``matches``.
+    """Order each set's ``shingles`` from rare to common.
 
     Shingles that no other set has come first and can't match, so they are left out. ``prefix`` is what then
     remains of the one-match prefix, and ``short_prefix`` of the one that suffices against larger sets.
@@ -71,67 +52,92 @@ def ordered_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     holders = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     shared = lookup(postings, holders, "shingle", "inner").groupBy("set_id", "size")
     shared = shared.agg(F.collect_list(F.struct("holders", "shingle")).alias("shared"))
-    needed = _share_of("size", threshold)
-    prefixes = {
-        "prefix": (F.size("shared") - needed + 1).cast("int"),
-        "short_prefix": (F.size("shared") - _share_of("size", 2 * threshold / (1 + threshold)) + 1).cast("int"),
-    }
-    ranked = evaluated_once(shared.where(F.size("shared") >= needed), ranked=F.sort_array("shared"), **prefixes)
-    most = F.least(needed, F.lit(MAX_MATCHES)).cast("int")
-    matches = _cheapest_matches(F.col("ranked.holders"), F.col("prefix"), F.col("size"), most)
-    return ranked.select("set_id", "size", *prefixes, matches.alias("matches"), F.col("ranked.shingle").alias("shingles"))
+    shares = {"prefix": threshold, "short_prefix": 2 * threshold / (1 + threshold)}
+    prefixes = {name: (F.size("shared") - _share_of("size", share) + 1).cast("int") for name, share in shares.items()}
+    ranked = shared.select("set_id", "size", *named(prefixes), F.sort_array("shared")["shingle"].alias("shingles"))
+    return ranked.where(F.col("prefix") > 0)
 
 
-def _group_postings(members: DataFrame) -> DataFrame:
-    """One row per ``group`` and ``shingle`` in a prefix of any of its sets.
+def _postings(members: DataFrame, prefix: str, threshold: Fraction) -> DataFrame:
+    """A row for each shingle of the named prefix at its longest.
 
-    As a probe, it has the fewest and most matches that those sets ask for. As an index entry, it has the
-    ``level``: the fewest matches for which a short prefix reaches the shingle.
+    ``level`` is the fewest matches for which the prefix reaches the shingle. ``partner`` is the size of the
+    largest set for which the shingles from this one on are still enough.
     """
-    place, short = F.col("place") + 1, F.col("short_prefix")
-    reach = F.greatest(F.col("prefix") + F.col("matches"), F.when(short > 0, short + MAX_MATCHES)) - 1
-    postings = members.select("*", F.posexplode(F.slice("shingles", 1, reach)).alias("place", "shingle"))
-    asked = F.when(place < F.col("prefix") + F.col("matches"), F.col("matches"))
-    level = F.when((short > 0) & (place < short + MAX_MATCHES), F.greatest(place - short + 1, F.lit(1)))
-    return postings.groupBy("shingle", "group").agg(
-        F.min(asked).alias("fewest"),
-        F.max(asked).alias("most"),
-        F.min(level).alias("level"),
-        F.min("size").alias("smallest"),
-        F.max("size").alias("largest"),
-        F.min(((place - F.col("prefix")) / F.col("size")).cast("float")).alias("lateness"),
-    )
+    longest = F.slice("shingles", 1, F.col(prefix) + (MAX_MATCHES - 1))
+    rows = members.where(F.col(prefix) > 0).withColumn("shared", F.size("shingles"))
+    rows = rows.select("set_id", "group", "size", "shared", prefix, F.posexplode(longest).alias("place", "shingle"))
+    level = F.greatest(F.col("place") - F.col(prefix) + 2, F.lit(1))
+    partner = _share_of((F.col("shared") - F.col("place")).cast("bigint"), 1 + 1 / threshold) - F.col("size")
+    return rows.select("set_id", "group", "size", "shingle", level.alias("level"), partner.alias("partner"))
 
 
-def _is_crowded(postings: DataFrame) -> bool:
-    lists = postings.groupBy("shingle").agg(F.count("*").alias("rows"), (F.count("most") * F.count("level")).alias("pairs"))
-    rows, pairs = lists.agg(F.sum("rows"), F.sum(F.col("pairs").cast("double"))).first()
-    return bool(rows) and pairs > _PAIRS_PER_POSTING * rows
+def delta_index(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """One posting per ``shingle`` and group ``b`` that has it in a short prefix, good for any number of matches."""
+    postings = _postings(members, "short_prefix", threshold).groupBy("shingle", F.col("group").alias("b"))
+    return postings.agg(F.min("level").alias("level"), F.min("size").alias("b_size"), F.max("partner").alias("b_partner"))
 
 
-def _leader_candidates(postings: DataFrame, attempt: int) -> DataFrame:
-    """For each group, the leader that heads most of its probe's posting lists, if that gives enough matches.
+def adaptive_prefixes(members: DataFrame, index: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's cheapest number of ``matches``, and the ``postings`` of its prefix for that number.
+
+    A prefix that meets p postings of other groups leaves at most p / m candidates, each costing the set's size.
+    """
+    choices = range(1, MAX_MATCHES + 1)
+    lists = index.groupBy("shingle").agg(F.array(*[F.count_if(F.col("level") <= m) for m in choices]).alias("lengths"))
+    level, size = F.col("level"), F.col("size")
+
+    def priced(m: int) -> Column:
+        met = F.sum(F.when(level <= m, F.greatest(F.col("lengths")[m - 1] - 1, F.lit(0))).otherwise(0))
+        return F.when(_share_of(size, threshold) >= m, struct_of(cost=met * (_POSTING_COST + size / m), matches=m))
+
+    chosen = (
+        lookup(_postings(members, "prefix", threshold), lists, "shingle", "inner")
+        .groupBy("set_id", "group", "size")
+        .agg(
+            F.least(*map(priced, choices))["matches"].alias("matches"),
+            F.collect_list(F.struct("shingle", "level", "partner", "lengths")).alias("postings"),
+        )
+    )
+    return chosen.withColumn("postings", F.filter("postings", lambda posting: posting["level"] <= F.col("matches")))
+
+
+def _probes(prefixes: DataFrame) -> DataFrame:
+    """One row per ``shingle`` and group ``a`` that has it in a prefix, and the length of the list that it ``meets``."""
+    postings = prefixes.select(F.col("group").alias("a"), "size", "matches", F.inline("postings"))
+    summary = {
+        "fewest": F.min("matches"),
+        "most": F.max("matches"),
+        "a_size": F.min("size"),
+        "a_largest": F.max("size"),
+        "a_partner": F.max("partner"),
+        "meets": F.max(F.element_at("lengths", F.col("matches"))),
+    }
+    return postings.groupBy("shingle", "a").agg(*named(summary))
+
+
+def _leader_candidates(probes: DataFrame, index: DataFrame, attempt: int) -> DataFrame:
+    """For each group, the leader that heads most of the crowded lists it meets, if that gives enough matches.
 
     The first leaders are the sets with the fewest rarer shingles, which are central. Later ones are drawn.
     """
-    precedence = F.struct("lateness", "group") if attempt == 0 else F.xxhash64("group", F.lit(attempt))
-    probes = postings.where(F.isnotnull("most"))
-    leaders = probes.groupBy("shingle").agg(F.min_by("group", precedence).alias("b"), F.count("*").alias("groups"))
-    led = lookup(probes.select("shingle", "group", "fewest"), leaders.where("groups > 1"), "shingle", "inner")
-    counted = _with_enough_matches(led.withColumnRenamed("group", "a"))
+    precedence = F.xxhash64("b", F.lit(attempt)) if attempt else F.struct(F.col("b_partner") / F.col("b_size"), "b")
+    leaders = index.groupBy("shingle").agg(F.max_by("b", precedence).alias("b"), F.count("*").alias("meets"))
+    crowded = F.col("meets") > _CROWDED_LIST
+    counted = _with_enough_matches(lookup(probes.where(crowded), leaders.where(crowded).drop("meets"), "shingle", "inner"))
     return counted.groupBy("a").agg(F.max_by("b", F.struct("matched", "b")).alias("b"))
 
 
-def _all_candidates(postings: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every pair of groups in which a probing prefix may have enough matches with a set that isn't larger."""
-    probes = postings.where(F.isnotnull("most")).withColumnRenamed("group", "a").alias("probe")
-    index = postings.where(F.isnotnull("level")).select("shingle", F.col("group").alias("b"), "level", "smallest", "largest")
+def _all_candidates(probes: DataFrame, index: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every pair of groups in which a prefix may have enough matches with a smaller set, early enough in both."""
+    leeway = _share_of((F.col("most") - 1).cast("bigint"), 1 + 1 / threshold)
     fitting = (
-        (F.col("index.level") <= F.col("probe.most"))
-        & (F.col("index.smallest") <= F.col("probe.largest"))
-        & (F.col("index.largest") >= _share_of("probe.smallest", threshold))
+        (F.col("level") <= F.col("most"))
+        & (struct_of(size="b_size", group="b") < struct_of(size="a_largest", group="a"))
+        & (F.col("b_size") <= F.col("a_partner") + leeway)
+        & (F.col("a_size") <= F.col("b_partner") + leeway)
     )
-    return _with_enough_matches(probes.join(index.alias("index"), "shingle").where(fitting))
+    return _with_enough_matches(lookup(probes, index, "shingle", "inner").where(fitting))
 
 
 def _with_enough_matches(matched: DataFrame) -> DataFrame:
@@ -140,33 +146,36 @@ def _with_enough_matches(matched: DataFrame) -> DataFrame:
 
 
 def _is_link(one: Column, other: Column, threshold: Fraction) -> Column:
-    """Sizes first, then the matches in the two prefixes, and only then the whole intersection."""
     needed = _share_of(one["size"] + other["size"], threshold / (1 + threshold))
+    shingles = one["shingles"], other["shingles"]
+    return (F.least(*map(F.size, shingles)) >= needed) & (F.size(F.array_intersect(*shingles)) >= needed)
 
-    def prefix(side: Column) -> Column:
-        return F.slice(side["shingles"], 1, (F.size(side["shingles"]) - needed + one["matches"]).cast("int"))
 
-    return (
-        F.when(F.least(F.size(one["shingles"]), F.size(other["shingles"])) < needed, False)
-        .when(F.size(F.array_intersect(prefix(one), prefix(other))) < one["matches"], False)
-        .otherwise(F.size(F.array_intersect(one["shingles"], other["shingles"])) >= needed)
-    )
+def _tile_pairs(candidates: DataFrame, tiling: DataFrame) -> DataFrame:
+    sized = candidates.select("a", "b")
+    for side in "ab":
+        sized = sized.join(tiling.select("group", F.struct("weight", "group", "tiles")).toDF(side, f"of_{side}"), side)
+    # The lighter group is joined first, so that it is the one whose copies are shuffled to the other.
+    pairs = sized.select(F.least("of_a", "of_b").alias("a"), F.greatest("of_a", "of_b").alias("b")).distinct()
+    for side in "ab":
+        tile_numbers = F.explode(F.sequence(F.lit(0), F.col(f"{side}.tiles") - 1))
+        pairs = pairs.withColumn(f"tile_{side}", tile_numbers).withColumn(side, F.col(f"{side}.group"))
+    return pairs
 
 
-def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+def _verified(candidates: DataFrame, sets: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
     """The candidate pairs of groups that some pair of their sets links.
 
     Both groups are packed into bounded tiles, and the search in two tiles ends at their first link.
     """
-    tiling = members.groupBy("group").agg(F.ceil(F.sum("size") / _TILE_SHINGLES).alias("tiles"))
+    weight = F.sum("size")
+    tiling = groups.groupBy("group").agg(weight.alias("weight"), F.ceil(weight / _TILE_SHINGLES).alias("tiles"))
+    pairs = materialize(_tile_pairs(candidates, tiling), "tile-pairs")
+    involved = tiling.join(pairs.select(F.explode(F.array("a", "b")).alias("group")).distinct(), "group")
     tile = F.pmod(F.xxhash64("set_id"), "tiles").alias("tile")
-    tiles = lookup(members, tiling, "group", "inner").groupBy("group", tile)
-    tiles = tiles.agg(F.collect_list(F.struct("size", "matches", "shingles")).alias("sets"))
-    pairs = candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    for side in "ab":
-        pairs = pairs.join(tiling.toDF(side, "tiles"), side)
-        pairs = pairs.withColumn(f"tile_{side}", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).drop("tiles")
-    pairs = materialize(pairs, "tile-pairs")
+    members = sets.join(lookup(groups, involved, "group", "inner").select("set_id", "group", tile), "set_id")
+    tiles = members.groupBy("group", "tile").agg(F.collect_list(F.struct("size", "shingles")).alias("sets"))
+    tiles = materialize(tiles, "tiles")
     for side in "ab":
         pairs = pairs.join(tiles.toDF(side, f"tile_{side}", f"sets_{side}"), [side, f"tile_{side}"])
     linked = F.exists("sets_a", lambda one: F.exists("sets_b", lambda other: _is_link(one, other, threshold)))
@@ -174,20 +183,23 @@ def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) ->
 
 
 def _connected_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``group`` of every ``set_id``."""
-    groups, thinning = sets.select("set_id", F.col("set_id").alias("group")), True
+    """The ``group`` of every ``set_id``. Lists are thinned as long as two passes at least halve the crowding."""
+    groups, crowding = sets.select("set_id", "size", F.col("set_id").alias("group")), []
+    members = sets.withColumn("group", F.col("set_id"))
     for attempt in count():
-        members = sets.join(groups, "set_id") if attempt else sets.withColumn("group", F.col("set_id"))
-        postings = materialize(_group_postings(members), "postings")
-        is_last = not (thinning and _is_crowded(postings))
-        candidates = _all_candidates(postings, threshold) if is_last else _leader_candidates(postings, attempt)
-        links, [found] = materialize_measured(_verified(candidates, members, threshold), "links", F.count("*"))
+        index = materialize(delta_index(members, threshold), "index")
+        probes = _probes(adaptive_prefixes(members, index, threshold))
+        probes, [load] = materialize_measured(probes, "probes", F.sum(F.when(F.col("meets") > _CROWDED_LIST, F.col("meets"))))
+        is_last = not load or (attempt >= 2 and 2 * load > crowding[-2])
+        crowding.append(load)
+        candidates = _all_candidates(probes, index, threshold) if is_last else _leader_candidates(probes, index, attempt)
+        links, [found] = materialize_measured(_verified(candidates, sets, groups, threshold), "links", F.count("*"))
         if found:
             merged = lookup(groups, connected_components(links).toDF("group", "root"), "group")
-            groups = materialize(merged.select("set_id", F.coalesce("root", "group").alias("group")), "groups")
+            groups = materialize(merged.select("set_id", "size", F.coalesce("root", "group").alias("group")), "groups")
+            members = sets.join(groups.drop("size"), "set_id")
         if is_last:
-            return groups
-        thinning = found > 0 or attempt == 0
+            return groups.drop("size")
 
 
 def _components(docs: DataFrame, threshold: float, n: int) -> DataFrame:
