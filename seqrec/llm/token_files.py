@@ -83,7 +83,7 @@ def _write_part(batches: Iterable[pa.RecordBatch], uri: str, vocabulary: Vocabul
     return documents, total
 
 
-def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str, part_bytes: int = 64 << 20) -> dict:
+def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str, part_bytes: int = 32 << 20) -> dict:
     """Write all rows in ascending ``doc_id`` order to a new data set, and return its manifest.
 
     ``folder`` must be open to PyArrow on every executor: a shared mount, HDFS or an object store. There is a

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import copy
 import os
 from array import array
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from seqrec.functions.batches import Ragged, segment_sums
+from seqrec.functions.batches import Ragged, from_ragged, segment_sums, to_ragged
 from seqrec.llm.corpus import id_and_text
-from seqrec.llm.words import binary_rows, run_positions, utf8_bytes
+from seqrec.llm.words import binary_rows, utf8_bytes
 
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 4096
-# Covers the cases in which a tokenizer may look across a space: runs of white space, marks, digits and case.
-_PROBE = " It's  one of the\n\n best \t(e.g. 1 000 ,   x  y) . . . ΟΔΟΣ e ́ 中文 字 in the New York\r\n  "
+_REMEMBERED_BYTES = 48 << 20
+_WORDS_PER_CALL = 256
+# Stands between the words of one call. It is a noncharacter, so texts hardly ever hold it.
+_SEPARATOR = "\uffff"
+_PUNCTUATION = b".,;:!?"
+# Covers the cases in which a tokenizer may look across a cut: white space, punctuation, marks, digits and case.
+_PROBE = " It's  one of the\n\n best \t(e.g. 1 000 ,   x  y) . . . ΟΔΟΣ e \u0301 中文 字 in the U.S.\nYes, www.a.com?!\nOk\r\n "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,71 +49,82 @@ class Vocabulary:
         self.end_id = end_id
         self.largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         self._special_as_text = special_as_text
-        self._definition = spark.sparkContext.broadcast(definition)
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encoder(self) -> Encoder:
-        """Call this once per task."""
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.encode_special_tokens = self._special_as_text
-        return Encoder(tokenizer, self.end_id)
+        """The encoder of this Python worker. It lives as long as the broadcast, so tasks share its known words."""
+        shared = self._shared.value
+        if "encoder" not in shared:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            tokenizer = Tokenizer.from_str(shared["definition"])
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            tokenizer.encode_special_tokens = self._special_as_text
+            shared["encoder"] = Encoder(tokenizer, self.end_id)
+        return shared["encoder"]
 
 
 class Encoder:
-    """Gives the library's own ids, but sends each distinct word through the tokenizer only once.
+    """Gives the library's own ids, but remembers those of words that it has seen.
 
-    That needs a tokenizer that never looks across the space after a word, as is usual. It is tried on a
-    probe text, and one that fails gets whole texts instead.
+    That needs a tokenizer that never looks across the end of a word, as is usual. It is tried on a probe
+    text and on its added tokens, and one that fails gets whole texts instead.
     """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int):
-        self._tokenizer, self._end_id = tokenizer, end_id
-        self._known: dict[str, bytes] = {}
-        self._by_word = not any(" " in t.content or t.rstrip for t in tokenizer.get_added_tokens_decoder().values())
-        whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._by_word &= self.encode(pa.array([_PROBE])).values[:-1].tolist() == whole
+        self._tokenizer, self._end_id, self._by_word = tokenizer, end_id, True
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.uint32()))})
+        # An added token parts a text before anything else happens to it, so its neighbours are encoded apart.
+        self._parting = copy.copy(tokenizer)
+        self._parting.encode_special_tokens = tokenizer.encode_special_tokens
+        self._parting.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        probe = " x ".join([*(token.content for token in tokenizer.get_added_tokens_decoder().values()), _PROBE])
+        self._by_word = self.encode(pa.array([probe])).values[:-1].tolist() == _ids(tokenizer, probe)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The unsigned 32-bit ids of every text, each followed by the end id."""
         data, bounds = utf8_bytes(texts)
-        is_cut = _spaces_after_words(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_rows(data, np.diff(cuts)).view(pa.string()).dictionary_encode()
-        ids, sizes = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        word = words.indices.to_numpy()
-        counts = segment_sums(sizes[word], np.diff(np.searchsorted(cuts, bounds)))
-        ids = ids[run_positions((np.cumsum(sizes) - sizes)[word], sizes[word])]
+        ids, sizes = to_ragged(self._ids_of(words.dictionary).take(words.indices))
+        counts = segment_sums(sizes.astype(np.int64), np.diff(np.searchsorted(cuts, bounds)))
         return Ragged(np.insert(ids, np.cumsum(counts), self._end_id), counts + 1)
 
-    def _ids_of(self, words: list[str]) -> Ragged:
-        known = self._known
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            for word, encoding in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[word] = array("I", encoding.ids).tobytes()
-        packed = list(map(known.__getitem__, words))
-        self._forget(new)
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return Ragged(np.frombuffer(b"".join(packed), np.uint32), sizes)
-
-    def _forget(self, new: list[str]) -> None:
-        """Bound the memory: long words seldom come again, and a full table starts anew."""
-        for word in new:
-            if len(word) > 32:
-                del self._known[word]
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-
-
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """Mark the spaces that follow a character which is surely not white space."""
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The list of ids of each of some distinct words."""
+        remembered = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, remembered["word"])))
+        learned = pa.table({"word": new, "ids": self._tokenized(new.to_numpy(zero_copy_only=False))})
+        # Frequent words are met early, so a full memory gives up its newest part.
+        kept = self._known if self._known.nbytes < _REMEMBERED_BYTES else self._known[: len(self._known) * 3 // 4]
+        self._known = pa.concat_tables([kept, learned]).combine_chunks()
+        found = pa.concat_tables([remembered, learned])
+        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
+
+    def _tokenized(self, words: Sequence[str]) -> pa.Array:
+        if not self._by_word or _SEPARATOR in "".join(words):
+            return pa.array([_ids(self._tokenizer, word) for word in words], pa.list_(pa.uint32()))
+        ids = array("I")
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            ids.fromlist(_ids(self._parting, _SEPARATOR.join([*words[start : start + _WORDS_PER_CALL], ""])))
+        is_end = np.asarray(ids) == self._parting.token_to_id(_SEPARATOR)
+        return from_ragged(np.asarray(ids)[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Mark the places to cut: before a space or line break after a word, after a lone break, and before punctuation."""
+    solid, letter, line_break = data > 0x20, (data | 0x20) - ord("a") < 26, data == 0x0A
+    # In UTF-8, white space beyond ASCII starts with C2 (two bytes) or with E1 to E3 (three bytes).
+    solid[1:] &= data[:-1] != 0xC2
+    solid[2:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    punctuation = np.any([data == mark for mark in _PUNCTUATION], axis=0)
     marked = np.zeros(len(data) + 1, bool)
-    marked[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20)
-    # In UTF-8, all other white space starts with C2 (two bytes) or with E1 to E3 (three bytes).
-    marked[2:] &= data[:-1] != 0xC2
-    marked[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    marked[1:-1] = solid[:-1] & ((data == 0x20) | line_break)[1:] | letter[:-1] & punctuation[1:]
+    marked[2:-1] |= solid[:-2] & line_break[1:-1] & letter[2:]
     return marked

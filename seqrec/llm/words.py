@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from seqrec.functions.batches import Ragged, segment_sums
 from seqrec.functions.randomness import mix_bits
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 
 # Entry n keeps the first n bytes of a little-endian 64-bit value.
 _BYTE_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)

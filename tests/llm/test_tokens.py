@@ -18,7 +18,7 @@ from seqrec.runtime import local_frame
 from tests.llm.corpora import bag, documents, library_tokenizer, odd_documents, prose, text_of, token_ids
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*"   \n\t\x85\xa0\u2003\u3000\u0301aΣ中'1!", "s", "the", "'re", "<|endoftext|>", "\U0001f600"]
+FRAGMENTS = [*"   \n\t\x85\xa0\u2003\u3000\u0301\uffffaΣ中'1!.,\n", "s", "the", "'re", "<|endoftext|>", "\U0001f600"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join) | st.text(max_size=20), max_size=5)
 
 
@@ -50,7 +50,9 @@ def sequence_lengths(pieces):
 @settings(max_examples=400, deadline=None)
 @given(texts=TEXTS)
 def test_encoding_by_word_gives_the_ids_of_whole_texts(name, texts):
-    ids, lengths = Encoder(library_tokenizer(name), 7).encode(pa.array(texts, pa.string()))
+    encoder = Encoder(library_tokenizer(name), 7)
+    assert encoder._by_word
+    ids, lengths = encoder.encode(pa.array(texts, pa.string()))
     expected = [token_ids(name, text, 7) for text in texts]
     assert (ids.tolist(), lengths.tolist()) == (sum(expected, []), list(map(len, expected)))
 
