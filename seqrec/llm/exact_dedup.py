@@ -121,7 +121,8 @@ class ExactDeduplicator:
         writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
 
     def _log_arrivals(self, rows: DataFrame, batch: int) -> None:
-        entry = struct_of(batch=F.lit(batch).cast("bigint"), no_id=F.isnull("doc_id"), doc_id="doc_id", locator="locator")
+        number = F.lit(batch).cast("bigint")
+        entry = struct_of(batch=number, no_id=F.isnull("doc_id"), doc_id="doc_id", locator="locator")
         write_once(rows.select("digest", entry.alias("entry")), self._log("arrivals", batch))
 
     def _log_decisions(self, update: DataFrame, batch: int) -> None:
@@ -170,4 +171,5 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
         stored.write.parquet(f"{folder}/source")
     decisions = ExactDeduplicator(spark, f"{folder}/source", folder).catch_up().decisions()
     files = spark.read.schema(stored.schema).parquet(f"{folder}/source").withColumn("locator", _locator())
-    return _rows_at(files, decisions.where(~F.col("kept")).select("locator"), "anti").select(*aliases).toDF(*docs.columns)
+    dropped = decisions.where(~F.col("kept")).select("locator")
+    return _rows_at(files, dropped, "anti").select(*aliases).toDF(*docs.columns)

@@ -104,7 +104,8 @@ class FMIndex:
 
         suffixes, common = _sorted_suffixes(text)
         self.size, self.transform = len(text), WaveletTree(text[suffixes - 1])
-        self._common = np.pad(np.minimum(common, longest), 1, constant_values=-1).astype(np.min_scalar_type(-longest - 1))
+        narrow = np.min_scalar_type(-longest - 1)
+        self._common = np.pad(np.minimum(common, longest), 1, constant_values=-1).astype(narrow)
         self._left = _previous_smaller(self._common)
         self._right = self.size - _previous_smaller(self._common[::-1].copy())[::-1]
         # Suffixes that agree in ``longest`` words form a run; one passage number per run answers every full match.

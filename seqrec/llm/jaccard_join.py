@@ -75,7 +75,7 @@ def _postings(members: DataFrame, prefix: str, threshold: Fraction) -> DataFrame
 def delta_index(members: DataFrame, threshold: Fraction) -> DataFrame:
     """One posting per ``shingle`` and group ``b`` that has it in a short prefix, good for any number of matches."""
     postings = _postings(members, "short_prefix", threshold).groupBy("shingle", F.col("group").alias("b"))
-    return postings.agg(F.min("level").alias("level"), F.min("size").alias("b_size"), F.max("partner").alias("b_partner"))
+    return postings.agg(*named({"level": F.min("level"), "b_size": F.min("size"), "b_partner": F.max("partner")}))
 
 
 def adaptive_prefixes(members: DataFrame, index: DataFrame, threshold: Fraction) -> DataFrame:
@@ -124,8 +124,8 @@ def _leader_candidates(probes: DataFrame, index: DataFrame, attempt: int) -> Dat
     precedence = F.xxhash64("b", F.lit(attempt)) if attempt else F.struct(F.col("b_partner") / F.col("b_size"), "b")
     leaders = index.groupBy("shingle").agg(F.max_by("b", precedence).alias("b"), F.count("*").alias("meets"))
     crowded = F.col("meets") > _CROWDED_LIST
-    counted = _with_enough_matches(lookup(probes.where(crowded), leaders.where(crowded).drop("meets"), "shingle", "inner"))
-    return counted.groupBy("a").agg(F.max_by("b", F.struct("matched", "b")).alias("b"))
+    led = lookup(probes.where(crowded), leaders.where(crowded).drop("meets"), "shingle", "inner")
+    return _with_enough_matches(led).groupBy("a").agg(F.max_by("b", F.struct("matched", "b")).alias("b"))
 
 
 def _all_candidates(probes: DataFrame, index: DataFrame, threshold: Fraction) -> DataFrame:
@@ -185,15 +185,15 @@ def _verified(candidates: DataFrame, sets: DataFrame, groups: DataFrame, thresho
 def _connected_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``group`` of every ``set_id``. Lists are thinned as long as two passes at least halve the crowding."""
     groups, crowding = sets.select("set_id", "size", F.col("set_id").alias("group")), []
-    members = sets.withColumn("group", F.col("set_id"))
+    members, meets = sets.withColumn("group", F.col("set_id")), F.col("meets")
     for attempt in count():
         index = materialize(delta_index(members, threshold), "index")
         probes = _probes(adaptive_prefixes(members, index, threshold))
-        probes, [load] = materialize_measured(probes, "probes", F.sum(F.when(F.col("meets") > _CROWDED_LIST, F.col("meets"))))
+        probes, [load] = materialize_measured(probes, "probes", F.sum(F.when(meets > _CROWDED_LIST, meets)))
         is_last = not load or (attempt >= 2 and 2 * load > crowding[-2])
         crowding.append(load)
-        candidates = _all_candidates(probes, index, threshold) if is_last else _leader_candidates(probes, index, attempt)
-        links, [found] = materialize_measured(_verified(candidates, sets, groups, threshold), "links", F.count("*"))
+        pairs = _all_candidates(probes, index, threshold) if is_last else _leader_candidates(probes, index, attempt)
+        links, [found] = materialize_measured(_verified(pairs, sets, groups, threshold), "links", F.count("*"))
         if found:
             merged = lookup(groups, connected_components(links).toDF("group", "root"), "group")
             groups = materialize(merged.select("set_id", "size", F.coalesce("root", "group").alias("group")), "groups")
@@ -202,27 +202,32 @@ def _connected_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
             return groups.drop("size")
 
 
+def _sets_that_may_link(texts: DataFrame, distinct: DataFrame, n: int, total: int, threshold: Fraction) -> DataFrame:
+    """The ordered sets of those ``distinct`` rows that share enough of their shingles with any other row."""
+    census = count_shared_shingles(texts, n, total)
+    counted = lookup(distinct.withColumn("doc_id", F.col("key.doc_id")), census, "doc_id")
+    hopeful = counted.where(F.col("shared") >= _share_of("size", threshold)).select("key", "set_id")
+    sets = materialize(list_sets(attach(texts, row_key(), hopeful, "inner"), n), "shingles")
+    return materialize(ordered_sets(sets, threshold), "ordered")
+
+
 def _components(docs: DataFrame, threshold: float, n: int) -> DataFrame:
     """Per row: its ``key``, the ``size`` of its set, and the key of the ``first`` row of its component."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     exact, texts = Fraction(threshold).limit_denominator(10**6), id_and_text(docs)
+    can_link = F.isnotnull("key.doc_id") & (F.col("size") > 0)
     with lean_scratch(docs.sparkSession):
         numbered = describe_sets(texts, n).withColumn("set_id", F.monotonically_increasing_id())
         rows, [total] = materialize_measured(numbered, "sets", F.sum("size"))
-        can_link = F.isnotnull("key.doc_id") & (F.col("size") > 0)
-        distinct = rows.where(can_link).groupBy("digest", "size").agg(F.min("set_id").alias("set_id"), F.min("key").alias("key"))
-        distinct = materialize(distinct, "distinct-sets")
-
-        counted = lookup(distinct.withColumn("doc_id", F.col("key.doc_id")), count_shared_shingles(texts, n, total), "doc_id")
-        hopeful = counted.where(F.col("shared") >= _share_of("size", exact)).select("key", "set_id")
-        sets = materialize(list_sets(attach(texts, row_key(), hopeful, "inner"), n), "shingles")
-        groups = _connected_groups(materialize(ordered_sets(sets, exact), "ordered"), exact)
+        smallest = [F.min(name).alias(name) for name in ("set_id", "key")]
+        distinct = materialize(rows.where(can_link).groupBy("digest", "size").agg(*smallest), "distinct-sets")
+        groups = _connected_groups(_sets_that_may_link(texts, distinct, n, total, exact), exact)
 
     grouped = distinct.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-    firsts = lookup(grouped, grouped.groupBy("group").agg(F.min("key").alias("first")), "group").select("digest", "first")
-    alone = rows.where(~can_link).withColumn("first", F.col("key"))
-    return lookup(rows.where(can_link), firsts, "digest").unionByName(alone).select("key", "size", "first")
+    firsts = lookup(grouped, grouped.groupBy("group").agg(F.min("key").alias("first")), "group")
+    linked = lookup(rows.where(can_link), firsts.select("digest", "first"), "digest")
+    return linked.unionByName(rows.where(~can_link).withColumn("first", F.col("key"))).select("key", "size", "first")
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:

@@ -72,8 +72,8 @@ def _template_tables(
     spark: SparkSession, templates: Sequence[tuple[str, str]], banding: Banding, containment: float
 ) -> tuple[DataFrame, DataFrame, int]:
     """The templates with their shingles, the band keys of their pieces, and the number of bands."""
-    given = local_frame(spark, templates, "license string, text string").select("license", _plain_words("text")).collect()
-    n = banding.shingle_words
+    texts, n = local_frame(spark, templates, "license string, text string"), banding.shingle_words
+    given = texts.select("license", _plain_words("text")).collect()
     if not given or any(len(words) < n for _, words in given) or sum(len(w) for _, w in given) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"Give templates of at least {n} words each and at most {MAX_TEMPLATE_WORDS} in all")
     described, pieces, piece_sizes = [], [], set()
@@ -98,7 +98,8 @@ def _candidates(texts: DataFrame, template_keys: DataFrame, banding: Banding, ba
     split = evaluated_once(texts, key=row_key(), words=_plain_words("text")).where(F.size(words) >= n)
     starts = F.sequence(F.lit(0), F.size(words) - n, F.lit(banding.window - banding.piece + 1))
     windows = split.select("key", words, F.explode(starts).alias("at"))
-    hashes = {f"h{i}": F.xxhash64(*[F.get(words, F.col("at") + (i + j)) for j in range(n)]) for i in range(banding.window)}
+    in_window = [F.get(words, F.col("at") + i) for i in range(banding.window + n - 1)]
+    hashes = {f"h{i}": F.xxhash64(*in_window[i : i + n]) for i in range(banding.window)}
     hits = banding.keyed(evaluated_once(windows, **hashes), bands).join(F.broadcast(template_keys), "band_key")
     first = F.greatest(F.col("at") - F.col("span"), F.lit(0))
     context = F.array_join(F.slice(words, first + 1, 2 * F.col("span") + banding.window + n), " ")
@@ -108,7 +109,8 @@ def _candidates(texts: DataFrame, template_keys: DataFrame, banding: Banding, ba
 def _verified(candidates: DataFrame, templates: DataFrame, n: int, containment: float) -> DataFrame:
     """Per row and template, the best ``match``. Matches sort from worst to best."""
     split = evaluated_once(candidates.join(F.broadcast(templates), "template"), words=F.split("context", " "))
-    found = evaluated_once(split, found=F.transform("words", lambda _, i: F.array_join(F.slice("words", i + 1, n), " ")))
+    shingles = F.transform("words", lambda _, i: F.array_join(F.slice("words", i + 1, n), " "))
+    found = evaluated_once(split, found=shingles)
     places = F.array_compact(F.transform("found", lambda shingle, i: F.when(F.array_contains("shingles", shingle), i)))
     measured = evaluated_once(
         found, share=F.size(F.array_intersect("shingles", "found")) / F.size("shingles"), places=places

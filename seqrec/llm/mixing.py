@@ -128,9 +128,10 @@ def _drawn_blocks(counts: DataFrame, plan: DataFrame, block_words: int, seed: in
     through = running_totals(counts, ["source_no", "shard"], {"through": "count"})
     slots = through.select("shard", "source_no", F.explode(F.expr("sequence(through - count, through - 1)")).alias("n"))
     turn, blocks = F.col("n") - F.col("first_slot"), quotient(F.col("source_size") + block_words - 1, block_words)
-    placed = attach_bounded(slots, plan, ["source_no"]).withColumns({"epoch": quotient(turn, blocks), "i": turn % blocks})
     placed = evaluated_once(
-        placed, full=quotient("source_size", block_words), order=draw(seed, "mix blocks", "source", "epoch")
+        attach_bounded(slots, plan, ["source_no"]).withColumns({"epoch": quotient(turn, blocks), "i": turn % blocks}),
+        full=quotient("source_size", block_words),
+        order=draw(seed, "mix blocks", "source", "epoch"),
     )
     # A source's short last block ends every pass, so the words before any slot are known.
     block = F.when(F.col("i") < F.col("full"), permuted("i", "full", "order")).otherwise(F.col("i"))
@@ -170,8 +171,8 @@ def mix_sources(
     one spans many blocks. Rows with a null or repeated id each count as a document. Columns besides
     ``doc_id``, ``text`` and ``source`` are ignored, and no rows give an empty mix.
     """
-    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint")
-    sizes = materialize(docs.select(row_key().alias("key"), F.col("source").cast("string"), size.alias("size")), "sizes")
+    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint").alias("size")
+    sizes = materialize(docs.select(row_key().alias("key"), F.col("source").cast("string"), size), "sizes")
     plan, slots = _source_plan(sizes, weights, share, max_epochs, block_words)
 
     shuffled = attach_bounded(sizes, plan, ["source"]).withColumn("lot", draw(seed, "mix documents", "key"))
@@ -183,7 +184,8 @@ def mix_sources(
     drawn = _drawn_blocks(counts, plan, block_words, seed).withColumn("slot", F.row_number().over(in_shard) - 1)
 
     length = F.greatest(F.least("end", F.coalesce("room", F.lit(0))) - F.col("offset"), F.lit(0))
-    pieces = _block_pieces(laid_out, block_words).join(drawn, ["source_no", "block"], "left").withColumn("length", length)
+    pieces = _block_pieces(laid_out, block_words).join(drawn, ["source_no", "block"], "left")
+    pieces = pieces.withColumn("length", length)
     spans = pieces.where(F.col("length") > 0)
     span_columns = ["shard", "slot", "offset", "source", "epoch", "key.doc_id", "start", "length", "key", "first"]
     return Mix(_taken_per_document(laid_out, pieces), spans.select(*span_columns))
@@ -193,7 +195,7 @@ def _taken_per_document(laid_out: DataFrame, pieces: DataFrame) -> DataFrame:
     facts = ["key", "source", "size", "source_size", "target"]
     has_middle = (quotient("size", 2) - F.col("start")).between(0, F.col("length") - 1)
     taken = pieces.groupBy(*facts, "first").agg(F.sum("length").alias("taken"), F.count_if(has_middle).alias("copies"))
-    empty = laid_out.where(F.col("size") == 0).select(*facts, F.col("size").alias("taken"), F.col("size").alias("copies"))
+    empty = laid_out.where(F.col("size") == 0).select(*facts, F.lit(0).alias("taken"), F.lit(0).alias("copies"))
     return taken.drop("first").unionByName(empty).select("key.doc_id", *facts[1:], "taken", "copies", "key")
 
 

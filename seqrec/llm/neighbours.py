@@ -121,7 +121,7 @@ class CollisionIndex:
 def _usable(rows: DataFrame) -> tuple[DataFrame, int]:
     """One ``vector`` and its ``width`` per id, and their number."""
     vector = F.col("vector")
-    sound = F.forall(vector, lambda value: is_finite(value).eqNullSafe(True)) & F.exists(vector, lambda value: value != 0)
+    sound = F.forall(vector, lambda x: is_finite(x).eqNullSafe(True)) & F.exists(vector, lambda x: x != 0)
     given = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("vector"))
     single = given.where(F.isnotnull("vec_id") & sound).groupBy("vec_id").agg(F.max(vector).alias("vector"))
     stored, [count] = materialize_measured(single.withColumn("width", F.size(vector)), "vectors", F.count("*"))
@@ -160,8 +160,8 @@ def nearest_neighbours(
         if not (asked.num_rows and shard.num_rows):
             return result.empty_table()
         shard, width = shard.sort_by("lot"), shard["width"][0].as_py()
-        index = CollisionIndex(shard["vec_id"].to_numpy(), to_matrix(shard["vector"], width), projections, miss_chance, seed)
-        found = []
+        vectors, found = to_matrix(shard["vector"], width), []
+        index = CollisionIndex(shard["vec_id"].to_numpy(), vectors, projections, miss_chance, seed)
         for some in asked.to_batches(_QUERIES_PER_STEP):
             barred = some["vec_id"].to_pylist() if exclude_own_id else [None] * some.num_rows
             found += index.search(to_matrix(some["vector"], width), barred, k)

@@ -142,7 +142,8 @@ def _sampled_texts(texts: DataFrame, chosen: DataFrame, rows: int, size: int) ->
                 lots.append((lot,))
                 left -= length
         fitting = own.join(F.broadcast(local_frame(texts.sparkSession, lots, "lot bigint")), "lot")
-        samples.append([bytes(text) for _, text in sorted(fitting.select("lot", F.col("text").cast("binary")).collect())])
+        fetched = fitting.select("lot", F.col("text").cast("binary")).collect()
+        samples.append([bytes(text) for _, text in sorted(fetched)])
     return samples
 
 

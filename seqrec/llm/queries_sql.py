@@ -29,7 +29,8 @@ WITH split AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{_WORD}') AS words FROM documents
 ), passages AS (
     SELECT doc_id, unnest(range(1, len(words) - 48)) AS place,
-        unnest(list_transform(range(1, len(words) - 48), lambda i: md5(array_to_string(words[i:i + 49], ' ')))) AS passage
+        unnest(list_transform(range(1, len(words) - 48), lambda i: md5(array_to_string(words[i:i + 49], ' '))))
+            AS passage
     FROM split
 ), repeats AS (
     SELECT doc_id, place, true AS is_repeat FROM passages QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)

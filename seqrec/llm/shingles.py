@@ -99,8 +99,8 @@ def _census_blocks(doc_ids: np.ndarray, sets: Ragged, buckets: int) -> pa.Record
 
 
 def _shared_in_bucket(blocks: pa.Table) -> pa.Table:
-    decompress = zstandard.ZstdDecompressor().decompress
-    owners = np.concatenate([np.frombuffer(decompress(steps), np.int64).cumsum() for steps in blocks["owners"].to_pylist()])
+    unpacked = map(zstandard.ZstdDecompressor().decompress, blocks["owners"].to_pylist())
+    owners = np.concatenate([np.frombuffer(steps, np.int64).cumsum() for steps in unpacked])
     marks = np.frombuffer(b"".join(blocks["marks"].to_pylist()), np.uint32)
     placed = np.sort(marks.astype(np.uint64) << 32 | np.arange(len(marks), dtype=np.uint64))
     marks = placed >> 32

@@ -162,7 +162,8 @@ def _words_between(words: Column, spans: Column) -> Column:
     def gap(low: Column, high: Column) -> Column:
         return F.slice(words, (low + 1).cast("int"), F.greatest(high - low, F.lit(0)).cast("int"))
 
-    return F.flatten(F.zip_with(F.concat(F.lit([0]), spans["end"]), F.concat(spans["start"], F.array(F.size(words))), gap))
+    lows, highs = F.concat(F.lit([0]), spans["end"]), F.concat(spans["start"], F.array(F.size(words)))
+    return F.flatten(F.zip_with(lows, highs, gap))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_words: int = 500_000) -> DataFrame:

@@ -25,7 +25,10 @@ _WORDS_PER_CALL = 256
 _SEPARATOR = "\uffff"
 _PUNCTUATION = b".,;:!?"
 # Covers the cases in which a tokenizer may look across a cut: white space, punctuation, marks, digits and case.
-_PROBE = " It's  one of the\n\n best \t(e.g. 1 000 ,   x  y) . . . ΟΔΟΣ e \u0301 中文 字 in the U.S.\nYes, www.a.com?!\nOk\r\n "
+_PROBE = (
+    " It's  one of the\n\n best \t(e.g. 1 000 ,   x  y) . . . ΟΔΟΣ e \u0301 中文 字 "
+    "in the U.S.\nYes, example.com?!\nOk\r\n "
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -9,7 +9,13 @@ from hypothesis import strategies as st
 
 from seqrec.llm import jaccard_join, queries, queries_sql
 from seqrec.llm.components import connected_components
-from seqrec.llm.jaccard_join import adaptive_prefixes, delta_index, drop_near_duplicates, near_duplicate_groups, ordered_sets
+from seqrec.llm.jaccard_join import (
+    adaptive_prefixes,
+    delta_index,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    ordered_sets,
+)
 from seqrec.llm.shingles import count_shared_shingles, shingle_sets
 from seqrec.runtime import local_frame
 from tests.comparison import assert_same_table
@@ -93,10 +99,12 @@ def test_a_large_group_is_not_verified_pair_by_pair(spark, monkeypatch):
 
 def test_prefixes_grow_only_while_posting_lists_are_short(spark):
     threshold, crowd = Fraction(3, 4), [(10 + i, 12, list(range(100, 112))) for i in range(200)]
-    rows = [(i, 16, [1, 2, 3, 4, 5, *range(100, 111)]) for i in (1, 2)] + [(i, 400, list(range(600, 1000))) for i in (3, 4)]
+    rows = [(i, 16, [1, 2, 3, 4, 5, *range(100, 111)]) for i in (1, 2)]
+    rows += [(i, 400, list(range(600, 1000))) for i in (3, 4)]
     sets = local_frame(spark, rows + crowd, "set_id bigint, size bigint, shingles array<bigint>")
     members = ordered_sets(sets, threshold).selectExpr("*", "set_id AS group")
-    matches = dict(adaptive_prefixes(members, delta_index(members, threshold), threshold)["set_id", "matches"].collect())
+    prefixes = adaptive_prefixes(members, delta_index(members, threshold), threshold)
+    matches = dict(prefixes.select("set_id", "matches").collect())
     assert (matches[1], matches[3]) == (1, jaccard_join.MAX_MATCHES)
 
 

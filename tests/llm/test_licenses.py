@@ -13,7 +13,8 @@ from tests.llm.corpora import bag, documents, odd_documents, prose, text_of
 def test_every_notice_is_found_at_every_alignment(spark):
     planted = [(name, before, notice) for name, notice in LICENSE_NOTICES for before in range(11)]
     rows = [(i, text_of(prose(i, n), [notice], prose(-i, n % 3 * 9))) for i, (_, n, notice) in enumerate(planted)]
-    found = {row.doc_id: [match[:2] for match in row.matches] for row in scan_licenses(documents(spark, rows)).collect()}
+    scanned = scan_licenses(documents(spark, rows)).collect()
+    found = {row.doc_id: [match[:2] for match in row.matches] for row in scanned}
     assert found == {i: [(name, 1.0)] for i, (name, _, _) in enumerate(planted)}
 
 
@@ -43,7 +44,8 @@ def test_containment_is_exact_with_wider_bands(spark):
         return ["other" if i % 10 == 5 and i < 10 * changes else word for i, word in enumerate(template)]
 
     rows = [(changes, text_of(prose(changes, 33), reworded(changes), prose(9, 50))) for changes in range(9)]
-    found = scan_licenses(documents(spark, rows), [("Own", text_of(template))], 0.82, Banding(window=16, piece=8, rows=2))
+    banding = Banding(window=16, piece=8, rows=2)
+    found = scan_licenses(documents(spark, rows), [("Own", text_of(template))], 0.82, banding)
     expected = [(changes, (100 - 3 * changes) / 100 if changes <= 6 else None) for changes in range(9)]
     assert bag(found, "doc_id", "containment") == Counter(expected)
 
@@ -67,5 +69,6 @@ def test_query_finds_what_a_search_for_the_notices_finds(spark, large_dir):
     notices = [(name, plain(notice)) for name, notice in LICENSE_NOTICES]
     texts = {row.doc_id: plain(row.text) for row in read_corpus_table(spark, large_dir, "documents").collect()}
     expected = {(doc_id, name) for doc_id, text in texts.items() for name, notice in notices if notice in text}
-    found = {(row.doc_id, match.license) for row in queries.license_scan(spark, large_dir).collect() for match in row.matches}
+    scanned = queries.license_scan(spark, large_dir).collect()
+    found = {(row.doc_id, match.license) for row in scanned for match in row.matches}
     assert found == expected and expected

@@ -12,6 +12,7 @@ from seqrec.llm.mixing import capped_targets, mix_sources, mixed_blocks, mixed_d
 from tests.llm.corpora import bag, documents, odd_documents, prose, split_words, text_of
 
 SOURCED = "doc_id bigint, text string, source string"
+SIZES_AND_WEIGHTS = st.lists(st.tuples(st.integers(0, 1000), st.integers(1, 9)), min_size=1, max_size=8)
 
 
 def corpus():
@@ -44,7 +45,7 @@ def assert_meets_targets(rows, taken):
         assert abs(sum(row.taken for row in own) - target) <= 1
 
 
-@given(st.lists(st.tuples(st.integers(0, 1000), st.integers(1, 9)), min_size=1, max_size=8), st.sampled_from([0.5, 1.5, 3]))
+@given(SIZES_AND_WEIGHTS, st.sampled_from([0.5, 1.5, 3]))
 def test_targets_equal_repeated_resharing(sources, share):
     sizes, weights = zip(*sources)
     targets = [float(target) for target in capped_targets(sizes, weights, share, 2)]
@@ -52,7 +53,8 @@ def test_targets_equal_repeated_resharing(sources, share):
 
 
 def test_permutations_are_complete_and_differ_by_key(spark):
-    cases = spark.sql("SELECT *, explode(sequence(0, n - 1)) AS i FROM VALUES (1, 1), (2, 1), (999, 1), (999, 2) t(n, k)")
+    sizes_and_keys = "(1, 1), (2, 1), (999, 1), (999, 2)"
+    cases = spark.sql(f"SELECT *, explode(sequence(0, n - 1)) AS i FROM VALUES {sizes_and_keys} t(n, k)")
     orders = defaultdict(list)
     for n, key, place in cases.orderBy("i").select("n", "k", permuted("i", "n", "k")).collect():
         orders[n, key].append(place)
@@ -76,7 +78,8 @@ def test_shards_hold_full_blocks_in_multinomial_counts(spark):
     assert sorted((block.shard, block.slot) for block in blocks) == [divmod(i, 40) for i in range(3200)]
     assert {len(text_of(block.texts).split()) for block in blocks} == {10}
     words = Counter((block.source, word) for block in blocks for word in text_of(block.texts).split())
-    assert Counter((source, times) for (source, _), times in words.items()) == {("a", 1): 8000, ("a", 2): 8000, ("b", 1): 8000}
+    repeats = Counter((source, times) for (source, _), times in words.items())
+    assert repeats == {("a", 1): 8000, ("a", 2): 8000, ("b", 1): 8000}
     counts = np.bincount([block.shard for block in blocks if block.source == "b"])
     assert counts.mean() == 10 and 0.6 < counts.var() / (40 * 0.25 * 0.75) < 1.5
 
@@ -86,8 +89,9 @@ def test_whole_documents_come_near_the_targets(either_spark):
     mix = mix_sources(frame, {"big": 1, "Z": 9, None: 9, "odd": 50}, share=1.8, max_epochs=2, block_words=64)
     mixed = mixed_documents(frame, mix)
     assert mixed.columns == frame.columns
-    times, given_rows = bag(mixed, "doc_id", "text", "source"), Counter(corpus())
-    assert all(times[row] == 2 * n * bool(split_words(row[1])) for row, n in given_rows.items() if row[2] in ("Z", None, "odd"))
+    times = bag(mixed, "doc_id", "text", "source")
+    at_their_cap = Counter(row for row in corpus() if row[2] in ("Z", None, "odd"))
+    assert all(times[row] == 2 * n * bool(split_words(row[1])) for row, n in at_their_cap.items())
     assert not any(source == "é" for _, _, source in times)
     taken = sum(n * len(split_words(text)) for (_, text, source), n in times.items() if source == "big")
     assert taken == pytest.approx(mix.documents.where(F.col("source") == "big").first().target, rel=0.1)

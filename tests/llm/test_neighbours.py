@@ -39,7 +39,8 @@ def test_recall_with_clusters_and_uneven_lengths_over_many_shards(spark):
     vectors = draw.standard_normal((8, 24))[draw.integers(8, size=3000)] + draw.standard_normal((3000, 24))
     vectors = (vectors * draw.lognormal(size=(3000, 1))).astype(np.float32).astype(np.float64)
     frame = documents(spark, list(enumerate(vectors.tolist())), VECTORS)
-    assert recall(nearest_neighbours(frame.where("vec_id % 20 = 0"), frame, 10, shard_rows=700).collect(), vectors, 10) > 0.9
+    found = nearest_neighbours(frame.where("vec_id % 20 = 0"), frame, 10, shard_rows=700)
+    assert recall(found.collect(), vectors, 10) > 0.9
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_all_come(either_spark):

@@ -35,8 +35,9 @@ def model(spark):
 
 
 def test_the_whole_text_decides(spark, model):
-    rows = [(1, text_of(prose(500, 2000, 300), junk(501, 20_000))), (2, text_of(junk(502, 1000), prose(503, 20_000, 300)))]
-    frame = documents(spark, rows)
+    ends_badly = text_of(prose(500, 2000, 300), junk(501, 20_000))
+    starts_badly = text_of(junk(502, 1000), prose(503, 20_000, 300))
+    frame = documents(spark, [(1, ends_badly), (2, starts_badly)])
     assert keep_good(frame, model).columns == frame.columns
     assert rows_of(keep_good(frame, model), "doc_id") == [(2,)]
 
@@ -73,7 +74,8 @@ def test_without_both_classes_every_score_is_the_prior(spark, given, score):
 def test_no_rows_and_too_little_text_for_a_dictionary(spark):
     empty = documents(spark, [])
     assert keep_good(empty, train_classifier(empty, labels(spark))).count() == 0
-    chances = quality.fit_classifier([[b""], [b"one short sentence"]], [1, 1]).probabilities([b"", b"one short sentence"])
+    bad, good = b"", b"one short sentence"
+    chances = quality.fit_classifier([[bad], [good]], [1, 1]).probabilities([bad, good])
     assert chances[0] < 0.5 < chances[1]
 
 
@@ -90,6 +92,7 @@ def test_query_ignores_held_out_labels(spark, small_dir, tmp_path):
         return row | {"quality": 1 - row["quality"]} if zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0 else row
 
     given = pq.read_table(f"{small_dir}/labels.parquet")
-    pq.write_table(pa.Table.from_pylist(list(map(flipped, given.to_pylist())), given.schema), tmp_path / "labels.parquet")
+    altered = pa.Table.from_pylist(list(map(flipped, given.to_pylist())), given.schema)
+    pq.write_table(altered, tmp_path / "labels.parquet")
     shutil.copyfile(f"{small_dir}/documents.parquet", tmp_path / "documents.parquet")
     assert rows_of(queries.quality_scores(spark, str(tmp_path))) == rows_of(queries.quality_scores(spark, small_dir))

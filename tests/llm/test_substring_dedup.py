@@ -39,7 +39,8 @@ def test_wavelet_tree_counts_symbols_in_about_their_entropy():
     draw = np.random.default_rng(0)
     symbols = np.unique(draw.zipf(1.5, 50_000), return_inverse=True)[1]
     tree, asked, ends = WaveletTree(symbols), draw.choice(symbols, 200), draw.integers(0, 50_001, (2, 200))
-    assert tree.rank(asked, ends).tolist() == [[(symbols[:end] == s).sum() for s, end in zip(asked, row)] for row in ends]
+    expected = [[(symbols[:end] == symbol).sum() for symbol, end in zip(asked, row)] for row in ends]
+    assert tree.rank(asked, ends).tolist() == expected
     shares = np.bincount(symbols) / len(symbols)
     assert tree.bits.nbytes * 8 / len(symbols) < -(shares @ np.log2(shares)) + 1
 

@@ -78,7 +78,8 @@ def test_best_fit_leaves_the_same_room_as_a_linear_search(case):
 def test_every_token_is_packed_once(either_spark):
     rows = varied_documents() + [(5000, "one row, repeated")] * 60
     vocabulary = Vocabulary(either_spark, tokenizer_file(BYTES), 0)
-    pieces = sequence_pieces(pack_documents(documents(either_spark, rows), vocabulary, 100, shard_bytes=90_000)).collect()
+    sequences = pack_documents(documents(either_spark, rows), vocabulary, 100, shard_bytes=90_000)
+    pieces = sequence_pieces(sequences).collect()
     assert Counter((p.doc_id, p.start, p.doc_tokens, p.ids) for p in pieces) == Counter(expected_pieces(rows, 100))
     lengths = sequence_lengths(pieces)
     assert max(lengths) == 100 and sum(lengths) > 0.98 * 100 * len(lengths)
@@ -101,7 +102,8 @@ def test_token_files_round_trip_in_id_order(spark, output, end_id, dtype):
     rows, vocabulary = varied_documents()[::-1], Vocabulary(spark, tokenizer_file(WORDS), end_id)
     manifest = write_token_files(documents(spark, rows), vocabulary, f"{output}/a b")
     read = read_token_files(spark, f"{output}/a b").orderBy("start").collect()
-    assert Counter((r.doc_id, r.ids) for r in read) == Counter((i, as_bytes(token_ids(WORDS, t, end_id))) for i, t in rows)
+    expected = Counter((doc_id, as_bytes(token_ids(WORDS, text, end_id))) for doc_id, text in rows)
+    assert Counter((r.doc_id, r.ids) for r in read) == expected
     assert [r.doc_id for r in read] == [None, None, *sorted(i for i, _ in rows if i is not None)]
     assert [r.start for r in read] + [manifest["tokens"]] == list(accumulate((r.n_tokens for r in read), initial=0))
 

@@ -47,7 +47,8 @@ def test_only_links_to_other_hosts_are_edges(spark):
     html = (
         "<p>text</p>" * 50_000
         + """<A class=x HREF='HTTP://B.test/a'><a href=//c.test><a href="/local"><a href="https://a.test/self">"""
-        + """<a data-href="http://d.test"><link href="http://e.test"><a href="mailto:x@f.test"><a href="http://b.test?q">"""
+        + """<a data-href="http://d.test"><link href="http://e.test">"""
+        + """<a href="mailto:x@f.test"><a href="http://b.test?q">"""
     )
     pages = [(1, "http://a.test/", html), (1, "http://a.test/", html), (2, None, html), (3, "http://g.test", "")]
     assert rows_of(host_links(documents(spark, pages, PAGES))) == [("a.test", "b.test"), ("a.test", "c.test")]
