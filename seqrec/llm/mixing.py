@@ -115,18 +115,20 @@ def _source_plan(
 
 
 def _shard_counts(spark: SparkSession, slots: Sequence[int], shard_blocks: int, seed: int) -> DataFrame:
-    """How many slots (``count``) of each ``shard`` each ``source_no`` fills."""
+    """How many slots (``count``) of each ``shard`` each ``source_no`` fills, and their running total ``through``."""
     total = sum(slots)
-    all_slots = spark.range(total, numPartitions=max(parts_for(total, _SLOTS_PER_TASK), cores(spark)))
+    tasks = max(parts_for(total, _SLOTS_PER_TASK), cores(spark))
+    all_slots = spark.range(total, numPartitions=tasks)
     tickets = evaluated_once(all_slots, ticket=permuted("id", max(total, 1), draw(seed, "mix sources")))
     source_no = _count_up_to(list(accumulate(slots)), F.col("ticket"))
-    return tickets.groupBy(quotient("id", shard_blocks).alias("shard"), source_no.alias("source_no")).count()
+    counts = tickets.groupBy(quotient("id", shard_blocks).alias("shard"), source_no.alias("source_no")).count()
+    # A count stands for many slots, so Spark mustn't merge these small partitions.
+    return running_totals(counts, ["source_no", "shard"], {"through": "count"}).repartition(tasks, "shard")
 
 
 def _drawn_blocks(counts: DataFrame, plan: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Per slot: its ``shard``, ``source_no``, ``epoch`` and ``block``, and the ``room`` left in the source's quota."""
-    through = running_totals(counts, ["source_no", "shard"], {"through": "count"})
-    slots = through.select("shard", "source_no", F.explode(F.expr("sequence(through - count, through - 1)")).alias("n"))
+    slots = counts.select("shard", "source_no", F.explode(F.expr("sequence(through - count, through - 1)")).alias("n"))
     turn, blocks = F.col("n") - F.col("first_slot"), quotient(F.col("source_size") + block_words - 1, block_words)
     placed = evaluated_once(
         attach_bounded(slots, plan, ["source_no"]).withColumns({"epoch": quotient(turn, blocks), "i": turn % blocks}),
