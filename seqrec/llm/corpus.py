@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seqrec.functions.columns import ColumnLike, as_column, unused_name
 from seqrec.operators import groups
-from seqrec.runtime import BROADCAST_BYTES, materialize_measured, session_settings
+from seqrec.runtime import BROADCAST_BYTES, cores, materialize_measured, session_settings, shuffle_partitions
 from seqrec.sources.tables import table_path
 
 SCHEMAS = {
@@ -33,6 +33,7 @@ _LEAN_SCRATCH = {
 }
 # What one row costs in a broadcast hash table besides its variable-length values.
 _BROADCAST_ROW_BYTES = 96
+_TASKS_PER_CORE = 8
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,3 +90,8 @@ def lean_scratch(spark: SparkSession) -> AbstractContextManager[None]:
 def parts_for(total: int | None, per_part: int) -> int:
     """How many parts of a given size hold a total; at least one."""
     return max(1, -(-(total or 0) // per_part))
+
+
+def tasks_for(spark: SparkSession, parts: int) -> int:
+    """A task per part, but no more than the session is set up for. Beyond that, a task takes several in turn."""
+    return min(parts, max(shuffle_partitions(spark), _TASKS_PER_CORE * cores(spark)))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from seqrec.functions.batches import to_matrix
 from seqrec.functions.columns import is_finite
 from seqrec.functions.randomness import DEFAULT_SEED, draw, generator
-from seqrec.llm.corpus import parts_for
+from seqrec.llm.corpus import parts_for, tasks_for
 from seqrec.operators.groups import first_rows
 from seqrec.runtime import cores, materialize_measured
 
@@ -154,6 +154,7 @@ def nearest_neighbours(
     shards = parts_for(item_count, shard_rows)
     for_idle_cores = min(cores(items.sparkSession) // shards, parts_for(query_count, _QUERIES_PER_STEP))
     blocks = max(parts_for(query_count, shard_rows), for_idle_cores)
+    tasks = tasks_for(items.sparkSession, shards * blocks)
     result = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
     def search(asked: pa.Table, shard: pa.Table) -> pa.Table:
@@ -170,10 +171,11 @@ def nearest_neighbours(
         return pa.table([owners, np.concatenate(ids), np.concatenate(scores)], result)
 
     def tiled(rows: DataFrame, parts: int, stride: int, others: int, other_stride: int):
-        own = F.pmod("lot", F.lit(parts)).cast("int") * stride
+        own = F.pmod("lot", F.lit(parts)) * stride
         tiles = F.sequence(own, own + (others - 1) * other_stride, F.lit(other_stride))
         dealt = rows.withColumn("lot", draw(seed, "neighbour tiles", "vec_id")).withColumn("tile", F.explode(tiles))
-        return dealt.repartitionById(shards * blocks, "tile").groupBy("tile", "width")
+        dealt = dealt.withColumn("task", (F.col("tile") % tasks).cast("int"))
+        return dealt.repartitionById(tasks, "task").groupBy("task", "tile", "width")
 
     pairs = tiled(queries, blocks, shards, shards, 1).cogroup(tiled(items, shards, 1, blocks, shards))
     found = pairs.applyInArrow(search, "query_id bigint, vec_id bigint, score double")

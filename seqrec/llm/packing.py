@@ -8,7 +8,7 @@ that fits a window is never cut (Ding et al. 2024, "Fewer Truncations Improve La
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from seqrec.functions.batches import Ragged, from_ragged, segment_sums
 from seqrec.functions.randomness import DEFAULT_SEED, draw
-from seqrec.llm.corpus import ROW_WEIGHT, parts_for
+from seqrec.llm.corpus import ROW_WEIGHT, parts_for, tasks_for
 from seqrec.llm.tokenization import Vocabulary, encodable
 from seqrec.llm.words import binary_rows, run_positions, text_slices
 from seqrec.operators.groups import heavy_key_test
@@ -112,7 +112,7 @@ def _packed_shard(shard: int, doc_ids: pa.Array, tokens: Ragged, capacity: int)
 
 
 def _dealt_to_shards(texts: DataFrame, shard_bytes: int, seed: int) -> DataFrame:
-    """One partition per ``shard``, in a seeded order. Very many copies of a row are numbered, so that they spread."""
+    """Rows by ``shard`` and then in a seeded order. Very many copies of a row are numbered, so that they spread."""
     shards = parts_for(texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0], shard_bytes)
     copies = texts.withColumn("copy", F.lit(0).cast("bigint"))
     if (is_heavy := heavy_key_test(texts, ["doc_id"], ROW_WEIGHT)) is not None:
@@ -120,7 +120,14 @@ def _dealt_to_shards(texts: DataFrame, shard_bytes: int, seed: int) -> DataFrame
         copies = copies.where(~is_heavy).union(repeated.drop("count"))
     lot = draw(seed, "packing", "doc_id", "text", "copy")
     dealt = copies.withColumn("shard", F.pmod(lot, F.lit(shards)).cast("int"))
-    return dealt.repartitionById(shards, "shard").sortWithinPartitions(lot)
+    return dealt.repartitionById(tasks_for(texts.sparkSession, shards), "shard").sortWithinPartitions("shard", lot)
+
+
+def _cut_between_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = np.unique(batch["shard"].to_numpy(), return_index=True)[1]
+        for start, end in pairwise([*starts, batch.num_rows]):
+            yield batch.slice(start, end - start)
 
 
 def pack_documents(
@@ -138,18 +145,21 @@ def pack_documents(
     """
     narrow = np.min_scalar_type(vocabulary.largest_id)
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, doc_ids, ids, lengths = vocabulary.encoder(), None, [], [], []
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, doc_ids, ids, lengths = vocabulary.encoder(), [], [], []
         for batch in text_slices(batches):
             tokens, shard = encoder.encode(batch["text"]), batch["shard"][0].as_py()
             doc_ids += batch["doc_id"].to_pylist()
             ids.append(tokens.values.astype(narrow))
             lengths.append(tokens.lengths)
-        if shard is not None:
-            tokens = Ragged(np.concatenate(ids), np.concatenate(lengths))
-            yield from _packed_shard(shard, pa.array(doc_ids, pa.int64()), tokens, capacity)
+        tokens = Ragged(np.concatenate(ids), np.concatenate(lengths))
+        return _packed_shard(shard, pa.array(doc_ids, pa.int64()), tokens, capacity)
+
+    def pack_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, own in groupby(_cut_between_shards(batches), key=lambda batch: batch["shard"][0]):
+            yield from pack(own)
 
-    return _dealt_to_shards(encodable(docs), shard_bytes, seed).mapInArrow(pack, SEQUENCE_SCHEMA)
+    return _dealt_to_shards(encodable(docs), shard_bytes, seed).mapInArrow(pack_each, SEQUENCE_SCHEMA)
 
 
 def padding(capacity: int) -> Column:

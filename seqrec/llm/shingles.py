@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from seqrec.functions.batches import Ragged, from_ragged, segment_sums
 from seqrec.functions.randomness import mix_bits
-from seqrec.llm.corpus import parts_for, row_key
+from seqrec.llm.corpus import parts_for, row_key, tasks_for
 from seqrec.llm.words import binary_rows, run_positions, sequence_hashes, text_slices, word_hashes
 from seqrec.runtime import cores, spread
 
 _KEY = "struct<doc_id: bigint, text_hash: bigint>"
 _MIN_BUCKETS = 256
-_MARKS_PER_TASK = 2_000_000
+_MARKS_PER_BUCKET = 2_000_000
 # The mark of a shingle that is already known to be shared.
 _SHARED = 0
 
@@ -116,8 +116,8 @@ def count_shared_shingles(texts: DataFrame, n: int, total: int) -> DataFrame:
     ``total`` is the size of all sets together, which sets the number of buckets. Shingles are shuffled in
     packed blocks at about five bytes each. Marks that collide can only raise a count, never lower it.
     """
-    tasks = max(parts_for(total, _MARKS_PER_TASK), cores(texts.sparkSession))
-    buckets = max(tasks, _MIN_BUCKETS)
+    spark, needed = texts.sparkSession, parts_for(total, _MARKS_PER_BUCKET)
+    buckets, tasks = max(needed, _MIN_BUCKETS), tasks_for(spark, max(needed, cores(spark)))
 
     def to_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

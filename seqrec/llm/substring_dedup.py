@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from seqrec.functions.batches import Ragged
 from seqrec.functions.columns import let, struct_of
-from seqrec.llm.corpus import attach, id_and_text, lean_scratch, lookup, parts_for, row_key, words_of
+from seqrec.llm.corpus import attach, id_and_text, lean_scratch, lookup, parts_for, row_key, tasks_for, words_of
 from seqrec.llm.fm_index import FMIndex
 from seqrec.llm.words import run_positions, sequence_hashes, text_slices, word_hashes
 from seqrec.runtime import evaluated_once, materialize, materialize_measured, spread
@@ -142,7 +142,7 @@ def _repeated_spans(segments: DataFrame, window: int, shard_words: int) -> DataF
     )
     matches = (
         variants.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int"))
-        .repartitionById(shards, "shard")
+        .repartitionById(tasks_for(segments.sparkSession, shards), "shard")
         .groupBy("shard")
         .applyInArrow(
             lambda shard: _matches_in_shard(shard, window),

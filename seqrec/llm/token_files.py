@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqrec.llm.corpus import parts_for
+from seqrec.llm.corpus import parts_for, tasks_for
 from seqrec.llm.tokenization import Vocabulary, encodable
 from seqrec.llm.words import binary_rows, text_slices
 from seqrec.runtime import cores, local_frame, source_bytes
@@ -87,7 +87,8 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str, part
     """Write all rows in ascending ``doc_id`` order to a new data set, and return its manifest.
 
     ``folder`` must be open to PyArrow on every executor: a shared mount, HDFS or an object store. There is a
-    part for about every ``part_bytes`` of stored input, and a task streams it in slices of a few megabytes.
+    part for about every ``part_bytes`` of stored input, but at most one per task that the session is set up for.
+    A task streams its part in slices of a few megabytes.
 
     A null or empty text is just the end id. Null ids come first. Rows that share an id are all written,
     ordered by a hash of their text. Other columns are ignored, and no rows give a data set without parts.
@@ -104,11 +105,11 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str, part
             documents, tokens = _write_part(chain([first], slices), f"{uri}/{name}", vocabulary, dtype)
             yield pa.record_batch({"name": [name], "documents": [documents], "tokens": [tokens]})
 
-    order = ["doc_id", F.xxhash64("text")]
+    order, wanted = ["doc_id", F.xxhash64("text")], max(parts_for(source_bytes(docs), part_bytes), cores(spark))
     written = sorted(
         encodable(docs)
         .withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(max(parts_for(source_bytes(docs), part_bytes), cores(spark)), *order, "origin")
+        .repartitionByRange(tasks_for(spark, wanted), *order, "origin")
         .sortWithinPartitions(*order)
         .mapInArrow(write, "name string, documents bigint, tokens bigint")
         .collect()

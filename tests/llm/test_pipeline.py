@@ -5,6 +5,7 @@ import pytest
 
 import corpus_pipeline
 from seqrec.llm import queries
+from seqrec.llm.__main__ import main
 from seqrec.llm.corpus import SCHEMAS, read_corpus_table
 from seqrec.runtime import local_frame, materialize
 from tests.llm.corpora import components_by_all_pairs, documents, odd_documents, split_words, token_ids
@@ -54,3 +55,8 @@ def test_empty_tables_give_no_sequences(spark, output):
     for name in ("documents", "labels"):
         local_frame(spark, [], SCHEMAS[name]).write.parquet(f"{output}/{name}.parquet")
     assert corpus_pipeline.run(spark, output).count() == 0
+
+
+def test_a_query_runs_from_the_command_line(spark, small_dir, output):
+    main(["url_filter", small_dir, "--output", output])
+    assert spark.read.parquet(output).count() == read_corpus_table(spark, small_dir, "pages").count()

@@ -87,7 +87,7 @@ def test_every_token_is_packed_once(either_spark):
 
 def test_packing_ignores_the_order_of_the_input(spark):
     rows, vocabulary = varied_documents()[:200], Vocabulary(spark, tokenizer_file(BYTES), 0)
-    first, second = (pack_documents(documents(spark, given), vocabulary, 64, 40_000) for given in (rows, rows[::-1]))
+    first, second = (pack_documents(documents(spark, given), vocabulary, 64, 500) for given in (rows, rows[::-1]))
     assert bag(first, "sequence_id", "ids") == bag(second, "sequence_id", "ids")
 
 
