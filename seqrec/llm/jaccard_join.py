@@ -42,6 +42,10 @@ def _share_of(size: ColumnLike, share: Fraction) -> Column:
     return quotient(as_column(size) * share.numerator + (share.denominator - 1), share.denominator)
 
 
+def _overlap_needed(size: ColumnLike, other_size: ColumnLike, threshold: Fraction) -> Column:
+    return _share_of(as_column(size) + as_column(other_size), threshold / (1 + threshold))
+
+
 def ordered_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Order each set's ``shingles`` from rare to common.
 
@@ -61,15 +65,18 @@ def ordered_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _postings(members: DataFrame, prefix: str, threshold: Fraction) -> DataFrame:
     """A row for each shingle of the named prefix at its longest.
 
-    ``level`` is the fewest matches for which the prefix reaches the shingle. ``partner`` is the size of the
-    largest set for which the shingles from this one on are still enough.
+    ``level`` is the fewest matches for which the prefix reaches the shingle. ``rest`` counts the shingles from
+    this one on, and ``partner`` is the size of the largest set for which those are still enough.
     """
-    longest = F.slice("shingles", 1, F.col(prefix) + (MAX_MATCHES - 1))
-    rows = members.where(F.col(prefix) > 0).withColumn("shared", F.size("shingles"))
-    rows = rows.select("set_id", "group", "size", "shared", prefix, F.posexplode(longest).alias("place", "shingle"))
-    level = F.greatest(F.col("place") - F.col(prefix) + 2, F.lit(1))
-    partner = _share_of((F.col("shared") - F.col("place")).cast("bigint"), 1 + 1 / threshold) - F.col("size")
-    return rows.select("set_id", "group", "size", "shingle", level.alias("level"), partner.alias("partner"))
+    longest = F.posexplode(F.slice("shingles", 1, F.col(prefix) + (MAX_MATCHES - 1))).alias("place", "shingle")
+    rows = members.where(F.col(prefix) > 0).withColumn("shared", F.size("shingles")).select("*", longest)
+    rest = (F.col("shared") - F.col("place")).cast("bigint")
+    facts = {
+        "level": F.greatest(F.col("place") - F.col(prefix) + 2, F.lit(1)),
+        "rest": rest,
+        "partner": _share_of(rest, 1 + 1 / threshold) - F.col("size"),
+    }
+    return rows.select("set_id", "group", "size", "shingle", *named(facts))
 
 
 def delta_index(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -82,10 +89,15 @@ def adaptive_prefixes(members: DataFrame, index: DataFrame, threshold: Fraction)
     """Each set's cheapest number of ``matches``, and the ``postings`` of its prefix for that number.
 
     A prefix that meets p postings of other groups leaves at most p / m candidates, each costing the set's size.
+    It meets a list only if the shingle comes early enough for the smallest set in that list.
     """
-    choices = range(1, MAX_MATCHES + 1)
-    lists = index.groupBy("shingle").agg(F.array(*[F.count_if(F.col("level") <= m) for m in choices]).alias("lengths"))
-    level, size = F.col("level"), F.col("size")
+    choices, level, size = range(1, MAX_MATCHES + 1), F.col("level"), F.col("size")
+    lists = index.groupBy("shingle").agg(
+        F.array(*[F.count_if(level <= m) for m in choices]).alias("lengths"),
+        F.bit_or(F.expr("1 << level")).alias("levels"),
+        F.min("b_size").alias("smallest"),
+    )
+    level_for_list = F.greatest(level, _overlap_needed(size, "smallest", threshold) - F.col("rest") + 1)
 
     def priced(m: int) -> Column:
         met = F.sum(F.when(level <= m, F.greatest(F.col("lengths")[m - 1] - 1, F.lit(0))).otherwise(0))
@@ -93,10 +105,12 @@ def adaptive_prefixes(members: DataFrame, index: DataFrame, threshold: Fraction)
 
     chosen = (
         lookup(_postings(members, "prefix", threshold), lists, "shingle", "inner")
+        .withColumn("level", level_for_list)
+        .where(level <= MAX_MATCHES)
         .groupBy("set_id", "group", "size")
         .agg(
             F.least(*map(priced, choices))["matches"].alias("matches"),
-            F.collect_list(F.struct("shingle", "level", "partner", "lengths")).alias("postings"),
+            F.collect_list(F.struct("shingle", "level", "partner", "lengths", "levels")).alias("postings"),
         )
     )
     return chosen.withColumn("postings", F.filter("postings", lambda posting: posting["level"] <= F.col("matches")))
@@ -113,7 +127,7 @@ def _probes(prefixes: DataFrame) -> DataFrame:
         "a_partner": F.max("partner"),
         "meets": F.max(F.element_at("lengths", F.col("matches"))),
     }
-    return postings.groupBy("shingle", "a").agg(*named(summary))
+    return postings.groupBy("shingle", "levels", "a").agg(*named(summary))
 
 
 def _leader_candidates(probes: DataFrame, index: DataFrame, attempt: int) -> DataFrame:
@@ -132,12 +146,13 @@ def _all_candidates(probes: DataFrame, index: DataFrame, threshold: Fraction) ->
     """Every pair of groups in which a prefix may have enough matches with a smaller set, early enough in both."""
     leeway = _share_of((F.col("most") - 1).cast("bigint"), 1 + 1 / threshold)
     fitting = (
-        (F.col("level") <= F.col("most"))
-        & (struct_of(size="b_size", group="b") < struct_of(size="a_largest", group="a"))
+        (struct_of(size="b_size", group="b") < struct_of(size="a_largest", group="a"))
         & (F.col("b_size") <= F.col("a_partner") + leeway)
         & (F.col("a_size") <= F.col("b_partner") + leeway)
     )
-    return _with_enough_matches(lookup(probes, index, "shingle", "inner").where(fitting))
+    reached = F.filter(F.sequence(F.lit(1), "most"), lambda level: F.getbit("levels", level) == 1)
+    per_level = probes.withColumn("level", F.explode(reached))
+    return _with_enough_matches(lookup(per_level, index, ["shingle", "level"], "inner").where(fitting))
 
 
 def _with_enough_matches(matched: DataFrame) -> DataFrame:
@@ -146,7 +161,7 @@ def _with_enough_matches(matched: DataFrame) -> DataFrame:
 
 
 def _is_link(one: Column, other: Column, threshold: Fraction) -> Column:
-    needed = _share_of(one["size"] + other["size"], threshold / (1 + threshold))
+    needed = _overlap_needed(one["size"], other["size"], threshold)
     shingles = one["shingles"], other["shingles"]
     return (F.least(*map(F.size, shingles)) >= needed) & (F.size(F.array_intersect(*shingles)) >= needed)
 
