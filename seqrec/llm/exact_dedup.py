@@ -6,7 +6,8 @@ row that had it. Rows with a known digest are hits. Both texts of a hit are fetc
 and compared in full, so a digest collision never drops a document.
 
 State holds no text, rows are reduced per digest before they are shuffled to it, and a batch that is run
-again after a failure changes nothing. Source files must stay where they are, unchanged.
+again after a failure changes nothing. Source files must stay where they are, unchanged; a hit
+on a missing one stops the stream.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ _LOG_SCHEMAS = {
     "collisions": f"text string, entry {_ENTRY}",
     "decisions": f"digest binary, entry {_ENTRY}, keeper {_ENTRY}",
 }
+_LOST_FILE = "A source file is gone, so a duplicate of one of its texts can't be confirmed"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -81,10 +83,10 @@ class ExactDeduplicator:
 
     def catch_up(self, files_per_batch: int | None = None) -> ExactDeduplicator:
         """Judge all files that have arrived since the last call, by default as one batch."""
-        parent, _, name = self.source.rpartition("/")
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         # As a pattern, the source may be a single file as well as a folder.
-        files = self.spark.readStream.schema(_SOURCE_SCHEMA).options(**options).parquet(f"{parent}/{{{name}}}")
+        pattern = f"{self.source[:-1]}[{self.source[-1]}]"
+        files = self.spark.readStream.schema(_SOURCE_SCHEMA).options(**options).parquet(pattern)
         digests = files.select(self._digest(self._text).alias("digest"), "doc_id", _locator().alias("locator"))
         self._drain(digests, "arrivals", self._log_arrivals)
 
@@ -147,9 +149,10 @@ class ExactDeduplicator:
         files = self.spark.read.schema(_SOURCE_SCHEMA).parquet(self.source)
         files = files.where(F.col("_metadata.file_path").isin(names)).select(_locator().alias("locator"), "text")
         texts = materialize(_rows_at(files, wanted.distinct(), "semi").withColumn("text", self._text), "texts")
-        own = hits.select("entry", F.col("keeper.locator").alias("other"), "entry.locator").join(texts, "locator")
-        both = lookup(own, texts.toDF("other", "other_text"), "other", "inner")
-        return both.where(F.col("text") != F.col("other_text")).select("text", "entry")
+        own = hits.select("entry", F.col("keeper.locator").alias("other"), "entry.locator")
+        both = lookup(own.join(texts, "locator", "left"), texts.toDF("other", "other_text"), "other")
+        differs = F.coalesce(F.col("text") != F.col("other_text"), F.raise_error(F.lit(_LOST_FILE)))
+        return both.where(differs).select("text", "entry")
 
     def _with_collisions_resolved(self, judged: DataFrame) -> DataFrame:
         """Rows that only share their keeper's digest are grouped by their full texts, across all batches."""

@@ -23,8 +23,8 @@ from seqrec.llm.corpus import attach, id_and_text, parts_for, row_key
 from seqrec.llm.license_notices import LICENSE_NOTICES
 from seqrec.runtime import evaluated_once, local_frame, spread
 
-# Bounds the broadcast band keys. All SPDX license headers together have a fraction of this.
-MAX_TEMPLATE_WORDS = 100_000
+# The templates are broadcast, so their pieces times the bands may not exceed this.
+MAX_BAND_KEYS = 4_000_000
 _MATCH_BYTES = 80
 
 
@@ -74,8 +74,8 @@ def _template_tables(
     """The templates with their shingles, the band keys of their pieces, and the number of bands."""
     texts, n = local_frame(spark, templates, "license string, text string"), banding.shingle_words
     given = texts.select("license", _plain_words("text")).collect()
-    if not given or any(len(words) < n for _, words in given) or sum(len(w) for _, w in given) > MAX_TEMPLATE_WORDS:
-        raise ValueError(f"Give templates of at least {n} words each and at most {MAX_TEMPLATE_WORDS} in all")
+    if not given or any(len(words) < n for _, words in given):
+        raise ValueError(f"Give one or more templates of at least {n} words each")
     described, pieces, piece_sizes = [], [], set()
     for template, (name, words) in enumerate(given):
         shingles = [words[i : i + n] for i in range(len(words) - n + 1)]
@@ -86,6 +86,8 @@ def _template_tables(
             pieces.append((template, len(words), (shingles[low:high] * banding.window)[: banding.window]))
 
     bands = banding.bands(piece_sizes, containment)
+    if len(pieces) * bands > MAX_BAND_KEYS:
+        raise ValueError(f"{len(pieces)} template pieces in {bands} bands exceed {MAX_BAND_KEYS} keys")
     hashes = {f"h{i}": F.xxhash64(F.col("piece")[i]) for i in range(banding.window)}
     sketched = local_frame(spark, pieces, "template int, span int, piece array<array<string>>").withColumns(hashes)
     keys = banding.keyed(sketched, bands).select("band_key", "template", "span")

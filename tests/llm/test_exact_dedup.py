@@ -70,6 +70,16 @@ def test_a_batch_that_fails_after_its_output_counts_once(spark, inbox, output):
     assert rows_of(decided, *RESULT) == [(0, 1, 3, False), (1, 1, 3, True), (2, 1, 3, False)]
 
 
+def test_a_hit_is_not_trusted_without_the_keepers_text(spark, inbox, output):
+    stream = ExactDeduplicator(spark, str(inbox), output)
+    deliver(inbox, "first", {1: "a", 2: "b"})
+    stream.catch_up()
+    deliver(inbox, "first", {1: "a"})
+    deliver(inbox, "second", {3: "b"})
+    with pytest.raises(StreamingQueryException, match="can't be confirmed"):
+        stream.catch_up()
+
+
 def test_odd_rows_and_a_large_group_leave_one_row_per_text(either_spark):
     frame = documents(either_spark, odd_documents() + [(i, "the same") for i in range(300, 100, -1)])
     kept = drop_exact_duplicates(frame)
