@@ -17,7 +17,8 @@ from seqrec.llm.corpus import lookup, lower_ascii
 from seqrec.runtime import materialize, materialize_measured
 
 _URL = r"://([^/?#]*)([^?#]*)"
-_LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
+# Possessive repeats keep the matcher linear on long runs of white space.
+_LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=[\s"']*+(?:https?:)?//([^/?#"'\s<>]++)"""
 
 
 def url_host(url: str) -> Column:

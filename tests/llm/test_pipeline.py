@@ -1,13 +1,16 @@
 import re
+import threading
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
+from seqrec import runtime
 from seqrec.llm import queries
 from seqrec.llm.__main__ import main
 from seqrec.llm.corpus import SCHEMAS, read_corpus_table
 from seqrec.runtime import local_frame, materialize
+from tests.comparison import physical_plan
 from tests.llm.corpora import components_by_all_pairs, documents, odd_documents, split_words, token_ids
 
 
@@ -60,3 +63,17 @@ def test_empty_tables_give_no_sequences(spark, output):
 def test_a_query_runs_from_the_command_line(spark, small_dir, output):
     main(["url_filter", small_dir, "--output", output])
     assert spark.read.parquet(output).count() == read_corpus_table(spark, small_dir, "pages").count()
+
+
+@pytest.mark.parametrize("query", [queries.license_scan, queries.url_filter, queries.source_mix])
+def test_native_operators_run_no_python_and_no_cross_join(spark, small_dir, monkeypatch, query):
+    plans, store = [], runtime.store
+
+    def recording(rows, *rest):
+        if threading.current_thread() is threading.main_thread():
+            plans.append(physical_plan(rows))
+        return store(rows, *rest)
+
+    monkeypatch.setattr(runtime, "store", recording)
+    plans.append(physical_plan(query(spark, small_dir)))
+    assert len(plans) > 1 and not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", "".join(plans))

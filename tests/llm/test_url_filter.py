@@ -46,6 +46,8 @@ def test_urls_are_split_and_the_longest_rule_wins(either_spark):
 def test_only_links_to_other_hosts_are_edges(spark):
     html = (
         "<p>text</p>" * 50_000
+        + "<a href="
+        + " " * 300_000
         + """<A class=x HREF='HTTP://B.test/a'><a href=//c.test><a href="/local"><a href="https://a.test/self">"""
         + """<a data-href="http://d.test"><link href="http://e.test">"""
         + """<a href="mailto:x@f.test"><a href="http://b.test?q">"""
