@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seqrec.jobs import preparation
+from seqrec.jobs.datasets import prepare_dataset
 from seqrec.operators import samples
 from seqrec.operators.filters import kcore_fixpoint
 from seqrec.runtime import scratch_path
@@ -13,8 +14,7 @@ from seqrec.sources.tables import read_complete, read_table
 
 def prepare_rating_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write time-ordered user sequences with coded user features and a train/test split; one row per entry."""
-    tables = [read_table(spark, data_dir, name) for name in ("ratings", "user_profiles", "movies")]
-    return preparation.prepare_ratings(*tables, scratch_path(spark, "rating_sequences")).rows
+    return prepare_dataset(spark, "parquet", data_dir, scratch_path(spark, "rating_sequences")).rows
 
 
 def prepare_review_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
