@@ -31,5 +31,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         centres = large_stars.groupBy("a").agg(F.min("b").alias("root"))
         # The link to the smallest neighbour stays, and the other neighbours are linked to that one instead.
         moved = F.when(F.col("b") == root, F.col("a")).otherwise(F.col("b"))
-        small_stars = large_stars.join(centres, "a").select(moved.alias("a"), root.alias("b"))
+        small_stars = lookup(large_stars, centres, "a", "inner").select(moved.alias("a"), root.alias("b"))
         links = materialize(small_stars.distinct(), "stars")

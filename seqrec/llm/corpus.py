@@ -62,9 +62,11 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", probe: DataFrame | None = None
+) -> DataFrame:
     """A join that salts the heavy keys of ``rows``. Corpus rows are costly, so far fewer of them make a key heavy."""
-    return groups.lookup(rows, table, on, how, row_weight=ROW_WEIGHT)
+    return groups.lookup(rows, table, on, how, probe, ROW_WEIGHT)
 
 
 def attach(docs: DataFrame, key: Column, findings: DataFrame, how: str, value_bytes: ColumnLike = 0) -> DataFrame:

@@ -167,9 +167,10 @@ def _is_link(one: Column, other: Column, threshold: Fraction) -> Column:
 
 
 def _tile_pairs(candidates: DataFrame, tiling: DataFrame) -> DataFrame:
-    sized = candidates.select("a", "b")
+    sized = candidates = materialize(candidates.select("a", "b"), "candidates")
+    described = tiling.select("group", F.struct("weight", "group", "tiles"))
     for side in "ab":
-        sized = sized.join(tiling.select("group", F.struct("weight", "group", "tiles")).toDF(side, f"of_{side}"), side)
+        sized = lookup(sized, described.toDF(side, f"of_{side}"), side, "inner", probe=candidates)
     # The lighter group is joined first, so that it is the one whose copies are shuffled to the other.
     pairs = sized.select(F.least("of_a", "of_b").alias("a"), F.greatest("of_a", "of_b").alias("b")).distinct()
     for side in "ab":
@@ -185,16 +186,18 @@ def _verified(candidates: DataFrame, sets: DataFrame, groups: DataFrame, thresho
     """
     weight = F.sum("size")
     tiling = groups.groupBy("group").agg(weight.alias("weight"), F.ceil(weight / _TILE_SHINGLES).alias("tiles"))
+    tiling = materialize(tiling, "tiling")
     pairs = materialize(_tile_pairs(candidates, tiling), "tile-pairs")
     involved = tiling.join(pairs.select(F.explode(F.array("a", "b")).alias("group")).distinct(), "group")
     tile = F.pmod(F.xxhash64("set_id"), "tiles").alias("tile")
     members = sets.join(lookup(groups, involved, "group", "inner").select("set_id", "group", tile), "set_id")
     tiles = members.groupBy("group", "tile").agg(F.collect_list(F.struct("size", "shingles")).alias("sets"))
-    tiles = materialize(tiles, "tiles")
+    tiles, filled = materialize(tiles, "tiles"), pairs
     for side in "ab":
-        pairs = pairs.join(tiles.toDF(side, f"tile_{side}", f"sets_{side}"), [side, f"tile_{side}"])
+        keys = [side, f"tile_{side}"]
+        filled = lookup(filled, tiles.toDF(*keys, f"sets_{side}"), keys, "inner", probe=pairs)
     linked = F.exists("sets_a", lambda one: F.exists("sets_b", lambda other: _is_link(one, other, threshold)))
-    return pairs.where(linked).select("a", "b").distinct()
+    return filled.where(linked).select("a", "b").distinct()
 
 
 def _connected_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
