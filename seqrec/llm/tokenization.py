@@ -93,6 +93,8 @@ class Encoder:
         words = binary_rows(data, np.diff(cuts)).view(pa.string()).dictionary_encode()
         ids, sizes = to_ragged(self._ids_of(words.dictionary).take(words.indices))
         counts = segment_sums(sizes.astype(np.int64), np.diff(np.searchsorted(cuts, bounds)))
+        # The worker outlives the task, and shouldn't sit on Arrow's freed buffers.
+        pa.default_memory_pool().release_unused()
         return Ragged(np.insert(ids, np.cumsum(counts), self._end_id), counts + 1)
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
