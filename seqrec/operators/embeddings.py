@@ -86,11 +86,16 @@ def segment_linear_score(rows: DataFrame, layers: DataFrame, group: str) -> Data
     return scored.withColumn("scores", add("products", "bias")).drop("matrix", "bias")
 
 
-def segment_add(rows: DataFrame, offsets: DataFrame, group: str, probe: DataFrame | None = None) -> DataFrame:
-    """Add each group's ``vector`` in ``offsets`` to the vector of every row of that group, if it has one."""
+def segment_add(
+    rows: DataFrame, offsets: DataFrame, group: str, missing_as_zero: bool = False, probe: DataFrame | None = None
+) -> DataFrame:
+    """Add each group's ``vector`` in ``offsets`` to the vector of every row of that group.
+
+    The rows of a group without one get null, or with ``missing_as_zero`` keep their own vector.
+    """
     shifted = lookup(rows, offsets.withColumnRenamed("vector", "_offset"), group, probe=probe)
-    total = F.coalesce(add("vector", "_offset"), F.col("vector").cast("array<double>"))
-    return shifted.withColumn("vector", total).select(*rows.columns)
+    total = add("vector", "_offset")
+    return shifted.withColumn("vector", F.coalesce(total, "vector") if missing_as_zero else total).select(*rows.columns)
 
 
 def mean_encoder(table: VectorTable, decay: float = 1.0) -> Encoder:

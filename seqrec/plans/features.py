@@ -147,7 +147,8 @@ def add_user_context_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = spread(numbered.select("user_id", "position", "movie_id"), "user_id", "position")
     movies = read_movie_vectors(spark, data_dir)
     embedded = embeddings.embedding_lookup(entries, movies, "movie_id", "vector", VECTOR_WIDTH, probe=ratings)
-    return embeddings.segment_add(embedded.select(*entries.columns, "vector"), users, "user_id", probe=ratings)
+    shifted = embeddings.segment_add(embedded, users, "user_id", missing_as_zero=True, probe=ratings)
+    return shifted.select(*entries.columns, "vector")
 
 
 def grouped_linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:

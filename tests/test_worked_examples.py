@@ -73,7 +73,8 @@ def test_a_grid_of_lists_is_transposed(either_spark):
 def test_a_users_vector_is_added_to_each_entry(spark):
     entries = local_frame(spark, [(1, 0), (1, 5), (1, 6), (2, 5)], "user_id bigint, item_id bigint")
     embedded = embedding_lookup(entries, local_frame(spark, [(0, [9.0]), (5, [1.5])], VECTORS), "item_id", "vector", 1)
-    shifted = segment_add(embedded, local_frame(spark, [(1, [10.0])], "user_id bigint, vector array<float>"), "user_id")
+    users = local_frame(spark, [(1, [10.0])], "user_id bigint, vector array<float>")
+    shifted = segment_add(embedded, users, "user_id", missing_as_zero=True)
     expected = [(1, 0, [10]), (1, 5, [11.5]), (1, 6, [10]), (2, 5, [1.5])]
     assert rows_of(shifted, "user_id", "item_id", "vector") == expected
 
