@@ -8,8 +8,10 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seqrec.functions.columns import ColumnLike, as_column, unused_name
+from seqrec.llm.key_filter import KeyFilter
 from seqrec.operators import groups
 from seqrec.runtime import BROADCAST_BYTES, cores, materialize_measured, session_settings, shuffle_partitions
 from seqrec.sources.tables import table_path
@@ -69,19 +71,37 @@ def lookup(
     return groups.lookup(rows, table, on, how, probe, ROW_WEIGHT)
 
 
+def leading_ids(rows: DataFrame, key: str) -> DataFrame:
+    """The first plain field of each row's key, as ``id``. Unlike the whole key, it is read without the text."""
+    field, kind = F.col(key), rows.schema[key].dataType
+    while isinstance(kind, StructType):
+        field, kind = field[kind[0].name], kind[0].dataType
+    return rows.select(field.alias("id"))
+
+
 def attach(docs: DataFrame, key: Column, findings: DataFrame, how: str, value_bytes: ColumnLike = 0) -> DataFrame:
     """Join documents to ``findings``, which has one row per value of its column ``key``.
 
     Findings that are measured to fit the broadcast limit go to the texts, which then stay where they are.
-    Larger ones are joined by a shuffle. ``value_bytes`` is the size of a finding's strings and lists.
+    Of larger ones, a filter within that limit goes instead, and only the texts that pass it are shuffled.
+    All texts are shuffled only when the keys are too many even for that. Every route gives the same rows.
+    ``value_bytes`` is the size of a finding's strings and lists.
     """
-    name = unused_name(docs, "key")
+    name, limit = unused_name(docs, "key"), BROADCAST_BYTES.of(docs.sparkSession)
+    keyed = docs.select("*", key.alias(name))
+    findings = findings.withColumn("key", F.col("key").cast(keyed.schema[name].dataType.simpleString()))
     size = F.sum(as_column(value_bytes) + _BROADCAST_ROW_BYTES)
-    findings, [total] = materialize_measured(findings, "findings", size)
-    keyed, findings = docs.select("*", key.alias(name)), findings.withColumnRenamed("key", name)
-    if (total or 0) <= BROADCAST_BYTES.of(docs.sparkSession):
+    findings, [total, count] = materialize_measured(findings, "findings", size, F.count("*"))
+    findings = findings.withColumnRenamed("key", name)
+    if (total or 0) <= limit:
         return keyed.join(F.broadcast(findings), name, how).drop(name)
-    return lookup(keyed, findings, name, how).drop(name)
+    # A key can be heavy only if its id is, so the texts seldom need to be read for a probe.
+    join = DataFrame.join if groups.heavy_key_test(leading_ids(keyed, name), ["id"], ROW_WEIGHT) is None else lookup
+    if (known := KeyFilter.of(findings, name, count, limit)) is None:
+        return join(keyed, findings, name, how).drop(name)
+    concerned, others = known.split(keyed, name)
+    joined = join(concerned, findings, name, how)
+    return (joined.unionByName(others, allowMissingColumns=True) if how in ("left", "anti") else joined).drop(name)
 
 
 def lean_scratch(spark: SparkSession) -> AbstractContextManager[None]:

@@ -180,7 +180,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, shard_words: int
     texts = id_and_text(docs)
     with lean_scratch(docs.sparkSession):
         spans = _repeated_spans(_bounded_segments(texts, window, shard_words), window, shard_words)
-        marked = attach(spread(texts), row_key(), spans, "left", F.size("spans") * _LIST_ENTRY_BYTES)
+        marked = spread(attach(texts, row_key(), spans, "left", F.size("spans") * _LIST_ENTRY_BYTES))
     words, found = F.col("words"), F.col("spans")
     split = evaluated_once(marked, words=words_of("text"))
     return evaluated_once(split, kept=F.when(found.isNull(), words).otherwise(_words_between(words, found))).select(
