@@ -22,6 +22,8 @@ from seqrec.llm.corpus import attach, lean_scratch, lookup, text_or_empty
 from seqrec.runtime import local_frame, materialize, materialize_measured, scratch_path, session_settings
 from seqrec.sources.files import exists, file_sizes, write_once
 
+MAX_LISTED_FILES = 10_000
+
 _SOURCE_SCHEMA = "doc_id bigint, text string"
 _LOCATOR = "struct<file: string, row: bigint>"
 # Entries sort in the order of their claim to stay.
@@ -141,13 +143,17 @@ class ExactDeduplicator:
             judged = self._with_collisions_resolved(judged)
         write_once(judged.select("digest", "entry", "keeper"), self._log("decisions", batch))
 
+    def _files_with(self, locators: DataFrame) -> DataFrame:
+        """The source files that the locators point into, or all of them if those are too many to name in a plan."""
+        names = [name for [name] in locators.select("locator.file").distinct().take(MAX_LISTED_FILES + 1)]
+        files = self.spark.read.schema(_SOURCE_SCHEMA).parquet(self.source)
+        return files if len(names) > MAX_LISTED_FILES else files.where(F.col("_metadata.file_path").isin(names))
+
     def _unequal_hits(self, judged: DataFrame) -> DataFrame:
-        """The ``text`` and ``entry`` of hits whose text isn't their keeper's. Only the files concerned are read."""
+        """The ``text`` and ``entry`` of hits whose text isn't their keeper's."""
         hits = judged.where(F.col("entry") != F.col("keeper"))
         wanted = hits.select(F.explode(F.array("entry.locator", "keeper.locator")).alias("locator"))
-        names = [name for [name] in wanted.select("locator.file").distinct().collect()]
-        files = self.spark.read.schema(_SOURCE_SCHEMA).parquet(self.source)
-        files = files.where(F.col("_metadata.file_path").isin(names)).select(_locator().alias("locator"), "text")
+        files = self._files_with(wanted).select(_locator().alias("locator"), "text")
         texts = materialize(_rows_at(files, wanted.distinct(), "semi").withColumn("text", self._text), "texts")
         own = hits.select("entry", F.col("keeper.locator").alias("other"), "entry.locator")
         both = lookup(own.join(texts, "locator", "left"), texts.toDF("other", "other_text"), "other")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from seqrec.llm import queries, queries_sql
+from seqrec.llm import exact_dedup, queries, queries_sql
 from seqrec.llm.exact_dedup import ExactDeduplicator, drop_exact_duplicates
 from tests.comparison import assert_same_table, rows_of
 from tests.llm.corpora import bag, corpus_sql, documents, odd_documents
@@ -41,7 +41,9 @@ def test_state_outlives_a_restart_and_keepers_are_stable(spark, inbox, output):
     ]
 
 
-def test_colliding_digests_drop_nothing_that_differs(spark, inbox, output):
+@pytest.mark.parametrize("listed_files", [exact_dedup.MAX_LISTED_FILES, 1])
+def test_colliding_digests_drop_nothing_that_differs(spark, inbox, output, monkeypatch, listed_files):
+    monkeypatch.setattr(exact_dedup, "MAX_LISTED_FILES", listed_files)
     stream = ExactDeduplicator(spark, str(inbox), output, digest=lambda text: F.left(text, F.lit(1)).cast("binary"))
     deliver(inbox, "first", {1: "ab", 2: "ac", 3: "ab", 4: "ac"})
     stream.catch_up()
