@@ -7,18 +7,22 @@ bad host can't harm another by linking to it (Krishnan and Raj 2006).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqrec.functions.columns import struct_of
-from seqrec.llm.corpus import lookup, lower_ascii
-from seqrec.runtime import materialize, materialize_measured
+from seqrec.llm.corpus import lookup, lower_ascii, parts_for, tasks_for
+from seqrec.runtime import HEAVY_KEY_ROWS, materialize, materialize_measured
 
 _URL = r"://([^/?#]*)([^?#]*)"
 # Possessive repeats keep the matcher linear on long runs of white space.
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=[\s"']*+(?:https?:)?//([^/?#"'\s<>]++)"""
+_NODE = ["trusted", "host"]
+_PARTS_PER_TASK = 4
 
 
 def url_host(url: str) -> Column:
@@ -39,13 +43,62 @@ def host_links(pages: DataFrame) -> DataFrame:
     return pairs.where((F.col("source") != "") & (F.col("source") != F.col("target"))).distinct()
 
 
-def _transitions(links: DataFrame) -> DataFrame:
-    """The ``share`` of a ``host``'s score that goes to ``next``: along links if ``trusted``, else against them."""
+def _transitions(links: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The ``share`` of a ``host``'s score that goes to ``next``: along links if ``trusted``, else against them.
+
+    A hub's transitions are dealt to several values of ``part``. Also returns the hubs, each with its number of
+    ``parts``, and the number of transitions.
+    """
     forward = struct_of(trusted=F.lit(True), host="source", next="target")
     backward = struct_of(trusted=F.lit(False), host="target", next="source")
     steps = links.select(F.inline(F.array(forward, backward)))
-    shares = steps.groupBy("trusted", "host").agg((1 / F.count("*")).alias("share"))
-    return materialize(lookup(steps, shares, ["trusted", "host"], "inner"), "transitions")
+    parts = F.ceil(F.count("*") / HEAVY_KEY_ROWS.of(links.sparkSession)).alias("parts")
+    hosts = materialize(steps.groupBy(*_NODE).agg((1 / F.count("*")).alias("share"), parts), "degrees")
+    dealt = lookup(steps, hosts, _NODE, "inner").withColumn("part", F.pmod(F.xxhash64("next"), "parts"))
+    stored, [count] = materialize_measured(dealt.drop("parts"), "transitions", F.count("*"))
+    return stored, hosts.where(F.col("parts") > 1).drop("share"), count
+
+
+@contextmanager
+def _held_in_place(transitions: DataFrame, count: int) -> Iterator[DataFrame]:
+    """Partition and sort the transitions once, so that each step shuffles only scores.
+
+    Whatever a lost executor held is rebuilt from the stored table.
+    """
+    spark = transitions.sparkSession
+    tasks = tasks_for(spark, parts_for(count, HEAVY_KEY_ROWS.of(spark) * _PARTS_PER_TASK))
+    held = transitions.repartition(tasks, *_NODE, "part").sortWithinPartitions(*_NODE, "part").persist()
+    try:
+        # Spark plans with a cached table's partitioning only once the table is filled.
+        held.count()
+        yield held
+    finally:
+        held.unpersist()
+
+
+def _handed_on(wave: DataFrame, transitions: DataFrame, hubs: DataFrame, damping: float) -> DataFrame:
+    """The scores that arrive one step after ``wave``."""
+    part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+    sent = transitions.join(wave.join(hubs, _NODE, "left").withColumn("part", part), [*_NODE, "part"])
+    score = F.sum(damping * F.col("score") * F.col("share"))
+    return sent.groupBy("trusted", F.col("next").alias("host")).agg(score.alias("score"))
+
+
+def _waves(links: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> list[DataFrame]:
+    """The stored scores that arrive after no step, after one step and so on."""
+    trusted = F.col("trusted")
+    start = seeds.select(*_NODE).dropna().distinct().withColumn("score", F.lit(1.0))
+    wave, seed_counts = materialize_measured(start, "wave", F.count_if(trusted), F.count_if(~trusted))
+    waves, under_way = [wave], sum(seed_counts)
+    if not under_way or links.isEmpty():
+        return waves
+    stored, hubs, count = _transitions(links)
+    hubs = materialize(hubs, "hubs")
+    with _held_in_place(stored, count) as transitions:
+        while under_way > tolerance * min(filter(None, seed_counts)):
+            wave, [total] = materialize_measured(_handed_on(wave, transitions, hubs, damping), "wave", F.sum("score"))
+            waves, under_way = [*waves, wave], total or 0
+    return waves
 
 
 def propagate_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -55,23 +108,13 @@ def propagate_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, t
     a blocked seed. A seed starts with a score of 1, and every step hands ``damping`` of what arrived on in
     equal shares, so scores are personalised PageRank in units that don't shrink as the graph grows. Steps go
     on until what is under way is below ``tolerance`` times the smaller kind of seeds. Null seeds are ignored,
-    and repeated ones count once. Hosts with very many links are split over tasks.
+    and repeated ones count once. The links are partitioned once, with those of a hub split over tasks.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and tolerance positive")
-    transitions, trusted = _transitions(links), F.col("trusted")
-    start = seeds.select("trusted", "host").dropna().distinct().withColumn("score", F.lit(1.0))
-    wave, seed_counts = materialize_measured(start, "wave", F.count_if(trusted), F.count_if(~trusted))
-    waves, under_way = [wave], sum(seed_counts)
-    while under_way > tolerance * min(filter(None, seed_counts), default=0):
-        handed_on = lookup(transitions, wave, ["trusted", "host"], "inner")
-        arrived = handed_on.groupBy(trusted, F.col("next").alias("host")).agg(
-            F.sum(damping * F.col("score") * F.col("share")).alias("score")
-        )
-        wave, [total] = materialize_measured(arrived, "wave", F.sum("score"))
-        waves, under_way = [*waves, wave], total or 0
+    trusted = F.col("trusted")
     return (
-        reduce(DataFrame.unionByName, waves)
+        reduce(DataFrame.unionByName, _waves(links, seeds, damping, tolerance))
         .groupBy("host")
         .agg(
             F.sum(F.when(trusted, F.col("score")).otherwise(0.0)).alias("trust"),

@@ -5,11 +5,11 @@ from collections import Counter
 
 import numpy as np
 
-from seqrec.llm import queries, queries_sql
+from seqrec.llm import link_graph, queries, queries_sql
 from seqrec.llm.link_graph import host_links, propagate_trust
 from seqrec.llm.url_filter import RULE_SCHEMA, filter_urls
-from seqrec.runtime import local_frame
-from tests.comparison import assert_same_table, rows_of
+from seqrec.runtime import local_frame, materialize_measured
+from tests.comparison import assert_same_table, physical_plan, rows_of
 from tests.llm.corpora import bag, corpus_sql, documents
 
 PAGES = "page_id bigint, url string, html string"
@@ -70,6 +70,21 @@ def test_scores_solve_the_pagerank_equations(either_spark):
         assert np.abs([scores[i][name] if i in scores else 0 for i in range(size)] - exact).sum() < 1e-3
 
 
+def test_a_step_shuffles_scores_but_no_links(large_spark, monkeypatch):
+    plans = []
+
+    def recording(rows, *rest):
+        plans.append(physical_plan(rows))
+        return materialize_measured(rows, *rest)
+
+    monkeypatch.setattr(link_graph, "materialize_measured", recording)
+    links = local_frame(large_spark, [("hub", str(i)) for i in range(400)], "source string, target string")
+    scores = propagate_trust(links, local_frame(large_spark, [("hub", True)], SEEDS), damping=0.5)
+    assert bag(scores, "trust") == {(1.0,): 1, (0.5 / 400,): 400}
+    above_links, found, _ = plans[-1].partition("InMemoryTableScan")
+    assert found and "Exchange" not in above_links.rpartition("Join")[2]
+
+
 def test_distrust_flows_to_those_who_link_and_trust_shields(spark):
     pages = [
         (1, "http://best-casino.test/", linking_to("victim.test")),
