@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqrec.functions.columns import struct_of
@@ -18,12 +18,8 @@ RULE_SCHEMA = "verdict string, host string, path string"
 SUSPECT_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "xxx")
 
 
-def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The longest fitting ``rule`` and its ``verdict``, for each distinct ``host`` and ``path`` that has one.
-
-    A URL is looked up once per parent domain and per length of that domain's rule paths, so the work
-    doesn't grow with the number of rules.
-    """
+def _usable_rules(rules: DataFrame) -> tuple[DataFrame, Column]:
+    """One ``verdict`` per ``domain`` and ``prefix``, and a generator of each ``domain`` that could fit a ``host``."""
     rules, [depth] = materialize_measured(
         rules.where(F.col("verdict").isin("allow", "block") & (F.col("host") != ""))
         .groupBy(lower_ascii("host").alias("domain"), F.coalesce("path", F.lit("")).alias("prefix"))
@@ -32,8 +28,12 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         F.max(F.size(F.split("domain", r"\."))),
     )
     parents = F.array_distinct(F.array(*[F.substring_index("host", ".", -n) for n in range(1, (depth or 1) + 1)]))
+    return rules, F.explode(parents).alias("domain")
+
+
+def _longest_rules(urls: DataFrame, rules: DataFrame, domain: Column) -> DataFrame:
     prefix_lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
-    ruled = lookup(urls.select("host", "path", F.explode(parents).alias("domain")), prefix_lengths, "domain", "inner")
+    ruled = lookup(urls.select("host", "path", domain), prefix_lengths, "domain", "inner")
     prefixes = ruled.withColumn("length", F.explode("lengths")).withColumn("prefix", F.left("path", "length"))
     rule = F.concat("domain", "prefix")
     strongest = F.max(struct_of(length=F.length(rule), verdict="verdict", rule=rule)).alias("strongest")
@@ -41,15 +41,49 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return fitting.groupBy("host", "path").agg(strongest).select("host", "path", "strongest.rule", "strongest.verdict")
 
 
-def _seeds_from_rules(ruled_urls: DataFrame, links: DataFrame, suspect_words: Sequence[str]) -> DataFrame:
-    """Blocked: hosts with a suspect name or only blocked pages. Trusted: others with allowed pages and none blocked."""
-    verdicts = ruled_urls.select("host", "verdict").unionByName(links.select(F.col("target").alias("host")), True)
+def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The longest fitting ``rule`` and its ``verdict``, for each distinct ``host`` and ``path`` that has one.
+
+    A URL is looked up once per parent domain and per length of that domain's rule paths, so the work
+    doesn't grow with the number of rules.
+    """
+    return _longest_rules(urls, *_usable_rules(rules))
+
+
+def _wholly_blocked(hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """The hosts on which the rules block every path.
+
+    An allow rule that wins anywhere also wins at its own path, so only those paths and ``/`` are tried.
+    """
+    if hosts.isEmpty():
+        return hosts
+    rules, domain = _usable_rules(rules)
+    blocked = F.col("verdict") == "block"
+    roots = _longest_rules(hosts.withColumn("path", F.lit("/")), rules, domain)
+    closed = materialize(roots.where(blocked).select("host"), "closed")
+    exceptions = rules.where(~blocked & F.col("prefix").startswith("/")).select("domain", F.col("prefix").alias("path"))
+    tried = materialize(lookup(closed.select("host", domain), exceptions, "domain", "inner"), "exceptions")
+    return closed.join(_longest_rules(tried, rules, domain).where(~blocked), "host", "anti")
+
+
+def _seeds_from_rules(
+    ruled_urls: DataFrame, links: DataFrame, rules: DataFrame, suspect_words: Sequence[str]
+) -> DataFrame:
+    """Blocked: hosts with a suspect name or only blocked pages. Trusted: others with allowed pages and none blocked.
+
+    A host known only from links has no pages to go by, so the rules must block every page that it could have.
+    """
     blocked, allowed = (F.col("verdict").eqNullSafe(verdict) for verdict in ("block", "allow"))
-    hosts = verdicts.groupBy("host").agg(
+    crawled = ruled_urls.groupBy("host").agg(
         F.bool_and(blocked).alias("shut"), (F.bool_or(allowed) & ~F.bool_or(blocked)).alias("vouched")
     )
+    targets = links.select(F.col("target").alias("host")).distinct()
+    uncrawled = materialize(targets.join(crawled, "host", "anti"), "uncrawled")
+    shut = _wholly_blocked(uncrawled, rules).withColumn("shut", F.lit(True))
+    hosts = crawled.unionByName(uncrawled.join(shut, "host", "left"), allowMissingColumns=True)
     words = "|".join(map(re.escape, suspect_words))
-    bad = F.col("shut") | (F.col("host").rlike(rf"(^|[.-])({words})([.-]|$)") if words else F.lit(False))
+    suspect = F.col("host").rlike(rf"(^|[.-])({words})([.-]|$)") if words else F.lit(False)
+    bad = F.col("shut").eqNullSafe(True) | suspect
     return hosts.where(bad | F.col("vouched")).select("host", (~bad).alias("trusted"))
 
 
@@ -68,6 +102,7 @@ def filter_urls(
     decides; among equally long ones, ``block`` beats ``allow``. Without a rule, a page is blocked if its host's
     distrust reaches ``min_distrust`` and exceeds its trust; see :func:`propagate_trust`. Unless ``seeds`` are
     given, they are the hosts on which the rules are unanimous, and those named with one of ``suspect_words``.
+    The rules judge a crawled host by its pages, and one known only from links by whether they block all its paths.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Null or empty ``html`` has no
     links, and a long one is read whole. Every row gets a result, also with a null or repeated id; repeated links
@@ -76,7 +111,7 @@ def filter_urls(
     urls = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     ruled = materialize(lookup(urls, match_rules(urls, rules), ["host", "path"]), "ruled")
     links = materialize(host_links(pages), "links")
-    seeds = _seeds_from_rules(ruled, links, suspect_words) if seeds is None else seeds
+    seeds = _seeds_from_rules(ruled, links, rules, suspect_words) if seeds is None else seeds
     scored = lookup(ruled, propagate_trust(links, seeds, damping, tolerance), "host").fillna(0.0, ["trust", "distrust"])
     distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("verdict", F.when(distrusted, "block").otherwise("allow"))

@@ -100,6 +100,19 @@ def test_distrust_flows_to_those_who_link_and_trust_shields(spark):
     assert rows_of(judged.where("verdict = 'block'"), "page_id") == [(1,), (3,), (4,)]
 
 
+def test_distrust_starts_at_linked_hosts_that_the_rules_block(either_spark):
+    crawled = ["http://bad.net/", "http://example.com/de/", "http://a.example.com/de/", "http://a.example.com/en/"]
+    shut = ["bad.net", "example.com", "uncrawled.net", "a.banned.test", "overruled.example.net"]
+    partly_open = ["a.example.com", "uncrawled.example.com", "uncrawled.example.net", "uncrawled.test"]
+    pages = [(None, url, "") for url in crawled]
+    pages += [(i, f"http://farm{i}.test/", linking_to(host)) for i, host in enumerate(shut + partly_open)]
+    rules = [*queries.URL_RULES, ("block", "Banned.test", None), ("block", "overruled.example.net", "/")]
+    judged = filter_urls(documents(either_spark, pages, PAGES), local_frame(either_spark, rules, RULE_SCHEMA))
+    expected = [("block", 0.85)] * len(shut) + [("allow", 0.0)] * len(partly_open)
+    farms = bag(judged.dropna(subset="page_id"), "page_id", "verdict", "distrust")
+    assert farms == Counter((i, *outcome) for i, outcome in enumerate(expected))
+
+
 def test_no_pages_and_no_rules(spark):
     assert filter_urls(documents(spark, [], PAGES), local_frame(spark, [], RULE_SCHEMA)).count() == 0
 
