@@ -86,16 +86,16 @@ def _handed_on(wave: DataFrame, transitions: DataFrame, hubs: DataFrame, damping
 
 def _waves(links: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> list[DataFrame]:
     """The stored scores that arrive after no step, after one step and so on."""
-    trusted = F.col("trusted")
     start = seeds.select(*_NODE).dropna().distinct().withColumn("score", F.lit(1.0))
-    wave, seed_counts = materialize_measured(start, "wave", F.count_if(trusted), F.count_if(~trusted))
-    waves, under_way = [wave], sum(seed_counts)
+    wave, [under_way] = materialize_measured(start, "wave", F.count("*"))
+    waves = [wave]
     if not under_way or links.isEmpty():
         return waves
     stored, hubs, count = _transitions(links)
     hubs = materialize(hubs, "hubs")
     with _held_in_place(stored, count) as transitions:
-        while under_way > tolerance * min(filter(None, seed_counts)):
+        # A wave holds at most ``damping`` of the one before it, so this series bounds all that is yet to arrive.
+        while under_way * damping / (1 - damping) > tolerance:
             wave, [total] = materialize_measured(_handed_on(wave, transitions, hubs, damping), "wave", F.sum("score"))
             waves, under_way = [*waves, wave], total or 0
     return waves
@@ -107,7 +107,7 @@ def propagate_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, t
     ``links`` are distinct ``source`` and ``target`` hosts. ``seeds`` has ``host`` and ``trusted``, false for
     a blocked seed. A seed starts with a score of 1, and every step hands ``damping`` of what arrived on in
     equal shares, so scores are personalised PageRank in units that don't shrink as the graph grows. Steps go
-    on until what is under way is below ``tolerance`` times the smaller kind of seeds. Null seeds are ignored,
+    on until all scores together lack at most ``tolerance``, however many seeds there are. Null seeds are ignored,
     and repeated ones count once. The links are partitioned once, with those of a hub split over tasks.
     """
     if not 0 <= damping < 1 or tolerance <= 0:

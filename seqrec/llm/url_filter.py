@@ -103,6 +103,7 @@ def filter_urls(
     distrust reaches ``min_distrust`` and exceeds its trust; see :func:`propagate_trust`. Unless ``seeds`` are
     given, they are the hosts on which the rules are unanimous, and those named with one of ``suspect_words``.
     The rules judge a crawled host by its pages, and one known only from links by whether they block all its paths.
+    No score lacks more than ``tolerance`` times ``min_distrust``, or than ``tolerance`` if there is no such minimum.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Null or empty ``html`` has no
     links, and a long one is read whole. Every row gets a result, also with a null or repeated id; repeated links
@@ -112,7 +113,8 @@ def filter_urls(
     ruled = materialize(lookup(urls, match_rules(urls, rules), ["host", "path"]), "ruled")
     links = materialize(host_links(pages), "links")
     seeds = _seeds_from_rules(ruled, links, rules, suspect_words) if seeds is None else seeds
-    scored = lookup(ruled, propagate_trust(links, seeds, damping, tolerance), "host").fillna(0.0, ["trust", "distrust"])
+    max_error = tolerance * min_distrust if min_distrust > 0 else tolerance
+    scored = lookup(ruled, propagate_trust(links, seeds, damping, max_error), "host").fillna(0.0, ["trust", "distrust"])
     distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("verdict", F.when(distrusted, "block").otherwise("allow"))
     return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from seqrec.llm import link_graph, queries, queries_sql
 from seqrec.llm.link_graph import host_links, propagate_trust
@@ -113,6 +114,25 @@ def test_distrust_starts_at_linked_hosts_that_the_rules_block(either_spark):
     assert farms == Counter((i, *outcome) for i, outcome in enumerate(expected))
 
 
+def test_unrelated_seeds_change_no_verdict(spark):
+    chain = [(1, "http://a.com/", linking_to("b.com")), (2, "http://b.com/", linking_to("casino.com"))]
+    unrelated = [(None, url, "") for i in range(1000) for url in (f"http://h{i}.net/", f"http://h{i}.org/fr/")]
+    rules = local_frame(spark, queries.URL_RULES, RULE_SCHEMA)
+    for pages in (chain, chain + unrelated):
+        judged = filter_urls(documents(spark, pages, PAGES), rules).dropna(subset="page_id").collect()
+        assert {row.host: (row.verdict, row.distrust) for row in judged} == {
+            "a.com": ("block", pytest.approx(0.85**2)),
+            "b.com": ("block", pytest.approx(0.85)),
+        }
+
+
+def test_tolerance_bounds_what_a_cycle_has_yet_to_hand_on(spark):
+    damping, tolerance = 0.7, 0.2
+    links = local_frame(spark, [("a", "b"), ("b", "a")], "source string, target string")
+    scores = propagate_trust(links, local_frame(spark, [("a", False)], SEEDS), damping, tolerance).collect()
+    assert sum(row.distrust for row in scores) == pytest.approx(1 / (1 - damping), abs=tolerance)
+
+
 def test_no_pages_and_no_rules(spark):
     assert filter_urls(documents(spark, [], PAGES), local_frame(spark, [], RULE_SCHEMA)).count() == 0
 
