@@ -1,9 +1,15 @@
-"""The notices that a license scan looks for unless it is given others."""
+"""The notices that a license scan looks for unless it is given others.
 
-# Pairs of an SPDX identifier and a customary notice of that license, or a sentence from its public text.
-LICENSE_NOTICES = (
-    ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
-    ("AGPL-3.0", "GNU Affero General Public License as published by the Free Software Foundation, either version 3"),
+A short notice must be found word for word, which tells one license or version from the next. The standard
+headers are long enough to be found with a few words changed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import product
+
+_SENTENCES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     (
         "BSD-2-Clause",
@@ -28,17 +34,11 @@ LICENSE_NOTICES = (
     ("CC-BY-SA-4.0", "under CC BY-SA 4.0"),
     ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
     ("CC0-1.0", "CC0 1.0 Universal"),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
-    ("GPL-2.0", "the GNU General Public License as published by the Free Software Foundation; either version 2"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "the GNU General Public License as published by the Free Software Foundation, either version 3"),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
         "fee is hereby granted",
     ),
-    ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
-    ("LGPL-3.0", "GNU Lesser General Public License as published by the Free Software Foundation, either version 3"),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     ("MIT", "under the MIT License"),
     (
@@ -49,3 +49,117 @@ LICENSE_NOTICES = (
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 )
+
+_HEADERS = (
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0",
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+        "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/",
+    ),
+)
+
+_SHORT_WORDINGS = {
+    "Apache-2.0": ("Apache 2.0 License", "licensed under Apache 2.0", "apache.org/licenses/LICENSE-2.0"),
+    "BSD-2-Clause": ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License"),
+    "CC0-1.0": ("CC0 1.0", "creativecommons.org/publicdomain/zero/1.0"),
+    "ISC": ("the ISC License", "under ISC License"),
+    "MIT": (
+        "the MIT License",
+        "the MIT Licence",
+        "under MIT License",
+        "licensed under MIT",
+        "opensource.org/licenses/MIT",
+    ),
+    "MPL-2.0": ("MPL 2.0",),
+    "Unlicense": ("under the Unlicense",),
+    "Zlib": ("the zlib License",),
+}
+
+# The start of an SPDX identifier, the name that a version follows, and those versions.
+_VERSIONED_NAMES = (
+    ("Apache", "Apache License", ("1.0", "1.1", "2.0")),
+    ("Apache", "Apache Software License", ("1.0", "1.1", "2.0")),
+    ("Artistic", "Artistic License", ("1.0", "2.0")),
+    ("BSL", "Boost Software License", ("1.0",)),
+    ("EPL", "Eclipse Public License", ("1.0", "2.0")),
+    ("GFDL", "Free Documentation License", ("1.1", "1.2", "1.3")),
+    ("MPL", "Mozilla Public License", ("1.0", "1.1", "2.0")),
+    ("OFL", "Open Font License", ("1.0", "1.1")),
+)
+
+_GNU_LICENSES = (
+    ("AGPL-3.0", "GNU Affero General Public License"),
+    ("GPL-1.0", "GNU General Public License"),
+    ("GPL-2.0", "GNU General Public License"),
+    ("GPL-3.0", "GNU General Public License"),
+    ("LGPL-2.0", "GNU Library General Public License"),
+    ("LGPL-2.0", "GNU Lesser General Public License"),
+    ("LGPL-2.1", "GNU Lesser General Public License"),
+    ("LGPL-3.0", "GNU Lesser General Public License"),
+)
+
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+_CC_NAMES = {
+    "BY": ("Creative Commons Attribution",),
+    "BY-NC": ("Attribution-NonCommercial",),
+    "BY-NC-ND": ("Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"),
+    "BY-NC-SA": ("Attribution-NonCommercial-ShareAlike", "NonCommercial-Share Alike"),
+    "BY-ND": ("Attribution-NoDerivatives", "Attribution-NoDerivs"),
+    "BY-SA": ("Attribution-ShareAlike", "Attribution-Share Alike"),
+}
+
+_KNOWN_ONLY_BY_TAG = ("0BSD", "BSD-4-Clause", "CDDL-1.0", "CDDL-1.1", "EUPL-1.1", "EUPL-1.2", "MIT-0", "ODbL-1.0")
+
+
+def _versioned_notices() -> Iterator[tuple[str, str]]:
+    for family, name, versions in _VERSIONED_NAMES:
+        for version, mark in product(versions, ("", "v", "v. ", "version ")):
+            yield f"{family}-{version}", f"{name} {mark}{version}"
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    for identifier, name in _GNU_LICENSES:
+        family, number = identifier.split("-")
+        version, short_name = number.removesuffix(".0"), " ".join(name.split()[-4:])
+        published = f"{name} as published by the Free Software Foundation, either version {version}"
+        wordings = (
+            f"is free software: you can redistribute it and/or modify it under the terms of the {published} "
+            "of the License, or (at your option) any later version",
+            f"the {published}" if family == "GPL" else published,
+            f"licensed under the {name}, version {version}",
+            f"{short_name}, version {version}",
+            f"{short_name} v{version}",
+            f"{family} {number}",
+            f"{family} version {version}",
+            *(
+                f"{lead} {family}{gap}v{version}"
+                for lead, gap in product(("the GNU", "under the", "licensed under", "released under"), ("", " "))
+            ),
+        )
+        yield from ((identifier, wording) for wording in wordings)
+
+
+def _creative_commons_notices() -> Iterator[tuple[str, str]]:
+    for (terms, names), version in product(_CC_NAMES.items(), _CC_VERSIONS):
+        for name in (f"CC {terms}", f"org/licenses/{terms}", *names, *(f"{name} License" for name in names)):
+            yield f"CC-{terms}-{version}", f"{name} {version}"
+
+
+def _all_notices() -> tuple[tuple[str, str], ...]:
+    short = [(identifier, wording) for identifier, wordings in _SHORT_WORDINGS.items() for wording in wordings]
+    worded = [*_SENTENCES, *_HEADERS, *short, *_versioned_notices(), *_gnu_notices()]
+    identifiers = sorted({*dict(worded), *_KNOWN_ONLY_BY_TAG})
+    tags = [(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in identifiers]
+    # The short name of a Creative Commons license is its identifier, so it finds the tag line as well.
+    return tuple(dict.fromkeys([*worded, *tags, *_creative_commons_notices()]))
+
+
+# Pairs of an SPDX identifier and a customary notice of that license, or a sentence from its public text.
+LICENSE_NOTICES = _all_notices()

@@ -18,6 +18,46 @@ def test_every_notice_is_found_at_every_alignment(spark):
     assert found == {i: [(name, 1.0)] for i, (name, _, _) in enumerate(planted)}
 
 
+def test_usual_wordings_tags_and_headers_name_the_right_license(spark):
+    # These notices are made up for the test, and the last two have a word changed on purpose.
+    cases = [
+        ("Licensed under the Apache License 2.0", "Apache-2.0"),
+        ("Distributed under the terms of the MIT License.", "MIT"),
+        ("Text is available under CC BY-SA 3.0", "CC-BY-SA-3.0"),
+        ("Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported", "CC-BY-NC-ND-3.0"),
+        ("Creative Commons Attribution-ShareAlike License 4.0", "CC-BY-SA-4.0"),
+        ("See https://creativecommons.org/licenses/by-nc-sa/2.5/", "CC-BY-NC-SA-2.5"),
+        ("// SPDX-License-Identifier: MIT", "MIT"),
+        ("// SPDX-License-Identifier: MIT-0", "MIT-0"),
+        ("/* SPDX-License-Identifier: GPL-2.0-or-later */", "GPL-2.0"),
+        ("# SPDX-License-Identifier: LGPL-2.1-only", "LGPL-2.1"),
+        ("Licensed under the GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
+        ("Licensed under the GNU Lesser General Public License, version 2", "LGPL-2.0"),
+        ("Released under the GPLv3.", "GPL-3.0"),
+        ("under the terms of the GNU General Public License version 2 as published by", "GPL-2.0"),
+        ("Released under the 3-clause BSD license", "BSD-3-Clause"),
+        ("They studied at MIT under the terms of a grant and ran Apache 2.0 on a server.", None),
+        ("Put an SPDX-License-Identifier line in each file.", None),
+        ("Creative Commons Attribution-NonCommercial-ShareAlike 9.9", None),
+        (
+            "Frob is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+            "Public License as issued by the Free Software Foundation, either version 3 of the License, or (at your "
+            "option) any later version.",
+            "GPL-3.0",
+        ),
+        (
+            'Licensed under the Apache Licence, Version 2.0 (the "License"); you may not use this file except in '
+            "compliance with the License. You may obtain a copy of the License at "
+            "https://www.apache.org/licenses/LICENSE-2.0",
+            "Apache-2.0",
+        ),
+    ]
+    rows = [(i, text_of(prose(i, 20), [notice], prose(-i, 20))) for i, (notice, _) in enumerate(cases)]
+    scanned = scan_licenses(documents(spark, rows)).collect()
+    found = {cases[row.doc_id][0]: {match.license for match in row.matches} for row in scanned}
+    assert found == {notice: {name} - {None} for notice, name in cases}
+
+
 def test_odd_rows_several_notices_and_near_misses(either_spark):
     rows = [
         (1, "/* ALL RIGHTS\n * RESERVED. Licensed under the Apache\n * License, Version 2.0 */"),
