@@ -15,7 +15,7 @@ from seqrec.functions.batches import from_matrix, from_ragged, segment_sums, to_
 from seqrec.functions.columns import quotient
 from seqrec.functions.times import MAX_POSITION_INDEX, BucketRule, time_bucket
 from seqrec.functions.vectors import add, dot
-from seqrec.operators.groups import lookup
+from seqrec.operators.groups import Groups, lookup
 from seqrec.operators.sequences import SequenceLayout, collect_lists
 from seqrec.operators.vector_table import VectorBlock, VectorTable, extended_schema
 from seqrec.runtime import spread
@@ -38,10 +38,17 @@ def parameter_matrix(tensor: DataFrame) -> np.ndarray:
 def embedding_lookup(
     entries: DataFrame, table: DataFrame, feature: str, name: str, width: int, probe: DataFrame | None = None
 ) -> DataFrame:
-    """Add the vector of each row's ``feature`` as ``name``. Padding and unknown ids get zeros."""
+    """Add the vector of each row's ``feature`` as ``name``. Padding and unknown ids get zeros.
+
+    A table that is measured to fit the broadcast limit goes to the rows, which keep their partitions and order.
+    """
     vectors = table.where(F.col("item_id") != 0).select(F.col("item_id").alias(feature), F.col("vector").alias(name))
     zeros = F.array_repeat(F.lit(0).cast("float"), width)
-    return lookup(entries, vectors, feature, probe=probe).withColumn(name, F.coalesce(name, zeros))
+    if VectorTable(table).is_broadcast:
+        embedded = entries.join(F.broadcast(vectors), feature, "left")
+    else:
+        embedded = lookup(entries, vectors, feature, probe=probe)
+    return embedded.withColumn(name, F.coalesce(name, zeros))
 
 
 def compose_position_time_vectors(
@@ -87,15 +94,26 @@ def segment_linear_score(rows: DataFrame, layers: DataFrame, group: str) -> Data
 
 
 def segment_add(
-    rows: DataFrame, offsets: DataFrame, group: str, missing_as_zero: bool = False, probe: DataFrame | None = None
+    rows: DataFrame | Groups,
+    offsets: DataFrame,
+    group: str,
+    missing_as_zero: bool = False,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add each group's ``vector`` in ``offsets`` to the vector of every row of that group.
 
     The rows of a group without one get null, or with ``missing_as_zero`` keep their own vector.
+    Rows that come as :class:`Groups` by that key are joined where they lie, so their vectors aren't shuffled.
     """
-    shifted = lookup(rows, offsets.withColumnRenamed("vector", "_offset"), group, probe=probe)
+    offsets = offsets.withColumnRenamed("vector", "_offset")
+    if isinstance(rows, Groups):
+        if rows.keys != (group,):
+            raise ValueError(f"The rows are grouped by {rows.keys}, not by {group!r}")
+        shifted, columns = rows.joined(offsets).rows(), rows.light.columns
+    else:
+        shifted, columns = lookup(rows, offsets, group, probe=probe), rows.columns
     total = add("vector", "_offset")
-    return shifted.withColumn("vector", F.coalesce(total, "vector") if missing_as_zero else total).select(*rows.columns)
+    return shifted.withColumn("vector", F.coalesce(total, "vector") if missing_as_zero else total).select(*columns)
 
 
 def mean_encoder(table: VectorTable, decay: float = 1.0) -> Encoder:

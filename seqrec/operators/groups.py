@@ -8,7 +8,7 @@ wrongly costs time but never changes a result.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -63,6 +63,11 @@ def _salt(rows: DataFrame, salts: int) -> Column:
     return F.pmod(F.hash(F.spark_partition_id(), *map(column_named, ids)), F.lit(salts))
 
 
+def _keyed_like(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A key's fingerprint depends on its type, so both sides of a join must have the same."""
+    return table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys})
+
+
 @dataclass(frozen=True)
 class Groups:
     """Rows grouped by key, with window operations that never give a heavy group to one task."""
@@ -70,17 +75,19 @@ class Groups:
     keys: tuple[str, ...]
     light: DataFrame
     heavy: DataFrame | None
+    is_heavy: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> Groups:
         is_heavy = heavy_key_test(rows, keys)
         if is_heavy is None:
             return cls(keys, rows, None)
-        return cls(keys, rows.where(~is_heavy), rows.where(is_heavy))
+        return cls(keys, rows.where(~is_heavy), rows.where(is_heavy), is_heavy)
 
     def transform(self, step: Step, heavy_step: Step | None = None) -> Groups:
         """Apply a step that keeps the keys to all groups; heavy groups may get a step of their own."""
-        return Groups(self.keys, step(self.light), None if self.heavy is None else (heavy_step or step)(self.heavy))
+        heavy = None if self.heavy is None else (heavy_step or step)(self.heavy)
+        return replace(self, light=step(self.light), heavy=heavy)
 
     def rows(self) -> DataFrame:
         return self.light if self.heavy is None else self.light.unionByName(self.heavy)
@@ -124,6 +131,18 @@ class Groups:
             lambda rows: rows.withColumns(totals), lambda rows: running_totals(rows, order, amounts, self.keys)
         )
 
+    def joined(self, table: DataFrame) -> Groups:
+        """Left-join a table that has one row per key, without moving rows that a window has already grouped.
+
+        Only the table is shuffled, and its rows for the few heavy keys are broadcast.
+        """
+        keys = list(self.keys)
+
+        def by_broadcast(rows: DataFrame) -> DataFrame:
+            return rows.join(F.broadcast(_keyed_like(table, rows, keys).where(self.is_heavy)), keys, "left")
+
+        return self.transform(lambda rows: rows.join(table, keys, "left"), by_broadcast)
+
     def _with_heavy_totals(self, rows: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
         return attach_bounded(rows, rows.groupBy(*self.keys).agg(*named(aggregates)), self.keys)
 
@@ -187,8 +206,6 @@ def lookup(
     salts = min(shuffle_partitions(rows.sparkSession) * 4, _MAX_JOIN_SALTS)
     salt = unused_name(rows, "_salt")
     salted = rows.withColumn(salt, F.when(is_heavy, _salt(rows, salts)).otherwise(0))
-    # A key's fingerprint depends on its type, so both sides must have the same.
-    table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys})
-    last_salts = table.withColumn(salt, F.when(is_heavy, salts - 1).otherwise(0))
+    last_salts = _keyed_like(table, rows, keys).withColumn(salt, F.when(is_heavy, salts - 1).otherwise(0))
     repeated = last_salts.withColumn(salt, F.explode(F.sequence(F.lit(0), salt)))
     return salted.join(repeated, [*keys, salt], how).drop(salt)

@@ -143,12 +143,15 @@ def sequence_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_user_context_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every entry of every sequence, however long: its movie's embedding plus the user's own vector."""
     ratings, users = read_complete(spark, data_dir, "ratings"), read_user_vectors(spark, data_dir)
-    numbered = Groups.of(ratings, "user_id").numbered(RATINGS.order, "position").rows()
-    entries = spread(numbered.select("user_id", "position", "movie_id"), "user_id", "position")
     movies = read_movie_vectors(spark, data_dir)
-    embedded = embeddings.embedding_lookup(entries, movies, "movie_id", "vector", VECTOR_WIDTH, probe=ratings)
-    shifted = embeddings.segment_add(embedded, users, "user_id", missing_as_zero=True, probe=ratings)
-    return shifted.select(*entries.columns, "vector")
+
+    def embedded(entries: DataFrame) -> DataFrame:
+        found = embeddings.embedding_lookup(entries, movies, "movie_id", "vector", VECTOR_WIDTH, probe=ratings)
+        return found.select("user_id", "position", "movie_id", "vector")
+
+    numbered = Groups.of(ratings, "user_id").numbered(RATINGS.order, "position")
+    sequences = numbered.transform(embedded, lambda heavy: embedded(spread(heavy, "user_id", "position")))
+    return embeddings.segment_add(sequences, users, "user_id", missing_as_zero=True)
 
 
 def grouped_linear_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -22,9 +23,11 @@ from seqrec.operators.sequences import (
     recent_sequences,
     sequence_segments,
 )
-from seqrec.runtime import materialize, shared_folder
+from seqrec.plans.features import add_user_context_vectors
+from seqrec.plans.features_sql import ADD_USER_CONTEXT_VECTORS
+from seqrec.runtime import HEAVY_KEY_ROWS, materialize, shared_folder
 from seqrec.sources.tables import read_complete, read_movie_vectors, read_table, read_tensor
-from tests.comparison import assert_same_frames, physical_plan, rows_of
+from tests.comparison import assert_matches_sql, assert_same_frames, physical_plan, rows_of
 
 ROWS = 3000
 
@@ -110,6 +113,26 @@ def test_a_salted_lookup_is_balanced(large_spark):
     assert largest_share(lookup(rows, table, "key")) < 0.45 < largest_share(rows.join(table, "key", "left"))
 
 
+@pytest.mark.parametrize("listed_keys", [1, groups.MAX_LISTED_KEYS])
+def test_joined_groups_equal_a_plain_join(large_spark, monkeypatch, listed_keys):
+    monkeypatch.setattr(groups, "MAX_LISTED_KEYS", listed_keys)
+    rows, table = skewed(large_spark), large_spark.range(1, 200).selectExpr("int(id % 150) AS key", "-id AS extra")
+    assert_same_frames(Groups.of(rows, "key").joined(table).rows(), rows.join(table, "key", "left"))
+
+
+@pytest.mark.parametrize("heavy_rows", [25, HEAVY_KEY_ROWS.default])
+def test_entries_are_never_shuffled_or_sorted_with_a_vector(spark, odd_dir, capsys, heavy_rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(HEAVY_KEY_ROWS.key, str(heavy_rows))
+    vectors = add_user_context_vectors(session, odd_dir)
+    vectors.explain("formatted")
+    moved = re.findall(r"\) (?:Exchange|Sort)\nInput.*", capsys.readouterr().out)
+    entries = [columns for columns in moved if "user_id" in columns and "movie_id" in columns]
+    assert entries and not any("vector" in columns or "_offset" in columns for columns in entries)
+    assert_matches_sql(vectors, ADD_USER_CONTEXT_VECTORS, odd_dir)
+
+
 @pytest.mark.parametrize("n", [3, 1200])
 def test_first_rows_equal_a_plain_window(large_spark, n):
     rows, order = skewed(large_spark), [F.desc("value")]
